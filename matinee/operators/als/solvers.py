@@ -1,0 +1,233 @@
+"""Passes over the ratings that move any number of fits one iteration ahead.
+
+Ratings are first reduced to one row per user and movie, so even the busiest account has no more rows than
+there are movies. While the movie side is small, :class:`BroadcastSolver` never moves those rows again. Beyond
+that, :class:`JoinSolver` computes the same vectors with joins.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.kernels.arrays import to_matrix, to_vectors
+from matinee.kernels.normal_equations import solve, sums_width
+from matinee.kernels.rating_blocks import RatingBlock, pack, unpack
+from matinee.operators.als.least_squares import solution, sums_by
+from matinee.operators.joins import lookup
+from matinee.operators.model import FactorModel, ModelSet, features_schema
+from matinee.support.scratch import materialize
+from matinee.support.sizing import pieces, task_count
+
+MAX_MOVIE_SUMS_SETTING = "spark.matinee.als.maxMovieSums"
+_MAX_MOVIE_SUMS = 16_000_000
+_PAIRS_PER_BLOCK = 100_000
+_RATINGS_PER_TASK = (50_000, 16_000_000)
+_SUMS_PER_SHARD = 4_000_000
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A fit in progress: its settings, the ``subset`` of the ratings it uses, and its movie vectors so far.
+
+    ``movies`` belongs to the solver. Without it, the fit starts from user vectors whose first entry is 1 and
+    whose further entries follow from a hash of the user's id, so that every run gives the same model.
+    """
+
+    rank: int
+    reg: float
+    subset: int = 0
+    movies: np.ndarray | DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.reg <= 0:
+            raise ValueError(f"rank and regularization must be positive, not {self.rank} and {self.reg}")
+
+
+class Solver(Protocol):
+    def resume(self, fit: Fit, movies: DataFrame) -> Fit:
+        """The fit with the given ``movie_id`` and ``features`` as its movie vectors."""
+
+    def advance(self, fits: Sequence[Fit]) -> list[Fit]:
+        """Solve each fit's users from its movies, and its movies anew from those users."""
+
+    def models(self, fits: Sequence[Fit]) -> ModelSet:
+        """Each fit's movies with the users solved from them. Store these before the solver closes."""
+
+
+@contextmanager
+def open_solver(ratings: DataFrame, fits: Sequence[Fit], subsets: Sequence[Column] = ()) -> Iterator[Solver]:
+    """A solver for ``fits``. ``subsets`` are conditions on the ratings; by default all rows form subset 0."""
+    conditions = subsets or [F.lit(True)]
+    pairs = ratings.groupBy("user_id", "movie_id").agg(
+        F.array(*(F.count_if(inside).cast("double") for inside in conditions)).alias("counts"),
+        F.array(*(F.sum(F.when(inside, F.col("rating")).otherwise(0)) for inside in conditions)).alias("totals"),
+    )
+    max_sums = int(ratings.sparkSession.conf.get(MAX_MOVIE_SUMS_SETTING, str(_MAX_MOVIE_SUMS)))
+    max_movies = max_sums // sum(sums_width(fit.rank) for fit in fits)
+    movies = ratings.groupBy("movie_id").count().limit(max_movies + 1).toArrow()
+    if not 0 < len(movies) <= max_movies:
+        yield JoinSolver(materialize(pairs, "pairs"))
+        return
+    solver = BroadcastSolver(pairs, np.sort(movies["movie_id"]), int(np.sum(movies["count"])))
+    try:
+        yield solver
+    finally:
+        solver.close()
+
+
+class BroadcastSolver:
+    """Pairs stay cached by user; only the size-checked movie side travels.
+
+    In one pass, a task solves its own users from the broadcast movie vectors and adds up what they mean for
+    each movie. These sums are shuffled by movie shard and solved there. User vectors never leave their task.
+    A lost executor costs its share of the cache, which is rebuilt from the ratings: no pass depends on the
+    lineage of an earlier one.
+    """
+
+    def __init__(self, pairs: DataFrame, movie_ids: np.ndarray, n_ratings: int):
+        self._spark = pairs.sparkSession
+        self._movie_ids = movie_ids
+        self._n_tasks = task_count(self._spark, n_ratings, *_RATINGS_PER_TASK)
+        shared_ids = self._spark.sparkContext.broadcast(movie_ids)
+        self._blocks = (
+            pairs.repartition(self._n_tasks, "user_id")
+            .sortWithinPartitions("user_id")
+            .withColumn("angle", _start_angle())
+            .mapInArrow(lambda batches: pack(batches, shared_ids.value, _PAIRS_PER_BLOCK), "block BINARY")
+            .persist()
+        )
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+    def resume(self, fit: Fit, movies: DataFrame) -> Fit:
+        rated = self._spark.createDataFrame(pa.table({"movie_id": self._movie_ids}))
+        known = movies.join(rated, "movie_id", "left_semi").toArrow()
+        matrix = np.full((len(self._movie_ids), fit.rank), np.nan)
+        if len(known):
+            matrix[np.searchsorted(self._movie_ids, known["movie_id"])] = to_matrix(known["features"])
+        return replace(fit, movies=matrix)
+
+    def advance(self, fits: Sequence[Fit]) -> list[Fit]:
+        n_movies = len(self._movie_ids)
+        settings = [replace(fit, movies=None) for fit in fits]
+        n_sums = self._n_tasks * n_movies * sum(sums_width(fit.rank) for fit in fits)
+        n_shards = min(n_movies, pieces(n_sums, _SUMS_PER_SHARD))
+        shared = self._spark.sparkContext.broadcast([fit.movies for fit in fits])
+        try:
+            shards = (
+                self._blocks.mapInArrow(
+                    lambda blocks: _sum_by_movie(blocks, settings, shared.value, n_movies, n_shards), _SHARDS
+                )
+                .repartitionById(n_shards, "shard")
+                .mapInArrow(lambda sums: _solve_movies(sums, settings), _SHARDS)
+                .toArrow()
+            )
+        finally:
+            shared.destroy()
+        matrix = np.frombuffer(b"".join(shards.sort_by("shard")["matrix"].to_pylist())).reshape(n_movies, -1)
+        return [replace(fit, movies=part) for fit, part in zip(fits, _columns(matrix, [f.rank for f in fits]))]
+
+    def models(self, fits: Sequence[Fit]) -> ModelSet:
+        settings = [replace(fit, movies=None) for fit in fits]
+        shared = self._spark.sparkContext.broadcast([fit.movies for fit in fits])
+
+        def solve_users(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in unpack(blocks):
+                users = [_user_vectors(block, fit, movies) for fit, movies in zip(settings, shared.value)]
+                yield pa.record_batch({"user_id": block.user_ids, **_feature_columns(users)})
+
+        movies = pa.table({"movie_id": self._movie_ids, **_feature_columns([fit.movies for fit in fits])})
+        return ModelSet(
+            self._blocks.mapInArrow(solve_users, f"user_id BIGINT, {features_schema(len(fits))}"),
+            self._spark.createDataFrame(movies),
+            [fit.rank for fit in fits],
+        )
+
+
+class JoinSolver:
+    """Both sides as tables, for any number of movies. Each half step is a salted join and a grouped sum."""
+
+    def __init__(self, pairs: DataFrame):
+        self._pairs = pairs
+
+    def resume(self, fit: Fit, movies: DataFrame) -> Fit:
+        return replace(fit, movies=movies)
+
+    def advance(self, fits: Sequence[Fit]) -> list[Fit]:
+        return [replace(fit, movies=self._next_movies(fit)) for fit in fits]
+
+    def models(self, fits: Sequence[Fit]) -> ModelSet:
+        return ModelSet.of([FactorModel(self._users(fit), fit.movies) for fit in fits])
+
+    def _users(self, fit: Fit) -> DataFrame:
+        return self._solve(lookup(self._rated(fit), fit.movies, "movie_id", "inner"), "user_id", fit)
+
+    def _next_movies(self, fit: Fit) -> DataFrame:
+        if fit.movies is None:
+            start = F.array(*(F.cos(_start_angle() * i) for i in range(fit.rank)))
+            return self._solve(self._rated(fit).withColumn("features", start), "movie_id", fit)
+        return self._solve(lookup(self._rated(fit), self._users(fit), "user_id", "inner"), "movie_id", fit)
+
+    def _rated(self, fit: Fit) -> DataFrame:
+        n, total = F.col("counts")[fit.subset], F.col("totals")[fit.subset]
+        return self._pairs.where(n > 0).select("user_id", "movie_id", n.alias("n"), total.alias("total"))
+
+    @staticmethod
+    def _solve(rows: DataFrame, key: str, fit: Fit) -> DataFrame:
+        features = solution(F.col("sums"), fit.rank, fit.reg).alias("features")
+        return materialize(sums_by(rows, key, fit.rank, "n", "total").select(key, features), "vectors")
+
+
+_SHARDS = "shard INT, matrix BINARY"
+
+
+def _start_angle() -> Column:
+    return F.xxhash64("user_id") / 2.0**63 * math.pi
+
+
+def _user_vectors(block: RatingBlock, fit: Fit, movies: np.ndarray | None) -> np.ndarray:
+    return block.start_vectors(fit.rank) if movies is None else block.user_vectors(movies, fit.reg, fit.subset)
+
+
+def _sum_by_movie(
+    blocks: Iterator[pa.RecordBatch], fits: Sequence[Fit], matrices: Sequence, n_movies: int, n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    sums = [np.zeros((n_movies, sums_width(fit.rank))) for fit in fits]
+    for block in unpack(blocks):
+        for fit, movies, total in zip(fits, matrices, sums):
+            total[block.movie_slots] += block.movie_sums(_user_vectors(block, fit, movies), fit.subset)
+    yield _shard_batch(dict(enumerate(np.array_split(np.hstack(sums), n_shards))))
+
+
+def _solve_movies(batches: Iterator[pa.RecordBatch], fits: Sequence[Fit]) -> Iterator[pa.RecordBatch]:
+    widths = [sums_width(fit.rank) for fit in fits]
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for shard, packed in zip(batch["shard"].to_pylist(), batch["matrix"]):
+            totals[shard] = totals.get(shard, 0) + np.frombuffer(packed.as_buffer()).reshape(-1, sum(widths))
+    for shard, total in totals.items():
+        solved = [solve(sums, fit.rank, fit.reg) for fit, sums in zip(fits, _columns(total, widths))]
+        yield _shard_batch({shard: np.hstack(solved)})
+
+
+def _shard_batch(matrices: dict[int, np.ndarray]) -> pa.RecordBatch:
+    packed = [matrix.tobytes() for matrix in matrices.values()]
+    return pa.record_batch({"shard": pa.array(list(matrices), pa.int32()), "matrix": packed})
+
+
+def _columns(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    return np.split(matrix, np.cumsum(widths)[:-1], axis=1)
+
+
+def _feature_columns(matrices: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+    return {f"features_{i}": to_vectors(matrix) for i, matrix in enumerate(matrices)}
