@@ -30,7 +30,7 @@ from matinee.support.sizing import pieces, task_count
 MAX_MOVIE_SUMS_SETTING = "spark.matinee.als.maxMovieSums"
 _MAX_MOVIE_SUMS = 16_000_000
 _PAIRS_PER_BLOCK = 100_000
-_RATINGS_PER_TASK = (50_000, 16_000_000)
+_RATINGS_PER_TASK = (200_000, 16_000_000)
 _SUMS_PER_SHARD = 4_000_000
 
 
