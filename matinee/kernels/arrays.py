@@ -18,6 +18,5 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of vectors. Rows of NaN become null."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(np.isnan(matrix[:, 0])))
+    """The rows of a matrix as a column of vectors."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -19,16 +19,16 @@ def sums_width(rank: int) -> int:
 
 
 def gather_sums(
-    own: np.ndarray, other: np.ndarray, counts: np.ndarray, totals: np.ndarray, other_vectors: np.ndarray
+    own: np.ndarray, n_own: int, other: np.ndarray, other_vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray
 ) -> np.ndarray:
-    """The sums of each ``own`` row, over pairs with ``counts`` ratings that add up to ``totals``."""
+    """The sums of ``n_own`` ids, over pairs of ``own`` and ``other`` whose ``counts`` ratings add up to ``totals``."""
     usable = ~np.isnan(other_vectors[:, 0])
     entries = [column.take(other) for column in np.where(usable, other_vectors.T, 0.0)]
-    sums = [np.bincount(own, counts if usable.all() else counts * usable.take(other))]
-    sums += [np.bincount(own, totals * entry) for entry in entries]
+    sums = [np.bincount(own, counts if usable.all() else counts * usable.take(other), n_own)]
+    sums += [np.bincount(own, totals * entry, n_own) for entry in entries]
     for i, entry in enumerate(entries):
         weighted = counts * entry
-        sums += [np.bincount(own, weighted * later) for later in entries[i:]]
+        sums += [np.bincount(own, weighted * later, n_own) for later in entries[i:]]
     return np.column_stack(sums)
 
 

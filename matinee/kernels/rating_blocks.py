@@ -9,59 +9,72 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import to_matrix
 from matinee.kernels.normal_equations import gather_sums, solve
 
+# Entry i of a user's starting vector is cos(i * angle), where the angle is the id's remainder by this prime.
+START_ANGLES = 2**31 - 1
+
+
+class Pairs(NamedTuple):
+    """Columns with one entry per pair, in order of period. Users and movies are positions in their block."""
+
+    users: np.ndarray
+    movies: np.ndarray
+    periods: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    squares: np.ndarray
+
 
 class RatingBlock(NamedTuple):
-    """All pairs of ``user_ids``. ``counts`` and ``totals`` have one row per subset of the ratings."""
+    """All pairs of ``user_ids``. ``movie_slots`` says where the block's movies stand among all movies."""
 
     user_ids: np.ndarray
-    angles: np.ndarray
     movie_slots: np.ndarray
-    pair_users: np.ndarray
-    pair_movies: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
+    pairs: Pairs
+
+    def through(self, period: int) -> RatingBlock:
+        """The block without the pairs of later periods."""
+        end = np.searchsorted(self.pairs.periods, self.pairs.periods.dtype.type(period), side="right")
+        return self._replace(pairs=Pairs(*(column[:end] for column in self.pairs)))
 
     def start_vectors(self, rank: int) -> np.ndarray:
-        return np.cos(np.outer(self.angles, np.arange(rank)))
+        return np.cos(np.outer(self.user_ids % START_ANGLES, np.arange(rank)))
 
-    def user_vectors(self, movies: np.ndarray, reg: float, subset: int) -> np.ndarray:
+    def user_vectors(self, movies: np.ndarray, reg: float) -> np.ndarray:
         """The block's users solved against the matrix of all movies."""
-        ratings = self.counts[subset], self.totals[subset]
-        sums = gather_sums(self.pair_users, self.pair_movies, *ratings, movies[self.movie_slots])
+        own, other, _, counts, totals, _ = self.pairs
+        sums = gather_sums(own, len(self.user_ids), other, movies[self.movie_slots], counts, totals)
         return solve(sums, movies.shape[1], reg)
 
-    def movie_sums(self, users: np.ndarray, subset: int) -> np.ndarray:
+    def movie_sums(self, users: np.ndarray) -> np.ndarray:
         """What the block's users add to the sums of the movies at ``movie_slots``."""
-        return gather_sums(self.pair_movies, self.pair_users, self.counts[subset], self.totals[subset], users)
+        other, own, _, counts, totals, _ = self.pairs
+        return gather_sums(own, len(self.movie_slots), other, users, counts, totals)
+
+    def period_errors(self, users: np.ndarray, movies: np.ndarray) -> list[np.ndarray]:
+        """By period, the number of ratings that the vectors can score, and their total squared error."""
+        pairs = self.pairs
+        scores = np.einsum("ij,ij->i", users[pairs.users], movies[self.movie_slots][pairs.movies])
+        errors = pairs.squares + scores * (pairs.counts * scores - 2 * pairs.totals)
+        return [np.bincount(pairs.periods, np.where(np.isnan(scores), 0.0, terms)) for terms in (pairs.counts, errors)]
 
 
 def pack(batches: Iterable[pa.RecordBatch], movie_ids: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """Turn pairs sorted by user into one ``block`` row per ``size`` pairs or so. ``movie_ids`` is sorted."""
-    for pairs in _whole_users(batches, size):
-        user_ids, firsts, pair_users = np.unique(pairs["user_id"], return_index=True, return_inverse=True)
-        rated_ids, pair_movies = np.unique(pairs["movie_id"], return_inverse=True)
-        block = RatingBlock(
-            user_ids,
-            np.asarray(pairs["angle"])[firsts],
-            np.searchsorted(movie_ids, rated_ids),
-            pair_users.astype(np.int32),
-            pair_movies.astype(np.int32),
-            to_matrix(pairs["counts"]).T.copy(),
-            to_matrix(pairs["totals"]).T.copy(),
-        )
-        yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+    for by_user in _whole_users(batches, size):
+        rows = by_user.sort_by("period")
+        users, movies = (rows[key].combine_chunks().dictionary_encode() for key in ("user_id", "movie_id"))
+        columns = users.indices, movies.indices, *rows.select(["period", "n", "total", "squares"]).columns
+        arrays = users.dictionary, np.searchsorted(movie_ids, movies.dictionary), *columns
+        yield pa.record_batch({"block": [pickle.dumps([np.asarray(array) for array in arrays])]})
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[RatingBlock]:
     for batch in batches:
         for packed in batch["block"]:
-            block = RatingBlock(*pickle.loads(packed.as_buffer()))
-            yield block._replace(
-                pair_users=block.pair_users.astype(np.intp), pair_movies=block.pair_movies.astype(np.intp)
-            )
+            user_ids, movie_slots, users, movies, *measures = pickle.loads(packed.as_buffer())
+            yield RatingBlock(user_ids, movie_slots, Pairs(users.astype(np.intp), movies.astype(np.intp), *measures))
 
 
 def _whole_users(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

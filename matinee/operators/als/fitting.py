@@ -5,20 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.normal_equations import sums_width
+from matinee.operators.als.broadcast_solver import BroadcastSolver
+from matinee.operators.als.join_solver import JoinSolver
 from matinee.operators.als.least_squares import rating_count, solution, sums_by
-from matinee.operators.als.solvers import Fit, Solver, open_solver
-from matinee.operators.evaluation import measure
+from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, Solver, in_periods, rated_pairs
 from matinee.operators.joins import lookup
-from matinee.operators.model import FactorModel, ModelSet
-from matinee.operators.time_split import TimeSplit
+from matinee.operators.model import FactorModel
+from matinee.operators.time_split import RATING_COLUMNS
 from matinee.support.frames import small_frame
 
 UPDATE_REG = 0.1
+MAX_MOVIE_SUMS_SETTING = "spark.matinee.als.maxMovieSums"
 
-_ITERATIONS_PER_MEASUREMENT = 8
+_MAX_MOVIE_SUMS = 16_000_000
+
+Store = Callable[[FactorModel], FactorModel]
 
 
 @dataclass(frozen=True)
@@ -29,78 +35,68 @@ class Settings:
     reg: float = 0.01
     iterations: int = 10
 
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError(f"a fit needs at least one iteration, not {self.iterations}")
 
-def iterate(solver: Solver, fits: Sequence[Fit], iterations: int) -> Sequence[Fit]:
-    for _ in range(iterations):
-        fits = solver.advance(fits)
-    return fits
 
+def open_solver(ratings: DataFrame, fits: Sequence[Fit]) -> Solver:
+    """The solver for ratings in periods: by broadcast if the movie sums of all ``fits`` are few enough."""
+    max_sums = int(ratings.sparkSession.conf.get(MAX_MOVIE_SUMS_SETTING, str(_MAX_MOVIE_SUMS)))
+    max_movies = max_sums // sum(sums_width(fit.rank) for fit in fits)
+    movies = ratings.groupBy("movie_id").count().limit(max_movies + 1).toArrow()
+    if 0 < len(movies) <= max_movies:
+        return BroadcastSolver(rated_pairs(ratings), np.sort(movies["movie_id"]), int(np.sum(movies["count"])))
+    return JoinSolver(rated_pairs(ratings))
 
-def fit(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit one model. An iteration solves all movies from the users, then all users from those movies."""
-    return fit_together(ratings, [Fit(settings.rank, settings.reg)], settings.iterations).model(0)
 
+def fit(ratings: DataFrame, settings: Settings = Settings(), store: Store = FactorModel.materialize) -> FactorModel:
+    """Fit one model and return it as ``store`` has stored it.
 
-def fit_together(
-    ratings: DataFrame, fits: Sequence[Fit], iterations: int, subsets: Sequence[Column] = ()
-) -> ModelSet:
-    """Fit several models in the same passes over the ratings."""
-    _require_iterations(iterations)
-    with open_solver(ratings, fits, subsets) as solver:
-        return solver.models(iterate(solver, fits, iterations)).materialize()
+    An iteration solves all movies from the users, then all users from those movies.
+    """
+    start = [Fit(settings.rank, settings.reg)]
+    with open_solver(in_periods(ratings), start) as solver:
+        [last] = solver.iterate(start, settings.iterations)
+        return store(solver.model(last))
 
 
 def refit(
-    ratings: DataFrame,
-    start: FactorModel,
-    store: Callable[[FactorModel], FactorModel],
-    reg: float = UPDATE_REG,
-    iterations: int = 3,
+    ratings: DataFrame, movies: DataFrame, settings: Settings, store: Store = FactorModel.materialize
 ) -> FactorModel:
-    """Bring a model up to date from its movie vectors, and hand it to ``store``, whose result is returned.
+    """Bring a model up to date from its ``movies`` vectors and return it as ``store`` has stored it.
 
     An iteration solves all users, then all movies. New users and movies come in as soon as a rating ties
     them to an id with a vector. Unrated movies keep theirs.
     """
-    _require_iterations(iterations)
-    settings = Fit(start.rank, reg)
-    with open_solver(ratings, [settings]) as solver:
-        before_last = iterate(solver, [solver.resume(settings, start.movies)], iterations - 1)
-        users = solver.models(before_last).model(0).users
-        movies = solver.models(solver.advance(before_last)).model(0).movies
-        return store(FactorModel(users, movies.unionByName(start.movies.join(movies, "movie_id", "left_anti"))))
+    start = Fit(settings.rank, settings.reg)
+    with open_solver(in_periods(ratings), [start]) as solver:
+        [before_last] = solver.iterate([solver.resume(start, movies)], settings.iterations - 1)
+        solved = solver.movies(*solver.advance([before_last]))
+        unrated = movies.join(solved, "movie_id", "left_anti")
+        return store(FactorModel(solver.users(before_last), solved.unionByName(unrated)))
 
 
-def learning_curve(split: TimeSplit, settings: Settings, tolerance: float) -> DataFrame:
-    """Both errors after each iteration, until the training error moves by less than ``tolerance``.
-
-    Several iterations are measured in one scan, because a measurement costs more than an iteration.
-    """
+def learning_curve(train: DataFrame, test: DataFrame, settings: Settings, tolerance: float) -> DataFrame:
+    """Both errors after each iteration, until the training error moves by less than ``tolerance``."""
     fits = [Fit(settings.rank, settings.reg)]
     curve: list[dict] = []
-
-    def is_done() -> bool:
-        if len(curve) >= settings.iterations or split.n_train == 0:
-            return True
-        return len(curve) > 1 and abs(curve[-1]["train_rmse"] - curve[-2]["train_rmse"]) < tolerance
-
-    with open_solver(split.train, fits) as solver:
-        while not is_done():
-            steps: list[Fit] = []
-            for _ in range(min(_ITERATIONS_PER_MEASUREMENT, settings.iterations - len(curve))):
-                fits = solver.advance(fits)
-                steps += fits
-            errors = measure(solver.models(steps).materialize(), split.labelled, "split_name")
-            for train, test in zip(errors["train"], errors["test"]):
-                if not is_done():
-                    curve.append({"round_no": len(curve) + 1, "train_rmse": train.rmse, "test_rmse": test.rmse})
-    return small_frame(split.train.sparkSession, curve, "round_no INT, train_rmse DOUBLE, test_rmse DOUBLE")
+    with open_solver(in_periods(train, test), fits) as solver:
+        for number in range(1, settings.iterations + 1):
+            fits = solver.advance(fits)
+            [errors] = solver.errors(fits)
+            train_rmse = errors[TRAIN_PERIOD].rmse
+            if train_rmse is None:
+                break
+            curve.append({"round_no": number, "train_rmse": train_rmse, "test_rmse": errors[TEST_PERIOD].rmse})
+            if number > 1 and abs(train_rmse - curve[-2]["train_rmse"]) < tolerance:
+                break
+    return small_frame(train.sparkSession, curve, "round_no INT, train_rmse DOUBLE, test_rmse DOUBLE")
 
 
 def new_user_sums(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """The least-squares ``sums`` of the users that the model lacks, over their ratings of its movies."""
-    rows = ratings.select("user_id", "movie_id", "rating")
-    unknown = lookup(rows, model.users.select("user_id"), "user_id", "left_anti")
+    unknown = lookup(ratings.select(*RATING_COLUMNS), model.users.select("user_id"), "user_id", "left_anti")
     return sums_by(lookup(unknown, model.movies, "movie_id", "inner"), "user_id", model.rank)
 
 
@@ -113,8 +109,3 @@ def with_user_vectors(sums: DataFrame, rank: int, reg: float = UPDATE_REG) -> Da
 def fold_in(ratings: DataFrame, model: FactorModel, reg: float = UPDATE_REG) -> DataFrame:
     """Vectors for the users that the model lacks, leaving its movie vectors as they are."""
     return with_user_vectors(new_user_sums(ratings, model), model.rank, reg).drop("sums")
-
-
-def _require_iterations(iterations: int) -> None:
-    if iterations < 1:
-        raise ValueError(f"a fit needs at least one iteration, not {iterations}")

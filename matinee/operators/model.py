@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,9 @@ class FactorModel:
 
     @cached_property
     def rank(self) -> int:
-        return vector_length(self.movies)
+        """The common length of the vectors; 1 if there are none."""
+        first = self.movies.select(F.size("features")).first()
+        return first[0] if first else 1
 
     def for_users(self, users: DataFrame) -> FactorModel:
         """The model narrowed to the users that occur in ``users``, however often."""
@@ -41,63 +42,10 @@ class FactorModel:
         """Both sides in one table: ``side``, ``entity_id`` and ``features``."""
         return by_side(self.users, self.movies)
 
-
-@dataclass(frozen=True)
-class ModelSet:
-    """Several models side by side, so that one pair of joins serves them all.
-
-    ``users`` and ``movies`` have the id and ``features_0``, ``features_1`` and so on, null where a model
-    lacks the id.
-    """
-
-    users: DataFrame
-    movies: DataFrame
-    ranks: Sequence[int]
-
-    @classmethod
-    def of(cls, models: Sequence[FactorModel]) -> ModelSet:
-        def side_by_side(sides: list[DataFrame], key: str) -> DataFrame:
-            renamed = (side.withColumnRenamed("features", f"features_{i}") for i, side in enumerate(sides))
-            return reduce(lambda left, right: left.join(right, key, "full"), renamed)
-
-        return cls(
-            side_by_side([model.users for model in models], "user_id"),
-            side_by_side([model.movies for model in models], "movie_id"),
-            [model.rank for model in models],
-        )
-
-    def model(self, index: int) -> FactorModel:
-        features = F.col(f"features_{index}").alias("features")
-        return FactorModel(
-            self.users.select("user_id", features).dropna(), self.movies.select("movie_id", features).dropna()
-        )
-
-    def materialize(self) -> ModelSet:
+    def materialize(self) -> FactorModel:
+        """The same model, computed once into scratch tables."""
         writes = (partial(materialize, side, "vectors") for side in (self.users, self.movies))
-        return ModelSet(*run_together(self.users.sparkSession, writes), self.ranks)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction_0``, ``prediction_1`` and so on."""
-        joined = rows
-        for side, vectors in (("user", self.users), ("movie", self.movies)):
-            names = {f"features_{i}": f"{side}_vector_{i}" for i in range(len(self.ranks))}
-            joined = lookup(joined, vectors.withColumnsRenamed(names), f"{side}_id")
-        predictions = (
-            dot(f"user_vector_{i}", f"movie_vector_{i}", rank).alias(f"prediction_{i}")
-            for i, rank in enumerate(self.ranks)
-        )
-        return joined.select(*rows.columns, *predictions)
-
-
-def features_schema(n_models: int) -> str:
-    """The vector columns of a :class:`ModelSet`."""
-    return ", ".join(f"features_{i} ARRAY<DOUBLE>" for i in range(n_models))
-
-
-def vector_length(vectors: DataFrame) -> int:
-    """The common length of the ``features``; 1 if there are none."""
-    first = vectors.select(F.size("features")).first()
-    return first[0] if first else 1
+        return FactorModel(*run_together(self.users.sparkSession, writes))
 
 
 def by_side(users: DataFrame, movies: DataFrame) -> DataFrame:

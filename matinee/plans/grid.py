@@ -1,30 +1,29 @@
 """The grid search over regularization and iterations.
 
 A fit with fewer iterations is an earlier state of the one with more, and all regularizations move ahead in the
-same pass. The default grid of 24 runs therefore takes 40 passes over the ratings instead of 600.
+same pass. The default grid of 24 runs therefore takes 40 training passes over the ratings instead of 600.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.als.fitting import iterate
-from matinee.operators.als.solvers import Fit, open_solver
-from matinee.operators.evaluation import Error, measure_all
-from matinee.operators.model import ModelSet, features_schema
+from matinee import schemas
+from matinee.operators.als.fitting import open_solver
+from matinee.operators.als.solver import TEST_PERIOD, Fit, Solver, in_periods
+from matinee.operators.evaluation import Error
 from matinee.operators.time_split import RATING_COLUMNS
 from matinee.sources.models import SavedModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.files import SharedPath
-from matinee.support.frames import small_frame
+from matinee.support.frames import small_frame, union_all
 from matinee.support.threads import run_together
 
 RUNS = (
@@ -46,33 +45,6 @@ class Grid:
             raise ValueError("a grid needs a regularization and positive numbers of iterations")
 
 
-@dataclass(frozen=True)
-class _Milestone:
-    """The stored models and errors of all regularizations after some number of iterations."""
-
-    tables: Warehouse
-    ranks: Sequence[int]
-
-    def is_reached(self) -> bool:
-        return self._record.exists()
-
-    def store(self, models: ModelSet, test: DataFrame) -> None:
-        self.tables.publish_all({"users": models.users, "movies": models.movies})
-        self._record.commit_json(measure_all(self.models(), test))
-
-    def models(self) -> ModelSet:
-        features = features_schema(len(self.ranks))
-        users = self.tables.read("users", f"user_id BIGINT, {features}")
-        return ModelSet(users, self.tables.read("movies", f"movie_id BIGINT, {features}"), self.ranks)
-
-    def errors(self) -> list[Error]:
-        return [Error(*error) for error in self._record.read_json()]
-
-    @property
-    def _record(self) -> SharedPath:
-        return SharedPath(self.tables.spark, f"{self.tables.root}/errors.json")
-
-
 def tune_grid(train: DataFrame, test: DataFrame, folder: str, grid: Grid = Grid()) -> DataFrame:
     """Measure every run of the grid on ``test`` and save each model that beats all earlier ones.
 
@@ -82,26 +54,25 @@ def tune_grid(train: DataFrame, test: DataFrame, folder: str, grid: Grid = Grid(
     spark = train.sparkSession
     train_digest, (n_test, test_sum) = run_together(spark, [partial(_digest, train), partial(_digest, test)])
     identity = repr((train_digest, n_test, test_sum, list(grid.regs), grid.rank))
-    search = f"{folder}/search-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-    milestones = {
-        count: _Milestone(Warehouse(spark, f"{search}/after-{count}"), [grid.rank] * len(grid.regs))
-        for count in sorted(set(grid.iterations))
-    }
-    _reach(milestones, train, test, grid)
-
-    errors = {count: milestone.errors() for count, milestone in milestones.items()}
-    runs, saves, best_rmse = [], [], math.inf
-    for (index, reg), count in product(enumerate(grid.regs), grid.iterations):
-        error = errors[count][index]
-        run = {"grid_pos": len(runs) + 1, "model_rank": grid.rank, "reg": reg, "iterations": count}
-        run |= {"n_test": n_test, **error._asdict(), "saved": error.rmse is not None and error.rmse < best_rmse}
-        if run["saved"]:
-            best_rmse, run["path"] = error.rmse, f"{search}/reg-{reg}-iterations-{count}"
-            saves.append(partial(_save_once, milestones[count], index, run))
-        runs.append({**run, "best_rmse": best_rmse if saves else None})
-    run_together(spark, saves)
-    marked = ({**run, "is_best": run["saved"] and run["rmse"] == best_rmse} for run in runs)
-    return Warehouse(spark, folder).publish("runs", small_frame(spark, marked, RUNS).coalesce(1))
+    search = Warehouse(spark, f"{folder}/search-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
+    start = [Fit(grid.rank, reg) for reg in grid.regs]
+
+    runs, saves, best = [], [], None
+    with open_solver(in_periods(train, test), start) as solver:
+        results = dict(_milestones(solver, start, sorted(set(grid.iterations)), search))
+        for (index, reg), count in product(enumerate(grid.regs), grid.iterations):
+            fit, error = results[count][index]
+            run = {"grid_pos": len(runs) + 1, "model_rank": grid.rank, "reg": reg, "iterations": count}
+            run |= {"n_test": n_test, **error._asdict()}
+            run["saved"] = error.rmse is not None and (best is None or error.rmse < best["rmse"])
+            if run["saved"]:
+                best, run["path"] = run, f"{search.root}/reg-{reg}-iterations-{count}"
+                saves.append(partial(_save_once, spark, solver, fit, run))
+            run["best_rmse"] = best and best["rmse"]
+            runs.append(run)
+        run_together(spark, saves)
+    marked = small_frame(spark, ({**run, "is_best": run is best} for run in runs), RUNS)
+    return Warehouse(spark, folder).publish("runs", marked.coalesce(1))
 
 
 def best_run(spark: SparkSession, folder: str) -> Row:
@@ -112,27 +83,33 @@ def best_run(spark: SparkSession, folder: str) -> Row:
     return run
 
 
-def _reach(milestones: dict[int, _Milestone], train: DataFrame, test: DataFrame, grid: Grid) -> None:
-    """Train on from the last stored milestone until all are stored."""
-    missing = [count for count, milestone in milestones.items() if not milestone.is_reached()]
-    if not missing:
-        return
-    done = max((count for count in milestones if count < missing[0]), default=0)
-    fits = [Fit(grid.rank, reg) for reg in grid.regs]
-    with open_solver(train, fits) as solver:
-        if done:
-            stored = milestones[done].models()
-            fits = [solver.resume(fit, stored.model(index).movies) for index, fit in enumerate(fits)]
-        for count in missing:
-            fits = iterate(solver, fits, count - done)
-            milestones[count].store(solver.models(fits), test)
-            done = count
-
-
-def _save_once(milestone: _Milestone, index: int, run: dict) -> None:
+def model_in(spark: SparkSession, folder: str) -> SavedModel:
+    """The best model of the grid search in ``folder``, or else the model that is saved there."""
+    is_search = SharedPath(spark, Warehouse(spark, folder).path("runs")).exists()
+    return SavedModel(best_run(spark, folder)["path"] if is_search else folder)
+
+
+def _milestones(
+    solver: Solver, fits: Sequence[Fit], counts: Sequence[int], search: Warehouse
+) -> Iterator[tuple[int, list[tuple[Fit, Error]]]]:
+    """The fits and their test errors after each number of iterations. Those stored in ``search`` are kept."""
+    for done, count in pairwise([0, *counts]):
+        table, record = f"movies_after_{count}", SharedPath(search.spark, f"{search.root}/errors_after_{count}.json")
+        if record.exists():
+            stored = search.read(table, f"{schemas.MOVIE_FACTORS}, fit INT")
+            fits = [solver.resume(fit, stored.where(F.col("fit") == i).drop("fit")) for i, fit in enumerate(fits)]
+        else:
+            fits = solver.iterate(fits, count - done)
+            vectors = (solver.movies(fit).withColumn("fit", F.lit(i)) for i, fit in enumerate(fits))
+            search.publish(table, union_all(vectors))
+            record.commit_json([errors[TEST_PERIOD] for errors in solver.errors(fits)])
+        yield count, [(fit, Error(*error)) for fit, error in zip(fits, record.read_json())]
+
+
+def _save_once(spark: SparkSession, solver: Solver, fit: Fit, run: dict) -> None:
     place = SavedModel(run["path"])
-    if place.details(milestone.tables.spark) is None:
-        place.save(milestone.models().model(index), run)
+    if place.details(spark) is None:
+        place.save(solver.model(fit), run)
 
 
 def _digest(ratings: DataFrame) -> tuple:

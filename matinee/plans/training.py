@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 from itertools import pairwise
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.operators.als.builtin import NumberedModel, fit_builtin
-from matinee.operators.als.fitting import UPDATE_REG, Settings, fit, fit_together, refit
-from matinee.operators.als.solvers import Fit
-from matinee.operators.evaluation import compare, error_of, measure
+from matinee.operators.als.fitting import UPDATE_REG, Settings, fit, open_solver, refit
+from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, in_periods
+from matinee.operators.evaluation import compare, error_of
 from matinee.operators.model import FactorModel
-from matinee.operators.time_split import RATING_COLUMNS, TimeSplit, time_order
+from matinee.operators.time_split import RATING_COLUMNS, time_order
 from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import small_frame
@@ -31,7 +31,7 @@ _COMPARISON = "model_name STRING, n_scored BIGINT, n_common BIGINT, rmse DOUBLE,
 def fit_and_save(train: DataFrame, test: DataFrame, place: SavedModel, settings: Settings = STANDARD_FIT) -> DataFrame:
     """Fit one model, save it with its settings and its test error, and report that error."""
     spark = train.sparkSession
-    model = place.save(fit(train, settings), asdict(settings))
+    model = fit(train, settings, partial(place.save, details=asdict(settings)))
     error = error_of(model.predict(test.select(*RATING_COLUMNS)))
     report = {"n_train": train.count(), "n_test": test.count(), **error._asdict()}
     place.describe(spark, {**asdict(settings), **report})
@@ -59,20 +59,31 @@ def load_builtin(spark: SparkSession, folder: str) -> NumberedModel:
 
 
 def tune_rank(
-    split: TimeSplit, place: SavedModel, ranks: Sequence[int] = (1, 2, 4, 8), reg: float = 0.1, iterations: int = 10
+    train: DataFrame,
+    test: DataFrame,
+    place: SavedModel,
+    ranks: Sequence[int] = (1, 2, 4, 8),
+    reg: float = 0.1,
+    iterations: int = 10,
 ) -> DataFrame:
     """Try several vector lengths in the same passes. Save the best on the test set, the shortest on a tie."""
-    models = fit_together(split.train, [Fit(rank, reg) for rank in ranks], iterations)
-    errors = measure(models, split.labelled, "split_name")
-    runs = [
-        {"model_rank": rank, "n_scored": test.n_scored, "train_rmse": train.rmse, "test_rmse": test.rmse}
-        for rank, train, test in zip(ranks, errors["train"], errors["test"])
-    ]
-    tested = (run for run in runs if run["test_rmse"] is not None)
-    best = min(tested, key=lambda run: (run["test_rmse"], run["model_rank"]), default=None)
-    if best is not None:
-        place.save(models.model(runs.index(best)), {"reg": reg, "iterations": iterations, **best})
-    return small_frame(models.users.sparkSession, ({**run, "is_best": run is best} for run in runs), _RANK_REPORT)
+    start = [Fit(rank, reg) for rank in ranks]
+    with open_solver(in_periods(train, test), start) as solver:
+        fits = solver.iterate(start, iterations)
+        runs = [
+            {
+                "model_rank": rank,
+                "n_scored": errors[TEST_PERIOD].n_scored,
+                "train_rmse": errors[TRAIN_PERIOD].rmse,
+                "test_rmse": errors[TEST_PERIOD].rmse,
+            }
+            for rank, errors in zip(ranks, solver.errors(fits))
+        ]
+        tested = (run for run in runs if run["test_rmse"] is not None)
+        best = min(tested, key=lambda run: (run["test_rmse"], run["model_rank"]), default=None)
+        if best is not None:
+            place.save(solver.model(fits[runs.index(best)]), {"reg": reg, "iterations": iterations, **best})
+    return small_frame(train.sparkSession, ({**run, "is_best": run is best} for run in runs), _RANK_REPORT)
 
 
 def backtest(
@@ -85,20 +96,12 @@ def backtest(
     order = time_order(ratings)
     cuts = [order.size * percent // 100 for percent in percents]
     periods = order.label("period", dict(enumerate(pairwise([0, *cuts]))))
-    folds = range(len(percents) - 1)
-    period = F.col("period")
-    fits = [Fit(settings.rank, settings.reg, subset=fold) for fold in folds]
-    subsets = [period <= fold for fold in folds]
-    models = fit_together(periods.where(subsets[-1]), fits, settings.iterations, subsets)
-    errors = measure(models, periods.where(period > 0), "period")
+    start = [Fit(settings.rank, settings.reg, last_period=fold) for fold in range(len(percents) - 1)]
+    with open_solver(periods, start) as solver:
+        errors = solver.errors(solver.iterate(start, settings.iterations))
     report = [
-        {
-            "train_pct": percents[fold],
-            "n_train": cuts[fold],
-            "n_test": cuts[fold + 1] - cuts[fold],
-            **errors[fold + 1][fold]._asdict(),
-        }
-        for fold in folds
+        {"train_pct": percents[fold], "n_train": cut, "n_test": next_cut - cut, **errors[fold][fold + 1]._asdict()}
+        for fold, (cut, next_cut) in enumerate(pairwise(cuts))
     ]
     return small_frame(ratings.sparkSession, report, f"train_pct INT, {_FIT_REPORT}")
 
@@ -107,8 +110,8 @@ def refit_and_save(
     ratings: DataFrame, start: FactorModel, place: SavedModel, reg: float = UPDATE_REG, iterations: int = 3
 ) -> FactorModel:
     """Bring a model up to date on ``ratings`` and save the result at a new place."""
-    details = {"rank": start.rank, "reg": reg, "iterations": iterations}
-    return refit(ratings, start, lambda model: place.save(model, details), reg, iterations)
+    settings = Settings(start.rank, reg, iterations)
+    return refit(ratings, start.movies, settings, partial(place.save, details=asdict(settings)))
 
 
 def promote_best(candidates: Mapping[str, SavedModel], test: DataFrame, registry: ModelRegistry) -> DataFrame:

@@ -26,7 +26,8 @@ def fit_baseline_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_rank1_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test error after each iteration, until the training error settles."""
-    return fitting.learning_curve(Tables(spark, data_dir).split, fitting.Settings(iterations=40), tolerance=1e-5)
+    split = Tables(spark, data_dir).split
+    return fitting.learning_curve(split.train, split.test, fitting.Settings(iterations=40), tolerance=1e-5)
 
 
 def fit_evaluate_save_als(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def tune_als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_als_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of vector lengths 1, 2, 4 and 8; the best model is saved."""
-    return training.tune_rank(Tables(spark, data_dir).split, SavedModel(new_folder(spark, "model")))
+    split = Tables(spark, data_dir).split
+    return training.tune_rank(split.train, split.test, SavedModel(new_folder(spark, "model")))
 
 
 def backtest_als_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
