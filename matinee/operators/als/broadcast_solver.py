@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -64,9 +64,8 @@ class BroadcastSolver(Solver):
         sums = self._blocks.mapInArrow(
             lambda blocks: _sum_by_movie(blocks, settings, shared.value, n_movies, n_shards), _SHARDS
         )
-        solved = sums.repartitionById(n_shards, "shard").mapInArrow(lambda rows: _solve_movies(rows, settings), _SHARDS)
         try:
-            shards = solved.toArrow().sort_by("shard")
+            shards = _solved_shards(sums, settings, n_shards)
         finally:
             shared.destroy()
         matrix = np.frombuffer(b"".join(shards["matrix"].to_pylist())).reshape(n_movies, -1)
@@ -105,7 +104,15 @@ def _sum_by_movie(
     yield _shard_batch(dict(enumerate(np.array_split(np.hstack(sums), n_shards))))
 
 
-def _solve_movies(batches: Iterator[pa.RecordBatch], fits: Sequence[Fit]) -> Iterator[pa.RecordBatch]:
+def _solved_shards(sums: DataFrame, fits: Sequence[Fit], n_shards: int) -> pa.Table:
+    """The new movie vectors in order. Sums that fill just one shard are too few to be worth a shuffle."""
+    if n_shards == 1:
+        return pa.Table.from_batches(_solve_movies(sums.toArrow().to_batches(), fits))
+    by_shard = sums.repartitionById(n_shards, "shard")
+    return by_shard.mapInArrow(lambda batches: _solve_movies(batches, fits), _SHARDS).toArrow().sort_by("shard")
+
+
+def _solve_movies(batches: Iterable[pa.RecordBatch], fits: Sequence[Fit]) -> Iterator[pa.RecordBatch]:
     widths = [sums_width(fit.rank) for fit in fits]
     totals: dict[int, np.ndarray] = {}
     for batch in batches:

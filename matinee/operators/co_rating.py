@@ -90,7 +90,9 @@ def _merge(counts: DataFrame, n_cohorts: int, k: int) -> DataFrame:
     return fewer.groupBy("movie_id", "shelf", "cohort").applyInArrow(add, _COUNTS)
 
 
-def _as_batches(movies: Iterable[tuple[int, int, Overlaps]], group: pa.Table, k: int | None) -> Iterator[pa.RecordBatch]:
+def _as_batches(
+    movies: Iterable[tuple[int, int, Overlaps]], group: pa.Table, k: int | None
+) -> Iterator[pa.RecordBatch]:
     """Rows of counts for the shelf and cohort of ``group``. Complete counts are cut to the ``k`` closest."""
     origin = {name: group[name][0].as_py() for name in ("shelf", "cohort")}
     rows, n_counts = [], 0

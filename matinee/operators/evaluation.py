@@ -45,6 +45,8 @@ def error_of(predictions: DataFrame) -> Error:
 
 def compare(models: Mapping[str, FactorModel], rows: DataFrame) -> list[Comparison]:
     """Compare models on the rows that all of them score. A later model must be strictly better to win."""
+    if not models:
+        raise ValueError("there is no model to compare")
     scored = rows.select(*RATING_COLUMNS)
     columns = [f"prediction_{i}" for i in range(len(models))]
     for column, model in zip(columns, models.values()):

@@ -18,11 +18,14 @@ def lookup(facts: DataFrame, keyed: DataFrame, key: str, how: str = "left") -> D
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A side within the session's broadcast
     threshold is broadcast by Spark. Beyond it both sides are shuffled: the rows of each hot key are salted
-    over as many tasks as their share calls for, and only those keys' rows of ``keyed`` are repeated.
+    over as many tasks as their share calls for, and only those keys' rows of ``keyed`` are repeated. Where
+    the facts are few, as in a micro-batch, their keys first filter ``keyed``, so that little of it is shuffled.
     """
     if fits_broadcast(keyed):
         return facts.join(keyed, key, how)
-    n_salts = _salt_counts(facts, key)
+    if fits_broadcast(keys := facts.select(key)):
+        keyed = keyed.join(keys.distinct(), key, "left_semi")
+    n_salts = _salt_counts(keys, key)
     # The task's number tells identical rows apart and is the same again when the task is retried.
     salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_salts))
     repeated = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -35,10 +38,9 @@ def flag_members(facts: DataFrame, members: DataFrame, key: str, flag: str) -> D
     return lookup(facts, marked, key).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _salt_counts(facts: DataFrame, key: str) -> Column:
+def _salt_counts(keys: DataFrame, key: str) -> Column:
     """The number of salts for a row's key. The sample steers where rows go, never which rows there are."""
-    budget = shuffle_partitions(facts.sparkSession) * _SALTS_PER_PARTITION
-    keys = facts.select(key)
+    budget = shuffle_partitions(keys.sparkSession) * _SALTS_PER_PARTITION
     share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / max(1, estimated_bytes(keys))))
     counts = keys.sample(share, seed=0).dropna().rollup(key).count()
     hottest = dict(counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS + 1).collect())

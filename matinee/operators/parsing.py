@@ -15,6 +15,8 @@ from matinee.functions.fields import decimal, integer, trimmed
 HEADER, TRAILING_COMMA, MALFORMED = "header", "trailing_comma", "malformed"
 
 _READERS = {LongType(): integer, DoubleType(): decimal, StringType(): trimmed}
+# Fields that every feed reads without fail: no padding, signs or quotes, and too few digits to overflow.
+_TIDY_FIELDS = {LongType(): "[0-9]{1,18}+", DoubleType(): r"[0-9]\.[0-9]", StringType(): '[^,"]++'}
 
 # A field is quoted as a whole, with inner quotes doubled, or else does not start with a quote.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -97,6 +99,11 @@ def loaded_rows(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that give no row, unchanged, with their ``feed`` and ``reason``."""
-    rejected = judge_lines(lines, feed).where(F.col("reason").isNotNull())
+    """The lines that give no row, unchanged, with their ``feed`` and ``reason``.
+
+    Nearly all lines are tidy, and one pattern clears those at a fraction of the cost of typing them.
+    """
+    tidy = ",".join(_TIDY_FIELDS[field.dataType] for field in StructType.fromDDL(feed.schema))
+    doubtful = lines.where(~F.col("raw_line").rlike(rf"^{tidy}\z"))
+    rejected = judge_lines(doubtful, feed).where(F.col("reason").isNotNull())
     return rejected.select(F.lit(feed.name).alias("feed"), *lines.columns, "reason")

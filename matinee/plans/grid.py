@@ -7,10 +7,12 @@ same pass. The default grid of 24 runs therefore takes 40 training passes over t
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from matinee.support.threads import run_together
 
 RUNS = (
     "grid_pos INT, reg DOUBLE, iterations INT, n_test BIGINT, n_scored BIGINT, rmse DOUBLE, "
-    "saved BOOLEAN, is_best BOOLEAN, model_rank INT, best_rmse DOUBLE, path STRING"
+    "saved BOOLEAN, is_best BOOLEAN, model_rank INT, path STRING"
 )
 
 
@@ -45,6 +47,18 @@ class Grid:
             raise ValueError("a grid needs a regularization and positive numbers of iterations")
 
 
+class _Run(NamedTuple):
+    fit: Fit
+    iterations: int
+    error: Error
+
+    def details(self) -> dict:
+        return {"model_rank": self.fit.rank, "reg": self.fit.reg, "iterations": self.iterations, **self.error._asdict()}
+
+    def place(self, search: Warehouse) -> SavedModel:
+        return SavedModel(f"{search.root}/reg-{self.fit.reg}-iterations-{self.iterations}")
+
+
 def tune_grid(train: DataFrame, test: DataFrame, folder: str, grid: Grid = Grid()) -> DataFrame:
     """Measure every run of the grid on ``test`` and save each model that beats all earlier ones.
 
@@ -52,27 +66,29 @@ def tune_grid(train: DataFrame, test: DataFrame, folder: str, grid: Grid = Grid(
     fingerprint of the data and the settings: a restart keeps the finished runs, and new data starts afresh.
     """
     spark = train.sparkSession
-    train_digest, (n_test, test_sum) = run_together(spark, [partial(_digest, train), partial(_digest, test)])
-    identity = repr((train_digest, n_test, test_sum, list(grid.regs), grid.rank))
+    train_digest, test_digest = run_together(spark, [partial(_digest, train), partial(_digest, test)])
+    identity = repr((train_digest, test_digest, list(grid.regs), grid.rank))
     search = Warehouse(spark, f"{folder}/search-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
-    start = [Fit(grid.rank, reg) for reg in grid.regs]
 
-    runs, saves, best = [], [], None
+    start = [Fit(grid.rank, reg) for reg in grid.regs]
     with open_solver(in_periods(train, test), start) as solver:
-        results = dict(_milestones(solver, start, sorted(set(grid.iterations)), search))
-        for (index, reg), count in product(enumerate(grid.regs), grid.iterations):
-            fit, error = results[count][index]
-            run = {"grid_pos": len(runs) + 1, "model_rank": grid.rank, "reg": reg, "iterations": count}
-            run |= {"n_test": n_test, **error._asdict()}
-            run["saved"] = error.rmse is not None and (best is None or error.rmse < best["rmse"])
-            if run["saved"]:
-                best, run["path"] = run, f"{search.root}/reg-{reg}-iterations-{count}"
-                saves.append(partial(_save_once, spark, solver, fit, run))
-            run["best_rmse"] = best and best["rmse"]
-            runs.append(run)
-        run_together(spark, saves)
-    marked = small_frame(spark, ({**run, "is_best": run is best} for run in runs), RUNS)
-    return Warehouse(spark, folder).publish("runs", marked.coalesce(1))
+        finished = {(run.fit.reg, run.iterations): run for run in _runs(solver, start, grid.iterations, search)}
+        runs = [finished[settings] for settings in product(grid.regs, grid.iterations)]
+        saved = dict(_improvements(runs))
+        run_together(spark, (partial(_save_once, solver, run, search) for run in saved.values()))
+
+    records = (
+        {
+            "grid_pos": position,
+            "n_test": test_digest.n_rows,
+            "saved": position in saved,
+            "is_best": position == max(saved, default=None),
+            "path": run.place(search).path if position in saved else None,
+            **run.details(),
+        }
+        for position, run in enumerate(runs, start=1)
+    )
+    return Warehouse(spark, folder).publish("runs", small_frame(spark, records, RUNS).coalesce(1))
 
 
 def best_run(spark: SparkSession, folder: str) -> Row:
@@ -85,33 +101,41 @@ def best_run(spark: SparkSession, folder: str) -> Row:
 
 def model_in(spark: SparkSession, folder: str) -> SavedModel:
     """The best model of the grid search in ``folder``, or else the model that is saved there."""
-    is_search = SharedPath(spark, Warehouse(spark, folder).path("runs")).exists()
-    return SavedModel(best_run(spark, folder)["path"] if is_search else folder)
+    return SavedModel(best_run(spark, folder)["path"] if Warehouse(spark, folder).has("runs") else folder)
 
 
-def _milestones(
-    solver: Solver, fits: Sequence[Fit], counts: Sequence[int], search: Warehouse
-) -> Iterator[tuple[int, list[tuple[Fit, Error]]]]:
-    """The fits and their test errors after each number of iterations. Those stored in ``search`` are kept."""
-    for done, count in pairwise([0, *counts]):
+def _runs(solver: Solver, fits: Sequence[Fit], iterations: Iterable[int], search: Warehouse) -> Iterator[_Run]:
+    """Every fit after each number of iterations. Those stored in ``search`` are not computed again."""
+    for done, count in pairwise([0, *sorted(set(iterations))]):
         table, record = f"movies_after_{count}", SharedPath(search.spark, f"{search.root}/errors_after_{count}.json")
         if record.exists():
             stored = search.read(table, f"{schemas.MOVIE_FACTORS}, fit INT")
             fits = [solver.resume(fit, stored.where(F.col("fit") == i).drop("fit")) for i, fit in enumerate(fits)]
         else:
             fits = solver.iterate(fits, count - done)
-            vectors = (solver.movies(fit).withColumn("fit", F.lit(i)) for i, fit in enumerate(fits))
-            search.publish(table, union_all(vectors))
-            record.commit_json([errors[TEST_PERIOD] for errors in solver.errors(fits)])
-        yield count, [(fit, Error(*error)) for fit, error in zip(fits, record.read_json())]
+            vectors = union_all(solver.movies(fit).withColumn("fit", F.lit(i)) for i, fit in enumerate(fits))
+            steps = partial(solver.errors, fits), partial(search.publish, table, vectors)
+            errors, _ = run_together(search.spark, steps)
+            record.commit_json([by_period[TEST_PERIOD] for by_period in errors])
+        for fit, error in zip(fits, record.read_json()):
+            yield _Run(fit, count, Error(*error))
+
+
+def _improvements(runs: Iterable[_Run]) -> Iterator[tuple[int, _Run]]:
+    """The runs whose error is strictly below every earlier one, with their position from 1."""
+    lowest = math.inf
+    for position, run in enumerate(runs, start=1):
+        if run.error.rmse is not None and run.error.rmse < lowest:
+            lowest = run.error.rmse
+            yield position, run
 
 
-def _save_once(spark: SparkSession, solver: Solver, fit: Fit, run: dict) -> None:
-    place = SavedModel(run["path"])
-    if place.details(spark) is None:
-        place.save(solver.model(fit), run)
+def _save_once(solver: Solver, run: _Run, search: Warehouse) -> None:
+    if run.place(search).details(search.spark) is None:
+        run.place(search).save(solver.model(run.fit), run.details())
 
 
-def _digest(ratings: DataFrame) -> tuple:
+def _digest(ratings: DataFrame) -> Row:
     """The number of rows and a checksum that ignores their order."""
-    return tuple(ratings.agg(F.count("*"), F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(38)"))).first())
+    checksum = F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(38)"))
+    return ratings.agg(F.count("*").alias("n_rows"), checksum.alias("checksum")).first()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import schemas
-from matinee.operators.joins import lookup
 from matinee.operators.merging import last_row_per_movie, merge_movies, merge_ratings
 from matinee.operators.parsing import (
     FEEDS,
@@ -25,7 +24,7 @@ from matinee.operators.parsing import (
 )
 from matinee.operators.profiles import movie_cards
 from matinee.operators.quality import file_verdicts
-from matinee.sources.deliveries import Delivery
+from matinee.sources.deliveries import AcceptedDelivery, Delivery
 from matinee.sources.versioned import VersionedTable
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import union_all
@@ -68,17 +67,18 @@ def publish_clean_files(delivery: Delivery, output: Warehouse) -> DataFrame:
     """
     judged = union_all(file_verdicts(delivery.numbered_lines(feed), feed) for feed in FEEDS)
     verdicts = output.publish("file_verdicts", judged)
-
-    def accepted_rows(feed: Feed) -> DataFrame:
-        accepted = verdicts.where((F.col("feed") == feed.name) & F.col("accepted")).select("file_name")
-        return loaded_rows(lookup(delivery.lines(feed), accepted, "file_name", "left_semi"), feed, "file_name")
-
-    tables = output.publish_all({feed.name: accepted_rows(feed) for feed in FEEDS})
+    accepted = AcceptedDelivery(delivery, verdicts)
+    tables = output.publish_all({feed.name: loaded_rows(accepted.lines(feed), feed, "file_name") for feed in FEEDS})
     origins = union_all(rows.select(F.lit(name).alias("feed"), "file_name") for name, rows in tables.items())
     published = origins.groupBy("feed", "file_name").agg(F.count("*").alias("n_published"))
     return verdicts.join(published, ["feed", "file_name"], "left").fillna(0, "n_published")
 
 
+def publish_catalog(delivery: Delivery, output: Warehouse) -> DataFrame:
+    """Replace ``catalog`` with one row per delivered movie, where a later line corrects the earlier ones."""
+    return output.publish("catalog", last_row_per_movie(delivery.numbered_lines(MOVIES), MOVIES))
+
+
 def publish_movie_cards(delivery: Delivery, output: Warehouse) -> DataFrame:
     """Replace ``movie_cards`` with one record per delivered movie, made of all four feeds."""
     movies, links = (last_row_per_movie(delivery.numbered_lines(feed), feed) for feed in (MOVIES, LINKS))

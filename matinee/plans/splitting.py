@@ -12,7 +12,8 @@ from matinee.sources.topics import Topic
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import union_all
 
-TEST_TOPIC = "test"
+TEST_KEY = "test"
+TEST_SHIPMENT = "test-ratings"
 
 
 def split_tables(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> dict[str, DataFrame]:
@@ -32,6 +33,13 @@ def publish_split(ratings: DataFrame, output: Warehouse, train_share: float = TR
     return union_all(tables[name].select(F.lit(name).alias("split_name"), "*") for name in sets)
 
 
-def replay(ratings: DataFrame, topic: Topic, shipment: str = "test-ratings", key: str = TEST_TOPIC) -> None:
+def replay(ratings: DataFrame, topic: Topic, shipment: str = TEST_SHIPMENT, key: str = TEST_KEY) -> None:
     """Send ratings to a topic as messages that are numbered from the newest to the oldest."""
     topic.send(encode_ratings(ratings, key), shipment)
+
+
+def replay_test_set(
+    ratings: DataFrame, topic: Topic, train_share: float = TRAIN_SHARE, shipment: str = TEST_SHIPMENT
+) -> None:
+    """Replay the test set. It is cut from the ratings anew, as the table ``test`` has no times to order by."""
+    replay(TimeSplit(ratings, train_share).test, topic, shipment)

@@ -19,9 +19,11 @@ from matinee.operators.time_split import RATING_COLUMNS, time_order
 from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import small_frame
+from matinee.support.threads import run_together
 
 STANDARD_FIT = Settings(rank=1, reg=1.0, iterations=20)
 BACKTEST_FIT = Settings(rank=1, reg=0.1, iterations=20)
+RANKS = (1, 2, 4, 8)
 
 _FIT_REPORT = "n_train BIGINT, n_test BIGINT, n_scored BIGINT, rmse DOUBLE"
 _RANK_REPORT = "model_rank INT, n_scored BIGINT, train_rmse DOUBLE, test_rmse DOUBLE, is_best BOOLEAN"
@@ -32,18 +34,18 @@ def fit_and_save(train: DataFrame, test: DataFrame, place: SavedModel, settings:
     """Fit one model, save it with its settings and its test error, and report that error."""
     spark = train.sparkSession
     model = fit(train, settings, partial(place.save, details=asdict(settings)))
-    error = error_of(model.predict(test.select(*RATING_COLUMNS)))
-    report = {"n_train": train.count(), "n_test": test.count(), **error._asdict()}
+    report = _test_report(model, train, test)
     place.describe(spark, {**asdict(settings), **report})
     return small_frame(spark, [report], _FIT_REPORT)
 
 
-def fit_and_save_builtin(train: DataFrame, test: DataFrame, folder: str, settings: Settings = STANDARD_FIT) -> DataFrame:
+def fit_and_save_builtin(
+    train: DataFrame, test: DataFrame, folder: str, settings: Settings = STANDARD_FIT
+) -> DataFrame:
     """The same through ``pyspark.ml``. The folder loads both as an ML pipeline and as a saved factor model."""
     spark = train.sparkSession
     model = fit_builtin(train, settings)
-    error = error_of(model.predict(test.select(*RATING_COLUMNS)))
-    report = {"n_train": train.count(), "n_test": test.count(), **error._asdict()}
+    report = _test_report(model, train, test)
     model.fitted.write().overwrite().save(f"{folder}/pipeline")
     Warehouse(spark, folder).publish_all({"user_numbers": model.user_numbers, "movie_numbers": model.movie_numbers})
     SavedModel(folder).save(model.factors(), {**asdict(settings), **report})
@@ -62,7 +64,7 @@ def tune_rank(
     train: DataFrame,
     test: DataFrame,
     place: SavedModel,
-    ranks: Sequence[int] = (1, 2, 4, 8),
+    ranks: Sequence[int] = RANKS,
     reg: float = 0.1,
     iterations: int = 10,
 ) -> DataFrame:
@@ -121,3 +123,9 @@ def promote_best(candidates: Mapping[str, SavedModel], test: DataFrame, registry
     winner = next(result.model_name for result in results if result.is_best)
     registry.promote(winner, candidates[winner])
     return small_frame(spark, (result._asdict() for result in results), _COMPARISON)
+
+
+def _test_report(model: FactorModel | NumberedModel, train: DataFrame, test: DataFrame) -> dict:
+    measure = partial(error_of, model.predict(test.select(*RATING_COLUMNS)))
+    n_train, n_test, error = run_together(train.sparkSession, [train.count, test.count, measure])
+    return {"n_train": n_train, "n_test": n_test, **error._asdict()}

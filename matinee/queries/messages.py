@@ -16,7 +16,7 @@ from matinee.support.scratch import new_folder
 def replay_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the test ratings to a topic, numbered from the newest, and read them back."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    splitting.replay(Tables(spark, data_dir).split.test, topic)
+    splitting.replay_test_set(Tables(spark, data_dir).ratings, topic)
     return topic.read().select(F.col("message_id").alias("seq"), "msg_key", "msg_value")
 
 

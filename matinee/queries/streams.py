@@ -68,22 +68,26 @@ def stream_serve_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_retrain_while_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the requests in thirds, refit after each of the first two, and report each refit's fate.
+    """Serve the requests in thirds while another stream refits on the first two; report each refit's fate.
 
     ``n_answered`` counts the requests that were answered while the refit was the live model.
     """
     tables, topic = Tables(spark, data_dir), FolderTopic(spark, new_folder(spark, "topic"))
-    registry, trainer = ModelRegistry(spark, new_folder(spark, "registry")), scratch_consumer(spark, "refit")
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
     registry.promote("current", tables.saved_models["current"])
     popular = lists.publish_popular_movies(tables.ratings, tables.movies, scratch_warehouse(spark))
-    server = _standing_consumer(spark, "serving")
-    with serving.serve_live_model(topic, registry, server, default_list=lambda: popular) as job:
-        for number, messages in enumerate(_in_parts(tables.messages, 3)):
-            if number:
-                decisions = retraining.retrain(topic, tables.ratings, registry, trainer).finish()
-            topic.send(messages, f"third-{number}")
-            job.catch_up()
-    by_model = job.result().groupBy(F.col("model_name").alias("candidate_model"))
+    first, second, last = _in_parts(tables.messages, 3)
+    consumer = _standing_consumer(spark, "serving")
+    with serving.serve_live_model(topic, registry, consumer, default_list=lambda: popular) as server:
+        with retraining.retrain(topic, tables.ratings, registry, _standing_consumer(spark, "refit")) as trainer:
+            for name, messages in (("first", first), ("second", second)):
+                topic.send(messages, name)
+                server.catch_up()
+                trainer.catch_up()
+        topic.send(last, "last")
+        server.catch_up()
+    decisions = trainer.result()
+    by_model = server.result().groupBy(F.col("model_name").alias("candidate_model"))
     answered = by_model.agg(F.count_distinct("message_id").alias("n_answered"))
     report = decisions.join(answered, "candidate_model", "left").fillna(0, "n_answered")
     return report.select(*decisions.columns, "n_answered")

@@ -45,7 +45,7 @@ def fit_spark_ml_als(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of 24 settings of regularization and iterations; each improvement is saved."""
     split = Tables(spark, data_dir).split
-    return grid.tune_grid(split.train, split.test, new_folder(spark, "models")).drop("model_rank", "best_rmse", "path")
+    return grid.tune_grid(split.train, split.test, new_folder(spark, "models")).drop("model_rank", "path")
 
 
 def tune_als_rank(spark: SparkSession, data_dir: str) -> DataFrame:

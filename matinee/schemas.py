@@ -20,6 +20,7 @@ MESSAGES = "message_id BIGINT, msg_key STRING, msg_value STRING, sent_at TIMESTA
 TABLES = {
     "ratings": RATINGS,
     "movies": MOVIES,
+    "catalog": MOVIES,
     "tags": TAGS,
     "links": LINKS,
     "rating_lines": LINES,

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from matinee.support.frames import cached
 
 SETTINGS_PREFIX = "spark.matinee.jdbc."
 
@@ -18,7 +20,7 @@ _EMBEDDED_URL = "jdbc:derby:memory:matinee;create=true"
 class Database:
     """A JDBC address with the caller's connection ``properties``, such as user and password.
 
-    At most ``connections`` tasks write at a time, however many tasks compute the rows.
+    At most ``connections`` tasks read or write at a time, however many tasks compute the rows.
     """
 
     spark: SparkSession
@@ -29,33 +31,35 @@ class Database:
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Scan a table; over several connections if ``split_by`` names an integer column."""
-        rows = self.spark.read.jdbc(self.url, table, properties=self._options)
-        if split_by is None:
-            return rows
-        column = self._quoted(split_by)
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
-        low, high = self.spark.read.jdbc(self.url, bounds, properties=self._options).first()
-        if low is None:
-            return rows
-        return self.spark.read.jdbc(self.url, table, split_by, low, high, self.connections, None, self._options)
+        ranges = {}
+        if split_by is not None:
+            column = self._quoted(split_by)
+            low, high = self._one_row(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
+            if low is not None:
+                ranges = {"column": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self.spark.read.jdbc(self.url, table, properties=self._options, **ranges)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` to ``table``, which is created if it is missing. Each task commits on its own."""
+        rows.coalesce(self.connections).write.jdbc(self.url, table, "append", self._options)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make the distinct ``rows`` the whole content of ``table``, which is created if it is missing.
+        """Make ``rows``, no two of them equal, the whole content of ``table``, which is created if it is missing.
 
         Tasks fill a staging table, and one transaction then moves its rows over. Readers never see a partly
-        written table, its indexes and grants stay, and a task that is retried after it has committed
-        doubles nothing.
+        written table, and its indexes and grants stay. A task that is retried after it has committed leaves
+        its rows twice; that shows in the count, and only then does the database have to weed out copies.
         """
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
         rows.limit(0).write.jdbc(self.url, table, "ignore", self._options)
         rows.limit(0).write.jdbc(self.url, staging, "errorifexists", self._options)
-        columns = ", ".join(map(self._quoted, rows.columns))
         try:
-            rows.repartition(self.connections).write.jdbc(self.url, staging, "append", self._options)
-            self._transact(
-                f"DELETE FROM {table}",
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
-            )
+            with cached(rows) as computed:
+                self.append(staging, computed)
+                [n_staged] = self._one_row(f"SELECT COUNT(*) AS n FROM {staging}")
+                select = "SELECT" if n_staged == computed.count() else "SELECT DISTINCT"
+            columns = ", ".join(map(self._quoted, rows.columns))
+            self._transact(f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) {select} {columns} FROM {staging}")
         finally:
             self._transact(f"DROP TABLE {staging}")
 
@@ -63,6 +67,9 @@ class Database:
     def _options(self) -> dict[str, str]:
         return {"batchsize": str(self.batch_size), "fetchsize": str(self.batch_size), **self.properties}
 
+    def _one_row(self, query: str) -> Row:
+        return self.spark.read.jdbc(self.url, f"({query}) one_row", properties=self._options).first()
+
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
@@ -89,11 +96,14 @@ def configured_database(spark: SparkSession) -> Database:
     Without one, a local session uses the in-memory Derby that comes with Spark. It opens no port, and no
     other process can see it, so a cluster must name a real database.
     """
-    settings = spark.conf.getAll.items()
-    properties = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+    properties = {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
     if "url" in properties:
         return Database(spark, properties.pop("url"), properties)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return Database(spark, _EMBEDDED_URL, connections=1)
+    return Database(spark, _EMBEDDED_URL)

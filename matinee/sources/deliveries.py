@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import lookup
 from matinee.operators.parsing import Feed
 from matinee.sources.warehouse import Warehouse
 from matinee.support.files import SharedPath
@@ -85,5 +86,23 @@ class ArchivedDelivery:
         return files
 
 
-def _line_columns() -> list:
+@dataclass(frozen=True)
+class AcceptedDelivery:
+    """Only the files that ``verdicts``, a table of ``feed``, ``file_name`` and ``accepted``, lets through."""
+
+    whole: Delivery
+    verdicts: DataFrame
+
+    def lines(self, feed: Feed) -> DataFrame:
+        return self._accepted(self.whole.lines(feed), feed)
+
+    def numbered_lines(self, feed: Feed) -> DataFrame:
+        return self._accepted(self.whole.numbered_lines(feed), feed)
+
+    def _accepted(self, lines: DataFrame, feed: Feed) -> DataFrame:
+        files = self.verdicts.where((F.col("feed") == feed.name) & F.col("accepted")).select("file_name")
+        return lookup(lines, files, "file_name", "left_semi")
+
+
+def _line_columns() -> list[Column]:
     return [F.col("_metadata.file_name"), F.col("value").alias("raw_line")]

@@ -15,7 +15,7 @@ from matinee.support.files import SharedPath
 
 _ID_HEADER = "message_id"
 _PARTITION_BITS = 16
-_BYTES_PER_BATCH = 64 << 30
+_FOLDER_PACE = {"maxBytesPerTrigger": str(64 << 30)}
 
 
 class Topic(Protocol):
@@ -31,14 +31,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. ``options`` such as ``maxFilesPerTrigger`` pace its stream."""
+    """A topic kept as Parquet files. ``options`` such as ``maxFilesPerTrigger`` replace its stream's pace."""
 
     spark: SparkSession
     path: str
-    options: Mapping[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": str(_BYTES_PER_BATCH)})
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**self.options)
+        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**(self.options or _FOLDER_PACE))
         place = SharedPath(self.spark, self.path)
         if place.is_file():
             # A file stream takes folders and patterns only, so a one-file log is named by a pattern.

@@ -9,8 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee import schemas
+from matinee.support.files import SharedPath
 from matinee.support.threads import run_together
 
+_SUFFIX = ".parquet"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -27,7 +30,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"not a table name: {name!r}")
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root}/{name}{_SUFFIX}"
+
+    def has(self, name: str) -> bool:
+        return SharedPath(self.spark, self.path(name)).exists()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Scan a table, by its declared schema if it has one."""
@@ -50,7 +56,8 @@ class Warehouse:
         writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, writes)))
 
-    def register_views(self, *names: str) -> None:
-        """Make tables available to this session's SQL under their plain names."""
-        for name in names:
+    def register_views(self) -> None:
+        """Make all tables available to this session's SQL under their plain names."""
+        for path in SharedPath(self.spark, self.root).glob(f"*{_SUFFIX}"):
+            name = path.rsplit("/", 1)[1].removesuffix(_SUFFIX)
             self.read(name).createOrReplaceTempView(name)

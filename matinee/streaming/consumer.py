@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.sources.versioned import VersionedTable
+from matinee.support.frames import cached
 
 
-class Table(Protocol):
-    def read(self) -> DataFrame: ...
-
-    def compact(self) -> None: ...
+class Compactable(Protocol):
+    def compact(self) -> None:
+        """Fold the table's many small writes into one."""
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,17 @@ class Consumer:
         self,
         stream: DataFrame,
         handle: Callable[[DataFrame, int], None],
-        compacting: Sequence[Table] = (),
+        compacting: Sequence[Compactable] = (),
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start ``handle`` on each batch and its number. After a failure it gets the last batch again."""
+        """Start ``handle`` on each batch and its number. After a failure it gets the last batch again.
+
+        A batch is cached, so it is fetched once however often it is used, and joins know how small it is.
+        """
 
         def handle_and_compact(batch: DataFrame, number: int) -> None:
-            handle(batch, number)
+            with cached(batch) as rows:
+                handle(rows, number)
             if (number + 1) % self.compact_every == 0:
                 for table in compacting:
                     table.compact()

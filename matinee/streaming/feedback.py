@@ -13,6 +13,7 @@ from matinee.operators.popularity import default_list, rating_counts
 from matinee.operators.ranking import LIST_LENGTH, latest_per_key
 from matinee.operators.requests import invalid_messages, reported_ratings
 from matinee.sources.topics import Topic
+from matinee.sources.versioned import VersionedTable
 from matinee.streaming.consumer import Consumer, StreamJob
 from matinee.support.frames import cached
 from matinee.support.threads import run_together
@@ -58,18 +59,22 @@ def refresh_default_list(
     """
     stored = consumer.table("warehouse_counts", "movie_id BIGINT, n_ratings BIGINT, n_streamed BIGINT")
     stored.add(rating_counts(ratings, "movie_id").withColumn("n_streamed", F.lit(0).cast("bigint")), _START)
-    published = consumer.table("popular_movies", f"{schemas.DEFAULT_LIST}, n_streamed BIGINT")
+    published = refreshed_list(consumer)
     published.replace(default_list(stored.read(), movies, k), _START)
     streamed = rating_counts(reported_ratings(topic.stream()), "movie_id").withColumn("n_streamed", F.col("n_ratings"))
 
-    def publish(all_streamed: DataFrame, number: int) -> None:
-        with cached(all_streamed) as counts:
-            totals = stored.read().unionByName(counts).groupBy("movie_id").sum("n_ratings", "n_streamed")
-            published.replace(default_list(totals.toDF(*counts.columns), movies, k), number + 1)
+    def publish(counts: DataFrame, number: int) -> None:
+        totals = stored.read().unionByName(counts).groupBy("movie_id").sum("n_ratings", "n_streamed")
+        published.replace(default_list(totals.toDF(*counts.columns), movies, k), number + 1)
 
     return StreamJob(consumer.for_each_batch(streamed, publish, output_mode="complete"), published.read)
 
 
+def refreshed_list(consumer: Consumer) -> VersionedTable:
+    """The default list that ``consumer`` keeps fresh. Serving jobs may read it at any time."""
+    return consumer.table("popular_movies", f"{schemas.DEFAULT_LIST}, n_streamed BIGINT")
+
+
 def fold_in_users(topic: Topic, model: FactorModel, consumer: Consumer, reg: float = UPDATE_REG) -> StreamJob:
     """Keep a vector in ``new_users`` for each user whom the model lacks, from all their streamed ratings.
 

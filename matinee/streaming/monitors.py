@@ -99,10 +99,16 @@ def count_active_users(topic: Topic, consumer: Consumer, seconds: int = HOUR) ->
     return _monitor(topic, consumer, "window_start BIGINT, n_requests BIGINT, users BINARY", summarize, combine, report)
 
 
-def _monitor(topic: Topic, consumer: Consumer, schema: str, summarize: _Step, combine: _Step, report: _Step) -> StreamJob:
+def _monitor(
+    topic: Topic, consumer: Consumer, schema: str, summarize: _Step, combine: _Step, report: _Step
+) -> StreamJob:
+    """``summarize`` each batch into rows of ``schema``; the result is the ``report`` on what they ``combine`` to."""
     totals = consumer.table("totals", schema, combine)
-    query = consumer.for_each_batch(topic.stream(), lambda batch, number: totals.add(summarize(batch), number), [totals])
-    return StreamJob(query, lambda: report(totals.read()))
+
+    def add(messages: DataFrame, number: int) -> None:
+        totals.add(summarize(messages), number)
+
+    return StreamJob(consumer.for_each_batch(topic.stream(), add, [totals]), lambda: report(totals.read()))
 
 
 def _totals_by(key: Sequence[str]) -> _Step:

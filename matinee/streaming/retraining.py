@@ -12,7 +12,7 @@ from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.topics import Topic
 from matinee.streaming.consumer import Consumer, StreamJob
 from matinee.streaming.feedback import REPORTED_RATINGS
-from matinee.support.frames import small_frame, union_all
+from matinee.support.frames import cached, small_frame, union_all
 
 DECISIONS = (
     "refit_no BIGINT, live_model STRING, candidate_model STRING, n_train BIGINT, n_holdout BIGINT, "
@@ -53,11 +53,12 @@ def retrain(
         }
 
     def handle(messages: DataFrame, number: int) -> None:
-        name, fresh = f"{consumer.name}-{number + 1}", reported_ratings(messages)
-        streamed.add(fresh, number)
+        name = f"{consumer.name}-{number + 1}"
         # The decision is stored before it is acted on, so a replayed batch never refits a model that is live.
         if decisions.next_version() <= number:
-            decision = judge(number, name, TimeSplit(fresh, train_share))
+            with cached(reported_ratings(messages)) as fresh:
+                streamed.add(fresh, number)
+                decision = judge(number, name, TimeSplit(fresh, train_share))
             decisions.add(small_frame(spark, [decision], DECISIONS), number)
         if not decisions.read().where(f"refit_no = {number + 1} AND promoted").isEmpty():
             registry.promote(name, SavedModel(consumer.path(name)))

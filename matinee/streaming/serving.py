@@ -75,7 +75,9 @@ def serve_live_model(
     return StreamJob(_serve(topic, answer, consumer), answers.read)
 
 
-def cache_lists(topic: Topic, model: FactorModel, store: KeyedStore, consumer: Consumer, k: int = LIST_LENGTH) -> StreamJob:
+def cache_lists(
+    topic: Topic, model: FactorModel, store: KeyedStore, consumer: Consumer, k: int = LIST_LENGTH
+) -> StreamJob:
     """Keep each requesting user's list, request count and latest message in a store of ``CACHED_LISTS``.
 
     Spark's state holds the running totals, one small row per user, and each batch upserts the users in it.
@@ -87,9 +89,8 @@ def cache_lists(topic: Topic, model: FactorModel, store: KeyedStore, consumer: C
         .select("user_id", "n_requests", F.col("last.message_id").alias("last_message_id"))
     )
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        with cached(changed) as users:
-            store.upsert(recommend(model.for_users(users), k).join(users, "user_id"))
+    def upsert(users: DataFrame, _: int) -> None:
+        store.upsert(recommend(model.for_users(users), k).join(users, "user_id"))
 
     return StreamJob(consumer.for_each_batch(totals, upsert, [store], "update"), store.read)
 
