@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Beside absurdly large vectors, the regularization alone would vanish in rounding and leave a system singular.
+_LEAST_RELATIVE_RIDGE = 1e-13
+
 
 def triangle(rank: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(rank) for j in range(i, rank)]
@@ -43,6 +46,7 @@ def solve(sums: np.ndarray, rank: int, reg: float) -> np.ndarray:
     systems = np.empty((len(counts), rank, rank))
     rows, columns = np.triu_indices(rank)
     systems[:, rows, columns] = systems[:, columns, rows] = products
-    systems += reg * counts[:, :, None] * np.eye(rank)
+    ridge = np.maximum(reg * counts, _LEAST_RELATIVE_RIDGE * products.max(axis=1, keepdims=True))
+    systems += ridge[:, :, None] * np.eye(rank)
     vectors[rated] = np.linalg.solve(systems, targets[:, :, None])[:, :, 0]
     return vectors

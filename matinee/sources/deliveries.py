@@ -105,4 +105,6 @@ class AcceptedDelivery:
 
 
 def _line_columns() -> list[Column]:
-    return [F.col("_metadata.file_name"), F.col("value").alias("raw_line")]
+    """Spark gives a file's name as in a URI, where a plus sign stands for itself and not for a space."""
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [file_name.alias("file_name"), F.col("value").alias("raw_line")]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.operators.evaluation import compare
+from matinee.operators.quality import STAR_SCALE
 from matinee.operators.requests import reported_ratings
 from matinee.operators.time_split import RATING_COLUMNS, TimeSplit
 from matinee.plans.training import refit_and_save
@@ -27,11 +29,13 @@ def retrain(
 
     This is a query of its own, meant for a long ``interval`` such as some hours, and it meets the serving job
     only in the registry, so no request waits for a fit. The newest ratings of the batch are held out. Neither
-    model has seen them, and they join the training rows of the next refit.
+    model has seen them, and they join the training rows of the next refit. Anyone can send a message, so
+    ratings outside the star scale are not learnt from: a single absurd one would spoil every later candidate.
     """
     spark = consumer.spark
     streamed = consumer.table("streamed_ratings", REPORTED_RATINGS)
     decisions = consumer.table("decisions", DECISIONS)
+    is_plausible = F.col("rating").between(min(STAR_SCALE), max(STAR_SCALE))
 
     def judge(number: int, name: str, batch: TimeSplit) -> dict:
         live_name, live_place = registry.live()
@@ -56,7 +60,7 @@ def retrain(
         name = f"{consumer.name}-{number + 1}"
         # The decision is stored before it is acted on, so a replayed batch never refits a model that is live.
         if decisions.next_version() <= number:
-            with cached(reported_ratings(messages)) as fresh:
+            with cached(reported_ratings(messages).where(is_plausible)) as fresh:
                 streamed.add(fresh, number)
                 decision = judge(number, name, TimeSplit(fresh, train_share))
             decisions.add(small_frame(spark, [decision], DECISIONS), number)
