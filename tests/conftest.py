@@ -6,9 +6,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from matinee.operators.parsing import FEEDS
+from matinee.queries.tables import Tables
 from matinee.session import start_session
+from matinee.sources.deliveries import TextDelivery
 from tests import odd_tables
-from tests.helpers import settings
+from tests.helpers import settings, write_files
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -49,6 +50,21 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def odd(spark: SparkSession, odd_dir: str) -> Tables:
+    return Tables(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_files(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> TextDelivery:
+    """The delivery of the odd tables as text files, two per feed."""
+    tables, files = odd_tables.build(), {}
+    for feed in FEEDS:
+        lines = [line for *_, line in sorted(tables[feed.archive_table])]
+        files |= {f"{feed.name}/1.csv": lines[:15], f"{feed.name}/2.csv": lines[15:]}
+    return TextDelivery(spark, write_files(tmp_path_factory.mktemp("delivery"), files))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.SCHEMAS, []))

@@ -5,13 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from pathlib import Path
+from typing import NoReturn
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.queries import sql
 from matinee.support.frames import small_frame
+from tests.brute_force import Vectors
 from tests.odd_tables import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -22,6 +28,19 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return small_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
 
 
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Text files from their relative paths and their lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def fail(*_: object, **__: object) -> NoReturn:
+    """Stands in for a step at which a job is to stop, or which it must not reach."""
+    raise InterruptedError("stopped by the test")
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
@@ -55,6 +74,38 @@ def sql_rows(data_dir: str, name: str, select: str = "*") -> list[tuple]:
     return duck(data_dir).sql(f"SELECT {select} FROM {source}").fetchall()
 
 
+def vectors_of(rows: DataFrame | Iterable[Sequence]) -> Vectors:
+    """Rows of an id and a vector, by id."""
+    return {key: np.array(vector) for key, vector in (rows_of(rows) if isinstance(rows, DataFrame) else rows)}
+
+
+def assert_vectors(result: DataFrame, expected: Vectors) -> None:
+    assert_rows(result, [(key, vector.tolist()) for key, vector in expected.items()], tolerance=1e-7)
+
+
+def assert_nearly_best(lists: DataFrame, queries: Vectors, candidates: Vectors, min_hits: float) -> None:
+    """Each query has five distinct matches in order of their true scores, and enough are among its five best.
+
+    Where ``queries`` are the ``candidates``, none may match itself.
+    """
+    entries = sorted(rows_of(lists))
+    assert [entry[:2] for entry in entries] == [(key, place) for key in sorted(queries) for place in range(1, 6)]
+    ids, matrix, hits = np.array(list(candidates)), np.array(list(candidates.values())), 0
+    for key, own in groupby(entries, key=lambda entry: entry[0]):
+        _, _, matches, scores = zip(*own)
+        barred = [key] if queries is candidates else []
+        assert len(set(matches) - set(barred)) == 5
+        assert list(scores) == sorted(scores, reverse=True)
+        assert np.allclose(scores, [candidates[match] @ queries[key] for match in matches])
+        fifth_best = np.sort(matrix[~np.isin(ids, barred)] @ queries[key])[-5]
+        hits += sum(score >= fifth_best - 1e-6 for score in scores)
+    assert hits >= min_hits * len(entries), f"only {hits} of {len(entries)} are among the best"
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -30,10 +30,12 @@ USERS = [-(2**63), -5, 0, 2**53, 2**53 + 1, 2**63 - 1, *range(1, 35)]
 MOVIES = [-(2**63), -1, 0, 2**40, 2**63 - 2, 2**63 - 1, *range(1, 25)]
 HOT_USER = USERS[4]
 
-_TITLES = [None, "", "Ferry, The (1999)", 'Say "When" (2031)  ', "Open (2007-)", "(1984) Again", "Кино (2031)", "a\\b (0042)"]
+_TITLES = [None, "", "Ferry, The (1999)", 'Say "When" (2031)  ', "Open (2007-)"]
+_TITLES += ["(1984) Again", "Кино (2031)", "a\\b (0042)"]
 _GENRES = [None, "", "(unlisted)", "Spy|Spy||spy", "Farce| Spy", "Spy|Farce", "Épopée|\U0001f3ac|Ａ"]
 _TAGS = [None, "", "  ", " Slow ", "slow", "SLOW ", "\tslow", "É", "é", "two  words", "x" * 3000, "ａ", "\U0001f3ac"]
-_NUMBERS = ["", " ", "7.0", "1e3", "NaN", "+7", "007", "-0", "--4", " 3\t", "3 ", "3\x7f", "٣", "4.", ".5", "4d", str(2**63)]
+_NUMBERS = ["", " ", "7.0", "1e3", "NaN", "+7", "007", "-0", "--4", " 3\t", "3 ", "3\x7f", "٣"]
+_NUMBERS += ["4.", ".5", "4d", str(2**63)]
 _JUNK = ["", " ", ",", ",,,", "1;2;3;4", "1", "1,2", '"', " ", "9" * 4000]
 _MOVIE_LINES = [
     '{},"Ferry, The (1999)",Spy|Farce',
@@ -55,9 +57,10 @@ _TAG_FIELDS = ['"slow,odd"', "a,b,,c", '" quoted "', '"""q"""', "“curly, too
 
 def build(seed: int = 7) -> dict[str, list[tuple]]:
     pick = random.Random(seed)
+    listed = [*MOVIES[::2], *MOVIES[1:9:2], 900]
     return {
         "ratings": _ratings(pick),
-        "movies": [(movie, pick.choice(_TITLES), pick.choice(_GENRES)) for movie in [*MOVIES[::2], *MOVIES[1:9:2], 900]],
+        "movies": [(movie, pick.choice(_TITLES), pick.choice(_GENRES)) for movie in listed],
         "tags": [(pick.choice([*USERS, 901]), pick.choice(MOVIES[:6]), pick.choice(_TAGS), i) for i in range(300)],
         **_delivery(pick),
         "user_factors": _vectors(pick, [*USERS[:28], 902], 3),
@@ -146,7 +149,8 @@ def _delivery(pick: random.Random) -> dict[str, list[tuple]]:
 def _messages(pick: random.Random) -> list[tuple]:
     """Sent in no order, on a night when North American clocks jump, and once before 1970."""
     night = datetime(2025, 3, 9, 0, 59, 55)
-    times = [night + timedelta(seconds=pick.randrange(60) * 355, microseconds=pick.choice([0, 999_999])) for _ in range(80)]
+    delays = (timedelta(seconds=pick.randrange(60) * 355, microseconds=pick.choice([0, 999_999])) for _ in range(80))
+    times = [night + delay for delay in delays]
     times.append(datetime(1969, 12, 31, 23, 59, 58, 500_000))
     values = [_spoil(pick, [_user(pick), pick.choice(MOVIES), _stars(pick)], "|") for _ in range(500)]
     values += [None, "", "|", "902", "907|1|4", "907|2", "1,2,3.0", "9" * 4000, f"{HOT_USER}|1|2.5"]
