@@ -100,8 +100,7 @@ class Call:
 
     @property
     def catalog(self) -> DataFrame:
-        """One row per movie. ``movies`` keeps a delivery's corrections side by side, so ``catalog`` goes first."""
-        return self.table("catalog" if self.warehouse.has("catalog") else "movies")
+        return self.warehouse.catalog()
 
     @property
     def model(self) -> FactorModel:

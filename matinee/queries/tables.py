@@ -31,7 +31,7 @@ class Tables:
 
     @cached_property
     def movies(self) -> DataFrame:
-        return self._warehouse.read("movies")
+        return self._warehouse.catalog()
 
     @cached_property
     def tags(self) -> DataFrame:

@@ -41,6 +41,10 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
+    def catalog(self) -> DataFrame:
+        """One row per movie. A loaded ``movies`` has corrections beside their originals, so ``catalog`` goes first."""
+        return self.read("catalog" if self.has("catalog") else "movies")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table wholly with ``rows`` and return it as read back."""
         writer = rows.write.format("parquet").mode("overwrite")

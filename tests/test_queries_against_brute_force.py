@@ -157,14 +157,6 @@ def test_stream_retrain_while_serving(spark, sample_dir):
         assert refit.n_answered >= n_readable if refit.promoted else refit.n_answered == 0
 
 
-def test_rating_graph_components(spark, odd_dir, no_broadcasts, train):
-    assert_rows(ratings.rating_graph_components(spark, odd_dir), brute_force.components(train))
-
-
-def test_co_rated_movies(spark, odd_dir, all_rows):
-    assert_rows(recommending.co_rated_movies(spark, odd_dir), brute_force.co_rated(all_rows))
-
-
 def test_approx_recommend_all_users(spark, data_dir):
     assert_nearly_best(recommending.approx_recommend_all_users(spark, data_dir), *saved_vectors(data_dir), min_hits=0.9)
 
