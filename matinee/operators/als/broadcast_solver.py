@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from matinee import schemas
 from matinee.kernels.arrays import to_matrix, to_vectors
 from matinee.kernels.normal_equations import solve, sums_width
 from matinee.kernels.rating_blocks import pack, unpack
 from matinee.operators.als.solver import Fit, Solver
+from matinee.support.frames import small_frame
 from matinee.support.sizing import pieces, task_count
 
 _PAIRS_PER_BLOCK = 100_000
@@ -58,6 +60,8 @@ class BroadcastSolver(Solver):
 
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
         n_movies = len(self._movie_ids)
+        if n_movies == 0:
+            return [replace(fit, movies=np.empty((0, fit.rank))) for fit in fits]
         n_sums = self._n_tasks * n_movies * sum(sums_width(fit.rank) for fit in fits)
         n_shards = min(n_movies, pieces(n_sums, _SUMS_PER_SHARD))
         settings, shared = self._share(fits)
@@ -73,13 +77,15 @@ class BroadcastSolver(Solver):
         return [replace(fit, movies=part) for fit, part in zip(fits, parts)]
 
     def movies(self, fit: Fit) -> DataFrame:
-        table = pa.table(_vector_batch("movie_id", self._movie_ids, fit.movies))
+        table = pa.Table.from_batches([_vector_batch("movie_id", self._movie_ids, fit.movies)])
+        if len(table) == 0:
+            return small_frame(self._spark, [], schemas.MOVIE_FACTORS)
         return self._spark.createDataFrame(table).coalesce(pieces(fit.movies.size, _SUMS_PER_SHARD))
 
     def users(self, fit: Fit) -> DataFrame:
         settings, shared = self._share([fit])
         return self._blocks.mapInArrow(
-            lambda blocks: _solve_users(blocks, settings[0], shared.value[0]), "user_id BIGINT, features ARRAY<DOUBLE>"
+            lambda blocks: _solve_users(blocks, settings[0], shared.value[0]), schemas.USER_FACTORS
         )
 
     def _partial_errors(self, fits: Sequence[Fit]) -> DataFrame:

@@ -47,7 +47,9 @@ class NumberedModel:
 
 def fit_builtin(ratings: DataFrame, settings: Settings, seed: int = 42) -> NumberedModel:
     """Number the users and movies densely and fit a one-stage ML pipeline to their ratings."""
-    spark = ratings.sparkSession
+    spark, n_ratings = ratings.sparkSession, ratings.count()
+    if n_ratings == 0:
+        raise ValueError("there are no ratings to fit a pyspark.ml model to")
     users, movies = (
         number_rows(ratings.select(f"{side}_id").distinct(), [f"{side}_id"], side) for side in ("user", "movie")
     )
@@ -63,7 +65,7 @@ def fit_builtin(ratings: DataFrame, settings: Settings, seed: int = 42) -> Numbe
         itemCol="movie",
         coldStartStrategy="drop",
         seed=seed,
-    ).setNumBlocks(max(4, ratings.count() // _RATINGS_PER_BLOCK))
+    ).setNumBlocks(max(4, n_ratings // _RATINGS_PER_BLOCK))
     numbered = _with_numbers(ratings.select("user_id", "movie_id", "rating"), users, movies)
     return NumberedModel(Pipeline(stages=[als]).fit(numbered), users, movies)
 

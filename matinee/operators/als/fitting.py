@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.kernels.normal_equations import sums_width
 from matinee.operators.als.broadcast_solver import BroadcastSolver
 from matinee.operators.als.join_solver import JoinSolver
-from matinee.operators.als.least_squares import rating_count, solution, sums_by
+from matinee.operators.als.least_squares import rating_count, rating_sums, solution
 from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, Solver, in_periods, rated_pairs
 from matinee.operators.joins import lookup
 from matinee.operators.model import FactorModel
@@ -45,7 +45,7 @@ def open_solver(ratings: DataFrame, fits: Sequence[Fit]) -> Solver:
     max_sums = int(ratings.sparkSession.conf.get(MAX_MOVIE_SUMS_SETTING, str(_MAX_MOVIE_SUMS)))
     max_movies = max_sums // sum(sums_width(fit.rank) for fit in fits)
     movies = ratings.groupBy("movie_id").count().limit(max_movies + 1).toArrow()
-    if 0 < len(movies) <= max_movies:
+    if len(movies) <= max_movies:
         return BroadcastSolver(rated_pairs(ratings), np.sort(movies["movie_id"]), int(np.sum(movies["count"])))
     return JoinSolver(rated_pairs(ratings))
 
@@ -97,7 +97,8 @@ def learning_curve(train: DataFrame, test: DataFrame, settings: Settings, tolera
 def new_user_sums(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """The least-squares ``sums`` of the users that the model lacks, over their ratings of its movies."""
     unknown = lookup(ratings.select(*RATING_COLUMNS), model.users.select("user_id"), "user_id", "left_anti")
-    return sums_by(lookup(unknown, model.movies, "movie_id", "inner"), "user_id", model.rank)
+    usable = lookup(unknown, model.movies, "movie_id", "inner")
+    return usable.groupBy("user_id").agg(rating_sums(model.rank).alias("sums"))
 
 
 def with_user_vectors(sums: DataFrame, rank: int, reg: float = UPDATE_REG) -> DataFrame:

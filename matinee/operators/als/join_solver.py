@@ -4,53 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import dot
 from matinee.kernels.rating_blocks import START_ANGLES
-from matinee.operators.als.least_squares import solution, sums_by
+from matinee.operators.als.least_squares import rating_sums, solution
 from matinee.operators.als.solver import Fit, Solver
 from matinee.operators.joins import lookup
-from matinee.support.frames import union_all
 from matinee.support.scratch import materialize
 
 
 class JoinSolver(Solver):
-    """Each half step is a salted join and a grouped sum, whose result is stored to cut the lineage."""
+    """Each half step is a salted join and a grouped sum, whose result is stored to cut the lineage.
+
+    All fits share that join: the vectors of fit ``i`` are the columns ``user_i`` and ``movie_i``.
+    """
 
     def __init__(self, pairs: DataFrame):
         self._pairs = materialize(pairs, "pairs")
 
     def resume(self, fit: Fit, movies: DataFrame) -> Fit:
-        return replace(fit, movies=movies)
+        return replace(fit, movies=movies.select("movie_id", "features"))
 
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
-        return [replace(fit, movies=_solve(self._with_users(fit), "movie_id", fit)) for fit in fits]
+        if fits[0].movies is None:
+            rows = self._pairs.withColumns({f"user_{i}": _start_vector(fit.rank) for i, fit in enumerate(fits)})
+        else:
+            rows = lookup(self._pairs, self._users(fits), "user_id", "inner")
+        movies = _solve(rows, fits, "movie", given="user")
+        return [replace(fit, movies=_one_fit(movies, "movie", i)) for i, fit in enumerate(fits)]
 
     def movies(self, fit: Fit) -> DataFrame:
         return fit.movies
 
     def users(self, fit: Fit) -> DataFrame:
-        return _solve(lookup(self._known(fit), fit.movies, "movie_id", "inner"), "user_id", fit)
+        return _one_fit(self._users([fit]), "user", 0)
 
     def _partial_errors(self, fits: Sequence[Fit]) -> DataFrame:
-        scored = union_all(
-            self.model(fit).predict(self._pairs).withColumn("fit", F.lit(index)) for index, fit in enumerate(fits)
-        )
-        error = F.expr("squares + prediction * (n * prediction - 2 * total)").alias("total_error")
-        return scored.dropna(subset="prediction").select("fit", "period", F.col("n").alias("n_scored"), error)
+        def error(i: int) -> Column:
+            score, n = dot(f"user_{i}", f"movie_{i}", fits[i].rank), F.col("n")
+            total = F.col("squares") + score * (n * score - 2 * F.col("total"))
+            return F.struct(F.lit(i).alias("fit"), "period", n.alias("n_scored"), total.alias("total_error"))
+
+        rows = lookup(self._with_movies(fits), self._users(fits), "user_id", "inner")
+        return rows.select(F.inline(F.array(*map(error, range(len(fits)))))).dropna(subset="total_error")
+
+    def _with_movies(self, fits: Sequence[Fit]) -> DataFrame:
+        tables = (fit.movies.toDF("movie_id", f"movie_{i}") for i, fit in enumerate(fits))
+        side_by_side = reduce(lambda left, right: left.join(right, "movie_id", "full"), tables)
+        return lookup(self._pairs, side_by_side, "movie_id", "inner")
+
+    def _users(self, fits: Sequence[Fit]) -> DataFrame:
+        return _solve(self._with_movies(fits), fits, "user", given="movie")
+
+
+def _start_vector(rank: int) -> Column:
+    angle = F.pmod("user_id", F.lit(START_ANGLES))
+    return F.array(*(F.cos(angle * i) for i in range(rank)))
 
-    def _known(self, fit: Fit) -> DataFrame:
-        return self._pairs.where(F.col("period") <= fit.last_period)
 
-    def _with_users(self, fit: Fit) -> DataFrame:
-        if fit.movies is not None:
-            return lookup(self._known(fit), self.users(fit), "user_id", "inner")
-        angle = F.pmod("user_id", F.lit(START_ANGLES))
-        return self._known(fit).withColumn("features", F.array(*(F.cos(angle * i) for i in range(fit.rank))))
+def _solve(pairs: DataFrame, fits: Sequence[Fit], side: str, given: str) -> DataFrame:
+    """Every fit's vectors of one ``side``, from pairs that carry those of the ``given`` side."""
+    visible, sums, vectors = {}, [], {}
+    for i, fit in enumerate(fits):
+        own, other = f"{side}_{i}", f"{given}_{i}"
+        visible[other] = F.when(F.col("period") <= fit.last_period, F.col(other))
+        sums.append(rating_sums(fit.rank, other, "n", "total").alias(own))
+        vectors[own] = solution(F.col(own), fit.rank, fit.reg)
+    return materialize(pairs.withColumns(visible).groupBy(f"{side}_id").agg(*sums).withColumns(vectors), "vectors")
 
 
-def _solve(rows: DataFrame, key: str, fit: Fit) -> DataFrame:
-    features = solution(F.col("sums"), fit.rank, fit.reg).alias("features")
-    return materialize(sums_by(rows, key, fit.rank, "n", "total").select(key, features), "vectors")
+def _one_fit(vectors: DataFrame, side: str, index: int) -> DataFrame:
+    return vectors.select(f"{side}_id", F.col(f"{side}_{index}").alias("features")).dropna()

@@ -1,47 +1,52 @@
-"""One side's vectors from the other's, as a grouped sum and a small solve per id."""
+"""One side's vectors from the other's, as a grouped sum and a small solve per id.
+
+Sums are combined in each task before the shuffle, so a hot id costs nothing extra.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import to_matrix, to_vectors
 from matinee.kernels.normal_equations import solve, sums_width, triangle
 
 
-def sums_by(rows: DataFrame, key: str, rank: int, count: str = "1D", total: str = "rating") -> DataFrame:
-    """Each key's ``sums`` over rows that carry the other side's ``features``.
+def rating_sums(rank: int, vector: str = "features", count: str = "1D", total: str = "rating") -> Column:
+    """An aggregate: an id's sums over those of its rows that carry the other side's ``vector``.
 
-    A row stands for ``count`` ratings that add up to ``total``; both are SQL expressions. The sums are
-    combined in each task before the shuffle, so a hot key costs nothing extra.
+    A row stands for ``count`` ratings that add up to ``total``; both are SQL expressions.
     """
-    terms = [
-        count,
-        *(f"{total} * features[{i}]" for i in range(rank)),
-        *(f"{count} * features[{i}] * features[{j}]" for i, j in triangle(rank)),
-    ]
-    return _summed(rows, key, terms)
+    return _summed(
+        [
+            f"IF({vector} IS NULL, 0, {count})",
+            *(f"{total} * {vector}[{i}]" for i in range(rank)),
+            *(f"{count} * {vector}[{i}] * {vector}[{j}]" for i, j in triangle(rank)),
+        ]
+    )
 
 
-def add_sums(sums: DataFrame, key: str, rank: int) -> DataFrame:
-    """One row of ``sums`` per key from several."""
-    return _summed(sums, key, [f"sums[{i}]" for i in range(sums_width(rank))])
+def added_sums(rank: int, sums: str = "sums") -> Column:
+    """An aggregate: the total of several rows of ``sums``."""
+    return _summed(f"{sums}[{i}]" for i in range(sums_width(rank)))
 
 
 def solution(sums: Column, rank: int, reg: float) -> Column:
-    """The vector that the sums call for."""
+    """The vector that the sums call for; null if they hold no rating."""
 
     @F.arrow_udf("array<double>")
     def solved(batch: pa.Array) -> pa.Array:
         return to_vectors(solve(to_matrix(batch), rank, reg))
 
-    return solved(sums)
+    return F.when(rating_count(sums) > 0, solved(sums))
 
 
 def rating_count(sums: Column) -> Column:
     return sums[0].cast("bigint")
 
 
-def _summed(rows: DataFrame, key: str, terms: list[str]) -> DataFrame:
-    return rows.groupBy(key).agg(F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("sums"))
+def _summed(terms: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce(sum({term}), 0)' for term in terms)})")

@@ -51,7 +51,7 @@ class Solver(ABC):
 
     @abstractmethod
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
-        """Solve each fit's users from its movies, and its movies anew from those users."""
+        """Solve each fit's users from its movies, and its movies anew from those users. All fits start together."""
 
     @abstractmethod
     def movies(self, fit: Fit) -> DataFrame:

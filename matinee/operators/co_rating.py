@@ -4,8 +4,9 @@ Joining ratings to themselves by user would emit the square of each user's movie
 a basket of movies, and tasks add baskets into counters. The work is cut three ways:
 
 * users into *cohorts*, so that a task reads a bounded share of the ratings, however popular a movie is;
-* neighbours into *shelves*, so that a basket and a counter are bounded, however active a user is;
-* the movies asked about into *shards*, at least as many as shelves, and more to keep all cores busy.
+* movies into *shelves*, so that a basket and a counter are bounded, however active a user is. Shelves fill in
+  order of popularity, which leaves most users with one or two baskets however long the catalog's tail is;
+* the movies asked about into a few *shards*, where the cohorts alone would leave cores idle.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.overlaps import Overlaps, add_overlaps, count_overlaps
 from matinee.operators.joins import lookup
+from matinee.operators.ordering import number_rows
 from matinee.operators.ranking import LIST_LENGTH, top_k_per
 from matinee.support.scratch import materialize
 from matinee.support.sizing import measured, pieces, task_count
@@ -39,11 +41,12 @@ def co_rated(
     links = materialize(ratings.select("user_id", "movie_id").distinct(), "links")
     sizes = measured(links.groupBy("movie_id").agg(F.count("*").alias("size")), "audiences")
     n_movies, n_links = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    n_cohorts, n_shelves = pieces(n_links, links_per_cohort), pieces(n_movies, movies_per_shelf)
+    n_cohorts = pieces(n_links, links_per_cohort)
     n_tasks = task_count(ratings.sparkSession, n_links, _MIN_LINKS_PER_TASK, links_per_cohort)
-    n_shards = max(n_shelves, min(_MAX_SHARDS, pieces(n_tasks, n_cohorts)))
+    n_shards = min(_MAX_SHARDS, pieces(n_tasks, n_cohorts))
 
-    counts = _count(lookup(links, sizes, "movie_id", "inner"), n_cohorts, n_shelves, n_shards, k)
+    movies = _shelved(sizes, n_movies, movies_per_shelf)
+    counts = _count(lookup(links, movies, "movie_id", "inner"), n_cohorts, n_shards, k)
     while n_cohorts > 1:
         n_cohorts = pieces(n_cohorts, _COHORTS_PER_MERGE)
         counts = _merge(counts, n_cohorts, k)
@@ -55,12 +58,18 @@ def co_rated(
     return ranked.select("movie_id", "place", "neighbour_id", "n_shared", "similarity")
 
 
-def _count(links: DataFrame, n_cohorts: int, n_shelves: int, n_shards: int, k: int) -> DataFrame:
+def _shelved(sizes: DataFrame, n_movies: int, movies_per_shelf: int) -> DataFrame:
+    if n_movies <= movies_per_shelf:
+        return sizes.withColumn("shelf", F.lit(0))
+    ranked = number_rows(sizes, [F.desc("size"), "movie_id"], "position")
+    return ranked.select("movie_id", "size", F.floor((F.col("position") - 1) / movies_per_shelf).alias("shelf"))
+
+
+def _count(links: DataFrame, n_cohorts: int, n_shards: int, k: int) -> DataFrame:
     """Each movie's overlaps per shelf and cohort."""
 
-    def baskets(part: str, n_parts: int, prefix: str) -> DataFrame:
-        entries = F.collect_list(F.struct("movie_id", "size")).alias("entries")
-        grouped = links.groupBy("user_id", _part("movie_id", n_parts).alias(part)).agg(entries)
+    def baskets(prefix: str, *parts: Column | str) -> DataFrame:
+        grouped = links.groupBy("user_id", *parts).agg(F.collect_list(F.struct("movie_id", "size")).alias("entries"))
         columns = {f"{prefix}ids": F.col("entries.movie_id"), f"{prefix}sizes": F.col("entries.size")}
         return grouped.withColumns(columns).drop("entries")
 
@@ -68,13 +77,16 @@ def _count(links: DataFrame, n_cohorts: int, n_shelves: int, n_shards: int, k: i
         tile = pa.Table.from_batches(list(batches))
         yield from _as_batches(count_overlaps(tile), tile, k if n_cohorts == 1 else None)
 
+    # For any two shelves, each task has one cohort and shard.
+    n_tasks = n_cohorts * n_shards
+    task = F.pmod(F.col("cohort") * n_shards + F.col("shard") + F.hash("own_shelf", "shelf"), F.lit(n_tasks))
     return (
-        baskets("shard", n_shards, "own_")
-        .join(baskets("shelf", n_shelves, "").hint("merge"), "user_id")
+        baskets("own_", F.col("shelf").alias("own_shelf"), _part("movie_id", n_shards).alias("shard"))
+        .join(baskets("", "shelf").hint("merge"), "user_id")
         .withColumn("cohort", _part("user_id", n_cohorts))
-        .withColumn("tile", F.expr(f"int((cohort * {n_shelves} + shelf) * {n_shards} + shard)"))
-        .repartitionById(n_cohorts * n_shards, "tile")
-        .groupBy("tile")
+        .withColumn("task", task.cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "own_shelf", "shelf")
         .applyInArrow(count, _COUNTS)
     )
 

@@ -11,23 +11,31 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from matinee.support.frames import union_all
+from matinee.support.scratch import materialize
 
 _BUCKET_BITS = 11
 _MAX_RANKED_ROWS = 500_000
+_MAX_COPIED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
 class _Span:
-    """Consecutive rows: those that start with the values ``prefix`` and go on within ``bounds``, if known."""
+    """Consecutive rows: those that start with the values ``prefix`` and go on within ``bounds``, if known.
 
-    before: int
-    size: int
+    They can be read from ``source``, which has ``source_size`` rows.
+    """
+
+    source: DataFrame
+    source_size: int = 0
+    before: int = 0
+    size: int = 0
     prefix: tuple = ()
     bounds: tuple | None = None
 
@@ -35,6 +43,14 @@ class _Span:
         return [position for position in positions if self.before < position <= self.before + self.size]
 
 
+class _Copies(NamedTuple):
+    """A run of identical rows, from the position after ``before`` to the position ``through``."""
+
+    values: tuple
+    before: int
+    through: int
+
+
 class TotalOrder:
     """``rows`` in ascending order of the numeric, non-null ``columns``.
 
@@ -53,9 +69,10 @@ class TotalOrder:
         self._rows = rows
         self._columns = list(columns)
         self._max_ranked_rows = max_ranked_rows
-        self._spans = self._divide(_Span(0, 0), usual_bounds)
-        self._copies_at: dict[int, _Span] = {}
-        self.size = sum(span.size for span in self._spans)
+        spans = self._divide(_Span(rows), usual_bounds)
+        self.size = sum(span.size for span in spans)
+        self._spans = [replace(span, source_size=self.size) for span in spans]
+        self._copies_at: dict[int, _Copies] = {}
 
     def slice(self, start: int, stop: int) -> DataFrame:
         """The rows after the first ``start``, up to position ``stop``."""
@@ -78,7 +95,8 @@ class TotalOrder:
         small = []
         for span in self._narrow(self._spans, wanted):
             if len(span.prefix) == len(self._columns):
-                self._copies_at.update(dict.fromkeys(span.held(wanted), span))
+                copies = _Copies(span.prefix, span.before, span.before + span.size)
+                self._copies_at.update(dict.fromkeys(span.held(wanted), copies))
             else:
                 small.append(span)
         if small:
@@ -91,14 +109,14 @@ class TotalOrder:
         condition, divided = F.lit(True), []
         if start > 0:
             first = self._copies_at[start]
-            condition &= self._compare(first.prefix, operator.gt, operator.gt)
-            divided.append((first.prefix, min(first.before + first.size, stop) - start))
+            condition &= self._compare(first.values, operator.gt, operator.gt)
+            divided.append((first.values, min(first.through, stop) - start))
         if stop < self.size:
             last = self._copies_at[stop]
-            takes_all = last.before + last.size == stop
-            condition &= self._compare(last.prefix, operator.lt, operator.le if takes_all else operator.lt)
+            takes_all = last.through == stop
+            condition &= self._compare(last.values, operator.lt, operator.le if takes_all else operator.lt)
             if not takes_all and last.before >= start:
-                divided.append((last.prefix, stop - last.before))
+                divided.append((last.values, stop - last.before))
         return condition, [(values, count) for values, count in divided if count]
 
     def _compare(self, values: tuple, strictly: Callable, finally_: Callable) -> Column:
@@ -124,43 +142,44 @@ class TotalOrder:
             if span.size <= self._max_ranked_rows or len(span.prefix) == len(self._columns):
                 yield span
             else:
-                yield from self._narrow(self._divide(span, span.bounds), positions)
+                yield from self._narrow(self._divide(self._copied(span), span.bounds), positions)
+
+    def _copied(self, span: _Span) -> _Span:
+        """Copy a span that is a small share of its source, so that dividing it further scans only the copy."""
+        if span.size > span.source_size * _MAX_COPIED_SHARE:
+            return span
+        return replace(span, source=materialize(self._rows_of(span), "span"), source_size=span.size)
 
     def _divide(self, span: _Span, bounds: tuple | None) -> list[_Span]:
         """Divide a span by a histogram, of a few thousand buckets at most, over its first open column."""
-        rows = self._rows.where(self._within(span))
+        rows = self._rows_of(span)
         name = self._columns[len(span.prefix)]
         histogram = rows.groupBy(_bucket(rows, name, bounds)).agg(F.count("*"), F.min(name), F.max(name))
         parts, before = [], span.before
         for _, size, low, high in sorted(histogram.collect()):
-            part = _Span(before, size, span.prefix, (low, high))
+            part = replace(span, before=before, size=size, bounds=(low, high))
             parts.append(replace(part, prefix=(*span.prefix, low), bounds=None) if low == high else part)
             before += size
         return parts
 
-    def _within(self, span: _Span) -> Column:
+    def _rows_of(self, span: _Span) -> DataFrame:
         conditions = [F.col(name) == value for name, value in zip(self._columns, span.prefix)]
         if span.bounds:
             conditions.append(F.col(self._columns[len(span.prefix)]).between(*span.bounds))
-        return reduce(operator.and_, conditions, F.lit(True))
+        return reduce(DataFrame.where, conditions, span.source.select(*self._columns))
 
-    def _rank(self, spans: Sequence[_Span], positions: Sequence[int]) -> dict[int, _Span]:
+    def _rank(self, spans: Sequence[_Span], positions: Sequence[int]) -> dict[int, _Copies]:
         """Sort the small ``spans`` and return, for each position, the run of identical rows that holds it."""
-        conditions = [self._within(span) for span in spans]
-        offset = F.coalesce(*(F.when(inside, span.before) for inside, span in zip(conditions, spans)))
-        in_order = Window.partitionBy("offset").orderBy(*self._columns)
-        ranked = (
-            self._rows.where(reduce(operator.or_, conditions))
-            .withColumn("offset", offset.cast("bigint"))
-            .select(
-                (F.col("offset") + F.row_number().over(in_order)).alias("position"),
-                (F.col("offset") + F.rank().over(in_order) - 1).alias("before"),
-                (F.col("offset") + F.count("*").over(in_order)).alias("through"),
-                *self._columns,
-            )
+        rows = union_all(self._rows_of(span).withColumn("offset", F.lit(span.before).cast("bigint")) for span in spans)
+        in_order, offset = Window.partitionBy("offset").orderBy(*self._columns), F.col("offset")
+        ranked = rows.select(
+            (offset + F.row_number().over(in_order)).alias("position"),
+            (offset + F.rank().over(in_order) - 1).alias("before"),
+            (offset + F.count("*").over(in_order)).alias("through"),
+            *self._columns,
         )
         found = ranked.where(F.col("position").isin(*positions)).collect()
-        return {at: _Span(before, through - before, tuple(values)) for at, before, through, *values in found}
+        return {at: _Copies(tuple(values), before, through) for at, before, through, *values in found}
 
 
 def _bucket(rows: DataFrame, name: str, bounds: tuple | None) -> Column:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee import schemas
 from matinee.operators import co_rating, similarity
 from matinee.operators.recommend import best_audience, recommend, recommend_from_shortlist, with_titles
 from matinee.operators.requests import readable_requests
@@ -13,6 +14,7 @@ from matinee.plans import grid, lists
 from matinee.queries.tables import Tables, scratch_warehouse
 from matinee.sources.database import configured_database
 from matinee.sources.keyed_store import KeyedStore
+from matinee.support.frames import small_frame
 from matinee.support.scratch import new_folder
 
 TABLE_SETTING = "spark.matinee.listsTable"
@@ -66,7 +68,8 @@ def upsert_recommendations_to_store(spark: SparkSession, data_dir: str) -> DataF
 def recommend_from_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the grid, load the best saved model, and publish its lists for all training users."""
     split, folder = Tables(spark, data_dir).split, new_folder(spark, "models")
-    grid.tune_grid(split.train, split.test, folder)
+    if grid.tune_grid(split.train, split.test, folder).where("is_best").isEmpty():
+        return small_frame(spark, [], f"{schemas.LISTS}, user_factor DOUBLE, movie_factor DOUBLE, model_rmse DOUBLE")
     return lists.publish_best_run_lists(folder, scratch_warehouse(spark))
 
 

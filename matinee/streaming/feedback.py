@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.operators.als.fitting import UPDATE_REG, new_user_sums, with_user_vectors
-from matinee.operators.als.least_squares import add_sums
+from matinee.operators.als.least_squares import added_sums
 from matinee.operators.model import FactorModel
 from matinee.operators.popularity import default_list, rating_counts
 from matinee.operators.ranking import LIST_LENGTH, latest_per_key
@@ -87,7 +87,7 @@ def fold_in_users(topic: Topic, model: FactorModel, consumer: Consumer, reg: flo
     def upsert(messages: DataFrame, number: int) -> None:
         with cached(new_user_sums(reported_ratings(messages), model)) as fresh:
             earlier = users.read(before=number).select("user_id", "sums").join(fresh, "user_id", "left_semi")
-            sums = add_sums(earlier.unionByName(fresh), "user_id", model.rank)
+            sums = earlier.unionByName(fresh).groupBy("user_id").agg(added_sums(model.rank).alias("sums"))
             users.add(with_user_vectors(sums, model.rank, reg), number)
 
     return StreamJob(consumer.for_each_batch(topic.stream(), upsert, [users]), lambda: users.read().drop("sums"))

@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from matinee.operators import sketches
 from matinee.plans.grid import Grid
-from matinee.queries import evaluation, ingest, popularity, ratings, recommending, streams, training
+from matinee.queries import evaluation, ingest, popularity, ratings, recommending, sql, streams, training
+from matinee.queries.catalog import QUERIES
 from tests import brute_force
 from tests.helpers import assert_nearly_best, assert_rows, rows_of, sql_rows, vectors_of
 
+UNSTATED = [name for name in QUERIES if not sql.has_statement(name)]
+RUNS_REPORTED = {
+    "fit_evaluate_save_als": 1,
+    "stream_retrain_while_serving": 2,
+    "backtest_als_over_time": 4,
+    "tune_als_rank": 4,
+    "tune_als_grid": 24,
+}
+
 
 @pytest.fixture(scope="module")
 def all_rows(odd_dir):
@@ -51,6 +61,20 @@ def assert_quantile(ordered, percent, value):
     assert bisect_left(ordered, value) - slack <= target <= bisect_right(ordered, value) + slack
 
 
+@pytest.mark.parametrize("name", [name for name in UNSTATED if name != "fit_spark_ml_als"])
+def test_empty_tables_give_no_rows_or_no_error_figure(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    rows = result.collect()
+    assert len(rows) == RUNS_REPORTED.get(name, 0)
+    assert all(row[column] is None for row in rows for column in result.columns if column.endswith("rmse"))
+    assert not any(row.asDict().get(column) for row in rows for column in ("n_scored", "is_best", "promoted"))
+
+
+def test_pyspark_ml_needs_ratings(spark, empty_dir):
+    with pytest.raises(ValueError, match="no ratings"):
+        training.fit_spark_ml_als(spark, empty_dir)
+
+
 def test_fit_evaluate_save_als(spark, odd_dir, train, held_out):
     error = brute_force.scored_and_rmse(held_out, *brute_force.als(train, 1, 1.0, 20))
     assert_rows(training.fit_evaluate_save_als(spark, odd_dir), [(len(train), len(held_out), *error)])
