@@ -24,7 +24,7 @@ from matinee.plans.chain import Chain
 from matinee.queries.catalog import QUERIES
 from matinee.sources.database import configured_database
 from matinee.sources.deliveries import AcceptedDelivery
-from matinee.sources.models import SavedModel
+from matinee.sources.models import SavedModel, read_spark_model
 
 command = Commands()
 
@@ -112,6 +112,13 @@ def refit(call: Call) -> DataFrame:
     return training.refit_and_save(call.table("ratings"), call.model, SavedModel(call.args.save_to)).vectors()
 
 
+@command(option("--source", "folder of an ALS model that spark.mllib or spark.ml has saved", required=True) | _SAVE_TO)
+def import_model(call: Call) -> DataFrame:
+    """Save a model that was trained elsewhere in the form that the other commands take."""
+    model = read_spark_model(call.spark, call.args.source)
+    return SavedModel(call.args.save_to).save(model, {"imported_from": call.args.source}).vectors()
+
+
 @command(WAREHOUSE | REGISTRY | pairs("--candidate", "name and folder of a model; on a tie the earlier one wins"))
 def promote(call: Call) -> DataFrame:
     """Compare saved models on the test ratings and make the best one live."""

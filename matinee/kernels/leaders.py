@@ -9,11 +9,18 @@ _SCORES_AT_ONCE = 1 << 19
 
 
 class Pool:
-    """Candidate vectors from the longest to the shortest."""
+    """Candidate vectors from the longest to the shortest.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    Equal vectors always tie, so only the ``max_copies`` of them with the smallest ids can reach a list of
+    that length. The others are left out if it is given.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, max_copies: int | None = None):
         lengths = _lengths(vectors)
-        order = np.argsort(-lengths, kind="stable")
+        order = np.lexsort((ids, *vectors.T, -lengths))
+        if max_copies:
+            is_spare = (vectors[order[max_copies:]] == vectors[order[:-max_copies]]).all(axis=1)
+            order = np.delete(order, max_copies + np.flatnonzero(is_spare))
         self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
         self._by_id = np.argsort(self.ids)
 
@@ -61,9 +68,7 @@ class Leaders:
         rows, slots = np.nonzero(self._scores > -np.inf)
         return rows, (slots + 1).astype(np.int32), self._ids[rows, slots], self._scores[rows, slots]
 
-    def _compare(
-        self, rows: np.ndarray, pool: Pool, chunk: slice, tolerance: np.ndarray, barred: tuple | None
-    ) -> None:
+    def _compare(self, rows: np.ndarray, pool: Pool, chunk: slice, tolerance: np.ndarray, barred: tuple | None) -> None:
         scores = self._queries[rows] @ pool.vectors[chunk].T
         if barred:
             local = np.minimum(np.searchsorted(rows, barred[0]), len(rows) - 1)
@@ -72,8 +77,11 @@ class Leaders:
         to_beat = self._scores[rows, -1]
         if scores.shape[1] > self._k and np.isinf(to_beat).any():
             to_beat = np.maximum(to_beat, np.partition(scores, -self._k, axis=1)[:, -self._k])
-        nominated = np.flatnonzero(scores >= np.maximum(to_beat - tolerance, np.finfo(float).min)[:, None])
-        local, offsets = np.divmod(nominated, scores.shape[1])
+        nominated = scores >= np.maximum(to_beat - tolerance, np.finfo(float).min)[:, None]
+        # All candidates tie for a zero query, so once its list is full only smaller ids can enter.
+        settled = (self._lengths[rows] == 0) & (self._scores[rows, -1] == 0)
+        nominated[settled] &= pool.ids[chunk] < self._ids[rows[settled], -1:]
+        local, offsets = np.divmod(np.flatnonzero(nominated), scores.shape[1])
         exact = np.zeros(len(local))
         for terms in (self._queries[rows[local]] * pool.vectors[chunk][offsets]).T:
             exact += terms

@@ -26,8 +26,8 @@ def gather_sums(
 ) -> np.ndarray:
     """The sums of ``n_own`` ids, over pairs of ``own`` and ``other`` whose ``counts`` ratings add up to ``totals``."""
     usable = ~np.isnan(other_vectors[:, 0])
-    entries = [column.take(other) for column in np.where(usable, other_vectors.T, 0.0)]
-    sums = [np.bincount(own, counts if usable.all() else counts * usable.take(other), n_own)]
+    entries = [np.where(usable, column, 0.0)[other] for column in other_vectors.T]
+    sums = [np.bincount(own, counts if usable.all() else counts * usable[other], n_own)]
     sums += [np.bincount(own, totals * entry, n_own) for entry in entries]
     for i, entry in enumerate(entries):
         weighted = counts * entry

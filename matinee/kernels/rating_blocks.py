@@ -35,7 +35,7 @@ class RatingBlock(NamedTuple):
 
     def through(self, period: int) -> RatingBlock:
         """The block without the pairs of later periods."""
-        end = np.searchsorted(self.pairs.periods, self.pairs.periods.dtype.type(period), side="right")
+        end = np.searchsorted(self.pairs.periods, period, side="right")
         return self._replace(pairs=Pairs(*(column[:end] for column in self.pairs)))
 
     def start_vectors(self, rank: int) -> np.ndarray:
@@ -55,7 +55,7 @@ class RatingBlock(NamedTuple):
     def period_errors(self, users: np.ndarray, movies: np.ndarray) -> list[np.ndarray]:
         """By period, the number of ratings that the vectors can score, and their total squared error."""
         pairs = self.pairs
-        scores = np.einsum("ij,ij->i", users[pairs.users], movies[self.movie_slots][pairs.movies])
+        scores = np.einsum("ij,ij->i", users.take(pairs.users, 0), movies[self.movie_slots].take(pairs.movies, 0))
         errors = pairs.squares + scores * (pairs.counts * scores - 2 * pairs.totals)
         return [np.bincount(pairs.periods, np.where(np.isnan(scores), 0.0, terms)) for terms in (pairs.counts, errors)]
 
@@ -67,14 +67,23 @@ def pack(batches: Iterable[pa.RecordBatch], movie_ids: np.ndarray, size: int) ->
         users, movies = (rows[key].combine_chunks().dictionary_encode() for key in ("user_id", "movie_id"))
         columns = users.indices, movies.indices, *rows.select(["period", "n", "total", "squares"]).columns
         arrays = users.dictionary, np.searchsorted(movie_ids, movies.dictionary), *columns
-        yield pa.record_batch({"block": [pickle.dumps([np.asarray(array) for array in arrays])]})
+        yield pa.record_batch({"block": [pickle.dumps([_narrowed(np.asarray(array)) for array in arrays])]})
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[RatingBlock]:
     for batch in batches:
         for packed in batch["block"]:
-            user_ids, movie_slots, users, movies, *measures = pickle.loads(packed.as_buffer())
-            yield RatingBlock(user_ids, movie_slots, Pairs(users.astype(np.intp), movies.astype(np.intp), *measures))
+            *keys, counts, totals, squares = pickle.loads(packed.as_buffer())
+            user_ids, movie_slots, *positions = (array.astype(np.int64) for array in keys)
+            measures = (array.astype(np.float64) for array in (counts, totals, squares))
+            yield RatingBlock(user_ids, movie_slots, Pairs(*positions, *measures))
+
+
+def _narrowed(array: np.ndarray) -> np.ndarray:
+    """The array in the smallest type that holds it exactly, which about halves what each pass reads."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        candidates = (array.astype(kind) for kind in (np.uint8, np.uint16, np.float32))
+        return next((narrow for narrow in candidates if np.array_equal(narrow.astype(array.dtype), array)), array)
 
 
 def _whole_users(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -24,6 +24,8 @@ from matinee.support.sizing import pieces, shuffle_partitions, spread
 
 MATCHES = "id BIGINT, place INT, match_id BIGINT, score DOUBLE"
 
+_Rows = pa.RecordBatch | pa.Table
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -51,11 +53,12 @@ class Matcher:
         if size > self.max_entries:
             return self._in_tiles(queries, candidates, barred)
         shared = queries.sparkSession.sparkContext.broadcast(_ids_and_vectors(candidates.toArrow()))
+        max_copies = self.k if barred is None else None
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pool = Pool(*shared.value)
+            pool = Pool(*shared.value, max_copies)
             for batch in batches:
-                yield self.match_batch(batch, pool)
+                yield self._from_pool(batch, pool)
 
         if barred is not None:
             queries = queries.join(_barred_lists(barred, candidates, 1).drop("column"), "id", "left")
@@ -74,13 +77,17 @@ class Matcher:
             ids, vectors = shared.value
             leaders = Leaders(vectors, self.k, self.decimals)
             for batch in batches:
-                leaders.offer(pool_of(batch))
+                leaders.offer(Pool(*_ids_and_vectors(batch), self.k))
             yield _as_batch(ids, leaders)
 
         return self._merge(spread(candidates, "id").mapInArrow(match, MATCHES))
 
-    def match_batch(self, queries: pa.RecordBatch | pa.Table, pool: Pool) -> pa.RecordBatch:
-        """The matches of the queries that a task holds, which may carry a list of ``barred`` candidates."""
+    def within_task(self, queries: _Rows, candidates: _Rows) -> pa.RecordBatch:
+        """The matches among rows that a task holds. Queries may carry a list of ``barred`` candidates."""
+        max_copies = None if "barred" in queries.column_names else self.k
+        return self._from_pool(queries, Pool(*_ids_and_vectors(candidates), max_copies))
+
+    def _from_pool(self, queries: _Rows, pool: Pool) -> pa.RecordBatch:
         ids, vectors = _ids_and_vectors(queries)
         barred = None
         if "barred" in queries.column_names:
@@ -107,7 +114,7 @@ class Matcher:
         def match(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
             if not (len(tile_queries) and len(tile_candidates)):
                 return pa.table({})
-            return pa.Table.from_batches([self.match_batch(tile_queries, pool_of(tile_candidates))])
+            return pa.Table.from_batches([self.within_task(tile_queries, tile_candidates)])
 
         tasks = max(shuffle_partitions(queries.sparkSession), n_rows, n_columns)
         left, right = (side.repartition(tasks, "row", "column") for side in (queries, candidates))
@@ -119,11 +126,7 @@ class Matcher:
         return top_k_per(partial_lists, ["id"], [score.desc(), "match_id"], self.k)
 
 
-def pool_of(candidates: pa.RecordBatch | pa.Table) -> Pool:
-    return Pool(*_ids_and_vectors(candidates))
-
-
-def _ids_and_vectors(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _ids_and_vectors(rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(rows["id"]), to_matrix(rows["features"])
 
 

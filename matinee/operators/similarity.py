@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.vectors import is_zero, unit_length
 from matinee.kernels.arrays import to_matrix
 from matinee.kernels.curves import curve_keys
-from matinee.operators.matching import MATCHES, Matcher, pool_of
+from matinee.operators.matching import MATCHES, Matcher
 from matinee.operators.ranking import LIST_LENGTH, top_k_per
 from matinee.operators.sampling import probe_rows
 from matinee.support.scratch import materialize
@@ -91,7 +91,7 @@ def _window_matches(units: DataFrame, count: int, curves: range, k: int, window:
             for rows in np.array_split(np.arange(len(batch)), max(1, len(batch) // window)):
                 # Where one curve ends and the next begins, a window can hold a vector twice.
                 part = batch.take(rows[np.unique(np.asarray(batch["id"])[rows], return_index=True)[1]])
-                yield matcher.match_batch(part, pool_of(part))
+                yield matcher.within_task(part, part)
 
     order = ["curve", "key", "id"]
     tasks = task_count(units.sparkSession, count * len(curves), 2 * window, _MAX_ROWS_PER_TASK)

@@ -16,6 +16,9 @@ from matinee.sources.warehouse import Warehouse
 from matinee.support.files import SharedPath
 from matinee.support.threads import run_together
 
+# By default, a file stream ignores files that were last changed a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 class Delivery(Protocol):
     def lines(self, feed: Feed) -> DataFrame:
@@ -27,7 +30,10 @@ class Delivery(Protocol):
 
 @dataclass(frozen=True)
 class TextDelivery:
-    """Text files under ``<root>/ratings``, ``/movies``, ``/tags`` and ``/links``, delivered in name order."""
+    """Text files under ``<root>/ratings``, ``/movies``, ``/tags`` and ``/links``, delivered in name order.
+
+    For batch jobs, a feed may also be a single file, like ``<root>/ratings.csv``.
+    """
 
     spark: SparkSession
     root: str
@@ -59,11 +65,11 @@ class TextDelivery:
     def stream(self, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
         """The lines of a feed's files as they arrive. Files must be moved in whole."""
         SharedPath(self.spark, self.folder(feed)).make_folder()
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         return reader.text(self.folder(feed), recursiveFileLookup=True).select(*_line_columns())
 
     def _text(self, feed: Feed) -> DataFrame:
-        return self.spark.read.text(self.folder(feed), recursiveFileLookup=True)
+        return self.spark.read.text(self.folder(feed) + "{,.csv,.txt}", recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

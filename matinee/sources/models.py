@@ -6,13 +6,20 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from matinee import schemas
 from matinee.operators.model import FactorModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.files import SharedPath
 
+# Where Spark keeps user and movie vectors: in a MatrixFactorizationModel, an ALSModel and a PipelineModel.
+_SPARK_LAYOUTS = (
+    ("data/user", "data/product"),
+    ("userFactors", "itemFactors"),
+    ("stages/*/userFactors", "stages/*/itemFactors"),
+)
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -54,6 +61,19 @@ class SavedModel:
         return SharedPath(spark, f"{self.path}/{self.prefix}model.json")
 
 
+def read_spark_model(spark: SparkSession, path: str) -> FactorModel:
+    """An ALS model that Spark's own libraries have saved, from any language, with its ids as they are there."""
+    for layout in _SPARK_LAYOUTS:
+        if all(SharedPath(spark, path).glob(pattern) for pattern in layout):
+            users, movies = (spark.read.parquet(f"{path}/{pattern}") for pattern in layout)
+            return FactorModel(_widened(users, "user_id"), _widened(movies, "movie_id"))
+    raise FileNotFoundError(f"{path} holds no ALS model in one of Spark's formats")
+
+
+def _widened(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.selectExpr(f"BIGINT(id) AS {key}", "CAST(features AS ARRAY<DOUBLE>) AS features")
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """A log of promotions under ``path``. The last one names the model that serving jobs use."""

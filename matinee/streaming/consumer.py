@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.sources.versioned import VersionedTable
 from matinee.support.frames import cached
+from matinee.support.sizing import has_known_size
 
 
 class Compactable(Protocol):
@@ -76,11 +78,13 @@ class Consumer:
     ) -> StreamingQuery:
         """Start ``handle`` on each batch and its number. After a failure it gets the last batch again.
 
-        A batch is cached, so it is fetched once however often it is used, and joins know how small it is.
+        A batch of files is cheap to read again. One from a broker or from Spark's state is cached, so that it
+        is fetched once however often it is used, and so that joins know how small it is.
         """
 
         def handle_and_compact(batch: DataFrame, number: int) -> None:
-            with cached(batch) as rows:
+            is_files = output_mode == "append" and has_known_size(batch)
+            with nullcontext(batch) if is_files else cached(batch) as rows:
                 handle(rows, number)
             if (number + 1) % self.compact_every == 0:
                 for table in compacting:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.support.scratch import materialize
 
 _BYTES_PER_SCAN_TASK = 32 << 20
+_MAX_CREDIBLE_BYTES = 1 << 55
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,6 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """Spark takes rows from sources without statistics, such as Kafka, for exabytes."""
+    return estimated_bytes(rows) <= _MAX_CREDIBLE_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` lie within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,6 +4,7 @@ import shlex
 from itertools import count
 
 import pytest
+from pyspark.mllib.recommendation import ALS
 
 from matinee import cli
 from matinee.cli.options import Call
@@ -112,6 +113,14 @@ def test_a_saved_model_is_kept_up_to_date_from_the_stream(run, odd_dir):
     assert run(f"retrain {STREAM} {WAREHOUSE} --registry {{home}}/retrained").first().live_model == "saved"
 
 
+def test_a_model_of_spark_mllib_is_imported(spark, run, tmp_path):
+    trained = ALS.train(spark.sparkContext.parallelize([(1, 7, 4.0), (2, 7, 5.0)], 1), rank=1, iterations=1, blocks=1)
+    trained.save(spark.sparkContext, str(tmp_path / "trained"))
+    vectors = run(f"import-model --source {tmp_path}/trained --save-to {{home}}/imported")
+    factors = {(side, key): factor for side, key, [factor] in rows_of(vectors)}
+    assert factors["user", 2] * factors["movie", 7] == pytest.approx(trained.predict(2, 7))
+
+
 def test_a_query_is_shown_by_default(run, odd_dir, capsys):
     cli.main(["query", "audit_ratings", "--data", odd_dir])
     assert "repeated_pair" in capsys.readouterr().out

@@ -26,7 +26,7 @@ def test_leaders_are_exact_over_several_pools(random, rank, k, n_candidates, man
     queries, candidates, ids = draw(6), draw(n_candidates), random.permutation(n_candidates) - 3
     leaders = Leaders(queries, k)
     for part in np.array_split(np.arange(n_candidates), 2):
-        leaders.offer(Pool(ids[part], candidates[part]))
+        leaders.offer(Pool(ids[part], candidates[part], max_copies=k))
     expected = brute_force.best_matches(dict(enumerate(queries)), dict(zip(ids, candidates)), k)
     assert list(zip(*leaders.entries())) == expected
 
@@ -35,6 +35,7 @@ def test_leaders_are_exact_over_several_pools(random, rank, k, n_candidates, man
 @given(randoms, st.integers(1, 400), st.floats(0, 1))
 def test_leaders_pass_over_barred_candidates(random, n_candidates, barred_share):
     queries, candidates = random.normal(size=(5, 2)), random.normal(size=(n_candidates, 2))
+    queries[0] = 0
     rows, ids = np.nonzero(random.random((5, n_candidates)) < barred_share)
     leaders, pool = Leaders(queries, 3), Pool(np.arange(n_candidates), candidates)
     leaders.offer(pool, (rows, pool.positions(ids)))
@@ -70,6 +71,16 @@ def test_blocks_hold_every_pair_and_never_divide_a_user(users, batch_size, block
     assert sorted(slot for block in blocks for slot in block.movie_slots) == list(range(len(users)))
 
 
+@generated
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.floats(allow_nan=False)), min_size=1, max_size=3))
+def test_packing_changes_no_id_and_no_total(rows):
+    users, totals = map(list, zip(*sorted(rows)))
+    zeros = [0] * len(rows)
+    pairs = {"user_id": users, "movie_id": zeros, "period": zeros, "n": totals, "total": totals, "squares": totals}
+    [block] = unpack(pack([pa.record_batch(pairs)], np.array([0]), 10))
+    assert (block.user_ids[block.pairs.users].tolist(), block.pairs.totals.tolist()) == (users, totals)
+
+
 def test_curves_keep_a_cluster_together():
     random = np.random.default_rng(0)
     clusters = random.integers(0, 2, 200)

@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from matinee import schemas
@@ -10,7 +12,7 @@ from matinee.operators import parsing
 from matinee.sources.database import SETTINGS_PREFIX, Database, configured_database
 from matinee.sources.deliveries import TextDelivery
 from matinee.sources.keyed_store import KeyedStore
-from matinee.sources.models import ModelRegistry, SavedModel
+from matinee.sources.models import ModelRegistry, SavedModel, read_spark_model
 from matinee.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from matinee.sources.versioned import VersionedTable
 from matinee.sources.warehouse import Warehouse
@@ -63,6 +65,12 @@ class TestTextDelivery:
         delivery = TextDelivery(spark, write_files(tmp_path, {"links/day 1+2 100%.csv": ["1,2,3\r", "4,5,\r"]}))
         assert_rows(delivery.lines(parsing.LINKS), [("day 1+2 100%.csv", "1,2,3"), ("day 1+2 100%.csv", "4,5,")])
 
+    def test_a_feed_may_be_a_single_file(self, spark, tmp_path):
+        delivery = TextDelivery(spark, write_files(tmp_path, {"links.txt": ["1,2,3"], "links-notes.txt": ["hello"]}))
+        assert_rows(delivery.numbered_lines(parsing.LINKS), [(1, "links.txt", "1,2,3")])
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            delivery.lines(parsing.TAGS)
+
 
 class TestVersionedTable:
     @pytest.fixture
@@ -162,6 +170,16 @@ class TestModels:
         with pytest.raises(OSError, match="not saved to the end"):
             place.load(spark)
 
+    def test_models_of_spark_ml_predict_the_same_once_read(self, spark, tmp_path):
+        ratings = frame(spark, schemas.SPLIT_RATINGS, [(1, 7, 4.0), (1, 8, 2.0), (2, 7, 5.0)])
+        fitted = ALS(rank=2, maxIter=1, userCol="user_id", itemCol="movie_id").setNumBlocks(1).fit(ratings)
+        for name, model in {"alone": fitted, "staged": PipelineModel([fitted])}.items():
+            model.save(str(tmp_path / name))
+            predicted = read_spark_model(spark, str(tmp_path / name)).predict(ratings)
+            assert_rows(predicted, rows_of(fitted.transform(ratings)), tolerance=1e-5)
+        with pytest.raises(FileNotFoundError):
+            read_spark_model(spark, str(tmp_path))
+
     def test_the_last_promotion_is_live(self, spark, tmp_path):
         registry = ModelRegistry(spark, str(tmp_path))
         with pytest.raises(LookupError):

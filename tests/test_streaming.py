@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their messages are cut into batches, and whenever they stop."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from matinee.sources.models import ModelRegistry
 from matinee.sources.topics import FolderTopic
 from matinee.streaming import feedback, landing, monitors, retraining, serving
 from matinee.streaming.consumer import Consumer
-from tests.helpers import assert_rows, frame, rows_of, sql_rows, write_files
+from matinee.support.sizing import fits_broadcast
+from tests.helpers import assert_rows, frame, physical_plan, rows_of, sql_rows, write_files
 
 
 def default_list(spark, movie_id=1):
@@ -83,6 +85,18 @@ def test_restarts_replays_and_compaction_change_no_result(odd, topic, consumer,
     assert_rows(start(topic, odd, consumer).finish(), rows_of(at_once))
 
 
+def test_only_batches_of_unknown_size_are_cached(spark, odd, consumer):
+    broker = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 3).load()
+    seen = []
+
+    def note(batch, _):
+        seen.append(("InMemoryTableScan" in physical_plan(batch), fits_broadcast(batch)))
+
+    for name, stream in {"files": odd.request_log.stream(), "broker": broker}.items():
+        replace(consumer, name=name).for_each_batch(stream, note).awaitTermination()
+    assert seen == [(False, True), (True, True)]
+
+
 def test_a_restart_without_new_messages_adds_nothing(odd, consumer):
     for _ in range(2):
         assert_rows(landing.land_messages(odd.request_log, consumer).finish(), rows_of(odd.messages))
@@ -96,12 +110,13 @@ def test_unusable_messages_are_kept_unchanged(odd, consumer, job, unusable):
     assert_rows(kept, rows_of(unusable(odd.messages)))
 
 
-def test_each_arriving_file_is_loaded_once(spark, tmp_path, consumer):
+def test_each_arriving_file_is_loaded_once_however_old_it_is(spark, tmp_path, consumer):
     # The broken line is made up for the test.
     inbox = TextDelivery(spark, write_files(tmp_path / "inbox", {"ratings/b.csv": ["1,2,3.0,4", "broken"]}))
     landing.load_files(inbox, parsing.RATINGS, consumer).finish()
     forget_last_batch(consumer)
     write_files(tmp_path / "inbox", {"ratings/a.csv": ["1,2,3.0,4", "5,6,0.5,7"]})
+    os.utime(tmp_path / "inbox/ratings/a.csv", (1, 1))
     loaded = landing.load_files(inbox, parsing.RATINGS, consumer).finish()
     assert_rows(loaded, [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 0.5, 7)])
     assert_rows(consumer.table("quarantine", schemas.QUARANTINE).read(), [("ratings", "b.csv", "broken", "malformed")])
