@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.support.sizing import estimated_bytes, fits_broadcast, pieces, shuffle_partitions
+from matinee.support.sizing import estimated_bytes, fits_broadcast, fits_hash_join, pieces, shuffle_partitions
 
 _SAMPLE_BYTES = 8 << 20
 _MIN_SAMPLE_SHARE = 0.01
@@ -29,6 +29,8 @@ def lookup(facts: DataFrame, keyed: DataFrame, key: str, how: str = "left") -> D
     # The task's number tells identical rows apart and is the same again when the task is retried.
     salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_salts))
     repeated = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if fits_hash_join(keyed):
+        repeated = repeated.hint("shuffle_hash")
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 

@@ -8,32 +8,33 @@ rows, which reaches the Parquet scan and shuffles nothing.
 from __future__ import annotations
 
 import operator
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from matinee.support.frames import union_all
 from matinee.support.scratch import materialize
+from matinee.support.sizing import task_count
 
 _BUCKET_BITS = 11
-_MAX_RANKED_ROWS = 500_000
-_MAX_COPIED_SHARE = 1 / 16
+_MAX_CANDIDATES = 50_000
+_MAX_STORED_SHARE = 1 / 16
+_COPIES_PER_TASK = (100_000, 50_000_000)
 
 
 @dataclass(frozen=True)
 class _Span:
-    """Consecutive rows: those that start with the values ``prefix`` and go on within ``bounds``, if known.
+    """The ``size`` consecutive rows after the first ``before``.
 
-    They can be read from ``source``, which has ``source_size`` rows.
+    They start with the values ``prefix``, and their next column lies within ``bounds``, if these are known.
     """
 
-    source: DataFrame
-    source_size: int = 0
     before: int = 0
     size: int = 0
     prefix: tuple = ()
@@ -55,8 +56,8 @@ class TotalOrder:
     """``rows`` in ascending order of the numeric, non-null ``columns``.
 
     Rows that tie in these columns must have no other columns. ``usual_bounds`` hints at the range of the
-    first column and saves a scan; values outside it are still handled. No task ever sorts more than
-    ``max_ranked_rows`` rows, however many rows share a value.
+    first column and saves a scan; values outside it are still handled. The search for a cut goes on until at
+    most ``max_candidates`` rows are left to choose from, however many rows share a value.
     """
 
     def __init__(
@@ -64,15 +65,14 @@ class TotalOrder:
         rows: DataFrame,
         columns: Sequence[str],
         usual_bounds: tuple[int, int] | None = None,
-        max_ranked_rows: int = _MAX_RANKED_ROWS,
+        max_candidates: int = _MAX_CANDIDATES,
     ):
         self._rows = rows
         self._columns = list(columns)
-        self._max_ranked_rows = max_ranked_rows
-        spans = self._divide(_Span(rows), usual_bounds)
-        self.size = sum(span.size for span in spans)
-        self._spans = [replace(span, source_size=self.size) for span in spans]
+        self._max_candidates = max_candidates
+        self._spans = self._divide(rows, _Span(bounds=usual_bounds))
         self._copies_at: dict[int, _Copies] = {}
+        self.size = sum(span.size for span in self._spans)
 
     def slice(self, start: int, stop: int) -> DataFrame:
         """The rows after the first ``start``, up to position ``stop``."""
@@ -92,15 +92,44 @@ class TotalOrder:
     def locate(self, positions: Iterable[int]) -> None:
         """Find the rows at several positions in one go, ahead of the slices that will need them."""
         wanted = [p for p in set(positions) if 0 < p < self.size and p not in self._copies_at]
-        small = []
-        for span in self._narrow(self._spans, wanted):
+        self._copies_at.update(self._search(self._rows, self.size, self._spans, wanted))
+
+    def _search(
+        self, source: DataFrame, source_size: int, spans: Iterable[_Span], positions: Sequence[int]
+    ) -> Iterator[tuple[int, _Copies]]:
+        """Each position with the run that holds it. ``source`` is a table that contains all ``spans``."""
+        for span in spans:
+            if not (held := span.held(positions)):
+                continue
             if len(span.prefix) == len(self._columns):
-                copies = _Copies(span.prefix, span.before, span.before + span.size)
-                self._copies_at.update(dict.fromkeys(span.held(wanted), copies))
+                yield from ((at, _Copies(span.prefix, span.before, span.before + span.size)) for at in held)
+                continue
+            rows = self._within(source, span)
+            if span.size <= self._max_candidates:
+                yield from _choose(rows, span, held)
+            elif span.size <= source_size * _MAX_STORED_SHARE:
+                # Storing a small share costs less than scanning the source for each further histogram.
+                stored = materialize(rows, "span")
+                yield from self._search(stored, span.size, self._divide(stored, span), held)
             else:
-                small.append(span)
-        if small:
-            self._copies_at.update(self._rank(small, wanted))
+                yield from self._search(source, source_size, self._divide(rows, span), held)
+
+    def _within(self, source: DataFrame, span: _Span) -> DataFrame:
+        conditions = [F.col(name) == value for name, value in zip(self._columns, span.prefix)]
+        if span.bounds:
+            conditions.append(F.col(self._columns[len(span.prefix)]).between(*span.bounds))
+        return reduce(DataFrame.where, conditions, source.select(*self._columns))
+
+    def _divide(self, rows: DataFrame, span: _Span) -> list[_Span]:
+        """Divide a span's ``rows`` by a histogram, of a few thousand buckets at most, over its first open column."""
+        name = self._columns[len(span.prefix)]
+        histogram = rows.groupBy(_bucket(rows, name, span.bounds)).agg(F.count("*"), F.min(name), F.max(name))
+        parts, before = [], span.before
+        for _, size, low, high in sorted(histogram.collect()):
+            part = _Span(before, size, span.prefix, (low, high))
+            parts.append(replace(part, prefix=(*span.prefix, low), bounds=None) if low == high else part)
+            before += size
+        return parts
 
     def _describe(self, start: int, stop: int) -> tuple[Column, list[tuple[tuple, int]]]:
         """A slice as a filter, plus its share of the identical rows that a cut runs through."""
@@ -119,67 +148,27 @@ class TotalOrder:
                 divided.append((last.values, stop - last.before))
         return condition, [(values, count) for values, count in divided if count]
 
-    def _compare(self, values: tuple, strictly: Callable, finally_: Callable) -> Column:
+    def _compare(self, values: tuple, strictly: Callable, in_last_column: Callable) -> Column:
         """A row comparison spelled out column by column, so that Parquet statistics can skip files."""
         *leading, (name, value) = zip(self._columns, values)
-        condition = finally_(F.col(name), value)
+        condition = in_last_column(F.col(name), value)
         for name, value in reversed(leading):
             condition = strictly(F.col(name), value) | ((F.col(name) == value) & condition)
         return condition
 
     def _repeat(self, values: tuple, count: int) -> DataFrame:
-        types = dict(self._rows.dtypes)
+        spark, types = self._rows.sparkSession, dict(self._rows.dtypes)
         columns = (F.lit(value).cast(types[name]).alias(name) for name, value in zip(self._columns, values))
-        tasks = 1 + count // self._max_ranked_rows
-        spark = self._rows.sparkSession
-        return spark.range(0, count, 1, min(tasks, spark.sparkContext.defaultParallelism)).select(*columns)
+        return spark.range(0, count, 1, task_count(spark, count, *_COPIES_PER_TASK)).select(*columns)
 
-    def _narrow(self, spans: Iterable[_Span], positions: Sequence[int]) -> Iterator[_Span]:
-        """The spans that hold ``positions``, divided until each is small or made of identical rows."""
-        for span in spans:
-            if not span.held(positions):
-                continue
-            if span.size <= self._max_ranked_rows or len(span.prefix) == len(self._columns):
-                yield span
-            else:
-                yield from self._narrow(self._divide(self._copied(span), span.bounds), positions)
-
-    def _copied(self, span: _Span) -> _Span:
-        """Copy a span that is a small share of its source, so that dividing it further scans only the copy."""
-        if span.size > span.source_size * _MAX_COPIED_SHARE:
-            return span
-        return replace(span, source=materialize(self._rows_of(span), "span"), source_size=span.size)
-
-    def _divide(self, span: _Span, bounds: tuple | None) -> list[_Span]:
-        """Divide a span by a histogram, of a few thousand buckets at most, over its first open column."""
-        rows = self._rows_of(span)
-        name = self._columns[len(span.prefix)]
-        histogram = rows.groupBy(_bucket(rows, name, bounds)).agg(F.count("*"), F.min(name), F.max(name))
-        parts, before = [], span.before
-        for _, size, low, high in sorted(histogram.collect()):
-            part = replace(span, before=before, size=size, bounds=(low, high))
-            parts.append(replace(part, prefix=(*span.prefix, low), bounds=None) if low == high else part)
-            before += size
-        return parts
 
-    def _rows_of(self, span: _Span) -> DataFrame:
-        conditions = [F.col(name) == value for name, value in zip(self._columns, span.prefix)]
-        if span.bounds:
-            conditions.append(F.col(self._columns[len(span.prefix)]).between(*span.bounds))
-        return reduce(DataFrame.where, conditions, span.source.select(*self._columns))
-
-    def _rank(self, spans: Sequence[_Span], positions: Sequence[int]) -> dict[int, _Copies]:
-        """Sort the small ``spans`` and return, for each position, the run of identical rows that holds it."""
-        rows = union_all(self._rows_of(span).withColumn("offset", F.lit(span.before).cast("bigint")) for span in spans)
-        in_order, offset = Window.partitionBy("offset").orderBy(*self._columns), F.col("offset")
-        ranked = rows.select(
-            (offset + F.row_number().over(in_order)).alias("position"),
-            (offset + F.rank().over(in_order) - 1).alias("before"),
-            (offset + F.count("*").over(in_order)).alias("through"),
-            *self._columns,
-        )
-        found = ranked.where(F.col("position").isin(*positions)).collect()
-        return {at: _Copies(tuple(values), before, through) for at, before, through, *values in found}
+def _choose(candidates: DataFrame, span: _Span, positions: Iterable[int]) -> Iterator[tuple[int, _Copies]]:
+    """The runs at ``positions`` among the few rows of ``span``."""
+    ordered = sorted(zip(*candidates.toArrow().to_pydict().values()))
+    for position in positions:
+        values = ordered[position - span.before - 1]
+        before, through = bisect_left(ordered, values), bisect_right(ordered, values)
+        yield position, _Copies(values, span.before + before, span.before + through)
 
 
 def _bucket(rows: DataFrame, name: str, bounds: tuple | None) -> Column:

@@ -68,7 +68,8 @@ def tune_grid(train: DataFrame, test: DataFrame, folder: str, grid: Grid = Grid(
     spark = train.sparkSession
     train_digest, test_digest = run_together(spark, [partial(_digest, train), partial(_digest, test)])
     identity = repr((train_digest, test_digest, list(grid.regs), grid.rank))
-    search = Warehouse(spark, f"{folder}/search-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
+    fingerprint = hashlib.sha256(identity.encode()).hexdigest()[:16]
+    search = Warehouse(spark, f"{SharedPath(spark, folder)}/search-{fingerprint}")
 
     start = [Fit(grid.rank, reg) for reg in grid.regs]
     with open_solver(in_periods(train, test), start) as solver:
@@ -101,7 +102,9 @@ def best_run(spark: SparkSession, folder: str) -> Row:
 
 def model_in(spark: SparkSession, folder: str) -> SavedModel:
     """The best model of the grid search in ``folder``, or else the model that is saved there."""
-    return SavedModel(best_run(spark, folder)["path"] if Warehouse(spark, folder).has("runs") else folder)
+    if Warehouse(spark, folder).has("runs"):
+        return SavedModel(best_run(spark, folder)["path"])
+    return SavedModel(str(SharedPath(spark, folder)))
 
 
 def _runs(solver: Solver, fits: Sequence[Fit], iterations: Iterable[int], search: Warehouse) -> Iterator[_Run]:

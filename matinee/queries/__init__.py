@@ -3,4 +3,7 @@
 Each runs with the default settings and returns its result. Whatever it publishes goes to a new scratch folder,
 so the input tables stay untouched; to choose places and settings, call the job in ``matinee.plans`` or
 ``matinee.streaming`` directly.
+
+Throughout, the training and test sets are those of ``split_ratings_by_time``, repeated rows count each time,
+places run from 1 with ties going to the smaller id, and lists may hold movies that the user has rated.
 """

@@ -13,72 +13,113 @@ from matinee.support.scratch import new_folder
 
 
 def score_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test rating that the saved model can score, beside its prediction."""
+    """Every test rating that the saved model can score, beside its prediction.
+
+    A prediction is the dot product of the two vectors and may leave the star scale.
+    """
     tables = Tables(spark, data_dir)
     return tables.model.predict(tables.split.test.drop("rated_at")).dropna(subset="prediction")
 
 
 def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's coverage and error on the training set and on the test set."""
+    """The saved model's coverage and error on the training set and on the test set.
+
+    A test error far above the training error points to overfitting. Without a scored row, an error is null.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.error_by_split(tables.split, tables.model)
 
 
 def overlap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's error on pairs that were rated both in training and in the test set."""
+    """The saved model's error on pairs that were rated both in training and in the test set.
+
+    Every training row of a pair is matched with every test row of it, as in a join of training predictions to test
+    ratings. The counts show how few pairs such a join measures.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.overlap_error(tables.split, tables.model)
 
 
 def select_best_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the old and the current model on the same test ratings, and make the better one live."""
+    """Compare the old and the current model on the same test ratings, and make the better one live.
+
+    Only rows that both can score count, so neither gains from knowing fewer hard cases. The old one stays on a tie.
+    """
     tables = Tables(spark, data_dir)
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     return training.promote_best(tables.saved_models, tables.split.test, registry)
 
 
 def baseline_predictor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test errors of four simple averages, which a model has to beat."""
+    """The test errors of four simple averages, which a model has to beat.
+
+    They predict the overall training mean, the user's mean, the movie's mean, or the overall mean moved by both.
+    """
     return evaluation.baseline_errors(Tables(spark, data_dir).split)
 
 
 def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's test error by how many training ratings a user has."""
+    """The saved model's test error by how many training ratings a user has.
+
+    Bands double in width, and band 0 has the users without any. This shows from when on a personal list pays off.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.error_by_activity(tables.split, tables.model)
 
 
 def rmse_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's coverage and error month by month, which shows when it has aged."""
+    """The saved model's coverage and error month by month, which shows when it has aged.
+
+    ``running_rmse`` covers all months so far.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.error_by_month(tables.ratings, tables.model)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tail of the saved model's absolute errors."""
+    """The median and the tail of the saved model's absolute errors.
+
+    A mean error hides how bad the worst predictions are. The percentiles are the 50th, 90th, 95th and 99th.
+    """
     tables = Tables(spark, data_dir)
     return sketches.error_quantiles(tables.ratings, tables.model)
 
 
 def check_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ids without a usable vector, and vectors without training rows."""
+    """Training ids without a usable vector, and vectors without training rows.
+
+    Run before serving, it shows whether model and data belong together. An all-zero vector scores every movie alike
+    and counts as unusable.
+    """
     tables = Tables(spark, data_dir)
     return coverage.model_gaps(tables.split.train, tables.model)
 
 
 def ranking_quality_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well personal lists and the most-rated list find the movies that users later liked."""
+    """How well personal lists and the most-rated list find the movies that users later liked.
+
+    A low rating error does not make a good list. Precision, recall and NDCG are averaged over the model's users who
+    gave some test movie at least four stars.
+    """
     tables = Tables(spark, data_dir)
     return list_metrics.ranking_quality(tables.split, tables.model)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each movie is recommended, beside how often it was rated."""
+    """How often each movie is recommended, beside how often it was rated.
+
+    Every movie of the model has a row, which brings out both the few that fill most lists and those that reach
+    none.
+    """
     tables = Tables(spark, data_dir)
     return list_metrics.exposure(tables.model, tables.ratings)
 
 
 def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each user's list changes from the old model to the current one."""
+    """How much each user's list changes from the old model to the current one.
+
+    It foretells how much users will notice of a change of models: the movies that stay, and those that stay in
+    place.
+    """
     tables = Tables(spark, data_dir)
     return list_metrics.churn(recommend(tables.old_model), recommend(tables.model))

@@ -13,71 +13,119 @@ from matinee.support.scratch import new_folder
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings from the delivered text files."""
+    """Typed ratings from the delivered text files.
+
+    A line needs two ids, a decimal and a time; anything after them is ignored. Values are typed but not judged, so
+    repeats and ratings off the scale load, and ``audit_ratings`` can report on them.
+    """
     return _load(spark, data_dir, parsing.RATINGS)
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed movies from the delivered text files; quoted titles keep their commas."""
+    """Typed movies from the delivered text files; quoted titles keep their commas.
+
+    Inside quotes, a doubled quote stands for one. A quote that never closes, or text after it closes, spoils the
+    line. A movie that is delivered twice gives two rows.
+    """
     return _load(spark, data_dir, parsing.MOVIES)
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed tags from the delivered text files, rid of commas and quotes."""
+    """Typed tags from the delivered text files, rid of commas and quotes.
+
+    Users type commas into tags, and the feed does not always quote them. Whatever stands between the two ids and
+    the last field is therefore the tag, even if that is nothing.
+    """
     return _load(spark, data_dir, parsing.TAGS)
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's ids in two outside catalogs, from the delivered text files."""
+    """Each movie's ids in two outside catalogs, from the delivered text files.
+
+    The ids are numbers and lose their leading zeros. A line without the last id ends in a comma and is dropped.
+    """
     return _load(spark, data_dir, parsing.LINKS)
 
 
 def etl_publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all four feeds as typed tables, and tell per feed what became of its lines."""
+    """Publish all four feeds as typed tables, and tell per feed what became of its lines.
+
+    Each line is counted once: as a header, as dropped for its trailing comma, as malformed, or as a row that was
+    read back from the published table. The first three kinds are kept in the quarantine.
+    """
     return ingest.publish_delivery(_text_files(spark, data_dir, *parsing.FEEDS), scratch_warehouse(spark))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that gives no row, with its file and the reason."""
+    """Every delivered line that gives no row, with its file and the reason.
+
+    Lines are kept exactly as delivered, so that the sender can repair them and deliver them again.
+    """
     return ingest.publish_quarantine(Tables(spark, data_dir).delivery, scratch_warehouse(spark))
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish only files without a malformed line, and give the verdict on each file."""
+    """Publish only files without a malformed line, and give the verdict on each file.
+
+    One broken line suggests a damaged file, so its good lines are held back as well. Headers and lines with a
+    trailing comma are expected and refuse nothing.
+    """
     verdicts = ingest.publish_clean_files(Tables(spark, data_dir).delivery, scratch_warehouse(spark))
     return verdicts.drop("first_bad_line")
 
 
 def check_delivery_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user and movie ids that one feed holds and another one lacks."""
+    """The user and movie ids that one feed holds and another one lacks.
+
+    Such ids later drop out of joins without a trace. Each finding names its check and counts the rows that hold the
+    id; a consistent delivery has no findings.
+    """
     delivery = Tables(spark, data_dir).delivery
     return quality.dangling_ids({feed.name: ingest.load(delivery, feed) for feed in parsing.FEEDS})
 
 
 def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest rating of each movie, after merging the delivery into the warehouse ratings."""
+    """Each user's latest rating of each movie, after merging the delivery into the warehouse ratings.
+
+    The time of rating decides, not the time of delivery, so a late line cannot undo a newer rating. ``outcome``
+    tells whether the pair was inserted, updated or kept.
+    """
     tables = Tables(spark, data_dir)
     return ingest.upsert_ratings(tables.delivery, tables.ratings, new_folder(spark, "ratings"))
 
 
 def merge_movie_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with the delivery's new movies and corrections."""
+    """The catalog with the delivery's new movies and corrections.
+
+    A movie's last good line counts, and no movie is deleted. ``outcome`` tells whether it was inserted, updated or
+    kept; a line that repeats the stored text updates nothing.
+    """
     tables = Tables(spark, data_dir)
     return ingest.upsert_movies(tables.delivery, tables.movies, new_folder(spark, "movies"))
 
 
 def raw_files_to_movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per delivered movie, with its outside ids and its rating and tag totals."""
+    """One record per delivered movie, with its outside ids and its rating and tag totals.
+
+    This is what a page shows beside a recommendation. Text and ids come from the movie's last good lines.
+    """
     return ingest.publish_movie_cards(Tables(spark, data_dir).delivery, scratch_warehouse(spark))
 
 
 def raw_files_to_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the delivery, through typed tables and the time split, to the default list."""
+    """From the delivery, through typed tables and the time split, to the default list.
+
+    Every stage publishes its tables, so the list can be traced back to the lines and a restart skips what is done.
+    """
     return _chain(spark, data_dir).popular_movies()
 
 
 def raw_files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the delivery, through the split and a fitted model, to a titled list for every training user."""
+    """From the delivery, through the split and a fitted model, to a titled list for every training user.
+
+    The model is the standard one of ``fit_evaluate_save_als`` and is saved with its test error. Bad lines go to the
+    quarantine, and a restart skips the finished stages.
+    """
     return _chain(spark, data_dir).recommendations()
 
 

@@ -14,20 +14,30 @@ from matinee.support.scratch import new_folder
 
 
 def replay_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the test ratings to a topic, numbered from the newest, and read them back."""
+    """Send the test ratings to a topic, numbered from the newest, and read them back.
+
+    This gives the serving jobs realistic traffic. ``seq`` lets a reader restore the order that parallel writers
+    lose.
+    """
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     splitting.replay_test_set(Tables(spark, data_dir).ratings, topic)
     return topic.read().select(F.col("message_id").alias("seq"), "msg_key", "msg_value")
 
 
 def decode_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user, movie and rating of every logged message, or a flag that it cannot be read."""
+    """The user, movie and rating of every logged message, or a flag that it cannot be read.
+
+    A message is read whole or not at all: if one of the three fields is broken, all three values are null.
+    """
     decoded = decode_messages(Tables(spark, data_dir).messages)
     return decoded.select("message_id", "is_valid", "user_id", "movie_id", "rating")
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each logged message comes from a training user, a new user or nobody readable."""
+    """Whether each logged message comes from a training user, a new user or nobody readable.
+
+    Only the first field matters, since a request can be answered without its rating.
+    """
     tables = Tables(spark, data_dir)
     routed = route_messages(tables.messages, distinct_ids(tables.split.train, "user_id"))
     return routed.select("message_id", "user_id", "route")

@@ -10,30 +10,45 @@ from matinee.queries.tables import Tables, scratch_warehouse
 
 
 def publish_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the default list: the five most-rated training movies."""
+    """Publish the default list: the five most-rated training movies.
+
+    It goes to users whom no model knows. A movie that the catalog lacks cannot be shown and leaves its place empty.
+    """
     tables = Tables(spark, data_dir)
     return lists.publish_popular_movies(tables.split.train, tables.movies, scratch_warehouse(spark))
 
 
 def newest_movies_default_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the other default list: the five latest releases."""
+    """Publish the other default list: the five latest releases.
+
+    The year is the one in brackets at the end of the title. Within a year, the most-rated movies come first.
+    """
     tables = Tables(spark, data_dir)
     return lists.publish_newest_movies(tables.ratings, tables.movies, scratch_warehouse(spark))
 
 
 def popular_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most-rated movies of each genre."""
+    """The five most-rated movies of each genre.
+
+    These are default lists for a user who has named a genre. A movie competes in each of its genres.
+    """
     tables = Tables(spark, data_dir)
     return popularity.popular_per_genre(tables.ratings, tables.movies)
 
 
 def popular_movies_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most-rated movies of each month, with their places a month earlier."""
+    """The five most-rated movies of each month, with their places a month earlier.
+
+    This shows how fast a default list goes stale. ``previous_place`` is null for a movie that has just entered.
+    """
     tables = Tables(spark, data_dir)
     return popularity.popular_per_month(tables.ratings, tables.movies)
 
 
 def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that hold about half a percent of all ratings or more, with estimated counts."""
+    """The movies that hold about half a percent of all ratings or more, with estimated counts.
+
+    A fixed-size sketch replaces a count per movie. Every movie above 0.5% is reported, and none below 0.4%.
+    """
     tables = Tables(spark, data_dir)
     return sketches.heavy_movies(tables.ratings, tables.movies)

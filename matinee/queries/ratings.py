@@ -10,58 +10,95 @@ from matinee.queries.tables import Tables, scratch_warehouse
 
 
 def split_ratings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the oldest 60% of the ratings for training and the newest 40% for testing."""
+    """Publish the oldest 60% of the ratings for training and the newest 40% for testing.
+
+    A random split would let a model learn from the future. The sizes are exact even when the cut falls within one
+    second, and nothing is cleaned. Two time-sorted copies of the ratings are published as well.
+    """
     return splitting.publish_split(Tables(spark, data_dir).ratings, scratch_warehouse(spark))
 
 
 def sort_ratings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with its position in time, counted from both ends."""
+    """Every rating with its position in time, counted from both ends.
+
+    User, movie and rating break ties. Any split by time is then a range of positions.
+    """
     return time_split.time_positions(Tables(spark, data_dir).ratings)
 
 
 def approx_split_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated times at which to cut for training shares of 10% to 90%."""
+    """Estimated times at which to cut for training shares of 10% to 90%.
+
+    One sketch serves all shares. A second is never divided, so the exact numbers of rows before and through each
+    cutoff show how far a crowded second moves the share.
+    """
     return sketches.split_cutoffs(Tables(spark, data_dir).ratings)
 
 
 def list_training_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users of the training set, numbered by id."""
+    """The users of the training set, numbered by id.
+
+    These are the users whom a fitted model can serve. Each comes with their number of training ratings.
+    """
     return profiles.numbered_users(Tables(spark, data_dir).split.train)
 
 
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and users have off-scale ratings, missing times, unlisted movies or repeats."""
+    """How many rows and users have off-scale ratings, missing times, unlisted movies or repeats.
+
+    Training takes the table as it is, so this is the place to notice damage. There is always one row per check,
+    beside one for the whole table, and a rating can count under several checks.
+    """
     tables = Tables(spark, data_dir)
     return quality.audit(tables.ratings, tables.movies)
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the test set has a user or a movie that training never saw."""
+    """How much of the test set has a user or a movie that training never saw.
+
+    No model can predict those rows, and errors leave them out. The four rows show how much an error figure covers.
+    """
     return coverage.cold_start(Tables(spark, data_dir).split)
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of users and movies that training ratings connect; scores across groups mean nothing."""
+    """The groups of users and movies that training ratings connect; scores across groups mean nothing.
+
+    Factors are only determined relative to others of the same group. Each user and movie gets its group's smallest
+    user id and its group's sizes.
+    """
     return components.rating_components(Tables(spark, data_dir).split.train)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, mean, median and time range of the ratings of every rated or listed movie."""
+    """Counts, mean, median and time range of the ratings of every rated or listed movie.
+
+    Unrated movies show with counts of 0, and rated movies that the catalog lacks show without a title.
+    """
     tables = Tables(spark, data_dir)
     return profiles.movie_statistics(tables.ratings, tables.movies)
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's estimated number of distinct raters, which repeated ratings cannot inflate."""
+    """Each movie's estimated number of distinct raters, which repeated ratings cannot inflate.
+
+    The estimate is exact up to several thousand raters and off by about 1% beyond. ``n_ratings`` is always exact.
+    """
     return sketches.raters_per_movie(Tables(spark, data_dir).ratings)
 
 
 def top_tags_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five tags that most users gave each movie."""
+    """The five tags that most users gave each movie.
+
+    Tags compare without case and outer spaces. Users count once per tag, so nobody can push a tag by repeating it.
+    """
     return profiles.top_tags(Tables(spark, data_dir).tags)
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's rating and tagging totals and most-rated genre."""
+    """Each user's rating and tagging totals and most-rated genre.
+
+    Profiles explain a user's list and group users into segments. Users who only tag have one too.
+    """
     tables = Tables(spark, data_dir)
     return profiles.user_profiles(tables.ratings, tables.tags, tables.movies)

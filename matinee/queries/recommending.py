@@ -21,43 +21,67 @@ TABLE_SETTING = "spark.matinee.listsTable"
 
 
 def recommend_titles_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titled list of one training user, as a spot check of the saved model."""
+    """The titled list of one training user, as a spot check of the saved model.
+
+    The user is the 139th by id among the training users whom the model knows, or the last of them.
+    """
     tables = Tables(spark, data_dir)
     return lists.titles_for_user(tables.model, tables.split.train, tables.movies)
 
 
 def recommend_for_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One titled list for each of the model's users who appears in the request log."""
+    """One titled list for each of the model's users who appears in the request log.
+
+    Only the users who ask are scored, and each of them once.
+    """
     tables = Tables(spark, data_dir)
     return with_titles(recommend(tables.model.for_users(readable_requests(tables.messages))), tables.movies)
 
 
 def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five best movies among those that they have never rated."""
+    """Each user's five best movies among those that they have never rated.
+
+    Rated movies are passed over during the search, so even the most active user's list is full while movies remain.
+    """
     tables = Tables(spark, data_dir)
     return recommend(tables.model, seen=tables.ratings)
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five nearly best movies for every user, scored against a shortlist instead of the whole catalog."""
+    """Five nearly best movies for every user, scored against a shortlist instead of the whole catalog.
+
+    Scores are true dot products. The shortlist is grown until about 98% of the entries are those of the exact
+    lists.
+    """
     return recommend_from_shortlist(Tables(spark, data_dir).model)
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists for users who have ratings but are missing from the saved model, without retraining it."""
+    """Lists for users who have ratings but are missing from the saved model, without retraining it.
+
+    Such a user's vector is the least-squares fit of their ratings to the saved movie vectors.
+    """
     tables = Tables(spark, data_dir)
     return lists.lists_for_new_users(tables.model, tables.ratings)
 
 
 def recommend_all_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a table of the session's JDBC database with the lists of all training users."""
+    """Replace a table of the session's JDBC database with the lists of all training users.
+
+    The application reads its lists from there, so the change is one transaction. Users whom the model lacks get no
+    rows. The result is the table as read back.
+    """
     tables = Tables(spark, data_dir)
     table = spark.conf.get(TABLE_SETTING, f"lists_{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex[:8]}")
     return lists.export_lists(tables.model, tables.split.train, configured_database(spark), table)
 
 
 def upsert_recommendations_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A keyed store after the old model's lists and then the current model's were written to it."""
+    """A keyed store after the old model's lists and then the current model's were written to it.
+
+    Rows are overwritten by user and place. A user whom the current model lacks keeps the old list instead of losing
+    it.
+    """
     tables = Tables(spark, data_dir)
     store = KeyedStore(spark, lists.STORED_LISTS, lists.LIST_KEY, "parquet", {"path": new_folder(spark, "store")})
     lists.upsert_lists(tables.old_model, "old", store)
@@ -66,7 +90,11 @@ def upsert_recommendations_to_store(spark: SparkSession, data_dir: str) -> DataF
 
 
 def recommend_from_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the grid, load the best saved model, and publish its lists for all training users."""
+    """Search the grid, load the best saved model, and publish its lists for all training users.
+
+    The model's path is looked up in the table of runs, so no job has to name it. Each row shows the two factors
+    behind its score and the model's test error.
+    """
     split, folder = Tables(spark, data_dir).split, new_folder(spark, "models")
     if grid.tune_grid(split.train, split.test, folder).where("is_best").isEmpty():
         return small_frame(spark, [], f"{schemas.LISTS}, user_factor DOUBLE, movie_factor DOUBLE, model_rmse DOUBLE")
@@ -74,22 +102,35 @@ def recommend_from_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five users whom the saved model expects to like each movie most."""
+    """The five users whom the saved model expects to like each movie most.
+
+    This is the audience to tell about a movie, whether or not they have rated it.
+    """
     return best_audience(Tables(spark, data_dir).model)
 
 
 def similar_movies_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's five nearest movies in the saved model, with their titles."""
+    """Each movie's five nearest movies in the saved model, with their titles.
+
+    Nearness is the cosine of the vectors, so it reflects who likes a movie and not how much.
+    """
     tables = Tables(spark, data_dir)
     neighbours = similarity.exact_neighbours(tables.model.movies, "movie_id")
     return with_titles(neighbours, tables.movies, key="neighbour_id", name="neighbour_title")
 
 
 def co_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, the five movies whose audience overlaps most with its own."""
+    """For each movie, the five movies whose audience overlaps most with its own.
+
+    It needs no model: the similarity is the users who rated both movies, divided by those who rated either.
+    """
     return co_rating.co_rated(Tables(spark, data_dir).ratings)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five users of nearly the same taste for every user of the saved model."""
+    """Five users of nearly the same taste for every user of the saved model.
+
+    Similarities are true cosines. The search avoids comparing all users, and widens until more than four in five
+    neighbours of its probes are among their true five.
+    """
     return similarity.approximate_neighbours(Tables(spark, data_dir).model.users, "user_id")

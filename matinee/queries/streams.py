@@ -21,7 +21,11 @@ from matinee.support.scratch import new_folder
 
 
 def land_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as stored by a consumer that was stopped halfway and started again."""
+    """Every message as stored by a consumer that was stopped halfway and started again.
+
+    Nothing is parsed or left out, so later jobs can be run again from the landing table after the topic has
+    expired.
+    """
     topic, consumer = FolderTopic(spark, new_folder(spark, "topic")), scratch_consumer(spark, "landing")
     earlier, later = _in_parts(Tables(spark, data_dir).messages, 2)
     topic.send(earlier, "earlier")
@@ -31,7 +35,10 @@ def land_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings loaded from arriving files by a job that was stopped after the first file and restarted."""
+    """The ratings loaded from arriving files by a job that was stopped after the first file and restarted.
+
+    Each file is loaded once, so a new one costs only its own lines. The rows are those of ``load_ratings``.
+    """
     inbox, consumer = TextDelivery(spark, new_folder(spark, "inbox")), scratch_consumer(spark, "loader")
     lines = Tables(spark, data_dir).delivery.lines(parsing.RATINGS)
     is_first = F.col("file_name") == F.lit(lines.agg(F.min("file_name")).first()[0])
@@ -42,13 +49,21 @@ def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every request: a personal list for known users, the most-rated movies for others."""
+    """The answer to every request: a personal list for known users, the most-rated movies for others.
+
+    A user is known if they have both training ratings and a vector. Resent requests are answered again, and
+    messages without a readable user go to a quarantine.
+    """
     tables = Tables(spark, data_dir)
     return _serve(spark, tables, tables.request_log)
 
 
 def replay_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the test ratings as requests, serve them, and count how often each list entry was served."""
+    """Replay the test ratings as requests, serve them, and count how often each list entry was served.
+
+    This tries sender and server together: each of a user's entries must be served once per test rating of that
+    user.
+    """
     tables, topic = Tables(spark, data_dir), FolderTopic(spark, new_folder(spark, "topic"))
     splitting.replay(tables.split.test, topic)
     answers = _serve(spark, tables, topic)
@@ -56,7 +71,10 @@ def replay_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_serve_with_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers when the old model is live for the first half of the requests and the current one after."""
+    """The answers when the old model is live for the first half of the requests and the current one after.
+
+    The server keeps running, and answers once given never change. Users whom the live model lacks get no answer.
+    """
     tables, topic = Tables(spark, data_dir), FolderTopic(spark, new_folder(spark, "topic"))
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     with serving.serve_live_model(topic, registry, _standing_consumer(spark, "serving")) as job:
@@ -94,49 +112,73 @@ def stream_retrain_while_serving(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_recommendation_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A keyed cache of each requesting user's list, number of requests and latest message."""
+    """A keyed cache of each requesting user's list, number of requests and latest message.
+
+    The application can fetch a returning user's list by key. Latest means by time of sending, not of arrival.
+    """
     tables = Tables(spark, data_dir)
     cache = KeyedStore(spark, serving.CACHED_LISTS, lists.LIST_KEY, "parquet", {"path": new_folder(spark, "cache")})
     return serving.cache_lists(tables.request_log, tables.model, cache, scratch_consumer(spark, "cache")).finish()
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests of known users, of new users and without a user in every five seconds."""
+    """The requests of known users, of new users and without a user in every five seconds.
+
+    A rising share of new users calls for retraining, and unreadable messages point to a broken sender.
+    """
     tables = Tables(spark, data_dir)
     return monitors.count_requests(tables.request_log, tables.split.train, scratch_consumer(spark, "load")).finish()
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most-rated movies of the past hour, every fifteen minutes."""
+    """The five most-rated movies of the past hour, every fifteen minutes.
+
+    Windows go by the time of sending, so a late message still counts where it belongs.
+    """
     return monitors.rank_trending(Tables(spark, data_dir).request_log, scratch_consumer(spark, "trends")).finish()
 
 
 def stream_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's coverage and error on the streamed ratings, hour by hour."""
+    """The saved model's coverage and error on the streamed ratings, hour by hour.
+
+    Messages report true ratings, which makes them a running test set.
+    """
     tables = Tables(spark, data_dir)
     return monitors.watch_error(tables.request_log, tables.model, scratch_consumer(spark, "errors")).finish()
 
 
 def stream_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct users in each hour and up to it."""
+    """The estimated number of distinct users in each hour and up to it.
+
+    Sketches keep the cost per hour fixed, at an error of about 1%. ``n_requests`` is exact.
+    """
     log = Tables(spark, data_dir).request_log
     return monitors.count_active_users(log, scratch_consumer(spark, "audience")).finish()
 
 
 def stream_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default list once the streamed ratings are added to those of the warehouse."""
+    """The default list once the streamed ratings are added to those of the warehouse.
+
+    The list is replaced after each batch. ``n_streamed`` is the stream's part of ``n_ratings``.
+    """
     tables, consumer = Tables(spark, data_dir), scratch_consumer(spark, "popular")
     return feedback.refresh_default_list(tables.request_log, tables.ratings, tables.movies, consumer).finish()
 
 
 def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest rating of each movie, from the warehouse or the stream."""
+    """Each user's latest rating of each movie, from the warehouse or the stream.
+
+    This is the input for the next training. ``message_id`` is null where the warehouse row still stands.
+    """
     tables = Tables(spark, data_dir)
     return feedback.upsert_ratings(tables.request_log, tables.ratings, scratch_consumer(spark, "ratings")).finish()
 
 
 def stream_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector entries that users unknown to the saved model earn with their streamed ratings."""
+    """The vector entries that users unknown to the saved model earn with their streamed ratings.
+
+    A new user can so get a personal list within a batch of their first rating, long before the next training.
+    """
     tables = Tables(spark, data_dir)
     users = feedback.fold_in_users(tables.request_log, tables.model, scratch_consumer(spark, "fold-in")).finish()
     return users.select("user_id", F.posexplode("features").alias("dim", "factor"), "n_ratings")

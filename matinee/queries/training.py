@@ -14,53 +14,87 @@ from matinee.support.scratch import new_folder
 
 
 def als_rank1_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor of every training user and movie after ten iterations from user factors of 1."""
+    """The factor of every training user and movie after ten iterations from user factors of 1.
+
+    Nothing is random, so two runs, or two implementations, can be compared factor by factor. The regularization is
+    0.01.
+    """
     return _rank_one_factors(Tables(spark, data_dir).split.train)
 
 
 def fit_baseline_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factors of the untuned rank-1 model, beside the number of ratings that each rests on."""
+    """The factors of the untuned rank-1 model, beside the number of ratings that each rests on.
+
+    Ten iterations at a regularization of 0.01 give the model that tuning has to improve on.
+    """
     train = Tables(spark, data_dir).split.train
     return counts_by_side(train).join(_rank_one_factors(train), ["side", "entity_id"])
 
 
 def als_rank1_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test error after each iteration, until the training error settles."""
+    """The training and test error after each iteration, until the training error settles.
+
+    The curve shows how many iterations are worth their cost. It ends once the error moves by less than 0.00001, or
+    after 40 iterations.
+    """
     split = Tables(spark, data_dir).split
     return fitting.learning_curve(split.train, split.test, fitting.Settings(iterations=40), tolerance=1e-5)
 
 
 def fit_evaluate_save_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the standard model, and report its test error."""
+    """Fit and save the standard model, and report its test error.
+
+    The standard model has rank 1, 20 iterations and a regularization of 1. Test rows whose user or movie is new get
+    no prediction, so ``n_scored`` says what the error covers.
+    """
     split = Tables(spark, data_dir).split
     return training.fit_and_save(split.train, split.test, SavedModel(new_folder(spark, "model")))
 
 
 def fit_spark_ml_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the standard model with ``pyspark.ml``, and report its test error."""
+    """Fit and save the standard model with ``pyspark.ml``, and report its test error.
+
+    This serves teams whose other tools load ``pyspark.ml`` models. It starts at random and keeps all ratings of an
+    id in one task; ``fit_evaluate_save_als`` has neither drawback.
+    """
     split = Tables(spark, data_dir).split
     return training.fit_and_save_builtin(split.train, split.test, new_folder(spark, "model"))
 
 
 def tune_als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test errors of 24 settings of regularization and iterations; each improvement is saved."""
+    """The test errors of 24 settings of regularization and iterations; each improvement is saved.
+
+    A run is ``saved`` if its error is below that of every run before it in the grid, and the last such run
+    ``is_best``.
+    """
     split = Tables(spark, data_dir).split
     return grid.tune_grid(split.train, split.test, new_folder(spark, "models")).drop("model_rank", "path")
 
 
 def tune_als_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of vector lengths 1, 2, 4 and 8; the best model is saved."""
+    """The errors of vector lengths 1, 2, 4 and 8; the best model is saved.
+
+    Longer vectors fit the training rows better; the test error tells whether that is more than memory. Each fit has
+    ten iterations and a regularization of 0.1.
+    """
     split = Tables(spark, data_dir).split
     return training.tune_rank(split.train, split.test, SavedModel(new_folder(spark, "model")))
 
 
 def backtest_als_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of models trained on the oldest 60% to 90% of the ratings, each on the next 10%."""
+    """The errors of models trained on the oldest 60% to 90% of the ratings, each on the next 10%.
+
+    This plays through what regular retraining would have achieved. No fit sees the ratings that it is tested on.
+    """
     return training.backtest(Tables(spark, data_dir).ratings)
 
 
 def refit_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector entry of the saved model after three more iterations on all ratings."""
+    """Every vector entry of the saved model after three more iterations on all ratings.
+
+    Starting from the saved movie vectors takes far fewer passes than a new fit. The result is saved at a new place,
+    so the model in use stays as it is.
+    """
     tables = Tables(spark, data_dir)
     model = training.refit_and_save(tables.ratings, tables.model, SavedModel(new_folder(spark, "model")))
     return model.vectors().select("side", "entity_id", F.posexplode("features").alias("dim", "factor"))

@@ -37,7 +37,7 @@ def retrain(
     decisions = consumer.table("decisions", DECISIONS)
     is_plausible = F.col("rating").between(min(STAR_SCALE), max(STAR_SCALE))
 
-    def judge(number: int, name: str, batch: TimeSplit) -> dict:
+    def try_candidate(number: int, name: str, batch: TimeSplit) -> dict:
         live_name, live_place = registry.live()
         live = live_place.load(spark)
         parts = ratings, streamed.read(before=number), batch.train
@@ -62,7 +62,7 @@ def retrain(
         if decisions.next_version() <= number:
             with cached(reported_ratings(messages).where(is_plausible)) as fresh:
                 streamed.add(fresh, number)
-                decision = judge(number, name, TimeSplit(fresh, train_share))
+                decision = try_candidate(number, name, TimeSplit(fresh, train_share))
             decisions.add(small_frame(spark, [decision], DECISIONS), number)
         if not decisions.read().where(f"refit_no = {number + 1} AND promoted").isEmpty():
             registry.promote(name, SavedModel(consumer.path(name)))

@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path on a Hadoop-compatible file system, such as HDFS, an object store or the local disk."""
+    """A path on a Hadoop-compatible file system, such as HDFS or the local disk. As text, it is absolute."""
 
     def __init__(self, spark: SparkSession, path: str):
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()

@@ -22,8 +22,13 @@ def has_known_size(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` lie within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each shuffle partition's share of evenly spread ``rows`` lies within that same threshold."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= _broadcast_threshold(spark) * shuffle_partitions(spark)
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -49,3 +54,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of an input that is small to scan but costly to process."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _BYTES_PER_SCAN_TASK else rows
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import groupby
@@ -61,6 +62,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def documented_queries() -> dict[str, tuple[str, list[str]]]:
+    """The summary and the columns of each query, as the documentation gives them."""
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    entries = re.findall(r"^\| `(\w+)` \| (.*) \| `(.*)` \|$", text, re.MULTILINE)
+    return {name: (summary, columns.split("`, `")) for name, summary, columns in entries}
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
@@ -102,6 +110,14 @@ def assert_nearly_best(lists: DataFrame, queries: Vectors, candidates: Vectors,
     assert hits >= min_hits * len(entries), f"only {hits} of {len(entries)} are among the best"
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when their executors die."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)
+
+
 def rows_per_task(result: DataFrame) -> list[int]:
     return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
 

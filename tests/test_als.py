@@ -11,7 +11,7 @@ from matinee.operators.als.join_solver import JoinSolver
 from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, in_periods
 from matinee.operators.evaluation import error_of
 from tests import brute_force
-from tests.helpers import assert_vectors, frame, rows_of, settings
+from tests.helpers import assert_vectors, frame, lose_executors, rows_of, settings
 
 
 @pytest.fixture(params=["broadcast", "sharded broadcast", "join"])
@@ -52,11 +52,11 @@ def test_a_refit_reaches_new_ids_one_link_at_a_time(spark, solver_type):
     assert_vectors(model.movies, movies)
 
 
-def test_a_fit_survives_the_loss_of_its_cache(spark, odd):
+def test_a_fit_survives_lost_executors(spark, odd):
     start = [Fit(2, 0.1)]
     with open_solver(in_periods(odd.ratings), start) as solver:
         fits = solver.advance(start)
-        spark.catalog.clearCache()
+        lose_executors(spark)
         [fit] = solver.advance(fits)
         assert_vectors(solver.users(fit), brute_force.als(rows_of(odd.ratings), 2, 0.1, 2)[0])
 

@@ -1,12 +1,22 @@
-"""The list of queries stays in step with the code."""
+"""The documentation stays in step with the code."""
 
 import re
+import shlex
 from pathlib import Path
 
+from matinee.cli import build_parser
 from matinee.queries.catalog import QUERIES
+from tests.helpers import documented_queries
 
 
 def test_every_query_is_listed_with_its_summary():
-    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", text.split("\n## ", 1)[1], re.MULTILINE))
+    listed = {name: summary for name, (summary, _) in documented_queries().items()}
     assert listed == {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+
+
+def test_the_command_lines_of_the_readme_are_valid():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    lines = re.findall(r"^matinee (.*)$", readme, re.MULTILINE)
+    assert lines
+    for line in lines:
+        build_parser().parse_args(shlex.split(line))

@@ -37,6 +37,15 @@ def test_a_small_table_is_broadcast_and_the_facts_stay_in_place(spark):
     assert "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(("n_keys", "join"), [(800, "ShuffledHashJoin"), (80_000, "SortMergeJoin")])
+def test_facts_are_sorted_only_if_a_share_of_the_table_is_too_large_to_hash(spark, n_keys, join):
+    facts, keyed = skewed_facts(spark, 7), keyed_rows(spark, n_keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
+        joined = lookup(facts, keyed, "key")
+        assert join in physical_plan(joined)
+        assert_rows(joined, rows_of(facts.join(keyed, "key", "left")))
+
+
 def test_few_facts_filter_a_large_table_before_it_is_shuffled(spark):
     facts = frame(spark, "key BIGINT", [(5,), (5,), (-1,), (None,)])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):

@@ -8,7 +8,7 @@ from tests.helpers import assert_rows, frame
 
 FATES = {
     parsing.RATINGS: {
-        "1,31,2.5,1260759144": (1, 31, 2.5, 1260759144),
+        "1,31,2.5,1500000123": (1, 31, 2.5, 1500000123),
         " +1,\t031 ,11,-5,web": (1, 31, 11.0, -5),
         "1,31,2.5,9, ": (1, 31, 2.5, 9),
         "userId,movieId,rating,timestamp": HEADER,
@@ -46,11 +46,11 @@ FATES = {
         "1,2": MALFORMED,
     },
     parsing.LINKS: {
-        "1,0114709,862": (1, 114709, 862),
+        "1,0052318,907": (1, 52318, 907),
         "2,3,4,more": (2, 3, 4),
         "movieId,imdbId,tmdbId": HEADER,
-        "1,0114709,": TRAILING_COMMA,
-        "1,0114709, ": MALFORMED,
+        "1,0052318,": TRAILING_COMMA,
+        "1,0052318, ": MALFORMED,
         "1;2;3": MALFORMED,
     },
 }

@@ -13,7 +13,7 @@ from matinee.plans.grid import Grid
 from matinee.queries import evaluation, ingest, popularity, ratings, recommending, sql, streams, training
 from matinee.queries.catalog import QUERIES
 from tests import brute_force
-from tests.helpers import assert_nearly_best, assert_rows, rows_of, sql_rows, vectors_of
+from tests.helpers import assert_nearly_best, assert_rows, documented_queries, rows_of, sql_rows, vectors_of
 
 UNSTATED = [name for name in QUERIES if not sql.has_statement(name)]
 RUNS_REPORTED = {
@@ -65,6 +65,7 @@ def assert_quantile(ordered, percent, value):
 def test_empty_tables_give_no_rows_or_no_error_figure(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     rows = result.collect()
+    assert result.columns == documented_queries()[name][1]
     assert len(rows) == RUNS_REPORTED.get(name, 0)
     assert all(row[column] is None for row in rows for column in result.columns if column.endswith("rmse"))
     assert not any(row.asDict().get(column) for row in rows for column in ("n_scored", "is_best", "promoted"))

@@ -9,15 +9,15 @@ from matinee.operators.slicing import TotalOrder
 from matinee.operators.time_split import TIME_ORDER, TimeSplit
 from matinee.queries.tables import Tables
 from tests import brute_force
-from tests.helpers import assert_rows, frame, physical_plan, rows_of, rows_per_task, settings
+from tests.helpers import assert_rows, frame, lose_executors, physical_plan, rows_of, rows_per_task, settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize("max_ranked_rows", [3, 100_000])
-def test_slices_equal_those_of_the_sorted_rows(odd, max_ranked_rows):
+@pytest.mark.parametrize("max_candidates", [3, 100_000])
+def test_slices_equal_those_of_the_sorted_rows(odd, max_candidates):
     ordered = brute_force.by_time(rows_of(odd.ratings))
-    order = TotalOrder(odd.ratings, TIME_ORDER, (0, 2**31 - 1), max_ranked_rows)
+    order = TotalOrder(odd.ratings, TIME_ORDER, (0, 2**31 - 1), max_candidates)
     assert order.size == len(ordered)
     for start, stop in [(0, 0), (0, 1), (1, 333), (333, 600), (600, 610), (610, order.size), (0, order.size)]:
         assert_rows(order.slice(start, stop), ordered[start:stop])
@@ -25,7 +25,7 @@ def test_slices_equal_those_of_the_sorted_rows(odd, max_ranked_rows):
 
 def test_rows_that_differ_only_in_a_fraction_are_narrowed_down_too(spark):
     rows = [(1, 1, stars / 7, 5) for stars in range(40)]
-    order = TotalOrder(frame(spark, schemas.RATINGS, rows[::-1]), TIME_ORDER, max_ranked_rows=4)
+    order = TotalOrder(frame(spark, schemas.RATINGS, rows[::-1]), TIME_ORDER, max_candidates=4)
     assert_rows(order.slice(0, 13), rows[:13])
 
 
@@ -56,8 +56,9 @@ def test_a_run_of_equal_rows_is_sorted_by_several_tasks(spark):
         assert max(rows_per_task(sort_rows(rows, ["value"]))) < 8_000
 
 
-def test_positions_run_without_gaps_across_tasks(spark):
+def test_positions_run_without_gaps_across_tasks_and_outlast_them(spark):
     rows = spark.range(0, 500, 1, 4).select((F.col("id") * 37 % 100).alias("value"))
     with settings(spark, UNMERGED_PARTITIONS):
         numbered = number_rows(rows, [F.desc("value")], "position")
+    lose_executors(spark)
     assert_rows(numbered, [(99 - index // 5, index + 1) for index in range(500)])
