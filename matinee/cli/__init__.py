@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from matinee.session import start_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or write it to ``--output``."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(matinee.__name__).setLevel(logging.INFO)
     result = args.run(Call(start_session(args.master, dict(args.conf)), args))
     if args.output:
         result.write.parquet(args.output)

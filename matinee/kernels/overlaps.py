@@ -10,6 +10,8 @@ import pyarrow as pa
 
 from matinee.kernels.arrays import flatten
 
+_MIN_SPARSENESS = 8
+
 
 class Overlaps(NamedTuple):
     """A movie's neighbours: their ids, their audience sizes and the users each shares with the movie."""
@@ -40,9 +42,8 @@ def count_overlaps(baskets: pa.Table) -> Iterator[tuple[int, int, Overlaps]]:
     for movie_id, size, audience in zip(own_ids, own_sizes, audiences):
         taken = np.cumsum(lengths[audience])
         entries = np.repeat(ends[audience] - taken, lengths[audience]) + np.arange(taken[-1])
-        shared = np.bincount(slots[entries])
-        present = np.flatnonzero(shared)
-        yield movie_id, size, Overlaps(ids[present], sizes[present], shared[present])
+        present, shared = _tally(slots[entries], len(ids))
+        yield movie_id, size, Overlaps(ids[present], sizes[present], shared)
 
 
 def add_overlaps(partial: pa.Table) -> Overlaps:
@@ -51,6 +52,15 @@ def add_overlaps(partial: pa.Table) -> Overlaps:
     return Overlaps(ids, sizes, np.bincount(slots, flatten(partial["shared"])[0]).astype(np.int64))
 
 
+def _tally(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that occur, and how often. For a rarely rated movie, sorting beats a counter per slot."""
+    if len(slots) * _MIN_SPARSENESS < n_slots:
+        return np.unique(slots, return_counts=True)
+    counts = np.bincount(slots)
+    present = np.flatnonzero(counts > 0)
+    return present, counts[present]
+
+
 def _distinct(id_lists: pa.ChunkedArray, size_lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     """The distinct ids, their sizes, each entry's slot among them, and the length of each list."""
     entries, lengths = flatten(id_lists)

@@ -122,11 +122,11 @@ def error_by_month(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 def baseline_errors(split: TimeSplit) -> DataFrame:
     """The test errors of predicting training averages. Ids without training rows get the overall mean."""
-    overall = F.lit(split.train.agg(F.avg("rating")).first()[0]).cast("double")
-    rows = split.test.select(*RATING_COLUMNS)
-    for side in ("user", "movie"):
-        means = split.train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
-        rows = lookup(rows, measured(means, "means"), f"{side}_id")
+    users = measured(split.train.groupBy("user_id").agg(F.avg("rating").alias("user_mean")), "means")
+    by_movie = split.train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"), F.count("*").alias("n"))
+    movies = measured(by_movie, "means")
+    overall = F.lit(movies.selectExpr("sum(movie_mean * n) / sum(n)").first()[0]).cast("double")
+    rows = lookup(lookup(split.test.select(*RATING_COLUMNS), users, "user_id"), movies.drop("n"), "movie_id")
     user, movie = F.coalesce("user_mean", overall), F.coalesce("movie_mean", overall)
     predictors = {
         "global_mean": overall,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from matinee.sources.models import SavedModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.files import SharedPath
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -57,17 +60,20 @@ class Chain:
         folder = self._run_folder()
         for name, stage in stages.items():
             marker = SharedPath(self.output.spark, f"{folder}/{name}.json")
-            if not marker.exists():
-                stage()
-                marker.commit_json({"finished": name})
+            if marker.exists():
+                _log.info("run %s keeps its finished stage %s", self.run_id, name)
+                continue
+            _log.info("run %s starts stage %s", self.run_id, name)
+            stage()
+            marker.commit_json({"finished": name})
 
     def _run_folder(self) -> str:
         """The folder of stage markers. Only the latest run's count, as each run overwrites the tables."""
         spark, runs = self.output.spark, f"{self.output.root}/chain-runs"
         identity = {"run_id": self.run_id, "settings": repr((self.train_share, self.settings, self.k))}
-        started = SharedPath(spark, runs).glob("*/run.json")
-        if started and SharedPath(spark, started[-1]).read_json() == identity:
-            return started[-1].removesuffix("/run.json")
+        started = list(SharedPath(spark, runs).glob("*/run.json"))
+        if started and SharedPath(spark, started[0]).read_json() == identity:
+            return started[0].removesuffix("/run.json")
         folder = f"{runs}/{len(started):06d}"
         SharedPath(spark, f"{folder}/run.json").commit_json(identity)
         return folder

@@ -7,6 +7,7 @@ same pass. The default grid of 24 runs therefore takes 40 training passes over t
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from matinee.support.files import SharedPath
 from matinee.support.frames import small_frame, union_all
 from matinee.support.threads import run_together
 
+_log = logging.getLogger(__name__)
+
 RUNS = (
     "grid_pos INT, reg DOUBLE, iterations INT, n_test BIGINT, n_scored BIGINT, rmse DOUBLE, "
     "saved BOOLEAN, is_best BOOLEAN, model_rank INT, path STRING"
@@ -121,7 +124,9 @@ def _runs(solver: Solver, fits: Sequence[Fit], iterations: Iterable[int], search
             errors, _ = run_together(search.spark, steps)
             record.commit_json([by_period[TEST_PERIOD] for by_period in errors])
         for fit, error in zip(fits, record.read_json()):
-            yield _Run(fit, count, Error(*error))
+            run = _Run(fit, count, Error(*error))
+            _log.info("finished %s", run.details())
+            yield run
 
 
 def _improvements(runs: Iterable[_Run]) -> Iterator[tuple[int, _Run]]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -13,6 +14,8 @@ from matinee.operators.model import FactorModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.files import SharedPath
 
+_log = logging.getLogger(__name__)
+
 # Where Spark keeps user and movie vectors: in a MatrixFactorizationModel, an ALSModel and a PipelineModel.
 _SPARK_LAYOUTS = (
     ("data/user", "data/product"),
@@ -64,7 +67,7 @@ class SavedModel:
 def read_spark_model(spark: SparkSession, path: str) -> FactorModel:
     """An ALS model that Spark's own libraries have saved, from any language, with its ids as they are there."""
     for layout in _SPARK_LAYOUTS:
-        if all(SharedPath(spark, path).glob(pattern) for pattern in layout):
+        if all(any(SharedPath(spark, path).glob(pattern)) for pattern in layout):
             users, movies = (spark.read.parquet(f"{path}/{pattern}") for pattern in layout)
             return FactorModel(_widened(users, "user_id"), _widened(movies, "movie_id"))
     raise FileNotFoundError(f"{path} holds no ALS model in one of Spark's formats")
@@ -83,18 +86,19 @@ class ModelRegistry:
 
     def promote(self, name: str, model: SavedModel) -> None:
         """Make a model live in one atomic step. Promoting the live model again changes nothing."""
-        entries = self._entries()
+        entries = list(self._newest_first())
         entry = {"name": name, "model": asdict(model)}
-        if not entries or SharedPath(self.spark, entries[-1]).read_json() != entry:
+        if not entries or SharedPath(self.spark, entries[0]).read_json() != entry:
             SharedPath(self.spark, f"{self.path}/promotion-{len(entries):09d}.json").commit_json(entry)
+            _log.info("model %s at %s is now live", name, model.path)
 
     def live(self) -> tuple[str, SavedModel]:
         """The name and the place of the live model."""
-        entries = self._entries()
-        if not entries:
+        newest = next(self._newest_first(), None)
+        if newest is None:
             raise LookupError(f"no model has been promoted in {self.path}")
-        entry = SharedPath(self.spark, entries[-1]).read_json()
+        entry = SharedPath(self.spark, newest).read_json()
         return entry["name"], SavedModel(**entry["model"])
 
-    def _entries(self) -> list[str]:
+    def _newest_first(self) -> Iterator[str]:
         return SharedPath(self.spark, self.path).glob("promotion-*.json")

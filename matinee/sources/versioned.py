@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 class _Part(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
@@ -27,7 +27,7 @@ class VersionedTable:
     A version is written at most once, so a micro-batch that is replayed after a failure changes nothing.
     ``combine`` reduces the rows of several versions to the table's rows, for example to the latest row or
     the total of each key. An update then costs as much as its own rows, however large the table is.
-    Folders older than the newest snapshot are no longer read; a retention rule may expire them.
+    Folders older than the newest snapshot are no longer opened; a retention rule may expire them.
     """
 
     spark: SparkSession
@@ -38,7 +38,7 @@ class VersionedTable:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def next_version(self) -> int:
-        return max((part.version + 1 for part in self._parts()), default=0)
+        return next((part.version + 1 for part in self._live_parts()), 0)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` as the given version, or as the next one."""
@@ -55,27 +55,30 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before version ``before``."""
-        parts = [part for part in self._parts() if before is None or part.version < before]
+        parts = list(self._live_parts(before))
         if not parts:
             return small_frame(self.spark, [], self.schema)
-        first = max((i for i, part in enumerate(parts) if part.is_snapshot), default=0)
         reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
-        rows = reader.load([part.path for part in parts[first:]])
-        return rows if self.combine is None or parts[-1].is_snapshot else self.combine(rows)
-
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for marker in SharedPath(self.spark, self.path).glob(f"{{{_CHANGES},{_SNAPSHOT}}}-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            kind, version = folder.rsplit("/", 1)[1].split("-")
-            parts.append(_Part(int(version), kind == _SNAPSHOT, folder))
-        return sorted(parts)
+        rows = reader.load([part.path for part in parts])
+        return rows if self.combine is None or parts[0].kind == _SNAPSHOT else self.combine(rows)
+
+    def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
+        """The complete parts, from the newest back to a snapshot."""
+        for folder in SharedPath(self.spark, self.path).glob(f"*-{{{_CHANGES},{_SNAPSHOT}}}"):
+            number, kind = folder.rsplit("/", 1)[1].split("-")
+            if (before is None or int(number) < before) and self._marker(folder).exists():
+                yield _Part(int(number), kind, folder)
+                if kind == _SNAPSHOT:
+                    return
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        folder = f"{self.path}/{kind}-{self.next_version() if version is None else version:09d}"
-        marker = SharedPath(self.spark, f"{folder}/_SUCCESS")
+        folder = f"{self.path}/{self.next_version() if version is None else version:09d}-{kind}"
+        marker = self._marker(folder)
         if marker.exists():
             return
         rows.write.format(self.format).options(**self.options).mode("overwrite").save(folder)
         if not marker.exists():  # Some clusters turn Spark's own marker off.
             marker.write_json({})
+
+    def _marker(self, folder: str) -> SharedPath:
+        return SharedPath(self.spark, f"{folder}/_SUCCESS")

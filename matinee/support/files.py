@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,10 +38,10 @@ class SharedPath:
         self._fs.deleteOnExit(child._path)
         return str(child)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths below this folder that match ``pattern``."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths below this folder that match ``pattern``, lazily and from the last name to the first."""
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return (match.getPath().toString() for match in reversed(matches))
 
     def rename(self, target: str) -> None:
         if not self._fs.rename(self._path, SharedPath(self._spark, target)._path):

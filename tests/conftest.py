@@ -11,7 +11,7 @@ from matinee.queries.tables import Tables
 from matinee.session import start_session
 from matinee.sources.deliveries import TextDelivery
 from tests import odd_tables
-from tests.helpers import settings, write_files
+from tests.helpers import NO_BROADCASTS, settings, write_files
 
 
 @pytest.fixture(scope="session")
@@ -35,8 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Every keyed table counts as too large to broadcast, as the user tables are on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -21,6 +21,9 @@ from matinee.support.frames import small_frame
 from tests.brute_force import Vectors
 from tests.odd_tables import SCHEMAS
 
+# Every keyed table counts as too large to broadcast, as the user tables are on a cluster.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 

@@ -96,6 +96,13 @@ class TestVersionedTable:
         totals.add(pairs((1, 4), (2, 8)))
         assert_rows(totals.read(), [(1, 7), (2, 8)])
 
+    def test_many_versions_are_read_in_their_order(self, totals, pairs):
+        for version in (9, 100, 10):
+            totals.replace(pairs((1, version)), version)
+        assert totals.next_version() == 101
+        assert_rows(totals.read(), [(1, 100)])
+        assert_rows(totals.read(before=100), [(1, 10)])
+
     def test_an_unfinished_write_is_unseen_and_can_be_done_again(self, totals, pairs, failing_pairs):
         totals.add(pairs((1, 1)))
         with pytest.raises(Exception, match="stopped by the test"):
