@@ -68,7 +68,7 @@ def cache(call: Call) -> DataFrame:
     return serving.cache_lists(call.topic, call.model, store, call.consumer, call.args.length).finish()
 
 
-@command(_STREAM | WAREHOUSE | REGISTRY)
+@command(_STREAM | WAREHOUSE | REGISTRY | option("--interval", "time between refits", default="6 hours"))
 def retrain(call: Call) -> DataFrame:
     """Refit the live model once per interval, and promote the result if it is better."""
     return retraining.retrain(call.topic, call.table("ratings"), call.registry, call.consumer).finish()

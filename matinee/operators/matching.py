@@ -60,9 +60,10 @@ class Matcher:
             for batch in batches:
                 yield self._from_pool(batch, pool)
 
+        queries = spread(queries, "id")
         if barred is not None:
-            queries = queries.join(_barred_lists(barred, candidates, 1).drop("column"), "id", "left")
-        return spread(queries, "id").mapInArrow(match, MATCHES)
+            queries = queries.join(_barred_lists(barred, candidates), "id", "left")
+        return queries.mapInArrow(match, MATCHES)
 
     def for_few(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Match queries, which are broadcast if they are few enough, against any number of candidates."""
@@ -103,7 +104,8 @@ class Matcher:
         n_columns = pieces(_count_entries(candidates), self.max_entries)
         queries = queries.withColumn("row", _block("id", n_rows)).withColumn("column", _every_block(n_columns))
         if barred is not None:
-            queries = queries.join(_barred_lists(barred, candidates, n_columns), ["id", "column"], "left")
+            by_column = _barred_lists(barred, candidates, _block("match_id", n_columns).alias("column"))
+            queries = queries.join(by_column, ["id", "column"], "left")
         # Fresh names keep the two sides apart when they come from the same table.
         candidates = candidates.select(
             *(F.col(name).alias(name) for name in ("id", "features")),
@@ -147,8 +149,7 @@ def _every_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _barred_lists(barred: DataFrame, candidates: DataFrame, n_columns: int) -> DataFrame:
-    """Each query's barred candidates per block. A list holds distinct candidates, so it fits as a block does."""
+def _barred_lists(barred: DataFrame, candidates: DataFrame, *block: Column) -> DataFrame:
+    """Each query's barred candidates, per ``block`` if given. They are distinct, so they fit as the candidates do."""
     real = lookup(barred, candidates.select(F.col("id").alias("match_id")), "match_id", "left_semi")
-    by_block = real.groupBy("id", _block("match_id", n_columns).alias("column"))
-    return by_block.agg(F.collect_set("match_id").alias("barred"))
+    return real.groupBy("id", *block).agg(F.collect_set("match_id").alias("barred"))

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from matinee import schemas
 from matinee.operators.als.fitting import Settings
-from matinee.operators.merging import last_row_per_movie
 from matinee.operators.parsing import MOVIES, RATINGS
 from matinee.operators.ranking import LIST_LENGTH
 from matinee.operators.recommend import recommend, recommend_rank_one, with_titles
 from matinee.operators.time_split import TRAIN_SHARE
-from matinee.plans.ingest import load, quarantine
+from matinee.plans.ingest import catalog, load, quarantine
 from matinee.plans.lists import publish_popular_movies
 from matinee.plans.splitting import split_tables
 from matinee.plans.training import STANDARD_FIT, fit_and_save
@@ -82,7 +81,8 @@ class Chain:
         self.output.publish_all(
             {
                 "ratings": load(self.delivery, RATINGS),
-                "movies": last_row_per_movie(self.delivery.numbered_lines(MOVIES), MOVIES),
+                "movies": load(self.delivery, MOVIES),
+                "catalog": catalog(self.delivery),
                 "quarantine": quarantine(self.delivery, [RATINGS, MOVIES]),
             }
         )
@@ -91,7 +91,7 @@ class Chain:
         self.output.publish_all(split_tables(self.output.read("ratings"), self.train_share))
 
     def _rank(self) -> None:
-        publish_popular_movies(self.output.read("train"), self.output.read("movies"), self.output, self.k)
+        publish_popular_movies(self.output.read("train"), self.output.catalog(), self.output, self.k)
 
     def _fit(self) -> None:
         fit_and_save(self.output.read("train"), self.output.read("test"), self.model, self.settings)
@@ -100,4 +100,4 @@ class Chain:
         model = self.model.load(self.output.spark)
         lists = recommend_rank_one(model, self.k) if self.settings.rank == 1 else recommend(model, self.k)
         entries = lists.select("user_id", "place", "movie_id", "score")
-        self.output.publish("recommendations", with_titles(entries, self.output.read("movies")))
+        self.output.publish("recommendations", with_titles(entries, self.output.catalog()))

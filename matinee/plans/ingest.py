@@ -37,6 +37,11 @@ def load(delivery: Delivery, feed: Feed) -> DataFrame:
     return loaded_rows(delivery.lines(feed), feed)
 
 
+def catalog(delivery: Delivery) -> DataFrame:
+    """One row per delivered movie, where a later line corrects the earlier ones."""
+    return last_row_per_movie(delivery.numbered_lines(MOVIES), MOVIES)
+
+
 def quarantine(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The lines that give no row, with their feed, file and reason."""
     return union_all(rejected_lines(delivery.lines(feed), feed) for feed in feeds)
@@ -75,13 +80,13 @@ def publish_clean_files(delivery: Delivery, output: Warehouse) -> DataFrame:
 
 
 def publish_catalog(delivery: Delivery, output: Warehouse) -> DataFrame:
-    """Replace ``catalog`` with one row per delivered movie, where a later line corrects the earlier ones."""
-    return output.publish("catalog", last_row_per_movie(delivery.numbered_lines(MOVIES), MOVIES))
+    """Replace ``catalog``, the table in which other jobs look up titles."""
+    return output.publish("catalog", catalog(delivery))
 
 
 def publish_movie_cards(delivery: Delivery, output: Warehouse) -> DataFrame:
     """Replace ``movie_cards`` with one record per delivered movie, made of all four feeds."""
-    movies, links = (last_row_per_movie(delivery.numbered_lines(feed), feed) for feed in (MOVIES, LINKS))
+    movies, links = catalog(delivery), last_row_per_movie(delivery.numbered_lines(LINKS), LINKS)
     return output.publish("movie_cards", movie_cards(movies, links, load(delivery, RATINGS), load(delivery, TAGS)))
 
 
@@ -92,8 +97,7 @@ def upsert_ratings(delivery: Delivery, start: DataFrame, target: str) -> DataFra
 
 def upsert_movies(delivery: Delivery, start: DataFrame, target: str) -> DataFrame:
     """Merge the delivered movies into the versioned table at ``target``, which begins as ``start``."""
-    delivered = last_row_per_movie(delivery.numbered_lines(MOVIES), MOVIES)
-    return _upsert(merge_movies, delivered, start, target, schemas.MOVIES)
+    return _upsert(merge_movies, catalog(delivery), start, target, schemas.MOVIES)
 
 
 def _upsert(

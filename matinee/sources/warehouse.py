@@ -52,7 +52,9 @@ class Warehouse:
             writer.save(self.path(name))
         else:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
-            writer.option("path", self.path(name)).saveAsTable(f"{self.database}.{name}")
+            # The catalog would take a relative path to lie within the database's own folder.
+            absolute = str(SharedPath(self.spark, self.path(name)))
+            writer.option("path", absolute).saveAsTable(f"{self.database}.{name}")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

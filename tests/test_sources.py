@@ -1,5 +1,6 @@
 """Writing and reading back wherever data is kept. Broken lines and the password are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -40,7 +41,7 @@ class TestWarehouse:
         assert (warehouse.has("sums"), warehouse.has("other")) == (True, False)
 
     def test_sql_finds_published_tables(self, spark, tmp_path, pairs):
-        warehouse = Warehouse(spark, str(tmp_path), database="service")
+        warehouse = Warehouse(spark, os.path.relpath(tmp_path), database="service")
         for rows in ([(1, 1)], [(2, 2)]):
             warehouse.publish("sums", pairs(*rows))
             assert_rows(spark.table("service.sums"), rows)
