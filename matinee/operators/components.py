@@ -20,7 +20,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     users = materialize(links.groupBy("user_id").agg(_pick("movie_id", 0).alias("node")), "anchors")
     edges = lookup(links, users, "user_id", "inner").select("node", "movie_id")
     movies = links.select("movie_id", F.col("movie_id").alias("node")).distinct()
-    members = materialize(_rename(by_side(users, movies), "node", connected_nodes(edges)), "members")
+    members = materialize(rename_nodes(by_side(users, movies), "node", connected_nodes(edges)), "members")
     is_user = F.col("side") == "user"
     components = members.groupBy("node").agg(
         F.min(F.when(is_user, F.col("entity_id"))).alias("component_id"),
@@ -44,10 +44,10 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
         neighbourhoods = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
         merge = neighbourhoods.groupBy("node").agg(_pick("other", len(merges)).alias("label"))
         merges.append(materialize(merge, "merges"))
-        edges = _simplified(_rename(_rename(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _simplified(rename_nodes(rename_nodes(edges, "a", merges[-1]), "b", merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = measured(_rename(earlier, "label", labels), "labels")
+        labels = measured(rename_nodes(earlier, "label", labels), "labels")
     return labels
 
 
@@ -60,7 +60,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def rename_nodes(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     joined = lookup(rows, labels.select("node", "label").toDF(column, "new_name"), column)
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -47,6 +47,10 @@ class SharedPath:
         if not self._fs.rename(self._path, SharedPath(self._spark, target)._path):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def delete(self) -> None:
+        """Remove a folder that this run made for itself."""
+        self._fs.delete(self._path, True)
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

@@ -7,10 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.session import settings
 from matinee.support.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups whose size is checked from the first row on, since one row may hold megabytes.
+_BULKY_ROWS = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -30,6 +35,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """A bulky intermediate result that takes as little disk as it can, for as short a time as it can.
+
+    The shuffle files that led to it are released once it is written, and ``drop`` removes the table itself.
+    """
+
+    def __init__(self, rows: DataFrame, label: str):
+        spark = rows.sparkSession
+        self._folder = SharedPath(spark, new_folder(spark, label))
+        with settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.options(**_BULKY_ROWS).parquet(str(self._folder))
+        self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
+
+    def drop(self) -> None:
+        self._folder.delete()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return named

@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 
 from matinee.operators.parsing import FEEDS
 from matinee.queries.tables import Tables
-from matinee.session import start_session
+from matinee.session import settings, start_session
 from matinee.sources.deliveries import TextDelivery
 from tests import odd_tables
-from tests.helpers import NO_BROADCASTS, settings, write_files
+from tests.helpers import NO_BROADCASTS, write_files
 
 
 @pytest.fixture(scope="session")

@@ -10,8 +10,9 @@ from matinee.operators.als.fitting import Settings, open_solver
 from matinee.operators.als.join_solver import JoinSolver
 from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, in_periods
 from matinee.operators.evaluation import error_of
+from matinee.session import settings
 from tests import brute_force
-from tests.helpers import assert_vectors, frame, lose_executors, rows_of, settings
+from tests.helpers import assert_vectors, frame, lose_executors, rows_of
 
 
 @pytest.fixture(params=["broadcast", "sharded broadcast", "join"])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.functions import catalog, fields, messages, times, vectors
-from tests.helpers import frame, rows_of, settings
+from matinee.session import settings
+from tests.helpers import frame, rows_of
 
 
 def assert_maps(spark, function, kind, cases):

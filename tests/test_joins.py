@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import flag_members, lookup
 from matinee.operators.ranking import latest_per_key, top_k_per
-from tests.helpers import assert_rows, frame, physical_plan, rows_of, rows_per_task, settings
+from matinee.session import settings
+from tests.helpers import assert_rows, frame, physical_plan, rows_of, rows_per_task
 
 
 def skewed_facts(spark, hot_key):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.operators import parsing
+from matinee.session import settings
 from matinee.sources.database import SETTINGS_PREFIX, Database, configured_database
 from matinee.sources.deliveries import TextDelivery
 from matinee.sources.keyed_store import KeyedStore
@@ -17,7 +18,7 @@ from matinee.sources.models import ModelRegistry, SavedModel, read_spark_model
 from matinee.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from matinee.sources.versioned import VersionedTable
 from matinee.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, fail, frame, rows_of, settings, write_files
+from tests.helpers import assert_rows, fail, frame, rows_of, write_files
 
 PAIRS = "id BIGINT, amount BIGINT"
 

@@ -8,8 +8,9 @@ from matinee.operators.ordering import number_rows, sort_rows
 from matinee.operators.slicing import TotalOrder
 from matinee.operators.time_split import TIME_ORDER, TimeSplit
 from matinee.queries.tables import Tables
+from matinee.session import settings
 from tests import brute_force
-from tests.helpers import assert_rows, frame, lose_executors, physical_plan, rows_of, rows_per_task, settings
+from tests.helpers import assert_rows, frame, lose_executors, physical_plan, rows_of, rows_per_task
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
