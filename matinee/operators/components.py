@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.forests import least_linked
 from matinee.operators.joins import lookup
 from matinee.operators.model import by_side
 from matinee.support.scratch import materialize
-from matinee.support.sizing import measured
+from matinee.support.sizing import measured, pieces
+
+_EDGES_PER_TASK = 1_000_000
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -33,16 +40,17 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 def connected_nodes(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each linked ``node`` with a ``label`` that its component shares.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and
-    its neighbours has the least hash, until no edge is left. Each step removes a constant share of the nodes
-    on average, so even a long chain takes a logarithmic number of steps.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of least hash
+    that the edges of any one task connect it to, until no edge is left. Each step removes at least a constant share
+    of the nodes on average, so even a long chain takes a logarithmic number of steps.
     """
     merges: list[DataFrame] = []
     edges = _simplified(edges)
-    while not merges or not edges.isEmpty():
-        ends = F.array("a", "b")
-        neighbourhoods = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        merge = neighbourhoods.groupBy("node").agg(_pick("other", len(merges)).alias("label"))
+    while (n_edges := edges.count()) or not merges:
+        hashes = {f"{end}_hash": F.xxhash64(F.lit(len(merges)), end) for end in ("a", "b")}
+        shares = edges.repartition(pieces(n_edges, _EDGES_PER_TASK)).withColumns(hashes)
+        reached = shares.mapInArrow(_least_reached, "node BIGINT, other BIGINT")
+        merge = reached.groupBy("node").agg(_pick("other", len(merges)).alias("label"))
         merges.append(materialize(merge, "merges"))
         edges = _simplified(rename_nodes(rename_nodes(edges, "a", merges[-1]), "b", merges[-1]))
     labels = merges.pop()
@@ -51,6 +59,14 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _least_reached(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        edges = pa.Table.from_batches(held)
+        _, firsts, ends = np.unique([edges["a_hash"], edges["b_hash"]], return_index=True, return_inverse=True)
+        nodes = np.concatenate([edges["a"], edges["b"]], dtype=np.int64)[firsts]
+        yield pa.record_batch({"node": nodes, "other": nodes[least_linked(*ends.reshape(2, -1), len(nodes))]})
+
+
 def _pick(column: str, step: int) -> Column:
     return F.min_by(column, F.xxhash64(F.lit(step), column))
 
