@@ -8,6 +8,7 @@ LANDING_UNITS = 12
 
 _SETTLED = 1e-9
 _REACH = 24
+_MAX_FLIGHTS = 12
 
 
 def is_open(chances: np.ndarray) -> np.ndarray:
@@ -42,6 +43,15 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
+def draw(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly and land. A flight that leaves a very large unit open lands far from the total, and is tried again."""
+    samples, misses = [], []
+    while not samples or len(samples) < _MAX_FLIGHTS and misses[-1] > sizes.mean() / 2 + _SETTLED:
+        samples.append(land(fly(chances, sizes, random), sizes, random))
+        misses.append(abs((samples[-1] - chances) @ sizes))
+    return samples[np.argmin(misses)]
+
+
 def _null_direction(sizes: np.ndarray) -> np.ndarray:
     """The largest unit's axis, projected onto the null space, so that large units are not left for the landing.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import doc_id, numbered, word_count
-from matinee.llm.kernels.cube import LANDING_UNITS, fly, land
+from matinee.llm.kernels.cube import LANDING_UNITS, draw, fly
 from matinee.operators.joins import lookup
 from matinee.operators.ordering import number_rows
 from matinee.support.frames import union_all
@@ -25,7 +25,7 @@ from matinee.support.scratch import materialize
 
 BLOCK_DOCS = 2048
 
-_UNIT = "ref long, doc_id long, size long, draw long, source_key string, block long, n_blocks long, chance double"
+_UNIT = "ref long, doc_id long, size long, lot long, source_key string, block long, n_blocks long, chance double"
 
 
 class Mixer:
@@ -63,14 +63,14 @@ class Mixer:
         units = materialize(units, "sizes")
         sources = materialize(self._targets(units), "targets")
         epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        draw, n_blocks = F.xxhash64(F.lit(self._seed), "doc_id", "size"), F.ceil(F.col("n_docs") / self._block_docs)
+        lot, n_blocks = F.xxhash64(F.lit(self._seed), "doc_id", "size"), F.ceil(F.col("n_docs") / self._block_docs)
         units = lookup(units, sources, "source_key").select(
             "ref",
             "doc_id",
             "size",
-            draw.alias("draw"),
+            lot.alias("lot"),
             "source_key",
-            F.pmod(draw, n_blocks).alias("block"),
+            F.pmod(lot, n_blocks).alias("block"),
             n_blocks.alias("n_blocks"),
             (epochs - F.floor(epochs)).alias("chance"),
         )
@@ -116,10 +116,8 @@ def _source_key() -> Column:
 
 
 def _fly_block(units: pa.Table) -> pa.Table:
-    units = units.sort_by([("size", "ascending"), ("draw", "ascending"), ("ref", "ascending")])
-    random = np.random.default_rng(units["draw"].to_numpy().view(np.uint64).sum())
-    sizes = units["size"].to_numpy().astype(float)
-    chances = fly(units["chance"].to_numpy(), sizes, random)
-    if units["n_blocks"][0].as_py() == 1:
-        chances = land(chances, sizes, random)
+    units = units.sort_by([("size", "ascending"), ("lot", "ascending"), ("ref", "ascending")])
+    random = np.random.default_rng(units["lot"].to_numpy().view(np.uint64).sum())
+    is_last_block = units["n_blocks"][0].as_py() == 1
+    chances = (draw if is_last_block else fly)(units["chance"].to_numpy(), units["size"].to_numpy() * 1.0, random)
     return units.drop_columns("chance").append_column("chance", pa.array(np.abs(chances)))
