@@ -64,14 +64,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     chunks, text_chunks = _distinct_chunks(batch["text"])
-    tokens, word_bounds, chunk_words = vocabulary.spell_out(chunks.dictionary.to_pylist())
+    tokens, word_bounds, chunk_words = vocabulary.spell_out(chunks.dictionary.cast(pa.string()))
     tokens, word_bounds = PairIndex(vocabulary.merges, tokens, word_bounds).merge_all()
-    chunk_bounds, occurrences = word_bounds[chunk_words], chunks.indices.to_numpy()
-    n_tokens = np.diff(chunk_bounds)
+    (first_tokens, end_tokens), occurrences = word_bounds[chunk_words], chunks.indices.to_numpy()
+    n_tokens = end_tokens - first_tokens
     for start, end in cuts_by_size(np.diff(text_chunks), _OUTPUT_ITEMS):
         used = occurrences[text_chunks[start] : text_chunks[end]]
         bounds = bounds_of(n_tokens[used])[text_chunks[start : end + 1] - text_chunks[start]]
-        ids = lists(tokens[ranges(chunk_bounds[used], n_tokens[used])], bounds)
+        ids = lists(tokens[ranges(first_tokens[used], n_tokens[used])], bounds)
         yield pa.record_batch({"doc_id": batch["doc_id"][start:end], "ids": ids})
 
 

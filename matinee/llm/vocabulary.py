@@ -9,13 +9,15 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from matinee.llm.kernels.arrays import bounds_of
+from matinee.llm.kernels.columns import unpack
 from matinee.llm.kernels.pair_index import Merges
 
 # The steps before and after the merges that are supported, as the file format writes them. None of them looks past
-# the places where `safe_cuts` cuts, and none changes or splits a word that matches `_PLAIN_WORD`.
+# the places where `safe_cuts` cuts, and none does more to a `_PLAIN_WORD` than lower its case or drop its space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 _DROPPING_SPACES = [
@@ -24,8 +26,8 @@ _DROPPING_SPACES = [
 ]
 _KEEPING_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}]
 
-# An optional space, then lower-case letters of ASCII and Latin-1, in UTF-8.
-_PLAIN_WORD = re.compile(rb" ?(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])++")
+# An optional space, then letters of ASCII and Latin-1.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # Byte-level vocabularies write a printable byte as itself, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
@@ -44,7 +46,8 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
         self.merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._dropped = b" " if _steps(spec["pre_tokenizer"]) == _DROPPING_SPACES else b""
+        self._drops_spaces = _steps(spec["pre_tokenizer"]) == _DROPPING_SPACES
+        self._lowers = {"type": "Lowercase"} in _steps(spec["normalizer"])
         self._inner_ids = np.array([ids[character] for character in _CHARACTERS], np.int32)
         self._final_ids = np.array([ids[character + suffix] for character in _CHARACTERS], np.int32)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -56,24 +59,23 @@ class Vocabulary:
         self.spellings = pa.array([spelled.get(id_) for id_ in range(max(spelled) + 1)], pa.binary())
         self.separator = b"" if spec["decoder"] else b" "
 
-    def spell_out(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The chunks' words with one token per byte: the tokens, each word's bounds, and each chunk's words."""
-        words: list[bytes | int] = []
-        chunk_bounds = [0]
-        for chunk in chunks:
-            if _PLAIN_WORD.fullmatch(chunk):
-                words.append(chunk.removeprefix(self._dropped))
-            else:
-                words += self._words(chunk.decode())
-            chunk_bounds.append(len(words))
-        added = {index: word for index, word in enumerate(words) if isinstance(word, int)}
-        for index in added:
-            words[index] = b"?"
-        data, bounds = np.frombuffer(b"".join(words), np.uint8), bounds_of(list(map(len, words)))
+    def spell_out(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunks' words with one token per byte: the tokens, their bounds, and each chunk's first and end word."""
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = pc.utf8_ltrim(chunks.filter(is_plain), " " if self._drops_spaces else "")
+        plain = (pc.utf8_lower(plain) if self._lowers else plain).cast(pa.binary())
+        split = [self._words(chunk) for chunk in chunks.filter(~is_plain).to_pylist()]
+        others = [word for words in split for word in words]
+        added = {index: word for index, word in enumerate(others, len(plain)) if isinstance(word, int)}
+        spelled = pa.array([b"?" if isinstance(word, int) else word for word in others], pa.binary())
+
+        data, bounds = unpack(pa.concat_arrays([plain, spelled]))
         tokens = self._inner_ids[data]
         tokens[bounds[1:] - 1] = self._final_ids[data[bounds[1:] - 1]]
         tokens[bounds[list(added)]] = list(added.values())
-        return tokens, bounds, np.array(chunk_bounds)
+        first_words = bounds_of([1] * len(plain) + list(map(len, split)))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+        return tokens, bounds, first_words[[places - 1, places]]
 
     def _words(self, chunk: str) -> list[bytes | int]:
         """The words of a chunk. An added token, such as an end-of-text mark, stands as its id."""
@@ -90,14 +92,15 @@ class Vocabulary:
 def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bounds of chunks that can be encoded on their own, and that repeat far more often than texts do.
 
-    A chunk ends with its text, before a space that has a visible ASCII character on one side, and between an ASCII
-    letter and a point or comma.
+    A chunk ends with its text, before a space that has a visible ASCII character on one side, around a line break
+    that has one on both, and between an ASCII letter and a point or comma.
     """
     visible, letter = data - ord("!") < 94, (data | 32) - ord("a") < 26
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
     cut[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cut[bounds] = True
+    line_breaks = 1 + np.flatnonzero((data[1:-1] == ord("\n")) & visible[:-2] & visible[2:])
+    cut[line_breaks] = cut[line_breaks + 1] = cut[bounds] = True
     return np.flatnonzero(cut)
 
 
@@ -117,7 +120,7 @@ def _require_supported(spec: dict[str, Any]) -> None:
         "pre-tokenizer": splitters not in (_DROPPING_SPACES, _KEEPING_SPACES),
         "normalizer": any(splitters == _KEEPING_SPACES or step not in _NORMALIZERS for step in normalizers),
         "decoder": any(step["type"] != "ByteLevel" for step in _steps(spec["decoder"])),
-        "added tokens": any(re.search("[ .,]", t["content"]) or any(map(t.get, flags)) for t in spec["added_tokens"]),
+        "added tokens": any(re.search(r"[\s.,]", t["content"]) or any(map(t.get, flags)) for t in spec["added_tokens"]),
     }
     if any(faults.values()):
         raise ValueError(f"unsupported in this tokenizer: {', '.join(part for part in faults if faults[part])}")
