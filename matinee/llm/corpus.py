@@ -50,4 +50,5 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def numbered(docs: DataFrame) -> DataFrame:
     """Each whole ``row`` under a unique ``ref``, which tells equal rows apart. Storing them pins the numbers."""
-    return ScratchTable(docs.select(F.monotonically_increasing_id().alias("ref"), F.struct("*").alias("row")), "rows").rows
+    rows = docs.select(F.monotonically_increasing_id().alias("ref"), F.struct("*").alias("row"))
+    return ScratchTable(rows, "rows").rows

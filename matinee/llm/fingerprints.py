@@ -76,7 +76,8 @@ class Sketcher:
 
         def add_part(sketch: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + self.part_words - 1, last))
-            return self.merge(sketch, F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, self.shingle_words))))
+            hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, self.shingle_words)))
+            return self.merge(sketch, hashes)
 
         empty = F.array().cast("array<bigint>")
         parts = F.sequence(F.lit(1), last, F.lit(self.part_words))

@@ -1,9 +1,9 @@
-"""The exact Jaccard self-join of word shingle sets, reduced to its connected components.
+"""The exact Jaccard self-join of word shingle sets, as pairs or as their connected components.
 
 Equal sets are joined as one. Candidates are sets that share a prefix signature (see ``signatures``), and each
 candidate pair is verified on its whole sets. Thousands of near copies share their signatures, and listing all their
-pairs would add nothing to the components. So the sets of a signature are first compared with one hub among them.
-Afterwards only sets that are still in different components are compared, which leaves no link untried.
+pairs would add nothing to the components. For these, the sets of a signature are first compared with one hub among
+them. Afterwards only sets that are still in different components are compared, which leaves no link untried.
 """
 
 from __future__ import annotations
@@ -32,50 +32,74 @@ THRESHOLD = 0.8
 _FEW_RIVALS = 8
 
 
-def similar_components(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    frequent: tuple[int, int] = FREQUENT,
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links reach.
-
-    Words lie between ASCII white space, with A-Z taken for a-z, and shingles are compared by 64-bit hashes. Two
-    documents link if the Jaccard similarity of their whole sets is at least ``threshold``. A text with too few words
-    is one shingle; null, empty and blank texts have none and link to nothing. Rows that share an id are one document,
-    with the greatest of their texts. A row without an id links to nothing and has no component. No rows give no rows.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must lie above 0 and not above 1")
-    ratio, corpus = Fraction(threshold).limit_denominator(1_000_000), ShardedCorpus(docs, shard_bytes)
-    profiled = corpus.with_counts(
-        lambda texts: shingle_sets(texts, shingle_words),
-        lambda shard, sets, counts: profiles(shard, sets, counts, ratio, frequent),
-        from_arrow_schema(PROFILE).toDDL(),
-    )
-    profiled = ScratchTable(profiled, "profiles").rows
-    firsts = materialize(profiled.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("id")), "sets")
-    sets = profiled.dropna(subset="parity").withColumnRenamed("doc_id", "id")
+class JaccardJoin:
+    """Two documents link if the Jaccard similarity of their whole shingle sets is at least ``threshold``.
 
-    members = lookup(profiled.select("doc_id", "size", "digest"), firsts, "digest")
-    members = members.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("id", "doc_id").alias("label"))
-    for merges in _merges(_postings(sets.join(firsts, "id", "left_semi")), sets.select("id", "tokens"), ratio):
-        members = materialize(rename_nodes(members, "label", merges), "members")
-    least = materialize(members.groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
-
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regroup(batches, "text", shard_bytes):
-            yield pa.record_batch({"n_shingles": np.diff(shingle_sets(batch["text"], shingle_words).bounds)})
-
-    nameless = corpus.documents.where(F.col("doc_id").isNull()).mapInArrow(measure, "n_shingles long")
-    return lookup(members, least, "label").drop("label").unionByName(nameless, allowMissingColumns=True)
+    Words lie between ASCII white space, with A-Z taken for a-z, and shingles are compared by 64-bit hashes. A text
+    with too few words is one shingle; null, empty and blank texts have none and link to nothing. Rows that share an
+    id are one document, with the greatest of their texts, and a row without an id links to nothing. No rows give no
+    rows.
 
+    ``members`` has each document's ``doc_id``, its ``n_shingles`` and its ``set_id``, the least id with the same set.
+    """
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    def __init__(
+        self,
+        docs: DataFrame,
+        shingle_words: int = SHINGLE_WORDS,
+        threshold: float = THRESHOLD,
+        frequent: tuple[int, int] = FREQUENT,
+        shard_bytes: int = SHARD_BYTES,
+    ):
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must lie above 0 and not above 1")
+        ratio, corpus = Fraction(threshold).limit_denominator(1_000_000), ShardedCorpus(docs, shard_bytes)
+        profiled = corpus.with_counts(
+            lambda texts: shingle_sets(texts, shingle_words),
+            lambda shard, sets, counts: profiles(shard, sets, counts, ratio, frequent),
+            from_arrow_schema(PROFILE).toDDL(),
+        )
+        profiled = ScratchTable(profiled, "profiles").rows
+        firsts = profiled.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("id"))
+        firsts, sets = materialize(firsts, "sets"), profiled.dropna(subset="parity").withColumnRenamed("doc_id", "id")
+
+        def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in regroup(batches, "text", shard_bytes):
+                yield pa.record_batch({"n_shingles": np.diff(shingle_sets(batch["text"], shingle_words).bounds)})
+
+        self.members = lookup(profiled.select("doc_id", "size", "digest"), firsts, "digest").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("id", "doc_id").alias("set_id")
+        )
+        self._nameless = corpus.documents.where(F.col("doc_id").isNull()).mapInArrow(measure, "n_shingles long")
+        self._postings = _postings(sets.join(firsts, "id", "left_semi"))
+        self._tokens, self._threshold = sets.select("id", "tokens"), ratio
+
+    def components(self) -> DataFrame:
+        """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links reach.
+
+        A row without an id has no component.
+        """
+        members = self.members.withColumnRenamed("set_id", "label")
+        for merges in _merges(self._postings, self._tokens, self._threshold):
+            members = materialize(rename_nodes(members, "label", merges), "members")
+        least = materialize(members.groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
+        return lookup(members, least, "label").drop("label").unionByName(self._nameless, allowMissingColumns=True)
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets: ``set_id``, the larger ``other_set_id`` and their ``similarity``.
+
+        Near copies that all resemble each other have links by the square of their number; ``components`` avoids that.
+        """
+        candidates = _with_outsiders(self._postings.withColumn("main_label", F.lit(None).cast("long")))
+        return _verified(candidates, self._tokens, self._threshold).toDF("set_id", "other_set_id", "similarity")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The document with the least id of each component, and the rows without an id, with all their columns."""
     docs = one_row_per_id(docs)
-    later = similar_components(docs, shingle_words, threshold).where(F.col("doc_id") != F.col("component_id"))
+    later = JaccardJoin(docs, shingle_words, threshold).components().where(F.col("doc_id") != F.col("component_id"))
     dropped = materialize(later.select("doc_id"), "near-copies")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
@@ -84,7 +108,8 @@ def _postings(sets: DataFrame) -> DataFrame:
     """One row per signature of a set, with the ``label`` of the set's component and what the filters need of it."""
     rows = sets.select("id", "size", "parity", F.inline(F.arrays_zip("signature", "max_partner")))
     parity = [F.col("parity")[word].alias(f"parity_{word}") for word in range(PARITY_WORDS)]
-    return rows.select("signature", F.col("id").alias("label"), F.struct("id", "size", "max_partner", *parity).alias("set"))
+    own = F.struct("id", "size", "max_partner", *parity).alias("set")
+    return rows.select("signature", F.col("id").alias("label"), own)
 
 
 def _merges(postings: DataFrame, tokens: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
@@ -105,7 +130,7 @@ def _merges(postings: DataFrame, tokens: DataFrame, threshold: Fraction) -> Iter
         links = ScratchTable(_verified(pairs, tokens, threshold), "links").rows
         postings = contested.where(F.col("set.id") != F.col("other.set.id")).select("signature", "label", "set")
         if not links.isEmpty():
-            merges = connected_nodes(links)
+            merges = connected_nodes(links.drop("similarity"))
             postings = rename_nodes(postings, "label", merges)
             yield merges
         if is_last:
@@ -134,20 +159,20 @@ def _contested(postings: DataFrame, attempt: int) -> DataFrame:
         F.max("other").alias("other"),
     )
     signatures = ScratchTable(signatures.where(F.col("n_outsiders") > 0), "signatures").rows
-    rows = lookup(postings, signatures, "signature", "inner")
-    return rows.where((max_partner >= F.col("least_size")) & (size <= F.col("most_size"))).drop("least_size", "most_size")
+    has_partner = (max_partner >= F.col("least_size")) & (size <= F.col("most_size"))
+    return lookup(postings, signatures, "signature", "inner").where(has_partner).drop("least_size", "most_size")
 
 
 def _with_outsiders(contested: DataFrame) -> DataFrame:
     """Each posting with every outsider of its signature from another component; two outsiders meet once."""
-    is_outsider = F.col("label") != F.col("main_label")
+    is_outsider = ~F.col("label").eqNullSafe(F.col("main_label"))
     outsiders = contested.where(is_outsider).select("signature", F.struct("set", "label").alias("other"))
     pairs = lookup(contested.drop("other"), outsiders, "signature", "inner")
     return pairs.where(~is_outsider | (F.col("label") < F.col("other.label")))
 
 
 def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    """The labels of the pairs of a ``set`` and an ``other`` one that reach the threshold."""
+    """The labels and the similarity of the pairs of a ``set`` and an ``other`` one that reach the threshold."""
     own, other = F.col("set"), F.col("other.set")
     total = own["size"] + other["size"]
     parities = (own[f"parity_{word}"].bitwiseXOR(other[f"parity_{word}"]) for word in range(PARITY_WORDS))
@@ -157,12 +182,13 @@ def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataF
         & (other["size"] <= own["max_partner"])
         & _reaches(F.floor((total - sum(map(F.bit_count, parities))) / 2), total, threshold)
     )
-    candidates = pairs.where(may_link).select(own["id"], other["id"], "label", "other.label", total)
-    candidates = materialize(candidates.toDF("id", "other_id", "label", "other_label", "total").distinct(), "candidates")
+    candidates = pairs.where(may_link).select(own["id"], other["id"], "label", "other.label", total).distinct()
+    candidates = materialize(candidates.toDF("id", "other_id", "label", "other_label", "total"), "candidates")
     for key, name in (("id", "tokens"), ("other_id", "other_tokens")):
         candidates = candidates.join(tokens.toDF(key, name), key)
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    return candidates.where(_reaches(overlap, F.col("total"), threshold)).select("label", "other_label")
+    similarity = (overlap / (F.col("total") - overlap)).alias("similarity")
+    return candidates.where(_reaches(overlap, F.col("total"), threshold)).select("label", "other_label", similarity)
 
 
 def _reaches(overlap: Column, total: Column, threshold: Fraction) -> Column:

@@ -88,8 +88,8 @@ def fit_detector(annotated: DataFrame, precision: float = PRECISION, max_candida
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1)
     labels, held_out = sample["label"].to_numpy(), sample["draw"].to_numpy() % _CALIBRATION_FOLDS == 0
     trees = fit_trees(features[~held_out], labels[~held_out])
-    scores, labels, kinds = tree_scores(trees, features[held_out]), labels[held_out], sample["kind"].to_numpy()[held_out]
-    curve = fit_curve(scores, labels, np.ones(len(labels)))
+    scores, labels = tree_scores(trees, features[held_out]), labels[held_out]
+    curve, kinds = fit_curve(scores, labels, np.ones(len(labels))), sample["kind"].to_numpy()[held_out]
     thresholds = {kind: _threshold(curve(scores[kinds == kind]), labels[kinds == kind], precision) for kind in CUES}
     return Detector(trees, curve, thresholds)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import bpe
 from matinee.llm.exact_dedup import exact_duplicates
-from matinee.llm.jaccard_join import similar_components
+from matinee.llm.jaccard_join import JaccardJoin
 from matinee.llm.mixing import Mixer, cyclic_weights
 from matinee.llm.passage_dedup import remove_repeated_passages
 from matinee.llm.pii.detector import fit_detector
@@ -94,7 +94,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where nine in ten of their three-word shingles agree."""
-    return similar_components(documents(spark, data_dir), **NEAR_COPIES)
+    return JaccardJoin(documents(spark, data_dir), **NEAR_COPIES).components()
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +138,4 @@ def _of_kinds(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -85,7 +85,8 @@ def profiles(
         if can_link[text] and not is_copy:
             tokens, frequencies = sets.keys[spans[text]], counts[spans[text]]
             groups = np.bincount((tokens % (64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
-            row["tokens"], row["parity"] = tokens[frequencies > 1].view(np.int64), np.packbits(groups % 2).view(np.int64)
+            row["tokens"] = tokens[frequencies > 1].view(np.int64)
+            row["parity"] = np.packbits(groups % 2).view(np.int64)
             row["signature"], row["max_partner"] = prefix_signatures(tokens, frequencies, threshold, frequent)
         rows.append(row)
     return pa.Table.from_pylist(rows, PROFILE)

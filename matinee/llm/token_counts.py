@@ -26,10 +26,11 @@ from matinee.operators.joins import lookup
 from matinee.support.frames import union_all
 from matinee.support.scratch import ScratchTable
 
-CHUNK_CHARS = 1 << 15
+CHUNK_CHARS = 1 << 14
 OVERLAP_CHARS = 64
 
 _WIDENING = 8
+_COUNTED = "doc_id long, n_bytes long, n_tokens long, text string"
 _CHUNKS = "digest string, start long, text string"
 _PLACED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _ENCODED = pa.schema(
@@ -57,9 +58,7 @@ def count_tokens(
         raise ValueError("overlap_chars must lie between 1 and chunk_chars")
     encoder = _Encoder(Path(model_path).read_bytes())
     texts = docs.select(doc_id(), valid_text()).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    counted = texts.mapInArrow(
-        lambda batches: encoder.count_short(batches, chunk_chars), "doc_id long, n_bytes long, n_tokens long, text string"
-    )
+    counted = texts.mapInArrow(lambda batches: encoder.count_short(batches, chunk_chars), _COUNTED)
     rows = ScratchTable(counted.withColumn("digest", F.sha2("text", 256)), "token-counts").rows
     huge = rows.where(F.col("n_tokens").isNull())
     spliced = _count_in_chunks(huge.select("digest", "text"), encoder, chunk_chars, overlap_chars)
@@ -84,7 +83,7 @@ def _count_in_chunks(texts: DataFrame, encoder: _Encoder, chunk_chars: int, over
 
 def _encoded_chunks(texts: DataFrame, encoder: _Encoder, stride: int, overlap: int) -> DataFrame:
     chunks = texts.mapInArrow(lambda batches: _cut(batches, stride, overlap), _CHUNKS).distinct()
-    return chunks.mapInArrow(lambda batches: encoder.encode_chunks(batches, stride, overlap), from_arrow_schema(_ENCODED))
+    return chunks.mapInArrow(lambda rows: encoder.encode_chunks(rows, stride, overlap), from_arrow_schema(_ENCODED))
 
 
 def _cut(batches: Iterable[pa.RecordBatch], stride: int, overlap: int) -> Iterator[pa.RecordBatch]:
@@ -122,8 +121,8 @@ class _Encoder:
     def _widths(self) -> np.ndarray:
         """The characters of each token. A character spelled in bytes counts towards its first byte."""
         pieces = self._processor.id_to_piece(list(range(self._processor.piece_size())))
-        is_byte = self._processor.is_byte
-        return np.array([int(piece[1:-1], 16) >> 6 != 2 if is_byte(i) else len(piece) for i, piece in enumerate(pieces)])
+        spelled = zip(pieces, map(self._processor.is_byte, count()))
+        return np.array([int(piece[1:-1], 16) >> 6 != 2 if is_byte else len(piece) for piece, is_byte in spelled])
 
     def count_short(self, batches: Iterable[pa.RecordBatch], max_chars: int) -> Iterator[pa.RecordBatch]:
         """Count the texts of up to ``max_chars``, and pass on only the others."""
@@ -143,7 +142,7 @@ class _Encoder:
                 widths = self._widths[self._processor.encode(text)]
                 ends = np.cumsum(widths) - (widths.sum() - len(text))
                 starts = ends - widths
-                # The space that a model puts before a chunk is not in the text. If it changes more, places mean nothing.
+                # The space that a model puts first is not in the text. If it changes more, places mean nothing.
                 usable = (widths > 0) & (starts >= 0) & self._processor.normalize(text).endswith(text.replace(" ", "▁"))
                 row = {"digest": chunk["digest"], "start": origin, "n_tokens": len(widths)}
                 for name, inside in (("head", ends <= overlap), ("tail", starts >= stride)):

@@ -19,7 +19,11 @@ from matinee.llm.kernels.pair_index import Merges
 # The steps before and after the merges that are supported, as the file format writes them. None of them looks past
 # the places where `safe_cuts` cuts, and none does more to a `_PLAIN_WORD` than lower its case or drop its space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _DROPPING_SPACES = [
     {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -114,9 +118,10 @@ def _steps(step: dict[str, Any] | None) -> list[dict[str, Any]]:
 
 def _require_supported(spec: dict[str, Any]) -> None:
     model, splitters, normalizers = spec["model"], _steps(spec["pre_tokenizer"]), _steps(spec["normalizer"])
+    variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     faults = {
-        "model": model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
+        "model": model["type"] != "BPE" or any(map(model.get, variants)),
         "pre-tokenizer": splitters not in (_DROPPING_SPACES, _KEEPING_SPACES),
         "normalizer": any(splitters == _KEEPING_SPACES or step not in _NORMALIZERS for step in normalizers),
         "decoder": any(step["type"] != "ByteLevel" for step in _steps(spec["decoder"])),
