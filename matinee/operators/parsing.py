@@ -13,6 +13,7 @@ from matinee import schemas
 from matinee.functions.fields import decimal, integer, trimmed
 
 HEADER, TRAILING_COMMA, MALFORMED = "header", "trailing_comma", "malformed"
+REFUSAL = "strict loading refuses a malformed line of "
 
 _READERS = {LongType(): integer, DoubleType(): decimal, StringType(): trimmed}
 # Fields that every feed reads without fail: no padding, signs or quotes, and too few digits to overflow.
@@ -98,6 +99,13 @@ def loaded_rows(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     return judge_lines(lines, feed).where(F.col("reason").isNull()).select(*feed.columns, *keep)
 
 
+def strictly_loaded_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The same rows, but the task that meets a malformed line fails, with ``REFUSAL`` and the ``file_name``."""
+    refusal = F.raise_error(F.concat(F.lit(REFUSAL), "file_name"))
+    is_good = F.when(F.col("reason") == MALFORMED, refusal).otherwise(F.col("reason").isNull())
+    return judge_lines(lines, feed).where(is_good).select(*feed.columns)
+
+
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines that give no row, unchanged, with their ``feed`` and ``reason``.
 

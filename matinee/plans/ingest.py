@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,13 @@ from matinee.operators.parsing import (
     MALFORMED,
     MOVIES,
     RATINGS,
+    REFUSAL,
     TAGS,
     TRAILING_COMMA,
     Feed,
     loaded_rows,
     rejected_lines,
+    strictly_loaded_rows,
 )
 from matinee.operators.profiles import movie_cards
 from matinee.operators.quality import file_verdicts
@@ -29,6 +34,8 @@ from matinee.sources.versioned import VersionedTable
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import union_all
 
+_log = logging.getLogger(__name__)
+
 _REJECTION_COUNTS = {"n_headers": HEADER, "n_dropped": TRAILING_COMMA, "n_malformed": MALFORMED}
 
 
@@ -48,9 +55,9 @@ def quarantine(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 
 def publish_delivery(delivery: Delivery, output: Warehouse) -> DataFrame:
-    """Replace ``ratings``, ``movies``, ``tags``, ``links`` and ``quarantine``; account for every line."""
+    """Replace ``ratings``, ``movies``, ``tags``, ``links``, ``catalog`` and ``quarantine``; account for every line."""
     typed = {feed.name: load(delivery, feed) for feed in FEEDS}
-    tables = output.publish_all({**typed, "quarantine": quarantine(delivery)})
+    tables = output.publish_all({**typed, "catalog": catalog(delivery), "quarantine": quarantine(delivery)})
     rejections = (F.count_if(F.col("reason") == reason).alias(name) for name, reason in _REJECTION_COUNTS.items())
     rejected = tables["quarantine"].groupBy("feed").agg(*rejections)
     sizes = F.count("*").alias("n_rows"), F.count_distinct("movie_id").alias("n_movies")
@@ -73,15 +80,28 @@ def publish_clean_files(delivery: Delivery, output: Warehouse) -> DataFrame:
     judged = union_all(file_verdicts(delivery.numbered_lines(feed), feed) for feed in FEEDS)
     verdicts = output.publish("file_verdicts", judged)
     accepted = AcceptedDelivery(delivery, verdicts)
-    tables = output.publish_all({feed.name: loaded_rows(accepted.lines(feed), feed, "file_name") for feed in FEEDS})
-    origins = union_all(rows.select(F.lit(name).alias("feed"), "file_name") for name, rows in tables.items())
+    typed = {feed.name: loaded_rows(accepted.lines(feed), feed, "file_name") for feed in FEEDS}
+    tables = output.publish_all({**typed, "catalog": catalog(accepted)})
+    origins = union_all(tables[name].select(F.lit(name).alias("feed"), "file_name") for name in typed)
     published = origins.groupBy("feed", "file_name").agg(F.count("*").alias("n_published"))
     return verdicts.join(published, ["feed", "file_name"], "left").fillna(0, "n_published")
 
 
-def publish_catalog(delivery: Delivery, output: Warehouse) -> DataFrame:
-    """Replace ``catalog``, the table in which other jobs look up titles."""
-    return output.publish("catalog", catalog(delivery))
+def replace_ratings(delivery: Delivery, output: Warehouse, table: str = "ratings", strict: bool = False) -> bool:
+    """Replace ``table`` with the delivered ratings, and ``quarantine`` with the lines that give none.
+
+    With ``strict``, a malformed line fails the write instead. Both tables then stay as they were, and the result is
+    false. Any other failure is raised, and leaves them as they were too.
+    """
+    rows = (strictly_loaded_rows if strict else loaded_rows)(delivery.lines(RATINGS), RATINGS)
+    try:
+        output.publish_all({table: rows, "quarantine": quarantine(delivery, [RATINGS])})
+    except (PySparkException, Py4JJavaError) as failure:
+        if REFUSAL not in str(failure):
+            raise
+        _log.warning("%s stays as it was: the delivery has a malformed line", table)
+        return False
+    return True
 
 
 def publish_movie_cards(delivery: Delivery, output: Warehouse) -> DataFrame:

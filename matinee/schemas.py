@@ -29,7 +29,9 @@ TABLES = {
     "link_lines": LINES,
     "quarantine": QUARANTINE,
     "train": SPLIT_RATINGS,
+    "training": SPLIT_RATINGS,
     "test": SPLIT_RATINGS,
     "popular_movies": DEFAULT_LIST,
+    "default_list": DEFAULT_LIST,
     "request_messages": MESSAGES,
 }

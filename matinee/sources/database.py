@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from matinee.session import settings_under
 from matinee.support.frames import cached
 
 SETTINGS_PREFIX = "spark.matinee.jdbc."
 
 _EMBEDDED_URL = "jdbc:derby:memory:matinee;create=true"
+_TEXT_TYPE = "VARCHAR(4000)"
+# How databases rename a table, by the name in their JDBC address.
+_RENAMES = {
+    "db2": "RENAME TABLE {old} TO {unqualified}",
+    "derby": "RENAME TABLE {old} TO {unqualified}",
+    "sqlserver": "EXEC sp_rename '{old}', '{unqualified}'",
+}
+_STANDARD_RENAME = "ALTER TABLE {old} RENAME TO {unqualified}"
+_RENAMING_SEVERAL = ("mysql", "mariadb")
 
 
 @dataclass(frozen=True)
@@ -43,25 +54,74 @@ class Database:
         """Add ``rows`` to ``table``, which is created if it is missing. Each task commits on its own."""
         rows.coalesce(self.connections).write.jdbc(self.url, table, "append", self._options)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, in_place: bool = False) -> None:
         """Make ``rows``, no two of them equal, the whole content of ``table``, which is created if it is missing.
 
-        Tasks fill a staging table, and one transaction then moves its rows over. Readers never see a partly
-        written table, and its indexes and grants stay. A task that is retried after it has committed leaves
-        its rows twice; that shows in the count, and only then does the database have to weed out copies.
+        Tasks fill a staging table, and one transaction then swaps the two by renaming, so readers never see a partly
+        written table. ``in_place`` has the database copy the rows over instead, which is slower but keeps the table's
+        indexes, grants and views.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        rows.limit(0).write.jdbc(self.url, table, "ignore", self._options)
-        rows.limit(0).write.jdbc(self.url, staging, "errorifexists", self._options)
+        self._create(table, rows, "ignore")
+        with self._staged(table, rows) as staging:
+            if in_place:
+                self._transact(f"DELETE FROM {table}", self._copy(rows.columns, staging, table))
+            else:
+                self._transact(*self._swap(table, staging))
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Write rows with distinct keys over those of ``table``, through a staging table and in one transaction."""
+        self._create(table, rows, "ignore")
+        columns = list(map(self._quoted, key))
+        with self._staged(table, rows) as staging:
+            same_key = " AND ".join(f"staged.{column} = {table}.{column}" for column in columns)
+            self._transact(f"CREATE INDEX {_unqualified(staging)}_key ON {staging} ({', '.join(columns)})")
+            self._transact(
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})",
+                self._copy(rows.columns, staging, table),
+            )
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A new table with ``rows``, for the block.
+
+        A task that is retried after it has committed leaves its rows twice. That shows in the count, and only then
+        does the database have to weed out copies.
+        """
+        with self._scratch_table(table, rows) as staging, cached(rows) as computed:
+            self.append(staging, computed)
+            if self._one_row(f"SELECT COUNT(*) AS n FROM {staging}")[0] == computed.count():
+                yield staging
+            else:
+                with self._scratch_table(table, rows) as weeded:
+                    self._transact(self._copy(rows.columns, staging, weeded, "SELECT DISTINCT"))
+                    yield weeded
+
+    @contextmanager
+    def _scratch_table(self, table: str, like: DataFrame) -> Iterator[str]:
+        name = f"{table}_{uuid.uuid4().hex[:8]}"
+        self._create(name, like, "errorifexists")
         try:
-            with cached(rows) as computed:
-                self.append(staging, computed)
-                [n_staged] = self._one_row(f"SELECT COUNT(*) AS n FROM {staging}")
-                select = "SELECT" if n_staged == computed.count() else "SELECT DISTINCT"
-            columns = ", ".join(map(self._quoted, rows.columns))
-            self._transact(f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) {select} {columns} FROM {staging}")
+            yield name
         finally:
-            self._transact(f"DROP TABLE {staging}")
+            self._transact(f"DROP TABLE {name}")
+
+    def _create(self, table: str, like: DataFrame, mode: str) -> None:
+        """Spark would store text as large objects, which several databases can neither compare nor index."""
+        texts = ", ".join(f"`{name}` {_TEXT_TYPE}" for name, kind in like.dtypes if kind == "string")
+        types = {"createTableColumnTypes": texts} if texts else {}
+        like.limit(0).write.jdbc(self.url, table, mode, types | self._options)
+
+    def _copy(self, columns: Sequence[str], source: str, target: str, select: str = "SELECT") -> str:
+        names = ", ".join(map(self._quoted, columns))
+        return f"INSERT INTO {target} ({names}) {select} {names} FROM {source}"
+
+    def _swap(self, first: str, second: str) -> list[str]:
+        """The statements that give two tables each other's name."""
+        product, moves = self.url.split(":")[1], [(first, f"{second}_old"), (second, first), (f"{second}_old", second)]
+        if product in _RENAMING_SEVERAL:
+            return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in moves)]
+        rename = _RENAMES.get(product, _STANDARD_RENAME)
+        return [rename.format(old=old, unqualified=_unqualified(new)) for old, new in moves]
 
     @property
     def _options(self) -> dict[str, str]:
@@ -96,14 +156,14 @@ def configured_database(spark: SparkSession) -> Database:
     Without one, a local session uses the in-memory Derby that comes with Spark. It opens no port, and no
     other process can see it, so a cluster must name a real database.
     """
-    properties = {
-        key.removeprefix(SETTINGS_PREFIX): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(SETTINGS_PREFIX)
-    }
+    properties = settings_under(spark, SETTINGS_PREFIX)
     if "url" in properties:
         return Database(spark, properties.pop("url"), properties)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
     return Database(spark, _EMBEDDED_URL)
+
+
+def _unqualified(table: str) -> str:
+    return table.rpartition(".")[2]

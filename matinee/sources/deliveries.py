@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from matinee.operators.joins import lookup
 from matinee.operators.parsing import Feed
 from matinee.sources.warehouse import Warehouse
-from matinee.support.files import SharedPath
+from matinee.support.files import ANY_FILE_AGE, SharedPath
 from matinee.support.threads import run_together
 
-# By default, a file stream ignores files that were last changed a week before the newest one it has seen.
-_ANY_AGE = "36500d"
+# Spark's name for the folder of an empty partition value.
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Delivery(Protocol):
@@ -32,7 +32,8 @@ class Delivery(Protocol):
 class TextDelivery:
     """Text files under ``<root>/ratings``, ``/movies``, ``/tags`` and ``/links``, delivered in name order.
 
-    For batch jobs, a feed may also be a single file, like ``<root>/ratings.csv``.
+    For batch jobs, a feed may also be a single file, like ``<root>/ratings.csv``. What lies in a folder
+    ``file_name=<name>``, as Spark writes it, counts as the file of that name.
     """
 
     spark: SparkSession
@@ -65,9 +66,19 @@ class TextDelivery:
     def stream(self, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
         """The lines of a feed's files as they arrive. Files must be moved in whole."""
         SharedPath(self.spark, self.folder(feed)).make_folder()
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         return reader.text(self.folder(feed), recursiveFileLookup=True).select(*_line_columns())
 
+    def receive(self, feed: Feed, numbered_lines: DataFrame, whole_files: bool = False) -> None:
+        """Add lines to a feed, in their order and under their ``file_name``.
+
+        Several tasks share a large file, unless ``whole_files`` asks for one file per name, as a stream needs it.
+        """
+        order = ["file_name", "line_id"]
+        dealt = numbered_lines.repartition("file_name") if whole_files else numbered_lines.repartitionByRange(*order)
+        lines = dealt.sortWithinPartitions(*order).select("file_name", "raw_line")
+        lines.write.partitionBy("file_name").mode("append").text(self.folder(feed))
+
     def _text(self, feed: Feed) -> DataFrame:
         return self.spark.read.text(self.folder(feed) + "{,.csv,.txt}", recursiveFileLookup=True)
 
@@ -87,8 +98,7 @@ class ArchivedDelivery:
     def restore(self, root: str, feeds: Iterable[Feed]) -> TextDelivery:
         """Write the lines of ``feeds`` out as text files, into a folder that does not hold them yet."""
         files = TextDelivery(self.archive.spark, root)
-        writes = (partial(self.lines(feed).select("raw_line").write.text, files.folder(feed)) for feed in feeds)
-        run_together(files.spark, writes)
+        run_together(files.spark, (partial(files.receive, feed, self.numbered_lines(feed)) for feed in feeds))
         return files
 
 
@@ -111,6 +121,12 @@ class AcceptedDelivery:
 
 
 def _line_columns() -> list[Column]:
-    """Spark gives a file's name as in a URI, where a plus sign stands for itself and not for a space."""
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    folder = F.nullif(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
+    folder_name = F.replace(_unescaped(_unescaped(folder)), F.lit(_NAMELESS))
+    file_name = F.coalesce(folder_name, _unescaped(F.col("_metadata.file_name")))
     return [file_name.alias("file_name"), F.col("value").alias("raw_line")]
+
+
+def _unescaped(name: Column) -> Column:
+    """Spark gives names as in a URI, where a plus sign stands for itself and not for a space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -3,58 +3,114 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from matinee.operators.ranking import latest_per_key
+from matinee.session import settings_under
+from matinee.sources.database import Database
 from matinee.sources.versioned import VersionedTable
+from matinee.support.scratch import new_folder
 
-_FILE_FORMATS = frozenset({"parquet", "orc", "json", "avro"})
+SETTINGS_PREFIX = "spark.matinee.store."
+
+# The file formats, with the options under which they give text back unchanged.
+_FILE_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {},
+    "avro": {},
+    "csv": {
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 _VERSION = "store_version"
 
 
 @dataclass(frozen=True)
 class KeyedStore:
-    """Any Spark data source, named by ``format`` and ``options``.
+    """A Spark data source, named by ``format`` and ``options``, with rows of ``schema``.
 
-    Connectors of key-value stores overwrite by primary key on their own; ``mode`` is the save mode under
-    which the connector does so. Plain files cannot, so there each upsert is a version of a
-    :class:`VersionedTable` at the ``path`` option, and the newest version of a key wins on reading.
+    * In files at the option ``path``, each upsert is a version, and the newest version of a key wins on reading.
+    * With ``jdbc``, each upsert is merged by key into the table ``dbtable`` at ``url``.
+    * Any other connector must overwrite by key itself. The caller vouches for that by naming the ``upsert_mode``, the
+      save mode under which it does. Without one, the store is refused, as it might only append.
     """
 
     spark: SparkSession
     schema: str
     key: Sequence[str]
     format: str
-    options: Mapping[str, str]
-    mode: str = "append"
+    options: Mapping[str, str] = field(repr=False)
+    upsert_mode: str | None = None
+
+    def __post_init__(self) -> None:
+        if not (self._is_files or self._is_database or self.upsert_mode):
+            raise ValueError(f"{self.format} is not known to overwrite by key; if it does, name its save mode for that")
 
     def upsert(self, rows: DataFrame) -> None:
         """Write rows with distinct keys. Writing the same rows again changes nothing."""
-        if self.format in _FILE_FORMATS:
+        rows = self._typed(rows)
+        if self._is_files:
             version = self._files.next_version()
             self._files.add(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
+        elif self._is_database:
+            self._database.upsert(self.options["dbtable"], rows, self.key)
         else:
-            rows.write.format(self.format).options(**self.options).mode(self.mode).save()
+            rows.write.format(self.format).options(**self.options).mode(self.upsert_mode).save()
 
     def read(self) -> DataFrame:
-        if self.format in _FILE_FORMATS:
+        if self._is_files:
             return self._files.read().drop(_VERSION)
-        return self.spark.read.format(self.format).options(**self.options).load()
+        if self._is_database:
+            is_number = isinstance(StructType.fromDDL(self.schema)[self.key[0]].dataType, IntegralType)
+            return self._typed(self._database.read(self.options["dbtable"], self.key[0] if is_number else None))
+        return self._typed(self.spark.read.format(self.format).options(**self.options).load())
 
     def compact(self) -> None:
         """Fold overwritten rows away, where the store does not do that itself."""
-        if self.format in _FILE_FORMATS:
+        if self._is_files:
             self._files.compact()
 
+    @property
+    def _is_files(self) -> bool:
+        return self.format.lower() in _FILE_FORMATS
+
+    @property
+    def _is_database(self) -> bool:
+        return self.format.lower() == "jdbc"
+
     @property
     def _files(self) -> VersionedTable:
-        options = dict(self.options)
+        options = {**_FILE_FORMATS[self.format.lower()], **self.options}
         path = options.pop("path")
         schema = f"{self.schema}, {_VERSION} BIGINT"
         return VersionedTable(self.spark, path, schema, self._newest, self.format, options)
 
+    @property
+    def _database(self) -> Database:
+        properties = {name: value for name, value in self.options.items() if name not in ("url", "dbtable")}
+        return Database(self.spark, self.options["url"], properties)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [_VERSION])
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)])
+
+
+def configured_store(spark: SparkSession, schema: str, key: Sequence[str]) -> KeyedStore:
+    """The store that the settings under ``spark.matinee.store.`` describe, or else Parquet files in scratch space.
+
+    ``format`` names the connector and ``upsertMode`` its save mode; all other settings there are its options.
+    """
+    options = settings_under(spark, SETTINGS_PREFIX) or {"path": new_folder(spark, "store")}
+    connector, upsert_mode = options.pop("format", "parquet"), options.pop("upsertMode", None)
+    return KeyedStore(spark, schema, key, connector, options, upsert_mode)

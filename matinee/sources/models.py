@@ -42,11 +42,14 @@ class SavedModel:
         )
 
     def save(self, model: FactorModel, details: Mapping[str, Any]) -> FactorModel:
-        """Replace the model at this place, with ``details`` such as its settings; return it as loaded."""
+        """Replace the model at this place, with ``details`` such as its settings; return it as loaded.
+
+        The earlier model stays until both new tables are written. While they are swapped in, neither model loads.
+        """
         spark = model.users.sparkSession
-        self._card(spark).write_json({"complete": False})
         Warehouse(spark, self.path).publish_all(
-            {f"{self.prefix}user_factors": model.users, f"{self.prefix}movie_factors": model.movies}
+            {f"{self.prefix}user_factors": model.users, f"{self.prefix}movie_factors": model.movies},
+            before_swap=lambda: self._card(spark).write_json({"complete": False}),
         )
         self.describe(spark, details)
         return self.load(spark)

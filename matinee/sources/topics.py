@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from matinee import schemas
-from matinee.support.files import SharedPath
+from matinee.support.files import ANY_FILE_AGE, SharedPath
 
-_ID_HEADER = "message_id"
+_ID_HEADER, _SHIPMENT_HEADER = "message_id", "shipment"
+_IDENTITY = ["shipment", "message_id"]
 _PARTITION_BITS = 16
 _FOLDER_PACE = {"maxBytesPerTrigger": str(64 << 30)}
 
@@ -31,14 +33,19 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. ``options`` such as ``maxFilesPerTrigger`` replace its stream's pace."""
+    """A topic kept as Parquet files of any age. ``options`` go to its stream, and may set another pace."""
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def stream_options(self) -> dict[str, str]:
+        is_paced = any(name.lower().endswith("pertrigger") for name in self.options)
+        return {**ANY_FILE_AGE, **({} if is_paced else _FOLDER_PACE), **self.options}
+
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**(self.options or _FOLDER_PACE))
+        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**self.stream_options)
         place = SharedPath(self.spark, self.path)
         if place.is_file():
             # A file stream takes folders and patterns only, so a one-file log is named by a pattern.
@@ -64,52 +71,72 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, which gets ``options`` unchanged.
 
-    Kafka delivers at least once and keeps no order among concurrent writers, so the sender's ``message_id``
-    travels in a header. Consumers can restore the order and spot repeats by it.
+    Kafka delivers at least once and keeps no order among concurrent writers, so the sender's shipment and
+    ``message_id`` travel in headers. By these, a shipment that is sent again adds only what the topic lacks, and
+    readers drop repeats: a stream those that it reads within ``repeat_window`` of each other.
+
+    A shipment's messages all have one key. They are dealt over the topic's ``n_partitions`` by their id or, if that
+    number is not given, by a producer that is told to ignore keys.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    n_partitions: int | None = None
+    repeat_window: str = "1 day"
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self._reading).load())
+        messages = from_kafka_records(self._records(self.spark.readStream))
+        is_shipped = F.col("shipment").isNotNull()
+        # The watermark follows the time of reading, so it only expires state and never finds a message late.
+        shipped = messages.where(is_shipped).withColumn("read_at", F.current_timestamp())
+        once = shipped.withWatermark("read_at", self.repeat_window).dropDuplicatesWithinWatermark(_IDENTITY)
+        return once.drop("read_at").unionByName(messages.where(~is_shipped)).drop("shipment")
 
     def read(self) -> DataFrame:
-        records = self.spark.read.format("kafka").options(**self._reading).load()
-        return from_kafka_records(records).dropDuplicates(["message_id", "msg_key", "msg_value"])
+        return from_kafka_records(self._records(self.spark.read)).dropDuplicates(_IDENTITY).drop("shipment")
 
     def send(self, messages: DataFrame, shipment: str) -> None:
-        writer = to_kafka_records(messages, shipment).write.format("kafka")
-        writer.options(topic=self.name, **self._connection).save()
+        sent = from_kafka_records(self._records(self.spark.read)).where(F.col("shipment") == shipment)
+        missing = messages.join(sent.select("message_id"), "message_id", "left_anti")
+        self._produce(to_kafka_records(missing, shipment, self.n_partitions))
+
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection}
+        return reader.format("kafka").options(**options).load()
+
+    def _produce(self, records: DataFrame) -> None:
+        options = {"topic": self.name, "kafka.partitioner.ignore.keys": "true", **self._connection}
+        records.write.format("kafka").options(**options).save()
 
     @property
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options}
 
-    @property
-    def _reading(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection}
-
 
-def to_kafka_records(messages: DataFrame, shipment: str) -> DataFrame:
+def to_kafka_records(messages: DataFrame, shipment: str, n_partitions: int | None = None) -> DataFrame:
     """Messages in the columns that the Kafka sink takes."""
-    headers = {_ID_HEADER: F.col("message_id").cast("string"), "shipment": F.lit(shipment)}
+    headers = {_ID_HEADER: F.col("message_id").cast("string"), _SHIPMENT_HEADER: F.lit(shipment)}
     entries = (F.struct(F.lit(k).alias("key"), v.cast("binary").alias("value")) for k, v in headers.items())
+    partition = [F.pmod("message_id", F.lit(n_partitions)).cast("int").alias("partition")] if n_partitions else []
     return messages.select(
-        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(*entries).alias("headers")
+        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(*entries).alias("headers"), *partition
     )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Records of the Kafka source as messages. Those sent without an id get one from their position."""
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == _ID_HEADER), 0)
+    """Records of the Kafka source as messages with their ``shipment``. Other senders' get an id from their position."""
     position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     since_1970 = F.expr("INTERVAL 1 MILLISECOND") * F.unix_millis("timestamp")
     return records.select(
-        F.coalesce(header["value"].cast("string").try_cast("bigint"), position).alias("message_id"),
+        F.coalesce(_header(_ID_HEADER).try_cast("bigint"), position).alias("message_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("sent_at"),
+        _header(_SHIPMENT_HEADER).alias("shipment"),
     )
+
+
+def _header(name: str) -> Column:
+    return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")

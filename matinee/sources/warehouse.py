@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matinee import schemas
 from matinee.support.files import SharedPath
 from matinee.support.threads import run_together
 
 _SUFFIX = ".parquet"
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``, each at ``<root>/<name>.parquet``.
 
-    With ``database``, published tables are also registered in the session's catalog, where SQL finds them
-    as ``<database>.<name>``.
+    With ``database``, published tables are also registered in the session's catalog as ``<database>.<name>``,
+    and a table of such a name is read from there, wherever its files lie.
     """
 
     spark: SparkSession
     root: str
     database: str | None = None
 
+    @classmethod
+    def of_database(cls, spark: SparkSession, database: str) -> Warehouse:
+        """The tables of a catalog database, for jobs that share nothing but its name. It is created if missing."""
+        _create_database(spark, database)
+        return cls(spark, unquote(spark.catalog.getDatabase(database).locationUri), database)
+
     def path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"not a table name: {name!r}")
         return f"{self.root}/{name}{_SUFFIX}"
 
     def has(self, name: str) -> bool:
-        return SharedPath(self.spark, self.path(name)).exists()
+        return self._is_registered(name) or SharedPath(self.spark, self.path(name)).exists()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Scan a table, by its declared schema if it has one."""
         schema = schema or schemas.TABLES.get(name)
+        if self._is_registered(name):
+            table = self.spark.table(f"{self.database}.{name}")
+            return table.to(StructType.fromDDL(schema)) if schema else table
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
@@ -46,24 +59,52 @@ class Warehouse:
         return self.read("catalog" if self.has("catalog") else "movies")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table wholly with ``rows`` and return it as read back."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        if self.database is None:
-            writer.save(self.path(name))
-        else:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
-            # The catalog would take a relative path to lie within the database's own folder.
-            absolute = str(SharedPath(self.spark, self.path(name)))
-            writer.option("path", absolute).saveAsTable(f"{self.database}.{name}")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side."""
-        writes = (partial(self.publish, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, run_together(self.spark, writes)))
+        """Replace a table wholly with ``rows`` and return it as read back. They may be computed from the table."""
+        return self.publish_all({name: rows})[name]
+
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], before_swap: Callable[[], None] = lambda: None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables side by side.
+
+        All are written to a staging folder before any is touched, so a write that fails changes nothing.
+        """
+        staging = Warehouse(self.spark, f"{self.root}/_staging-{uuid.uuid4().hex}")
+        try:
+            run_together(self.spark, [partial(rows.write.parquet, staging.path(name)) for name, rows in tables.items()])
+            before_swap()
+            swaps = (partial(self._swap_in, name, rows.schema, staging) for name, rows in tables.items())
+            return dict(zip(tables, run_together(self.spark, swaps)))
+        finally:
+            SharedPath(self.spark, staging.root).delete()
 
     def register_views(self) -> None:
         """Make all tables available to this session's SQL under their plain names."""
         for path in SharedPath(self.spark, self.root).glob(f"*{_SUFFIX}"):
             name = path.rsplit("/", 1)[1].removesuffix(_SUFFIX)
             self.read(name).createOrReplaceTempView(name)
+
+    def _is_registered(self, name: str) -> bool:
+        return self.database is not None and self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def _swap_in(self, name: str, schema: StructType, staging: Warehouse) -> DataFrame:
+        """Have Spark create the table anew, then move the staged files in. No row is computed or copied."""
+        staged, live = SharedPath(self.spark, staging.path(name)), SharedPath(self.spark, self.path(name))
+        no_rows = self.spark.read.schema(schema).parquet(str(staged)).limit(0)
+        writer = no_rows.write.format("parquet").mode("overwrite").options(path=str(live), **_WITHOUT_MARKER)
+        if self.database is not None:
+            _create_database(self.spark, self.database)
+            writer.saveAsTable(f"{self.database}.{name}")
+            staged.move_files(str(live))
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        elif live.exists():
+            writer.save()
+            staged.move_files(str(live))
+            self.spark.catalog.refreshByPath(str(live))
+        else:
+            staged.rename(str(live))
+        return self.spark.read.schema(schema).parquet(str(live))
+
+
+def _create_database(spark: SparkSession, database: str) -> None:
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})

@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# By default, a file stream ignores files that were last changed a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class SharedPath:
     """A path on a Hadoop-compatible file system, such as HDFS or the local disk. As text, it is absolute."""
@@ -43,6 +46,11 @@ class SharedPath:
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
         return (match.getPath().toString() for match in reversed(matches))
 
+    def move_files(self, folder: str) -> None:
+        """Move this folder's files into another, those that start with an underscore last."""
+        for path in self.glob("[^.]*"):
+            SharedPath(self._spark, path).rename(f"{folder}/{path.rsplit('/', 1)[1]}")
+
     def rename(self, target: str) -> None:
         if not self._fs.rename(self._path, SharedPath(self._spark, target)._path):
             raise OSError(f"cannot rename {self} to {target}")

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.operators import parsing
+from matinee.operators.model import FactorModel
+from matinee.plans import lists
 from matinee.session import settings
 from matinee.sources.database import SETTINGS_PREFIX, Database, configured_database
 from matinee.sources.deliveries import TextDelivery
-from matinee.sources.keyed_store import KeyedStore
+from matinee.sources.keyed_store import SETTINGS_PREFIX as STORE_PREFIX
+from matinee.sources.keyed_store import KeyedStore, configured_store
 from matinee.sources.models import ModelRegistry, SavedModel, read_spark_model
-from matinee.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from matinee.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from matinee.sources.versioned import VersionedTable
 from matinee.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, fail, frame, rows_of, write_files
+from matinee.streaming.consumer import Consumer
+from matinee.streaming.landing import land_messages
+from matinee.support.files import SharedPath
+from tests.helpers import assert_matches_sql, assert_rows, fail, frame, rows_of, write_files
 
 PAIRS = "id BIGINT, amount BIGINT"
 
@@ -49,6 +55,23 @@ class TestWarehouse:
         warehouse.register_views()
         assert_rows(spark.sql("SELECT amount FROM sums"), [(2,)])
 
+    @pytest.mark.parametrize("database", [None, "staged"])
+    def test_a_write_that_fails_in_one_task_changes_no_table(self, spark, tmp_path, pairs, failing_pairs, database):
+        warehouse = Warehouse(spark, str(tmp_path), database)
+        warehouse.publish_all({"sums": pairs((1, 1)), "counts": pairs((2, 2))})
+        with pytest.raises(Exception, match="stopped by the test"):
+            warehouse.publish_all({"sums": failing_pairs, "counts": pairs((3, 3))})
+        assert_rows(warehouse.read("sums").union(warehouse.read("counts")), [(1, 1), (2, 2)])
+        warehouse.publish("sums", warehouse.read("sums").union(pairs((4, 4))))
+        assert_rows(spark.read.parquet(warehouse.path("sums")), [(1, 1), (4, 4)])
+        assert {path.parent.name for path in tmp_path.rglob("_SUCCESS")} == {"sums.parquet", "counts.parquet"}
+
+    def test_a_table_is_found_by_its_catalog_name_alone(self, spark, tmp_path, pairs):
+        Warehouse(spark, str(tmp_path), "by_name").publish("sums", pairs((1, 1)))
+        by_name = Warehouse.of_database(spark, "by_name")
+        assert (by_name.has("sums"), by_name.has("other")) == (True, False)
+        assert_rows(by_name.read("sums"), [(1, 1)])
+
     @pytest.mark.parametrize("name", ["", "../sums", "a/b", "*"])
     def test_a_name_cannot_lead_out_of_the_folder(self, spark, tmp_path, name):
         with pytest.raises(ValueError, match="not a table name"):
@@ -67,6 +90,15 @@ class TestTextDelivery:
         delivery = TextDelivery(spark, write_files(tmp_path, {"links/day 1+2 100%.csv": ["1,2,3\r", "4,5,\r"]}))
         assert_rows(delivery.lines(parsing.LINKS), [("day 1+2 100%.csv", "1,2,3"), ("day 1+2 100%.csv", "4,5,")])
 
+    @pytest.mark.parametrize("whole_files", [False, True])
+    def test_received_lines_keep_their_order_and_their_file_name(self, spark, tmp_path, whole_files):
+        names = ["../up 100%+é=?.csv", "", "a.csv"]
+        lines = [(number + 1, names[number // 20], f"line {number}") for number in range(60)]
+        delivery = TextDelivery(spark, str(tmp_path))
+        delivery.receive(parsing.LINKS, frame(spark, schemas.LINES, lines[::-1]).repartition(4), whole_files)
+        assert_rows(delivery.numbered_lines(parsing.LINKS), lines)
+        assert not whole_files or len(list(tmp_path.rglob("*.txt"))) == len(names)
+
     def test_a_feed_may_be_a_single_file(self, spark, tmp_path):
         delivery = TextDelivery(spark, write_files(tmp_path, {"links.txt": ["1,2,3"], "links-notes.txt": ["hello"]}))
         assert_rows(delivery.numbered_lines(parsing.LINKS), [(1, "links.txt", "1,2,3")])
@@ -98,6 +130,17 @@ class TestVersionedTable:
         totals.add(pairs((1, 4), (2, 8)))
         assert_rows(totals.read(), [(1, 7), (2, 8)])
 
+    def test_a_table_that_only_grows_packs_just_its_latest_changes(self, spark, tmp_path, pairs):
+        log = VersionedTable(spark, str(tmp_path), PAIRS)
+        for version in range(5):
+            log.add(pairs((version, 1)), version)
+            if version % 2:
+                log.compact()
+        assert_rows(log.read(), [(version, 1) for version in range(5)])
+        assert_rows(log.read(before=3), [(version, 1) for version in range(3)])
+        opened = {path.split("/")[-2].lstrip("0") for path in log.read().inputFiles()}
+        assert opened == {"1-pack", "3-pack", "4-changes"}
+
     def test_many_versions_are_read_in_their_order(self, totals, pairs):
         for version in (9, 100, 10):
             totals.replace(pairs((1, version)), version)
@@ -115,7 +158,7 @@ class TestVersionedTable:
 
 
 class TestKeyedStore:
-    @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+    @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "CSV"])
     def test_the_last_write_of_a_key_wins(self, spark, tmp_path, pairs, file_format):
         store = KeyedStore(spark, PAIRS, ["id"], file_format, {"path": str(tmp_path)})
         store.upsert(pairs((1, 9), (2, 9)))
@@ -124,18 +167,37 @@ class TestKeyedStore:
             store.upsert(pairs((2, 1), (3, 1)))
         assert_rows(store.read(), [(1, 9), (2, 1), (3, 1)])
 
-    def test_other_formats_go_to_their_connector(self, spark, pairs):
-        store = KeyedStore(spark, PAIRS, ["id"], "jdbc", {"url": configured_database(spark).url, "dbtable": "store"})
-        store.upsert(pairs((1, 2)))
-        assert_rows(store.read(), [(1, 2)])
+    @pytest.mark.parametrize("connector", ["parquet", "csv", "jdbc"])
+    def test_a_newer_model_overwrites_the_lists_of_an_older_one(self, spark, tmp_path, odd, odd_dir, connector):
+        place = {"url": configured_database(spark).url, "dbtable": "store"} if connector == "jdbc" else {"path": tmp_path}
+        given = {STORE_PREFIX + name: str(value) for name, value in {"format": connector, **place}.items()}
+        with settings(spark, given):
+            store = configured_store(spark, lists.STORED_LISTS, lists.LIST_KEY)
+        for model, name in ((odd.old_model, "old"), (odd.model, "current"), (odd.model, "current")):
+            lists.upsert_lists(model, name, store)
+        assert_matches_sql(store.read(), odd_dir, "upsert_recommendations_to_store")
+
+    def test_text_survives_a_csv_store(self, spark, tmp_path):
+        rows, schema = list(enumerate([None, "", ' "a", \\b\nc '])), "id INT, text STRING"
+        store = KeyedStore(spark, schema, ["id"], "csv", {"path": str(tmp_path)})
+        store.upsert(frame(spark, schema, rows))
+        assert_rows(store.read(), rows)
+
+    def test_another_connector_is_refused_unless_the_caller_vouches_for_it(self, spark, pairs):
+        with pytest.raises(ValueError, match="not known to overwrite by key"):
+            KeyedStore(spark, PAIRS, ["id"], "noop", {})
+        KeyedStore(spark, PAIRS, ["id"], "noop", {}, upsert_mode="append").upsert(pairs((1, 2)))
 
 
 class TestDatabase:
-    def test_replacing_leaves_nothing_of_the_earlier_rows(self, spark, pairs):
-        database = configured_database(spark)
+    @pytest.mark.parametrize("in_place", [False, True])
+    def test_replacing_leaves_nothing_of_the_earlier_rows(self, spark, pairs, monkeypatch, in_place):
+        database, transact, statements = configured_database(spark), Database._transact, []
+        monkeypatch.setattr(Database, "_transact", lambda *given: statements.extend(given[1:]) or transact(*given))
         for rows in ([(1, 1), (2, 2)], [(-(2**63), 3), (2, None), (2**63 - 1, 4)], []):
-            database.replace("replaced", pairs(*rows))
+            database.replace("app.replaced", pairs(*rows), in_place)
             assert_rows(database.read("replaced", split_by="id"), rows)
+        assert any(statement.startswith("INSERT") for statement in statements) == in_place
 
     def test_tasks_that_commit_twice_double_nothing(self, spark, pairs):
         class Retrying(Database):
@@ -170,10 +232,18 @@ class TestModels:
         assert place.details(spark) == {"name": "current"}
         assert_rows(place.load(spark).vectors(), rows_of(odd.model.vectors()), tolerance=0)
 
-    def test_a_half_saved_model_does_not_load(self, spark, tmp_path, odd, monkeypatch):
+    def test_a_save_that_fails_in_a_task_keeps_the_earlier_model(self, spark, tmp_path, odd, failing_pairs):
+        place, users = SavedModel(str(tmp_path)), failing_pairs.selectExpr("amount AS user_id", "array(1D) AS features")
+        place.save(odd.old_model, {"name": "old"})
+        with pytest.raises(Exception, match="stopped by the test"):
+            place.save(FactorModel(users, odd.model.movies), {"name": "current"})
+        assert place.details(spark) == {"name": "old"}
+        assert_rows(place.load(spark).vectors(), rows_of(odd.old_model.vectors()), tolerance=0)
+
+    def test_a_half_swapped_model_does_not_load(self, spark, tmp_path, odd, monkeypatch):
         place = SavedModel(str(tmp_path))
         place.save(odd.old_model, {})
-        monkeypatch.setattr(Warehouse, "publish", fail)
+        monkeypatch.setattr(SharedPath, "move_files", fail)
         with pytest.raises(InterruptedError):
             place.save(odd.model, {})
         with pytest.raises(OSError, match="not saved to the end"):
@@ -216,6 +286,33 @@ class TestTopics:
         sent = [(-7, "test", "1|2|3.0", datetime(2025, 3, 9, 2, 30)), (8, None, None, datetime(2025, 3, 9, 2, 30))]
         added_by_broker = "3 AS partition", "2L AS offset", "timestamp_seconds(1741487400) AS timestamp"
         records = to_kafka_records(frame(spark, schemas.MESSAGES, sent), "day-1").selectExpr("*", *added_by_broker)
-        assert_rows(from_kafka_records(records), sent)
+        assert_rows(from_kafka_records(records), [(*message, "day-1") for message in sent])
         without_headers = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
         assert from_kafka_records(without_headers).first().message_id == (2 << 16) + 3
+
+    def test_messages_of_one_key_are_dealt_over_all_kafka_partitions(self, spark):
+        messages = spark.range(1200).selectExpr("id AS message_id", "'test' AS msg_key", "'77|1|4.0' AS msg_value")
+        records = to_kafka_records(messages, "day-1", n_partitions=12)
+        assert_rows(records.groupBy("key", "partition").count(), [("test", partition, 100) for partition in range(12)])
+
+    def test_kafka_consumers_get_each_message_once_however_often_it_is_sent(self, spark, tmp_path, odd):
+        class WithoutBroker(KafkaTopic):
+            """Keeps its records in a folder, each twice, as a producer that retries may leave them."""
+
+            def _records(self, reader):
+                headers = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+                records = reader.schema(f"key STRING, value STRING, {headers}").parquet(str(tmp_path / "records"))
+                return records.selectExpr("*", "0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp")
+
+            def _produce(self, records):
+                records.union(records).write.mode("append").parquet(str(tmp_path / "records"))
+
+        (tmp_path / "records").mkdir()
+        topic = WithoutBroker(spark, "broker.invalid", "requests")
+        consumer = Consumer(spark, str(tmp_path), "landing", until_caught_up=True)
+        for messages in (odd.messages.where("message_id % 2 = 0"), odd.messages):
+            topic.send(messages, "day-1")
+            landed = land_messages(topic, consumer).finish()
+        assert topic._records(spark.read).count() == 2 * odd.messages.count()
+        for received in (landed, topic.read()):
+            assert_rows(received.drop("sent_at"), rows_of(odd.messages.drop("sent_at")))
