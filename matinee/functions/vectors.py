@@ -22,9 +22,13 @@ def is_zero(vector: Column) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
+def length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), F.hypot)
+
+
 def unit_length(vector: Column) -> Column:
     """A non-zero vector scaled to length one, so that dot products are cosines."""
-    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda length: F.transform(vector, lambda x: x / length))
+    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda whole: F.transform(vector, lambda x: x / whole))
 
 
 def _total(vector: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The exact ``k`` largest dot products of each of a batch of vectors."""
+"""The ``k`` largest dot products of each of a batch of vectors."""
 
 from __future__ import annotations
 
@@ -36,10 +36,13 @@ class Leaders:
     remaining candidates are too short to matter. Matrix products only nominate candidates: their last
     digits depend on a vector's place in the matrix, so nominees are scored again term by term, which makes
     equal vectors tie exactly. With ``decimals``, scores compare at that precision.
+
+    With ``slack``, a query stops as if the candidates were shorter by that share. Each of its scores is then at
+    least ``1 - slack`` times the true one of that place.
     """
 
-    def __init__(self, queries: np.ndarray, k: int, decimals: int | None = None):
-        self._queries, self._k, self._decimals = queries, k, decimals
+    def __init__(self, queries: np.ndarray, k: int, decimals: int | None = None, slack: float = 0.0):
+        self._queries, self._k, self._decimals, self._slack = queries, k, decimals, slack
         self._lengths = _lengths(queries)
         self._scores = np.full((len(queries), k), -np.inf)
         self._ids = np.zeros((len(queries), k), dtype=np.int64)
@@ -52,7 +55,7 @@ class Leaders:
         start = 0
         while start < len(pool.ids):
             stop = start + min(max(start, _FIRST_CHUNK), _LARGEST_CHUNK)
-            reach = self._lengths * pool.lengths[start] + tolerance
+            reach = self._lengths * pool.lengths[start] * (1 - self._slack) + tolerance
             hopeful = np.flatnonzero(reach >= self._scores[:, -1])
             if not len(hopeful):
                 return

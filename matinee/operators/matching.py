@@ -1,13 +1,13 @@
 """For each query vector, the candidate vectors with the largest dot products.
 
 Pairs are scored inside tasks and never become rows: a task emits ``k`` rows per query. All three plans here
-are exact. They take tables of ``id`` and ``features`` and return ``id``, ``place``, ``match_id`` and
+are exact without slack. They take tables of ``id`` and ``features`` and return ``id``, ``place``, ``match_id`` and
 ``score``, with ties going to the smaller ``match_id``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,12 +31,14 @@ _Rows = pa.RecordBatch | pa.Table
 class Matcher:
     """Finds ``k`` matches per query, comparing scores at ``decimals`` places if given.
 
-    No broadcast and no task holds more than about ``max_entries`` vector entries of a side.
+    No broadcast and no task holds more than about ``max_entries`` vector entries of a side. With ``slack``, a
+    score may fall short of the true one of its place by that share, and the search ends sooner.
     """
 
     k: int = LIST_LENGTH
     decimals: int | None = None
     max_entries: int = 8_000_000
+    slack: float = 0.0
 
     def __post_init__(self) -> None:
         if self.k < 1:
@@ -47,23 +49,31 @@ class Matcher:
 
         ``barred`` has pairs of ``id`` and ``match_id`` that must not be matched, repeats allowed.
         """
+        return self.against(candidates)(queries, barred)
+
+    def against(self, candidates: DataFrame) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+        """``among_few`` for one catalog and many calls. It is measured and broadcast only here."""
         size = _count_entries(candidates)
         if size == 0:
-            return small_frame(queries.sparkSession, [], MATCHES)
+            return lambda queries, _: small_frame(queries.sparkSession, [], MATCHES)
         if size > self.max_entries:
-            return self._in_tiles(queries, candidates, barred)
-        shared = queries.sparkSession.sparkContext.broadcast(_ids_and_vectors(candidates.toArrow()))
-        max_copies = self.k if barred is None else None
+            return lambda queries, barred: self._in_tiles(queries, candidates, barred)
+        shared = candidates.sparkSession.sparkContext.broadcast(_ids_and_vectors(candidates.toArrow()))
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pool = Pool(*shared.value, max_copies)
-            for batch in batches:
-                yield self._from_pool(batch, pool)
+        def match_all(queries: DataFrame, barred: DataFrame | None) -> DataFrame:
+            max_copies = self.k if barred is None else None
 
-        queries = spread(queries, "id")
-        if barred is not None:
-            queries = queries.join(_barred_lists(barred, candidates), "id", "left")
-        return queries.mapInArrow(match, MATCHES)
+            def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                pool = Pool(*shared.value, max_copies)
+                for batch in batches:
+                    yield self._from_pool(batch, pool)
+
+            queries = spread(queries, "id")
+            if barred is not None:
+                queries = queries.join(_barred_lists(barred, candidates), "id", "left")
+            return queries.mapInArrow(match, MATCHES)
+
+        return match_all
 
     def for_few(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Match queries, which are broadcast if they are few enough, against any number of candidates."""
@@ -76,7 +86,7 @@ class Matcher:
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors = shared.value
-            leaders = Leaders(vectors, self.k, self.decimals)
+            leaders = Leaders(vectors, self.k, self.decimals, self.slack)
             for batch in batches:
                 leaders.offer(Pool(*_ids_and_vectors(batch), self.k))
             yield _as_batch(ids, leaders)
@@ -94,7 +104,7 @@ class Matcher:
         if "barred" in queries.column_names:
             barred_ids, counts = flatten(queries["barred"])
             barred = np.repeat(np.arange(len(ids)), counts), pool.positions(barred_ids)
-        leaders = Leaders(vectors, self.k, self.decimals)
+        leaders = Leaders(vectors, self.k, self.decimals, self.slack)
         leaders.offer(pool, barred)
         return _as_batch(ids, leaders)
 
@@ -102,15 +112,15 @@ class Matcher:
         """Neither side fits a task: hash both into blocks and let one task match each two blocks."""
         n_rows = pieces(_count_entries(queries), self.max_entries)
         n_columns = pieces(_count_entries(candidates), self.max_entries)
-        queries = queries.withColumn("row", _block("id", n_rows)).withColumn("column", _every_block(n_columns))
+        queries = queries.withColumn("row", block_of("id", n_rows)).withColumn("column", every_block(n_columns))
         if barred is not None:
-            by_column = _barred_lists(barred, candidates, _block("match_id", n_columns).alias("column"))
+            by_column = _barred_lists(barred, candidates, block_of("match_id", n_columns).alias("column"))
             queries = queries.join(by_column, ["id", "column"], "left")
         # Fresh names keep the two sides apart when they come from the same table.
         candidates = candidates.select(
             *(F.col(name).alias(name) for name in ("id", "features")),
-            _every_block(n_rows).alias("row"),
-            _block("id", n_columns).alias("column"),
+            every_block(n_rows).alias("row"),
+            block_of("id", n_columns).alias("column"),
         )
 
         def match(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
@@ -141,11 +151,11 @@ def _count_entries(vectors: DataFrame) -> int:
     return vectors.agg(F.sum(F.size("features"))).first()[0] or 0
 
 
-def _block(key: str, n_blocks: int) -> Column:
+def block_of(key: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
 
 
-def _every_block(n_blocks: int) -> Column:
+def every_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 

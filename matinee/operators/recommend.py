@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import length
 from matinee.operators.joins import lookup
 from matinee.operators.matching import Matcher
 from matinee.operators.model import FactorModel
 from matinee.operators.ranking import LIST_LENGTH, top_k_per
 from matinee.operators.sampling import probe_rows
-from matinee.support.scratch import materialize
 
-_PROBE_GROWTH = 8
+_PROBES = 1000
 
 
 def recommend(
@@ -42,24 +44,27 @@ def recommend_rank_one(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     return joined.select("user_id", "place", "movie_id", score, "user_factor", "movie_factor")
 
 
-def recommend_from_shortlist(
-    model: FactorModel, k: int = LIST_LENGTH, max_miss_rate: float = 0.02, n_probes: int = 2000
-) -> DataFrame:
-    """Nearly best lists, from only those movies that reach the exact lists of some probe users.
+def recommender(movies: DataFrame, k: int = LIST_LENGTH, slack: float = 0.0) -> Callable[[DataFrame], DataFrame]:
+    """A function from user vectors to their lists, which prepares the movie vectors once for all its calls."""
+    match = Matcher(k, slack=slack).against(_keyed(movies, "movie"))
+    return lambda users: match(_keyed(users, "user"), None).toDF("user_id", "place", "movie_id", "score")
+
+
+def recommend_nearly_best(model: FactorModel, k: int = LIST_LENGTH, max_miss_rate: float = 0.04) -> DataFrame:
+    """Lists that lack about ``max_miss_rate`` of the entries of the exact ones at most.
 
-    Few movies ever reach a list. The share of the probes' entries that no other probe has estimates what the
-    shortlist misses for everyone else (Good-Turing). The probes grow until that is at most
-    ``max_miss_rate``, or until they are all users and the lists are exact.
+    Every user reads the whole catalog from its longest vector down, and stops where no remaining movie could beat
+    their list by more than a slack. That slack is the largest under which the exact lists of some probe users would
+    lose no more than the allowed share.
     """
-    n_users = model.users.count()
-    while n_probes < n_users:
-        probes = FactorModel(probe_rows(model.users, "user_id", n_probes / n_users), model.movies)
-        shortlist = materialize(recommend(probes, k).groupBy("movie_id").count(), "shortlist")
-        n_single, n_entries = shortlist.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        if n_entries and n_single <= max_miss_rate * n_entries:
-            return recommend(FactorModel(model.users, model.movies.join(shortlist, "movie_id", "left_semi")), k)
-        n_probes *= _PROBE_GROWTH
-    return recommend(model, k)
+    probes = probe_rows(model.users, "user_id", _PROBES / max(model.users.count(), _PROBES))
+    entries = recommend(FactorModel(probes, model.movies), k)
+    entries = entries.withColumn("last_score", F.min("score").over(Window.partitionBy("user_id")))
+    for side, vectors in (("user", probes), ("movie", model.movies)):
+        entries = entries.join(vectors.select(f"{side}_id", length(F.col("features")).alias(side)), f"{side}_id")
+    margin = F.coalesce(1 - F.try_divide("last_score", F.col("user") * F.col("movie")), F.lit(1.0))
+    slack = entries.agg(F.percentile(margin, max_miss_rate)).first()[0] or 0.0
+    return recommender(model.movies, k, min(max(slack, 0.0), 1.0))(model.users)
 
 
 def best_audience(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:

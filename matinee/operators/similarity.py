@@ -32,36 +32,37 @@ def exact_neighbours(vectors: DataFrame, key: str, k: int = LIST_LENGTH) -> Data
 
 
 def approximate_neighbours(
-    vectors: DataFrame, key: str, k: int = LIST_LENGTH, min_recall: float = 0.87, window: int = 2000
+    vectors: DataFrame,
+    key: str,
+    k: int = LIST_LENGTH,
+    min_recall: float = 0.9,
+    window: int = 1000,
+    max_curves: int = 256,
 ) -> DataFrame:
     """``k`` near others of each of any number of vectors, at a cost that is linear in their number.
 
     The vectors are sorted along several random space-filling curves and compared within windows of each
     order. A sort keeps the tasks even, however the vectors cluster or repeat. Recall is measured against the
-    exact neighbours of a few probes, and the curves are doubled until it reaches ``min_recall`` or an exact
-    search has become the cheaper way.
+    exact neighbours of a few probes, and the curves are doubled until it reaches ``min_recall``. If ``max_curves``
+    are not enough for that, the search fails rather than give poorer lists.
     """
-    units = _unit_vectors(vectors, key)
-    count = units.count()
-    lists = truth = None
-    curves = range(_FIRST_CURVES)
-    while curves.stop * window < count:
-        found = _window_matches(units, count, curves, k, window)
-        if lists is None:
-            probes = probe_rows(units, "id", _PROBES / count)
-            lists, truth = run_together(
-                units.sparkSession,
-                [
-                    lambda: materialize(_best_distinct(found, k), "neighbours"),
-                    lambda: materialize(_without_self(Matcher(k + 1).for_few(probes, units), k), "probes"),
-                ],
-            )
-        else:
-            lists = materialize(_best_distinct(found.unionByName(lists), k), "neighbours")
-        if lists.count() == count * k and _recall(lists, truth) >= min_recall:
-            return _named(lists, key)
+    units = materialize(_unit_vectors(vectors, key), "unit-vectors")
+    count, curves = units.count(), range(_FIRST_CURVES)
+    probes = probe_rows(units, "id", _PROBES / max(count, _PROBES))
+    lists, truth = run_together(
+        units.sparkSession,
+        [
+            lambda: materialize(_best_distinct(_window_matches(units, count, curves, k, window), k), "neighbours"),
+            lambda: materialize(_without_self(Matcher(k + 1).for_few(probes, units), k), "probes"),
+        ],
+    )
+    while lists.count() < count * min(k, count - 1) or _recall(lists, truth) < min_recall:
+        if 2 * curves.stop > max_curves:
+            raise ValueError(f"{curves.stop} curves do not reach a recall of {min_recall}; widen the window")
         curves = range(curves.stop, 2 * curves.stop)
-    return _named(_without_self(Matcher(k + 1).among_few(units, units), k), key)
+        found = _window_matches(units, count, curves, k, window)
+        lists = materialize(_best_distinct(found.unionByName(lists), k), "neighbours")
+    return _named(lists, key)
 
 
 def _unit_vectors(vectors: DataFrame, key: str) -> DataFrame:
@@ -115,4 +116,4 @@ def _best_distinct(matches: DataFrame, k: int) -> DataFrame:
 def _recall(lists: DataFrame, truth: DataFrame) -> float:
     bars = truth.groupBy("id").agg(F.min("score").alias("bar"))
     is_hit = F.col("score") >= F.col("bar") - 10.0**-_COSINE_DECIMALS
-    return lists.join(bars, "id").agg(F.avg(is_hit.cast("double"))).first()[0] or 0.0
+    return lists.join(bars, "id").agg(F.coalesce(F.avg(is_hit.cast("double")), F.lit(1.0))).first()[0]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from matinee import schemas
 from matinee.operators.matching import Matcher
 from matinee.operators.model import FactorModel
-from matinee.operators.recommend import nth_user, recommend_from_shortlist, recommend_rank_one
+from matinee.operators.recommend import nth_user, recommend_nearly_best, recommend_rank_one, recommender
 from matinee.operators.similarity import approximate_neighbours, exact_neighbours
 from tests import brute_force
-from tests.helpers import assert_nearly_best, assert_rows, frame, physical_plan, rows_of, vectors_of
+from tests.helpers import assert_nearly_best, assert_rows, fail, frame, physical_plan, rows_of, vectors_of
 
 MATCHERS = pytest.mark.parametrize("matcher", [Matcher(), Matcher(max_entries=20)], ids=["broadcast", "tiles"])
 
@@ -68,14 +68,18 @@ def test_rank_one_lists_follow_the_sign_of_the_user(odd):
     assert_rows(recommend_rank_one(model, 3).drop("user_factor", "movie_factor"), expected)
 
 
-def test_a_shortlist_grows_until_it_misses_little(spark):
+def test_a_search_that_stops_early_misses_little_and_keeps_its_bound(spark):
     random = np.random.default_rng(1)
     users, movies = random.normal(size=(3000, 3)), random.normal(size=(400, 3))
     model = FactorModel(
         vector_table(spark, schemas.USER_FACTORS, users), vector_table(spark, schemas.MOVIE_FACTORS, movies)
     )
-    lists = recommend_from_shortlist(model, n_probes=5)
+    lists = recommend_nearly_best(model)
     assert_nearly_best(lists, dict(enumerate(users)), dict(enumerate(movies)), min_hits=0.95)
+    on_sphere = vector_table(spark, schemas.MOVIE_FACTORS, movies / np.linalg.norm(movies, axis=1, keepdims=True))
+    searches = (recommender(on_sphere, slack=slack) for slack in (0.15, 0.0))
+    near, exact = (np.array(sorted(rows_of(search(model.users))))[:, 3] for search in searches)
+    assert (near < exact).any() and (near >= 0.85 * exact).all()
 
 
 def test_approximate_neighbours_cope_with_a_third_of_equal_vectors(spark):
@@ -84,8 +88,16 @@ def test_approximate_neighbours_cope_with_a_third_of_equal_vectors(spark):
     units = dict(enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
     with_a_zero = vector_table(spark, schemas.USER_FACTORS, np.vstack([vectors, np.zeros(6)]))
     neighbours = approximate_neighbours(with_a_zero, "user_id", window=40)
-    assert "MapInArrow" not in physical_plan(neighbours), "the exact search took over"
     assert_nearly_best(neighbours, units, units, min_hits=0.8)
+    with pytest.raises(ValueError, match="do not reach a recall"):
+        approximate_neighbours(with_a_zero, "user_id", window=6, max_curves=4)
+
+
+@pytest.mark.parametrize("n_vectors", [1, 3])
+def test_a_handful_of_vectors_takes_the_same_search(spark, monkeypatch, n_vectors):
+    monkeypatch.setattr(Matcher, "against", fail)
+    neighbours = approximate_neighbours(vector_table(spark, schemas.USER_FACTORS, np.eye(n_vectors)), "user_id")
+    assert neighbours.count() == n_vectors * (n_vectors - 1)
 
 
 def test_equal_directions_are_neighbours_but_no_vector_is_its_own(spark):
