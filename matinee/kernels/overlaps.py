@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from matinee.kernels.arrays import flatten
 
@@ -46,10 +47,18 @@ def count_overlaps(baskets: pa.Table) -> Iterator[tuple[int, int, Overlaps]]:
         yield movie_id, size, Overlaps(ids[present], sizes[present], shared)
 
 
-def add_overlaps(partial: pa.Table) -> Overlaps:
-    """The total of one movie's overlaps as counted among different users."""
-    ids, sizes, slots, _ = _distinct(partial["ids"], partial["sizes"])
-    return Overlaps(ids, sizes, np.bincount(slots, flatten(partial["shared"])[0]).astype(np.int64))
+def add_overlaps(partial: pa.Table, shelf: pa.Table) -> Iterator[tuple[int, int, Overlaps]]:
+    """The same from counts among different users. ``shelf`` has the ``ids`` and ``sizes`` of all neighbours."""
+    partial = partial.sort_by("movie_id")
+    ids, sizes, (shared, lengths) = flatten(shelf["ids"])[0], flatten(shelf["sizes"])[0], flatten(partial["shared"])
+    slots = np.asarray(pc.index_in(pc.list_flatten(partial["ids"]), pa.array(ids)))
+    movie_ids, firsts = np.unique(partial["movie_id"], return_index=True)
+    cuts = (np.cumsum(lengths) - lengths)[firsts[1:]]
+    by_movie = zip(movie_ids, np.asarray(partial["size"])[firsts], np.split(slots, cuts), np.split(shared, cuts))
+    for movie_id, size, own_slots, own_shared in by_movie:
+        totals = np.bincount(own_slots, own_shared).astype(np.int64)
+        present = np.flatnonzero(totals)
+        yield movie_id, size, Overlaps(ids[present], sizes[present], totals[present])
 
 
 def _tally(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:

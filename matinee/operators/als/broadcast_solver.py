@@ -23,6 +23,7 @@ _RATINGS_PER_TASK = (200_000, 16_000_000)
 _SUMS_PER_SHARD = 4_000_000
 
 _SHARDS = "shard INT, matrix BINARY"
+_SUMS = f"{_SHARDS}, touched BINARY"
 _PARTIAL_ERRORS = "fit BIGINT, period BIGINT, n_scored DOUBLE, total_error DOUBLE"
 
 
@@ -66,7 +67,7 @@ class BroadcastSolver(Solver):
         n_shards = min(n_movies, pieces(n_sums, _SUMS_PER_SHARD))
         settings, shared = self._share(fits)
         sums = self._blocks.mapInArrow(
-            lambda blocks: _sum_by_movie(blocks, settings, shared.value, n_movies, n_shards), _SHARDS
+            lambda blocks: _sum_by_movie(blocks, settings, shared.value, n_movies, n_shards), _SUMS
         )
         try:
             shards = _solved_shards(sums, settings, n_shards)
@@ -101,13 +102,17 @@ class BroadcastSolver(Solver):
 def _sum_by_movie(
     blocks: Iterator[pa.RecordBatch], fits: Sequence[Fit], matrices: Sequence, n_movies: int, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    sums = [np.zeros((n_movies, sums_width(fit.rank))) for fit in fits]
+    """Per shard, which of its movies the task's users have rated, and the sums of only those."""
+    sums, touched = [np.zeros((n_movies, sums_width(fit.rank))) for fit in fits], np.zeros(n_movies, bool)
     for block in unpack(blocks):
+        touched[block.movie_slots] = True
         for fit, movies, total in zip(fits, matrices, sums):
             known = block.through(fit.last_period)
             users = known.start_vectors(fit.rank) if movies is None else known.user_vectors(movies, fit.reg)
             total[block.movie_slots] += known.movie_sums(users)
-    yield _shard_batch(dict(enumerate(np.array_split(np.hstack(sums), n_shards))))
+    masks = np.array_split(touched, n_shards)
+    shards = [shard[mask] for shard, mask in zip(np.array_split(np.hstack(sums), n_shards), masks)]
+    yield _shard_batch(dict(enumerate(shards))).append_column("touched", pa.array([mask.tobytes() for mask in masks]))
 
 
 def _solved_shards(sums: DataFrame, fits: Sequence[Fit], n_shards: int) -> pa.Table:
@@ -122,8 +127,11 @@ def _solve_movies(batches: Iterable[pa.RecordBatch], fits: Sequence[Fit]) -> Ite
     widths = [sums_width(fit.rank) for fit in fits]
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for shard, packed in zip(batch["shard"].to_pylist(), batch["matrix"]):
-            totals[shard] = totals.get(shard, 0) + np.frombuffer(packed.as_buffer()).reshape(-1, sum(widths))
+        for shard, packed, mask in zip(batch["shard"].to_pylist(), batch["matrix"], batch["touched"]):
+            touched = np.frombuffer(mask.as_buffer(), bool)
+            if shard not in totals:
+                totals[shard] = np.zeros((len(touched), sum(widths)))
+            totals[shard][touched] += np.frombuffer(packed.as_buffer()).reshape(-1, sum(widths))
     for shard, total in totals.items():
         solved = [solve(sums, fit.rank, fit.reg) for fit, sums in zip(fits, _columns(total, widths))]
         yield _shard_batch({shard: np.hstack(solved)})

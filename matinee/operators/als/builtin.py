@@ -1,22 +1,23 @@
-"""``pyspark.ml``'s own ALS on 64-bit ids, for use with other ``pyspark.ml`` tools."""
+"""Factor models as ``pyspark.ml`` pipelines, for use with other ``pyspark.ml`` tools.
+
+``pyspark.ml``'s own solver keeps all ratings of an id in one task, so the vectors come from ``fitting`` instead,
+which minimizes the same loss.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.recommendation import ALS
+from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.als.fitting import Settings
 from matinee.operators.joins import lookup
 from matinee.operators.model import FactorModel
 from matinee.operators.ordering import number_rows
-from matinee.support.scratch import new_folder
 
 _MAX_NUMBER = 2**31 - 1
-_RATINGS_PER_BLOCK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -45,29 +46,19 @@ class NumberedModel:
         )
 
 
-def fit_builtin(ratings: DataFrame, settings: Settings, seed: int = 42) -> NumberedModel:
-    """Number the users and movies densely and fit a one-stage ML pipeline to their ratings."""
-    spark, n_ratings = ratings.sparkSession, ratings.count()
-    if n_ratings == 0:
-        raise ValueError("there are no ratings to fit a pyspark.ml model to")
-    users, movies = (
-        number_rows(ratings.select(f"{side}_id").distinct(), [f"{side}_id"], side) for side in ("user", "movie")
-    )
+def as_pipeline(model: FactorModel) -> NumberedModel:
+    """Number a model's users and movies densely and make a one-stage ML pipeline of their vectors."""
+    users, movies = number_rows(model.users, ["user_id"], "user"), number_rows(model.movies, ["movie_id"], "movie")
     if max(users.count(), movies.count()) > _MAX_NUMBER:
-        raise ValueError("pyspark.ml cannot number this many ids; use matinee.operators.als.fitting")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
-    als = ALS(
-        rank=settings.rank,
-        regParam=settings.reg,
-        maxIter=settings.iterations,
-        userCol="user",
-        itemCol="movie",
-        coldStartStrategy="drop",
-        seed=seed,
-    ).setNumBlocks(max(4, n_ratings // _RATINGS_PER_BLOCK))
-    numbered = _with_numbers(ratings.select("user_id", "movie_id", "rating"), users, movies)
-    return NumberedModel(Pipeline(stages=[als]).fit(numbered), users, movies)
+        raise ValueError("pyspark.ml cannot number this many ids")
+    sides = (
+        vectors.selectExpr(f"INT(`{side}`) AS id", "CAST(features AS ARRAY<FLOAT>) AS features")._jdf
+        for side, vectors in (("user", users), ("movie", movies))
+    )
+    # PySpark has no constructor for a model from given vectors, so its Java class is asked for one.
+    stage = ALSModel(users.sparkSession._jvm.org.apache.spark.ml.recommendation.ALSModel("als", model.rank, *sides))
+    stage.setUserCol("user").setItemCol("movie").setColdStartStrategy("drop")
+    return NumberedModel(PipelineModel([stage]), users.drop("features"), movies.drop("features"))
 
 
 def _with_numbers(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

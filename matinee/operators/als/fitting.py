@@ -97,7 +97,12 @@ def learning_curve(train: DataFrame, test: DataFrame, settings: Settings, tolera
 def new_user_sums(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """The least-squares ``sums`` of the users that the model lacks, over their ratings of its movies."""
     unknown = lookup(ratings.select(*RATING_COLUMNS), model.users.select("user_id"), "user_id", "left_anti")
-    usable = lookup(unknown, model.movies, "movie_id", "inner")
+    return user_sums(unknown, model)
+
+
+def user_sums(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """The same for all users of ``ratings``."""
+    usable = lookup(ratings, model.movies, "movie_id", "inner")
     return usable.groupBy("user_id").agg(rating_sums(model.rank).alias("sums"))
 
 

@@ -6,13 +6,14 @@ a basket of movies, and tasks add baskets into counters. The work is cut three w
 * users into *cohorts*, so that a task reads a bounded share of the ratings, however popular a movie is;
 * movies into *shelves*, so that a basket and a counter are bounded, however active a user is. Shelves fill in
   order of popularity, which leaves most users with one or two baskets however long the catalog's tail is;
-* the movies asked about into a few *shards*, where the cohorts alone would leave cores idle.
+* the movies asked about into *shards*, so that no task squares a whole basket, however large the table is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,13 @@ from matinee.operators.joins import lookup
 from matinee.operators.ordering import number_rows
 from matinee.operators.ranking import LIST_LENGTH, top_k_per
 from matinee.support.scratch import materialize
-from matinee.support.sizing import measured, pieces, task_count
-
-_COUNTS = (
-    "movie_id BIGINT, size BIGINT, shelf BIGINT, cohort BIGINT, "
-    "ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, shared ARRAY<BIGINT>"
-)
-_MIN_LINKS_PER_TASK = 10_000
-_MAX_SHARDS = 16
+from matinee.support.sizing import measured, pieces
+
+_COUNTS = "movie_id BIGINT, size BIGINT, shelf BIGINT, cohort BIGINT, ids ARRAY<BIGINT>, shared ARRAY<BIGINT>"
+_N_SHARDS = 8
 _COHORTS_PER_MERGE = 64
 _COUNTS_PER_BATCH = 500_000
+_COUNTS_PER_MERGE = 8_000_000
 
 
 def co_rated(
@@ -42,30 +40,30 @@ def co_rated(
     sizes = measured(links.groupBy("movie_id").agg(F.count("*").alias("size")), "audiences")
     n_movies, n_links = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     n_cohorts = pieces(n_links, links_per_cohort)
-    n_tasks = task_count(ratings.sparkSession, n_links, _MIN_LINKS_PER_TASK, links_per_cohort)
-    n_shards = min(_MAX_SHARDS, pieces(n_tasks, n_cohorts))
 
     movies = _shelved(sizes, n_movies, movies_per_shelf)
-    counts = _count(lookup(links, movies, "movie_id", "inner"), n_cohorts, n_shards, k)
+    counts = _count(lookup(links, movies, "movie_id", "inner"), n_cohorts, k)
     while n_cohorts > 1:
+        n_counts = n_movies * min(n_movies, movies_per_shelf) * min(n_cohorts, _COHORTS_PER_MERGE)
         n_cohorts = pieces(n_cohorts, _COHORTS_PER_MERGE)
-        counts = _merge(counts, n_cohorts, k)
+        counts = _merge(counts, movies, pieces(n_counts, _COUNTS_PER_MERGE), n_cohorts, k)
 
-    neighbours = F.inline(F.arrays_zip(*Overlaps._fields)).alias("neighbour_id", "neighbour_size", "n_shared")
+    pairs = counts.select("movie_id", "size", F.inline(F.arrays_zip("ids", "shared")).alias("neighbour_id", "n_shared"))
+    pairs = lookup(measured(pairs, "closest"), sizes.toDF("neighbour_id", "neighbour_size"), "neighbour_id")
     similarity = F.col("n_shared") / (F.col("size") + F.col("neighbour_size") - F.col("n_shared"))
-    pairs = counts.select("movie_id", "size", neighbours).withColumn("similarity", similarity)
-    ranked = top_k_per(pairs, ["movie_id"], [F.desc("similarity"), "neighbour_id"], k)
+    order = [F.desc("similarity"), "neighbour_id"]
+    ranked = top_k_per(pairs.withColumn("similarity", similarity), ["movie_id"], order, k)
     return ranked.select("movie_id", "place", "neighbour_id", "n_shared", "similarity")
 
 
 def _shelved(sizes: DataFrame, n_movies: int, movies_per_shelf: int) -> DataFrame:
     if n_movies <= movies_per_shelf:
-        return sizes.withColumn("shelf", F.lit(0))
+        return sizes.withColumn("shelf", F.lit(0).cast("bigint"))
     ranked = number_rows(sizes, [F.desc("size"), "movie_id"], "position")
     return ranked.select("movie_id", "size", F.floor((F.col("position") - 1) / movies_per_shelf).alias("shelf"))
 
 
-def _count(links: DataFrame, n_cohorts: int, n_shards: int, k: int) -> DataFrame:
+def _count(links: DataFrame, n_cohorts: int, k: int) -> DataFrame:
     """Each movie's overlaps per shelf and cohort."""
 
     def baskets(prefix: str, *parts: Column | str) -> DataFrame:
@@ -78,10 +76,10 @@ def _count(links: DataFrame, n_cohorts: int, n_shards: int, k: int) -> DataFrame
         yield from _as_batches(count_overlaps(tile), tile, k if n_cohorts == 1 else None)
 
     # For any two shelves, each task has one cohort and shard.
-    n_tasks = n_cohorts * n_shards
-    task = F.pmod(F.col("cohort") * n_shards + F.col("shard") + F.hash("own_shelf", "shelf"), F.lit(n_tasks))
+    n_tasks = n_cohorts * _N_SHARDS
+    task = F.pmod(F.col("cohort") * _N_SHARDS + F.col("shard") + F.hash("own_shelf", "shelf"), F.lit(n_tasks))
     return (
-        baskets("own_", F.col("shelf").alias("own_shelf"), _part("movie_id", n_shards).alias("shard"))
+        baskets("own_", F.col("shelf").alias("own_shelf"), _part("movie_id", _N_SHARDS).alias("shard"))
         .join(baskets("", "shelf").hint("merge"), "user_id")
         .withColumn("cohort", _part("user_id", n_cohorts))
         .withColumn("task", task.cast("int"))
@@ -91,32 +89,48 @@ def _count(links: DataFrame, n_cohorts: int, n_shards: int, k: int) -> DataFrame
     )
 
 
-def _merge(counts: DataFrame, n_cohorts: int, k: int) -> DataFrame:
-    """Add up the counts of a bounded number of cohorts at a time, leaving ``n_cohorts``."""
+def _merge(counts: DataFrame, movies: DataFrame, n_blocks: int, n_cohorts: int, k: int) -> DataFrame:
+    """Add up the counts of a block of movies and a bounded number of cohorts at a time, leaving ``n_cohorts``.
+
+    Counts travel without their neighbours' sizes. Each group gets those of its shelf once.
+    """
 
-    def add(partial: pa.Table) -> pa.Table:
-        total = partial["movie_id"][0].as_py(), partial["size"][0].as_py(), add_overlaps(partial)
-        return pa.Table.from_batches(_as_batches([total], partial, k if n_cohorts == 1 else None))
+    def add(partial: pa.Table, shelf: pa.Table) -> pa.Table:
+        totals = _as_batches(add_overlaps(partial, shelf), partial, k if n_cohorts == 1 else None)
+        return pa.Table.from_batches(totals) if len(partial) else pa.table({})
 
-    fewer = counts.withColumn("cohort", F.col("cohort") % n_cohorts)
-    return fewer.groupBy("movie_id", "shelf", "cohort").applyInArrow(add, _COUNTS)
+    shelves = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "size")).alias("entries"))
+    shelves = shelves.select("shelf", F.col("entries.movie_id").alias("ids"), F.col("entries.size").alias("sizes"))
+    for name, count in (("block", n_blocks), ("cohort", n_cohorts)):
+        shelves = shelves.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))))
+    fewer = counts.withColumns({"cohort": F.col("cohort") % n_cohorts, "block": _part("movie_id", n_blocks)})
+    group = ["shelf", "block", "cohort"]
+    return fewer.groupBy(group).cogroup(shelves.groupBy(group)).applyInArrow(add, _COUNTS)
 
 
 def _as_batches(
     movies: Iterable[tuple[int, int, Overlaps]], group: pa.Table, k: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Rows of counts for the shelf and cohort of ``group``. Complete counts are cut to the ``k`` closest."""
-    origin = {name: group[name][0].as_py() for name in ("shelf", "cohort")}
     rows, n_counts = [], 0
     for movie_id, size, overlaps in movies:
         kept = overlaps if k is None else overlaps.closest(movie_id, size, k)
-        rows.append({"movie_id": movie_id, "size": size, **origin, **kept._asdict()})
+        rows.append((movie_id, size, kept.ids, kept.shared))
         n_counts += len(kept.ids)
         if n_counts >= _COUNTS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows)
+            yield _as_batch(rows, group)
             rows, n_counts = [], 0
     if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+        yield _as_batch(rows, group)
+
+
+def _as_batch(rows: list[tuple[int, int, np.ndarray, np.ndarray]], group: pa.Table) -> pa.RecordBatch:
+    movie_ids, sizes, ids, shared = zip(*rows)
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    origin = {name: pa.repeat(group[name][0], len(rows)) for name in ("shelf", "cohort")}
+    lists = {"ids": np.concatenate(ids), "shared": np.concatenate(shared)}
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
+    return pa.record_batch({"movie_id": np.array(movie_ids), "size": np.array(sizes), **origin, **lists})
 
 
 def _part(key: str, n_parts: int) -> Column:

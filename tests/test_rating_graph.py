@@ -2,7 +2,7 @@
 
 import pytest
 
-from matinee.operators import co_rating
+from matinee.operators import co_rating, components
 from matinee.operators.components import rating_components
 from tests import brute_force
 from tests.helpers import assert_rows, frame, rows_of
@@ -10,7 +10,9 @@ from tests.helpers import assert_rows, frame, rows_of
 LINKS = "user_id BIGINT, movie_id BIGINT"
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_a_long_chain_is_one_component(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", edges_per_task)
     chain = [(link // 2, (link + 1) // 2) for link in range(300)]
     assert_rows(rating_components(frame(spark, LINKS, chain)), brute_force.components(chain))
 
@@ -25,3 +27,15 @@ def test_overlaps_stay_exact_however_the_work_is_cut(odd, monkeypatch, links_per
     monkeypatch.setattr(co_rating, "_COHORTS_PER_MERGE", 2)
     neighbours = co_rating.co_rated(odd.ratings, 3, links_per_cohort, movies_per_shelf)
     assert_rows(neighbours, brute_force.co_rated(rows_of(odd.ratings), 3))
+
+
+def test_no_task_squares_the_basket_of_a_user_with_a_third_of_the_rows(spark, monkeypatch):
+    links, count_overlaps = [(0, movie) for movie in range(200)], co_rating.count_overlaps
+    links += [(1 + link // 2, link % 199) for link in range(400)]
+
+    def within_bounds(baskets):
+        assert max(len(own) for own in baskets["own_ids"]) <= 200 / 5
+        return count_overlaps(baskets)
+
+    monkeypatch.setattr(co_rating, "count_overlaps", within_bounds)
+    assert_rows(co_rating.co_rated(frame(spark, LINKS, links), 3), brute_force.co_rated(links, 3))
