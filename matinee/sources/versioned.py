@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from matinee.support.files import SharedPath
 from matinee.support.frames import small_frame
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+COMPLETE = "_SUCCESS"
+
+_CHANGES, _PACK, _SNAPSHOT = "changes", "pack", "snapshot"
 
 
 class _Part(NamedTuple):
@@ -27,7 +30,7 @@ class VersionedTable:
     A version is written at most once, so a micro-batch that is replayed after a failure changes nothing.
     ``combine`` reduces the rows of several versions to the table's rows, for example to the latest row or
     the total of each key. An update then costs as much as its own rows, however large the table is.
-    Folders older than the newest snapshot are no longer opened; a retention rule may expire them.
+    Changes up to the newest snapshot or pack are no longer opened; a retention rule may expire them.
     """
 
     spark: SparkSession
@@ -49,36 +52,54 @@ class VersionedTable:
         self._write(rows, _SNAPSHOT, version)
 
     def compact(self) -> None:
-        """Store the present content as a snapshot, so that readers have less to combine."""
-        if end := self.next_version():
-            self.replace(self.read(before=end), end - 1)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before version ``before``."""
-        parts = list(self._live_parts(before))
+        """Leave readers fewer folders to open.
+
+        A table that combines its rows is stored as a snapshot. One that only grows has just its latest changes
+        put together as a pack, so compacting it never rewrites the earlier rows.
+        """
+        changes = list(takewhile(lambda part: part.kind == _CHANGES, self._live_parts()))
+        if changes and self.combine:
+            self.replace(self.read(before=changes[0].version + 1), changes[0].version)
+        elif changes:
+            self._write(self._scan(changes), _PACK, changes[0].version)
+
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The table as it is now or was before version ``before``, without the parts older than version ``since``."""
+        parts = list(takewhile(lambda part: part.version >= since, self._live_parts(before)))
+        rows = self._scan(parts)
+        return self.combine(rows) if self.combine and parts and parts[0].kind != _SNAPSHOT else rows
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
-        rows = reader.load([part.path for part in parts])
-        return rows if self.combine is None or parts[0].kind == _SNAPSHOT else self.combine(rows)
+        return reader.load([part.path for part in parts])
 
-    def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
-        """The complete parts, from the newest back to a snapshot."""
-        for folder in SharedPath(self.spark, self.path).glob(f"*-{{{_CHANGES},{_SNAPSHOT}}}"):
+    def _live_parts(self, before: int | None = None, kinds: str = f"{_CHANGES},{_PACK}") -> Iterator[_Part]:
+        """The complete parts, from the newest back to a snapshot. A pack stands for the changes before it."""
+        for folder in SharedPath(self.spark, self.path).glob(f"*-{{{kinds},{_SNAPSHOT}}}"):
             number, kind = folder.rsplit("/", 1)[1].split("-")
-            if (before is None or int(number) < before) and self._marker(folder).exists():
+            if (before is None or int(number) < before) and _marker(self.spark, folder).exists():
                 yield _Part(int(number), kind, folder)
+                if kind == _PACK and kinds != _PACK:
+                    yield from self._live_parts(int(number), _PACK)
+                    return
                 if kind == _SNAPSHOT:
                     return
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         folder = f"{self.path}/{self.next_version() if version is None else version:09d}-{kind}"
-        marker = self._marker(folder)
-        if marker.exists():
-            return
-        rows.write.format(self.format).options(**self.options).mode("overwrite").save(folder)
+        write_once(self.spark, rows.write.format(self.format).options(**self.options), folder)
+
+
+def write_once(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Write a folder and mark it as complete, unless it is that already."""
+    marker = _marker(spark, folder)
+    if not marker.exists():
+        writer.mode("overwrite").save(folder)
         if not marker.exists():  # Some clusters turn Spark's own marker off.
             marker.write_json({})
 
-    def _marker(self, folder: str) -> SharedPath:
-        return SharedPath(self.spark, f"{folder}/_SUCCESS")
+
+def _marker(spark: SparkSession, folder: str) -> SharedPath:
+    return SharedPath(spark, f"{folder}/{COMPLETE}")

@@ -12,42 +12,45 @@ from matinee.operators.model import FactorModel
 from matinee.operators.popularity import default_list, rating_counts
 from matinee.operators.ranking import LIST_LENGTH, latest_per_key
 from matinee.operators.requests import invalid_messages, reported_ratings
+from matinee.sources.bucketed import UpsertTable
 from matinee.sources.topics import Topic
 from matinee.sources.versioned import VersionedTable
 from matinee.streaming.consumer import Consumer, StreamJob
 from matinee.support.frames import cached
+from matinee.support.sizing import pieces
 from matinee.support.threads import run_together
 
 REPORTED_RATINGS = f"{schemas.RATINGS}, message_id BIGINT"
+RATING_BUCKETS = 24
 
 # Tables that begin with warehouse content hold it as this version, and batch n as version n + 1.
 _START = 0
 
 
-def upsert_ratings(topic: Topic, start: DataFrame, consumer: Consumer) -> StreamJob:
+def upsert_ratings(topic: Topic, start: DataFrame, consumer: Consumer, n_buckets: int = RATING_BUCKETS) -> StreamJob:
     """Keep each user's latest rating of each movie in ``ratings``, which begins as ``start``.
 
     Within a second, the later message wins, and any message beats a warehouse row. The winner is chosen by
-    these values alone, so a late message never replaces a newer rating.
+    these values alone, so a late message never replaces a newer rating. The table's buckets take turns in being
+    compacted, so no batch waits for more than one of them; a larger table calls for more buckets.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["user_id", "movie_id"], ["rated_at", "message_id", "rating"])
-
-    ratings = consumer.table("ratings", REPORTED_RATINGS, latest)
+    key, precedence = ["user_id", "movie_id"], ["rated_at", "message_id", "rating"]
+    ratings = UpsertTable(consumer.spark, consumer.path("ratings"), REPORTED_RATINGS, key, precedence, n_buckets)
     quarantine = consumer.table("quarantine", schemas.MESSAGES)
-    ratings.add(start.withColumn("message_id", F.lit(None).cast("bigint")), _START)
+    ratings.begin(start.withColumn("message_id", F.lit(None).cast("bigint")))
 
     def upsert(messages: DataFrame, number: int) -> None:
         run_together(
             consumer.spark,
             [
-                lambda: ratings.add(reported_ratings(messages), number + 1),
+                lambda: ratings.add(reported_ratings(messages), number),
                 lambda: quarantine.add(invalid_messages(messages), number),
             ],
         )
+        if (number + 1) % pieces(consumer.compact_every, n_buckets) == 0:
+            ratings.compact()
 
-    return StreamJob(consumer.for_each_batch(topic.stream(), upsert, [ratings]), ratings.read)
+    return StreamJob(consumer.for_each_batch(topic.stream(), upsert, [quarantine]), ratings.read)
 
 
 def refresh_default_list(

@@ -33,4 +33,4 @@ def load_files(inbox: TextDelivery, feed: Feed, consumer: Consumer) -> StreamJob
             ],
         )
 
-    return StreamJob(consumer.for_each_batch(inbox.stream(feed), load), typed.read)
+    return StreamJob(consumer.for_each_batch(inbox.stream(feed), load, [typed, quarantine]), typed.read)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee import schemas
 from matinee.operators.evaluation import compare
 from matinee.operators.quality import STAR_SCALE
-from matinee.operators.requests import reported_ratings
+from matinee.operators.requests import decode_messages, reported_ratings
 from matinee.operators.time_split import RATING_COLUMNS, TimeSplit
 from matinee.plans.training import refit_and_save
 from matinee.sources.models import ModelRegistry, SavedModel
@@ -17,32 +20,47 @@ from matinee.streaming.feedback import REPORTED_RATINGS
 from matinee.support.frames import cached, small_frame, union_all
 
 DECISIONS = (
-    "refit_no BIGINT, live_model STRING, candidate_model STRING, n_train BIGINT, n_holdout BIGINT, "
-    "n_common BIGINT, live_rmse DOUBLE, candidate_rmse DOUBLE, promoted BOOLEAN"
+    "refit_no BIGINT, live_model STRING, candidate_model STRING, n_train BIGINT, n_holdout BIGINT, n_unused BIGINT, "
+    "n_quarantined BIGINT, n_common BIGINT, live_rmse DOUBLE, candidate_rmse DOUBLE, promoted BOOLEAN"
 )
+MIN_COMMON = 100
 
 
 def retrain(
-    topic: Topic, ratings: DataFrame, registry: ModelRegistry, consumer: Consumer, train_share: float = 0.8
+    topic: Topic,
+    ratings: DataFrame,
+    registry: ModelRegistry,
+    consumer: Consumer,
+    train_share: float = 0.8,
+    min_common: int = MIN_COMMON,
+    on_refit: Callable[[], None] = lambda: None,
 ) -> StreamJob:
     """Refit once per batch and promote the candidate if it beats the live model; the result is the decisions.
 
     This is a query of its own, meant for a long ``interval`` such as some hours, and it meets the serving job
-    only in the registry, so no request waits for a fit. The newest ratings of the batch are held out. Neither
-    model has seen them, and they join the training rows of the next refit. Anyone can send a message, so
-    ratings outside the star scale are not learnt from: a single absurd one would spoil every later candidate.
+    only in the registry, so no request waits for a fit. ``on_refit`` is called when a fit begins.
+
+    The newest ratings of the batch are held out. Neither model has seen them, and they join the training rows of
+    the next refit. A candidate must win on at least ``min_common`` of them, and it keeps the vectors of the live
+    users whom no rating reaches, so nobody loses their list.
+
+    A single absurd rating would spoil every later candidate. So ratings outside the star scale go to
+    ``warehouse_quarantine`` or, like invalid messages, to ``quarantine``. Each decision accounts for all rows so far:
+    trained on, held out, left between the two by the split, or quarantined.
     """
-    spark = consumer.spark
+    spark, is_plausible = consumer.spark, F.col("rating").between(min(STAR_SCALE), max(STAR_SCALE))
     streamed = consumer.table("streamed_ratings", REPORTED_RATINGS)
+    quarantine = consumer.table("quarantine", schemas.MESSAGES)
+    warehouse_quarantine = consumer.table("warehouse_quarantine", schemas.RATINGS)
     decisions = consumer.table("decisions", DECISIONS)
-    is_plausible = F.col("rating").between(min(STAR_SCALE), max(STAR_SCALE))
 
-    def try_candidate(number: int, name: str, batch: TimeSplit) -> dict:
+    def try_candidate(number: int, name: str, batch: TimeSplit, n_fresh: int) -> dict:
         live_name, live_place = registry.live()
         live = live_place.load(spark)
-        parts = ratings, streamed.read(before=number), batch.train
+        parts = ratings.where(is_plausible), streamed.read(before=number), batch.train
         train = union_all(part.select(*RATING_COLUMNS) for part in parts)
-        candidate = refit_and_save(train, live, SavedModel(consumer.path(name)))
+        on_refit()
+        candidate = refit_and_save(train, live, SavedModel(consumer.path(name)), keep_users=True)
         old, new = compare({"live": live, "candidate": candidate}, batch.test)
         return {
             "refit_no": number + 1,
@@ -50,21 +68,26 @@ def retrain(
             "candidate_model": name,
             "n_train": train.count(),
             "n_holdout": batch.n_test,
+            "n_unused": n_fresh - batch.n_train - batch.n_test,
+            "n_quarantined": quarantine.read().count() + warehouse_quarantine.read().count(),
             "n_common": new.n_common,
             "live_rmse": old.rmse,
             "candidate_rmse": new.rmse,
-            "promoted": new.is_best,
+            "promoted": new.is_best and new.n_common >= min_common,
         }
 
     def handle(messages: DataFrame, number: int) -> None:
         name = f"{consumer.name}-{number + 1}"
         # The decision is stored before it is acted on, so a replayed batch never refits a model that is live.
         if decisions.next_version() <= number:
+            unusable = decode_messages(messages).where(~(F.col("is_valid") & is_plausible))
+            quarantine.add(unusable.select(*messages.columns), number)
+            warehouse_quarantine.replace(ratings.where(~is_plausible), number)
             with cached(reported_ratings(messages).where(is_plausible)) as fresh:
                 streamed.add(fresh, number)
-                decision = try_candidate(number, name, TimeSplit(fresh, train_share))
+                decision = try_candidate(number, name, TimeSplit(fresh, train_share), fresh.count())
             decisions.add(small_frame(spark, [decision], DECISIONS), number)
         if not decisions.read().where(f"refit_no = {number + 1} AND promoted").isEmpty():
             registry.promote(name, SavedModel(consumer.path(name)))
 
-    return StreamJob(consumer.for_each_batch(topic.stream(), handle), decisions.read)
+    return StreamJob(consumer.for_each_batch(topic.stream(), handle, [streamed, quarantine, decisions]), decisions.read)

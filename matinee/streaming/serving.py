@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from matinee import schemas
 from matinee.operators.joins import lookup
 from matinee.operators.model import FactorModel
 from matinee.operators.ranking import LIST_LENGTH
-from matinee.operators.recommend import recommend, with_titles
+from matinee.operators.recommend import recommend, recommender, with_titles
 from matinee.operators.requests import answer_requests, readable_requests, unreadable_requests
+from matinee.sources.bucketed import LookupTable
 from matinee.sources.keyed_store import KeyedStore
-from matinee.sources.models import ModelRegistry
+from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.topics import Topic
+from matinee.sources.versioned import VersionedTable
 from matinee.streaming.consumer import Consumer, StreamJob
 from matinee.support.frames import cached
-from matinee.support.scratch import materialize
 from matinee.support.threads import run_together
 
 ANSWERS = "message_id BIGINT, user_id BIGINT, route STRING, place INT, movie_id BIGINT, score DOUBLE, title STRING"
@@ -27,6 +29,12 @@ MODEL_ANSWERS = "message_id BIGINT, place INT, user_id BIGINT, model_name STRING
 CACHED_LISTS = f"{schemas.LISTS}, n_requests BIGINT, last_message_id BIGINT"
 
 
+def personal_lists(model: FactorModel, movies: DataFrame, k: int = LIST_LENGTH) -> LookupTable:
+    """The titled lists of all the model's users, stored so that a batch reads only the buckets of its own users."""
+    with cached(model.users) as users:
+        return LookupTable(with_titles(recommend(FactorModel(users, model.movies), k), movies), "user_id", users.count())
+
+
 def serve_lists(
     topic: Topic,
     model: FactorModel,
@@ -37,16 +45,16 @@ def serve_lists(
 ) -> StreamJob:
     """Give the model's users their own titled list and everyone else the default list.
 
-    Personal lists are computed once, so a batch is a single join. The default list is read for each batch,
-    so another job may keep it fresh.
+    Personal lists are computed once, so a batch is a single join with the buckets of its users. The default
+    list is read for each batch, so another job may keep it fresh.
     """
-    lists = materialize(with_titles(recommend(model, k), movies), "lists")
+    lists = personal_lists(model, movies, k)
     answers = consumer.table("answers", ANSWERS)
 
     def answer(requests: DataFrame, number: int) -> None:
-        answers.add(answer_requests(requests, lists, default_list()), number)
+        answers.add(answer_requests(requests, lists.near(requests), default_list()), number)
 
-    return StreamJob(_serve(topic, answer, consumer), answers.read)
+    return StreamJob(_serve(topic, answer, answers, consumer), answers.read)
 
 
 def serve_live_model(
@@ -58,13 +66,18 @@ def serve_live_model(
 ) -> StreamJob:
     """Score each batch's users with the model that is live at that moment.
 
-    Users whom that model lacks get the default list, without scores, or no answer if there is none.
+    Users whom that model lacks get the default list, without scores, or no answer if there is none. A model is
+    loaded once, for the first batch after its promotion.
     """
     answers = consumer.table("answers", MODEL_ANSWERS)
 
+    @lru_cache(maxsize=1)
+    def loaded(_: str, place: SavedModel) -> Callable[[DataFrame], DataFrame]:
+        return _scorer(place.load(consumer.spark), k)
+
     def answer(requests: DataFrame, number: int) -> None:
         name, place = registry.live()
-        with cached(recommend(place.load(consumer.spark).for_users(requests), k)) as lists:
+        with cached(loaded(name, place)(requests)) as lists:
             if default_list is None:
                 rows = lookup(requests.drop("sent_at"), lists, "user_id", "inner")
             else:
@@ -72,7 +85,7 @@ def serve_live_model(
                 rows = answer_requests(requests, untitled, default_list()).drop("route", "title")
             answers.add(rows.withColumn("model_name", F.lit(name)), number)
 
-    return StreamJob(_serve(topic, answer, consumer), answers.read)
+    return StreamJob(_serve(topic, answer, answers, consumer), answers.read)
 
 
 def cache_lists(
@@ -80,22 +93,32 @@ def cache_lists(
 ) -> StreamJob:
     """Keep each requesting user's list, request count and latest message in a store of ``CACHED_LISTS``.
 
-    Spark's state holds the running totals, one small row per user, and each batch upserts the users in it.
+    Spark's state holds the running totals, one small row per user of the model, and each batch upserts the users in it.
     """
+    lists_of = _scorer(model, k)
     totals = (
         readable_requests(topic.stream())
+        .join(model.users.select("user_id"), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_requests"), F.max(F.struct("sent_at", "message_id")).alias("last"))
         .select("user_id", "n_requests", F.col("last.message_id").alias("last_message_id"))
     )
 
     def upsert(users: DataFrame, _: int) -> None:
-        store.upsert(recommend(model.for_users(users), k).join(users, "user_id"))
+        store.upsert(lists_of(users).join(users, "user_id"))
 
     return StreamJob(consumer.for_each_batch(totals, upsert, [store], "update"), store.read)
 
 
-def _serve(topic: Topic, answer: Callable[[DataFrame, int], None], consumer: Consumer) -> StreamingQuery:
+def _scorer(model: FactorModel, k: int) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch to the lists of its users. It reads only their buckets, and the movies not at all."""
+    vectors, lists_of = LookupTable(model.users, "user_id", model.users.count()), recommender(model.movies, k)
+    return lambda users: lists_of(FactorModel(vectors.near(users), model.movies).for_users(users).users)
+
+
+def _serve(
+    topic: Topic, answer: Callable[[DataFrame, int], None], answers: VersionedTable, consumer: Consumer
+) -> StreamingQuery:
     quarantine = consumer.table("quarantine", schemas.MESSAGES)
 
     def handle(messages: DataFrame, number: int) -> None:
@@ -107,4 +130,4 @@ def _serve(topic: Topic, answer: Callable[[DataFrame, int], None], consumer: Con
             ],
         )
 
-    return consumer.for_each_batch(topic.stream(), handle)
+    return consumer.for_each_batch(topic.stream(), handle, [answers, quarantine])
