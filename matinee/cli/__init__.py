@@ -14,7 +14,10 @@ from matinee.session import start_session
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or write it to ``--output``."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "warehouse" in args and not (args.warehouse or args.database):
+        parser.error("one of --warehouse and --database is required")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(matinee.__name__).setLevel(logging.INFO)
     result = args.run(Call(start_session(args.master, dict(args.conf)), args))

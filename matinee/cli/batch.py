@@ -19,11 +19,11 @@ from matinee.cli.options import (
     option,
     pairs,
 )
+from matinee.operators.parsing import RATINGS
 from matinee.plans import grid, ingest, lists, splitting, training
 from matinee.plans.chain import Chain
 from matinee.queries.catalog import QUERIES
 from matinee.sources.database import configured_database
-from matinee.sources.deliveries import AcceptedDelivery
 from matinee.sources.models import SavedModel, read_spark_model
 
 command = Commands()
@@ -35,10 +35,7 @@ _SAVE_TO = option("--save-to", "folder to save to", required=True)
 def load(call: Call) -> DataFrame:
     """Type the four delivered feeds and replace their tables and the catalog."""
     publish = ingest.publish_clean_files if call.args.strict else ingest.publish_delivery
-    report = publish(call.delivery, call.warehouse)
-    loaded = AcceptedDelivery(call.delivery, report) if call.args.strict else call.delivery
-    ingest.publish_catalog(loaded, call.warehouse)
-    return report
+    return publish(call.delivery, call.warehouse)
 
 
 @command(
@@ -112,6 +109,12 @@ def refit(call: Call) -> DataFrame:
     return training.refit_and_save(call.table("ratings"), call.model, SavedModel(call.args.save_to)).vectors()
 
 
+@command(WAREHOUSE | MODEL | _SAVE_TO)
+def add_movies(call: Call) -> DataFrame:
+    """Save a model at a new place, with vectors for the movies that it lacks, from their genres and tags."""
+    return training.add_movies_by_content(call.model, call.catalog, call.table("tags"), SavedModel(call.args.save_to))
+
+
 @command(option("--source", "folder of an ALS model that spark.mllib or spark.ml has saved", required=True) | _SAVE_TO)
 def import_model(call: Call) -> DataFrame:
     """Save a model that was trained elsewhere in the form that the other commands take."""
@@ -138,11 +141,17 @@ def recommend(call: Call) -> DataFrame:
     return titled.orderBy("place")
 
 
-@command(WAREHOUSE | MODEL | LENGTH | option("--table", "table to replace", required=True))
+@command(
+    WAREHOUSE
+    | MODEL
+    | LENGTH
+    | option("--table", "table to replace", required=True)
+    | option("--in-place", "copy the rows into the table, keeping its indexes and grants", action="store_true")
+)
 def export(call: Call) -> DataFrame:
     """Replace a table of the database at spark.matinee.jdbc.url with all training users' lists."""
-    database = configured_database(call.spark)
-    return lists.export_lists(call.model, call.table("train"), database, call.args.table, call.args.length)
+    database, args = configured_database(call.spark), call.args
+    return lists.export_lists(call.model, call.table("train"), database, args.table, args.length, args.in_place)
 
 
 @command(MODEL | STORE | LENGTH | option("--name", "name of the model, kept with each row", required=True))
@@ -153,6 +162,22 @@ def upsert(call: Call) -> DataFrame:
     return store.read()
 
 
+@command(
+    DELIVERY
+    | WAREHOUSE
+    | MODEL
+    | STORE
+    | LENGTH
+    | option("--revision", "number kept with each row", type=int, default=1)
+)
+def refresh(call: Call) -> DataFrame:
+    """Write new lists for only the users with delivered ratings over theirs in a keyed store."""
+    store = call.list_store(lists.REVISED_LISTS)
+    affected = lists.affected_users(call.model, call.table("ratings"), ingest.load(call.delivery, RATINGS))
+    lists.revise_lists(affected, call.args.revision, store, call.args.length)
+    return store.read()
+
+
 @command(
     DELIVERY
     | WAREHOUSE
@@ -173,7 +198,7 @@ def chain(call: Call) -> DataFrame:
     WAREHOUSE
     | TOPIC
     | SHARE
-    | option("--shipment", "name of this lot of messages; a folder takes each once", default=splitting.TEST_SHIPMENT)
+    | option("--shipment", "name of this lot of messages; a topic takes each once", default=splitting.TEST_SHIPMENT)
 )
 def replay(call: Call) -> DataFrame:
     """Send the test ratings to a topic as messages, numbered from the newest."""

@@ -50,8 +50,8 @@ COMMON = (
 )
 DELIVERY = option("--delivery", "folder with text files under ratings/, movies/, tags/ and links/", required=True)
 WAREHOUSE = (
-    option("--warehouse", "folder of the service's Parquet tables", required=True)
-    | option("--database", "catalog database in which published tables are also registered")
+    option("--warehouse", "folder of the service's Parquet tables; by default that of --database")
+    | option("--database", "catalog database in which the tables are registered and looked up")
 )
 MODEL = option("--model", "folder of a saved model, or of a grid search for its best model", required=True)
 REGISTRY = option("--registry", "folder that records which model is live", required=True)
@@ -64,12 +64,13 @@ FIT = (
 )
 STORE = (
     option("--store-format", "Spark data source of the keyed store", default="parquet")
-    | option("--store-mode", "save mode under which its connector overwrites by key", default=KeyedStore.mode)
+    | option("--store-mode", "save mode under which a connector other than files or JDBC overwrites by key")
     | pairs("--store-option", "option of the data source, such as path=FOLDER")
 )
 TOPIC = (
     option("--topic", "folder of messages or, with --kafka, the name of a topic", required=True)
     | option("--kafka", "Kafka bootstrap servers")
+    | option("--kafka-partitions", "number of the Kafka topic's partitions to deal messages over", type=int)
     | pairs("--topic-option", "option of the source or sink, such as maxOffsetsPerTrigger=100000")
 )
 CONSUMER = (
@@ -93,6 +94,8 @@ class Call:
 
     @property
     def warehouse(self) -> Warehouse:
+        if self.args.warehouse is None:
+            return Warehouse.of_database(self.spark, self.args.database)
         return Warehouse(self.spark, self.args.warehouse, self.args.database)
 
     def table(self, name: str) -> DataFrame:
@@ -122,7 +125,7 @@ class Call:
     def topic(self) -> Topic:
         options = dict(self.args.topic_option)
         if self.args.kafka:
-            return KafkaTopic(self.spark, self.args.kafka, self.args.topic, options)
+            return KafkaTopic(self.spark, self.args.kafka, self.args.topic, options, self.args.kafka_partitions)
         return FolderTopic(self.spark, self.args.topic, options)
 
     @property

@@ -21,7 +21,7 @@ from matinee.cli.options import (
     option,
 )
 from matinee.operators.parsing import FEEDS
-from matinee.streaming import feedback, landing, monitors, retraining, serving
+from matinee.streaming import feedback, landing, monitors, retraining, serving, uptake
 from matinee.support.scratch import materialize
 
 command = Commands()
@@ -68,16 +68,27 @@ def cache(call: Call) -> DataFrame:
     return serving.cache_lists(call.topic, call.model, store, call.consumer, call.args.length).finish()
 
 
-@command(_STREAM | WAREHOUSE | REGISTRY | option("--interval", "time between refits", default="6 hours"))
+@command(
+    _STREAM
+    | WAREHOUSE
+    | REGISTRY
+    | option("--interval", "time between refits", default="6 hours")
+    | option("--min-common", "held-out ratings that both models must score", type=int, default=retraining.MIN_COMMON)
+)
 def retrain(call: Call) -> DataFrame:
     """Refit the live model once per interval, and promote the result if it is better."""
-    return retraining.retrain(call.topic, call.table("ratings"), call.registry, call.consumer).finish()
+    ratings, least = call.table("ratings"), call.args.min_common
+    return retraining.retrain(call.topic, ratings, call.registry, call.consumer, min_common=least).finish()
 
 
-@command(_STREAM | WAREHOUSE)
+@command(
+    _STREAM
+    | WAREHOUSE
+    | option("--buckets", "parts of the table that are compacted in turn", type=int, default=feedback.RATING_BUCKETS)
+)
 def collect_ratings(call: Call) -> DataFrame:
     """Keep each user's latest rating of each movie, from the warehouse and the stream."""
-    return feedback.upsert_ratings(call.topic, call.table("ratings"), call.consumer).finish()
+    return feedback.upsert_ratings(call.topic, call.table("ratings"), call.consumer, call.args.buckets).finish()
 
 
 @command(_STREAM | WAREHOUSE | LENGTH)
@@ -117,6 +128,13 @@ def watch_users(call: Call) -> DataFrame:
     return monitors.count_active_users(call.topic, call.consumer).finish()
 
 
+@command(_STREAM | WAREHOUSE | MODEL | LENGTH | _DEFAULT_LIST)
+def watch_uptake(call: Call) -> DataFrame:
+    """Measure how often users go on to rate the movies that serve offers them."""
+    lists = serving.personal_lists(call.model.for_users(call.table("train")), call.catalog, call.args.length)
+    return uptake.watch_uptake(call.topic, lists, _default_list(call), call.consumer).finish()
+
+
 def _default_list(call: Call) -> Callable[[], DataFrame]:
     """A warehouse table is copied first, since a batch job may replace it while the stream runs."""
     if call.args.refreshed_by:

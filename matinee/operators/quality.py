@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import flag_members
@@ -89,3 +89,19 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         for check in checks
     ]
     return users.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def table_summary(rows: DataFrame) -> DataFrame:
+    """One row by which to recognize a table with a ``movie_id``. Measures of columns that it lacks are null."""
+
+    def where_present(column: str, measure: Callable[[str], Column], kind: str) -> Column:
+        return (measure(column) if column in rows.columns else F.lit(None)).cast(kind)
+
+    return rows.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.max("movie_id").alias("largest_movie_id"),
+        where_present("user_id", F.count_distinct, "bigint").alias("n_users"),
+        where_present("rating", F.avg, "double").alias("mean_rating"),
+        where_present("rated_at", F.max, "bigint").alias("last_rated_at"),
+    )

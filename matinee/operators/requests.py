@@ -64,14 +64,15 @@ def route_messages(messages: DataFrame, known_users: DataFrame) -> DataFrame:
     return flag_members(requests, known_users, "user_id", "is_known").withColumn("route", route).drop("is_known")
 
 
-def answer_requests(requests: DataFrame, titled_lists: DataFrame, default_list: DataFrame) -> DataFrame:
-    """One row per request and place: the user's own list if there is one, else the default list."""
-    matched = lookup(requests.select("message_id", "user_id"), titled_lists, "user_id")
+def answer_requests(requests: DataFrame, titled_lists: DataFrame, default_list: DataFrame, *keep: str) -> DataFrame:
+    """One row per request and place, with the request's columns ``keep``: the user's own list, else the default."""
+    matched = lookup(requests.select("message_id", "user_id", *keep), titled_lists, "user_id")
     is_personal = F.col("place").isNotNull()
     own_entry = F.array(F.struct("place", "movie_id", "score", "title"))
     return matched.select(
         "message_id",
         "user_id",
+        *keep,
         F.when(is_personal, PERSONAL).otherwise(DEFAULT).alias("route"),
         F.inline(F.when(is_personal, own_entry).otherwise(_constant_entries(default_list))),
     )

@@ -22,14 +22,17 @@ def split_tables(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> dict[s
     return {"train": split.train.select(*RATING_COLUMNS), "test": split.test.select(*RATING_COLUMNS)}
 
 
-def publish_split(ratings: DataFrame, output: Warehouse, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Replace ``train``, ``test`` and the two time-sorted copies; return both sets with their ``split_name``."""
-    sets = split_tables(ratings, train_share)
-    copies = {
+def sorted_copies(ratings: DataFrame) -> dict[str, DataFrame]:
+    return {
         "ratings_oldest_first": sort_rows(ratings, TIME_ORDER),
         "ratings_newest_first": sort_rows(ratings, [F.desc(name) for name in TIME_ORDER]),
     }
-    tables = output.publish_all({**copies, **sets})
+
+
+def publish_split(ratings: DataFrame, output: Warehouse, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Replace ``train``, ``test`` and the two time-sorted copies; return both sets with their ``split_name``."""
+    sets = split_tables(ratings, train_share)
+    tables = output.publish_all({**sorted_copies(ratings), **sets})
     return union_all(tables[name].select(F.lit(name).alias("split_name"), "*") for name in sets)
 
 

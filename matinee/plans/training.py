@@ -10,15 +10,17 @@ from itertools import pairwise
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.als.builtin import NumberedModel, fit_builtin
+from matinee.operators.als.builtin import NumberedModel, as_pipeline
 from matinee.operators.als.fitting import UPDATE_REG, Settings, fit, open_solver, refit
 from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, in_periods
+from matinee.operators.content import vectors_by_content
 from matinee.operators.evaluation import compare, error_of
 from matinee.operators.model import FactorModel
 from matinee.operators.time_split import RATING_COLUMNS, time_order
 from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import small_frame
+from matinee.support.scratch import materialize
 from matinee.support.threads import run_together
 
 STANDARD_FIT = Settings(rank=1, reg=1.0, iterations=20)
@@ -42,9 +44,9 @@ def fit_and_save(train: DataFrame, test: DataFrame, place: SavedModel, settings:
 def fit_and_save_builtin(
     train: DataFrame, test: DataFrame, folder: str, settings: Settings = STANDARD_FIT
 ) -> DataFrame:
-    """The same through ``pyspark.ml``. The folder loads both as an ML pipeline and as a saved factor model."""
+    """The same for ``pyspark.ml``. The folder loads both as an ML pipeline and as a saved factor model."""
     spark = train.sparkSession
-    model = fit_builtin(train, settings)
+    model = as_pipeline(fit(train, settings))
     report = _test_report(model, train, test)
     model.fitted.write().overwrite().save(f"{folder}/pipeline")
     Warehouse(spark, folder).publish_all({"user_numbers": model.user_numbers, "movie_numbers": model.movie_numbers})
@@ -109,11 +111,32 @@ def backtest(
 
 
 def refit_and_save(
-    ratings: DataFrame, start: FactorModel, place: SavedModel, reg: float = UPDATE_REG, iterations: int = 3
+    ratings: DataFrame,
+    start: FactorModel,
+    place: SavedModel,
+    reg: float = UPDATE_REG,
+    iterations: int = 3,
+    keep_users: bool = False,
 ) -> FactorModel:
-    """Bring a model up to date on ``ratings`` and save the result at a new place."""
+    """Bring a model up to date on ``ratings`` and save the result at a new place.
+
+    With ``keep_users``, the users of ``start`` whom the ratings do not reach keep their vectors.
+    """
     settings = Settings(start.rank, reg, iterations)
-    return refit(ratings, start.movies, settings, partial(place.save, details=asdict(settings)))
+
+    def save(model: FactorModel) -> FactorModel:
+        unreached = start.users.join(model.users, "user_id", "left_anti")
+        users = model.users.unionByName(unreached) if keep_users else model.users
+        return place.save(FactorModel(users, model.movies), asdict(settings))
+
+    return refit(ratings, start.movies, settings, save)
+
+
+def add_movies_by_content(model: FactorModel, movies: DataFrame, tags: DataFrame, place: SavedModel) -> DataFrame:
+    """Save the model at a new place, with a vector for each movie that resembles some of its own; return these."""
+    added = materialize(vectors_by_content(movies, tags, model.movies), "new-movies")
+    place.save(FactorModel(model.users, model.movies.unionByName(added.drop("nearest_id"))), {"n_added": added.count()})
+    return added
 
 
 def promote_best(candidates: Mapping[str, SavedModel], test: DataFrame, registry: ModelRegistry) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.operators import parsing, quality
-from matinee.plans import ingest
+from matinee.plans import ingest, named
 from matinee.plans.chain import Chain
-from matinee.queries.tables import Tables, scratch_warehouse
+from matinee.queries.tables import Tables, scratch_database, scratch_warehouse
 from matinee.sources.deliveries import TextDelivery
-from matinee.support.scratch import new_folder
+from matinee.support.frames import union_all
+from matinee.support.scratch import materialize, new_folder
+
+DATABASE_SETTING = "spark.matinee.database"
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +133,39 @@ def raw_files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return _chain(spark, data_dir).recommendations()
 
 
+def run_jobs_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, split and rank as three jobs that meet in a catalog database, and sum up the nine tables they publish.
+
+    No job is given a path, so each can be scheduled and run again on its own. The database is the one that
+    ``spark.matinee.database`` names, or else a new one in scratch space.
+    """
+    database = spark.conf.get(DATABASE_SETTING, None) or scratch_database(spark)
+    named.load(spark, database, Tables(spark, data_dir).delivery)
+    named.split(spark, database)
+    named.rank(spark, database)
+    return named.report(spark, database).drop("last_rated_at")
+
+
+def replace_ratings_through_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find in a live ratings table after each of four attempts to replace it.
+
+    The table begins as the warehouse's. A strict load of the delivery then fails on its first malformed line, if there
+    is one, and must leave the table as it was. A load that quarantines such lines follows, twice.
+    """
+    tables, output = Tables(spark, data_dir), scratch_warehouse(spark)
+
+    def as_found(attempt_no: int, published: bool) -> DataFrame:
+        outcome = F.lit(attempt_no).alias("attempt_no"), F.lit(published).alias("published")
+        measures = ["n_rows", "n_users", "n_movies", "mean_rating", "last_rated_at"]
+        return materialize(quality.table_summary(output.read("ratings")).select(*outcome, *measures), "attempt")
+
+    output.publish("ratings", tables.ratings)
+    attempts = [as_found(1, True)]
+    for attempt_no, strict in enumerate([True, False, False], start=2):
+        attempts.append(as_found(attempt_no, ingest.replace_ratings(tables.delivery, output, strict=strict)))
+    return union_all(attempts)
+
+
 def _text_files(spark: SparkSession, data_dir: str, *feeds: parsing.Feed) -> TextDelivery:
     return Tables(spark, data_dir).delivery.restore(new_folder(spark, "delivery"), feeds)
 

@@ -7,13 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee import schemas
-from matinee.operators import co_rating, similarity
-from matinee.operators.recommend import best_audience, recommend, recommend_from_shortlist, with_titles
+from matinee.operators import co_rating, parsing, similarity
+from matinee.operators.recommend import best_audience, recommend, recommend_nearly_best, with_titles
 from matinee.operators.requests import readable_requests
-from matinee.plans import grid, lists
+from matinee.plans import grid, ingest, lists
 from matinee.queries.tables import Tables, scratch_warehouse
 from matinee.sources.database import configured_database
-from matinee.sources.keyed_store import KeyedStore
+from matinee.sources.keyed_store import configured_store
 from matinee.support.frames import small_frame
 from matinee.support.scratch import new_folder
 
@@ -48,12 +48,12 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five nearly best movies for every user, scored against a shortlist instead of the whole catalog.
+    """Five nearly best movies for every user, by a search of the catalog that stops early.
 
-    Scores are true dot products. The shortlist is grown until about 98% of the entries are those of the exact
-    lists.
+    Scores are true dot products. How early it may stop is measured on probe users, so that 96% or more of the entries
+    are those of the exact lists.
     """
-    return recommend_from_shortlist(Tables(spark, data_dir).model)
+    return recommend_nearly_best(Tables(spark, data_dir).model)
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +83,26 @@ def upsert_recommendations_to_store(spark: SparkSession, data_dir: str) -> DataF
     it.
     """
     tables = Tables(spark, data_dir)
-    store = KeyedStore(spark, lists.STORED_LISTS, lists.LIST_KEY, "parquet", {"path": new_folder(spark, "store")})
+    store = configured_store(spark, lists.STORED_LISTS, lists.LIST_KEY)
     lists.upsert_lists(tables.old_model, "old", store)
     lists.upsert_lists(tables.model, "current", store)
     return store.read()
 
 
+def refresh_store_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed store of all users' lists, after those of the users with newly delivered ratings were revised.
+
+    Only these users are solved and written again, so a delivery costs far less than a training. The revision is
+    written twice, as a scheduler that retries would, which changes nothing.
+    """
+    tables, store = Tables(spark, data_dir), configured_store(spark, lists.REVISED_LISTS, lists.LIST_KEY)
+    lists.revise_lists(tables.model, 1, store)
+    affected = lists.affected_users(tables.model, tables.ratings, ingest.load(tables.delivery, parsing.RATINGS))
+    for _ in range(2):
+        lists.revise_lists(affected, 2, store)
+    return store.read()
+
+
 def recommend_from_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the grid, load the best saved model, and publish its lists for all training users.
 

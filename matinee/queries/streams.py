@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from matinee.sources.deliveries import TextDelivery
 from matinee.sources.keyed_store import KeyedStore
 from matinee.sources.models import ModelRegistry
 from matinee.sources.topics import FolderTopic, Topic
-from matinee.streaming import feedback, landing, monitors, retraining, serving
+from matinee.streaming import feedback, landing, monitors, retraining, serving, uptake
 from matinee.streaming.consumer import Consumer
+from matinee.support.frames import union_all
 from matinee.support.scratch import new_folder
 
 
@@ -40,10 +42,10 @@ def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Each file is loaded once, so a new one costs only its own lines. The rows are those of ``load_ratings``.
     """
     inbox, consumer = TextDelivery(spark, new_folder(spark, "inbox")), scratch_consumer(spark, "loader")
-    lines = Tables(spark, data_dir).delivery.lines(parsing.RATINGS)
+    lines = Tables(spark, data_dir).delivery.numbered_lines(parsing.RATINGS)
     is_first = F.col("file_name") == F.lit(lines.agg(F.min("file_name")).first()[0])
     for arriving in (lines.where(is_first), lines.where(~is_first)):
-        arriving.write.partitionBy("file_name").mode("append").text(inbox.folder(parsing.RATINGS))
+        inbox.receive(parsing.RATINGS, arriving, whole_files=True)
         loaded = landing.load_files(inbox, parsing.RATINGS, consumer).finish()
     return loaded
 
@@ -88,23 +90,26 @@ def stream_serve_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
 def stream_retrain_while_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the requests in thirds while another stream refits on the first two; report each refit's fate.
 
-    ``n_answered`` counts the requests that were answered while the refit was the live model.
+    Each refit is under way while the first half of the next third is served. ``n_answered`` counts the requests that
+    were answered while the refit was the live model.
     """
     tables, topic = Tables(spark, data_dir), FolderTopic(spark, new_folder(spark, "topic"))
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     registry.promote("current", tables.saved_models["current"])
     popular = lists.publish_popular_movies(tables.ratings, tables.movies, scratch_warehouse(spark))
-    first, second, last = _in_parts(tables.messages, 3)
-    consumer = _standing_consumer(spark, "serving")
+    sixths = _in_parts(tables.messages, 6)
+    consumer, trainer = _standing_consumer(spark, "serving"), scratch_consumer(spark, "refit")
     with serving.serve_live_model(topic, registry, consumer, default_list=lambda: popular) as server:
-        with retraining.retrain(topic, tables.ratings, registry, _standing_consumer(spark, "refit")) as trainer:
-            for name, messages in (("first", first), ("second", second)):
-                topic.send(messages, name)
-                server.catch_up()
-                trainer.catch_up()
-        topic.send(last, "last")
-        server.catch_up()
-    decisions = trainer.result()
+
+        def serve(*parts: int) -> None:
+            topic.send(union_all(sixths[part] for part in parts), f"from-sixth-{parts[0]}")
+            server.catch_up()
+
+        for before, during in (((0, 1), 2), ((3,), 4)):
+            serve(*before)
+            refit = retraining.retrain(topic, tables.ratings, registry, trainer, on_refit=partial(serve, during))
+            decisions = refit.finish()
+        serve(5)
     by_model = server.result().groupBy(F.col("model_name").alias("candidate_model"))
     answered = by_model.agg(F.count_distinct("message_id").alias("n_answered"))
     report = decisions.join(answered, "candidate_model", "left").fillna(0, "n_answered")
@@ -184,6 +189,18 @@ def stream_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.select("user_id", F.posexplode("features").alias("dim", "factor"), "n_ratings")
 
 
+def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users rate a movie within an hour of being served it, per place of the personal and the default list.
+
+    This tells whether personal lists beat the most-rated movies with real users. Every entry of every answer is an
+    offer, and the first rating that follows it, by time of sending, is the one that counts for it.
+    """
+    tables, consumer = Tables(spark, data_dir), scratch_consumer(spark, "uptake")
+    popular = lists.publish_popular_movies(tables.split.train, tables.movies, scratch_warehouse(spark))
+    personal = serving.personal_lists(tables.model.for_users(tables.split.train), tables.movies)
+    return uptake.watch_uptake(tables.request_log, personal, lambda: popular, consumer).finish()
+
+
 def _serve(spark: SparkSession, tables: Tables, topic: Topic) -> DataFrame:
     train, consumer = tables.split.train, scratch_consumer(spark, "serving")
     popular = lists.publish_popular_movies(train, tables.movies, scratch_warehouse(spark))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,13 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new catalog database whose tables lie in scratch space."""
+    name, folder = f"matinee_{uuid.uuid4().hex[:12]}", new_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=folder)
+    return name
+
+
 def scratch_consumer(spark: SparkSession, name: str) -> Consumer:
     """A new consumer that stops once it has caught up."""
     return Consumer(spark, new_folder(spark, "consumers"), name, until_caught_up=True)

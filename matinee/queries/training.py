@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators import parsing
 from matinee.operators.als import fitting
 from matinee.operators.coverage import counts_by_side
-from matinee.plans import grid, training
+from matinee.operators.merging import merge_movies
+from matinee.plans import grid, ingest, training
 from matinee.queries.tables import Tables
 from matinee.sources.models import SavedModel
-from matinee.support.scratch import new_folder
+from matinee.support.scratch import materialize, new_folder
 
 
 def als_rank1_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +54,10 @@ def fit_evaluate_save_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_spark_ml_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the standard model with ``pyspark.ml``, and report its test error.
+    """Fit and save the standard model as a ``pyspark.ml`` pipeline, and report its test error.
 
-    This serves teams whose other tools load ``pyspark.ml`` models. It starts at random and keeps all ratings of an
-    id in one task; ``fit_evaluate_save_als`` has neither drawback.
+    This serves teams whose other tools load ``pyspark.ml`` models. The vectors are those of
+    ``fit_evaluate_save_als`` in single precision, and the pipeline itself scores the test set.
     """
     split = Tables(spark, data_dir).split
     return training.fit_and_save_builtin(split.train, split.test, new_folder(spark, "model"))
@@ -100,5 +102,18 @@ def refit_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.vectors().select("side", "entity_id", F.posexplode("features").alias("dim", "factor"))
 
 
+def add_new_movies_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector entries that movies missing from the saved model borrow from movies with like genres and tags.
+
+    A new release can so be recommended before anyone has rated it. The catalog and the tags are those of the warehouse
+    and the delivery together, and the model is saved with the added vectors at a new place.
+    """
+    tables = Tables(spark, data_dir)
+    movies = materialize(merge_movies(tables.movies, ingest.catalog(tables.delivery)), "movies")
+    tags = tables.tags.unionByName(ingest.load(tables.delivery, parsing.TAGS))
+    added = training.add_movies_by_content(tables.model, movies, tags, SavedModel(new_folder(spark, "model")))
+    return added.select("movie_id", F.posexplode("features").alias("dim", "factor"), "nearest_id")
+
+
 def _rank_one_factors(train: DataFrame) -> DataFrame:
     return fitting.fit(train).vectors().select("side", "entity_id", F.col("features")[0].alias("factor"))

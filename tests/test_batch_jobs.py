@@ -6,7 +6,9 @@ import pytest
 
 from matinee.operators.als.broadcast_solver import BroadcastSolver
 from matinee.operators.als.fitting import Settings
+from matinee.operators.content import vectors_by_content
 from matinee.operators.evaluation import error_of
+from matinee.operators.model import FactorModel
 from matinee.operators.parsing import FEEDS
 from matinee.operators.requests import decode_messages
 from matinee.operators.time_split import RATING_COLUMNS
@@ -26,13 +28,35 @@ def output(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
-def test_loading_after_a_stop_leaves_no_partial_or_doubled_table(odd_files, odd_dir, output):
-    output.publish("ratings", ingest.load(odd_files, FEEDS[0]).limit(3))
+def test_loading_after_a_stop_leaves_no_partial_or_doubled_table(odd_files, odd_dir, output, monkeypatch):
+    earlier, quarantine = rows_of(output.publish("ratings", ingest.load(odd_files, FEEDS[0]).limit(3))), ingest.quarantine
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        stop = "IF(feed = 'links', raise_error('stopped by the test'), true)"
+        patch.setattr(ingest, "quarantine", lambda delivery: quarantine(delivery).where(stop))
+        ingest.publish_delivery(odd_files, output)
+    assert_rows(output.read("ratings"), earlier)
+    assert not output.has("movies")
+
     assert_matches_sql(ingest.publish_delivery(odd_files, output), odd_dir, "etl_publish_tables")
     for feed in FEEDS:
         assert_matches_sql(output.read(feed.name), odd_dir, f"load_{feed.name}")
     kept = sql_rows(odd_dir, "quarantine_bad_lines", "feed, raw_line, reason")
     assert_rows(output.read("quarantine").drop("file_name"), kept)
+    assert_matches_sql(output.catalog(), odd_dir, "delivered_movies")
+
+
+def test_bad_lines_of_a_restored_delivery_name_their_delivered_file(odd, odd_dir, output):
+    ingest.publish_delivery(odd.delivery.restore(f"{output.root}/delivery", FEEDS), output)
+    kept = sql_rows(odd_dir, "quarantine_bad_lines", "feed, file_name, raw_line, reason")
+    assert_rows(output.read("quarantine"), kept)
+
+
+def test_added_movies_are_saved_beside_the_unchanged_ones_however_the_work_is_cut(spark, odd, output):
+    place, model = SavedModel(output.root), FactorModel(odd.model.users, odd.model.movies.where("movie_id % 3 > 0"))
+    added = training.add_movies_by_content(model, odd.movies, odd.tags, place)
+    assert not added.isEmpty()
+    assert_rows(place.load(spark).movies, rows_of(model.movies) + rows_of(added.drop("nearest_id")), tolerance=0)
+    assert_rows(vectors_by_content(odd.movies, odd.tags, model.movies, terms_per_block=10), rows_of(added))
 
 
 def test_strict_loading_names_the_first_bad_line_and_publishes_clean_files_only(odd_files, output):

@@ -1,13 +1,17 @@
 """The commands, run one after another as an operator of the service would run them."""
 
 import shlex
+import shutil
 from itertools import count
 
 import pytest
 from pyspark.mllib.recommendation import ALS
+from pyspark.sql import functions as F
 
 from matinee import cli
 from matinee.cli.options import Call
+from matinee.operators.content import vectors_by_content
+from matinee.queries.catalog import QUERIES
 from matinee.sources.topics import KafkaTopic
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, sql_rows
@@ -15,16 +19,19 @@ from tests.helpers import assert_matches_sql, assert_rows, rows_of, sql_rows
 WAREHOUSE = "--warehouse {home}/warehouse"
 MODEL = "--model {home}/models"
 STREAM = "--topic {home}/topic --state {home}/state --until-caught-up"
+SAMPLE = "--warehouse {odd}"
+LOG = "--topic {odd}/request_messages.parquet --state {home}/logged --until-caught-up"
 
 
 @pytest.fixture(scope="module")
-def run(spark, odd_files, tmp_path_factory):
+def run(spark, odd_files, odd_dir, tmp_path_factory):
     """Runs a command line in a service that has loaded, split, tuned and replayed; returns what it wrote."""
     home, numbers = tmp_path_factory.mktemp("service"), count()
+    places = {"home": home, "delivery": odd_files.root, "odd": shutil.copytree(odd_dir, home / "odd")}
 
     def run_line(line):
         output = f"{home}/result-{next(numbers)}"
-        cli.main([*shlex.split(line.format(home=home, delivery=odd_files.root)), "--output", output])
+        cli.main([*shlex.split(line.format(**places)), "--output", output])
         return spark.read.parquet(output)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -35,6 +42,8 @@ def run(spark, odd_files, tmp_path_factory):
         run_line(f"tune {WAREHOUSE} --save-to {{home}}/models --regs 9 0.5 --iterations 2")
         run_line(f"promote {WAREHOUSE} --registry {{home}}/registry --candidate tuned={{home}}/models")
         run_line(f"replay {WAREHOUSE} --topic {{home}}/topic")
+        run_line(f"split {SAMPLE}")
+        run_line(f"popular {SAMPLE}")
         yield run_line
 
 
@@ -81,30 +90,51 @@ def test_replayed_requests_get_their_own_or_the_refreshed_list(run, sets, best_l
     assert_rows(answers.select("user_id", "place", "movie_id"), expected)
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        "load --strict --delivery {delivery} --warehouse {home}/strict --database strict",
-        f"merge ratings --delivery {{delivery}} {WAREHOUSE} --target {{home}}/merged-ratings",
-        f"merge movies --delivery {{delivery}} {WAREHOUSE} --target {{home}}/merged-movies",
-        f"movie-cards --delivery {{delivery}} {WAREHOUSE}",
-        f"newest {WAREHOUSE}",
-        f"fit {WAREHOUSE} --save-to {{home}}/fitted --iterations 1",
-        f"tune-rank {WAREHOUSE} --save-to {{home}}/best-rank --ranks 1 2",
-        f"refit {WAREHOUSE} {MODEL} --save-to {{home}}/refitted",
-        f"land {STREAM}",
-        "load-files tags --delivery {delivery} --state {home}/state --until-caught-up",
-        f"cache {STREAM} {MODEL} --store-option path={{home}}/cache",
-        f"collect-ratings {STREAM} {WAREHOUSE}",
-        f"watch-load {STREAM} {WAREHOUSE}",
-        f"watch-trends {STREAM} --topic-option maxFilesPerTrigger=1",
-        f"watch-error {STREAM} {MODEL}",
-        f"watch-users {STREAM}",
-    ],
-    ids=lambda line: line.split()[0],
-)
-def test_the_other_commands_reach_their_jobs(run, line):
-    assert not run(line).isEmpty()
+STATED_BY_COMMAND = {
+    f"merge ratings --delivery {{delivery}} {SAMPLE} --target {{home}}/merged-ratings": "merge_rating_delivery",
+    f"merge movies --delivery {{delivery}} {SAMPLE} --target {{home}}/merged-movies": "merge_movie_delivery",
+    f"movie-cards --delivery {{delivery}} {WAREHOUSE}": "raw_files_to_movie_cards",
+    f"newest {SAMPLE}": "newest_movies_default_list",
+    f"land {LOG}": "land_request_stream",
+    "load-files tags --delivery {delivery} --state {home}/state --until-caught-up": "load_tags",
+    f"cache {LOG} --model {{odd}} --store-option path={{home}}/cache": "stream_recommendation_cache",
+    f"collect-ratings {LOG} {SAMPLE} --buckets 2": "stream_upsert_ratings",
+    f"watch-load {LOG} {SAMPLE}": "stream_request_counts",
+    f"watch-trends {LOG} --topic-option maxFilesPerTrigger=1": "stream_trending_movies",
+    f"watch-error {LOG} --model {{odd}}": "stream_model_rmse",
+    f"watch-uptake {LOG} {SAMPLE} --model {{odd}}": "stream_recommendation_uptake",
+}
+
+
+@pytest.mark.parametrize(("line", "statement"), STATED_BY_COMMAND.items(), ids=STATED_BY_COMMAND.values())
+def test_a_command_gives_the_rows_of_its_statement(run, odd_dir, line, statement):
+    assert_matches_sql(run(line), odd_dir, statement)
+
+
+def test_strictly_loaded_tables_are_found_by_their_database_alone(run):
+    verdicts = run("load --strict --delivery {delivery} --warehouse {home}/strict --database strict")
+    assert_rows(verdicts.select("file_name", "n_published"), [("1.csv", 14), ("2.csv", 0)] * 4)
+    assert_rows(run("split --database strict").groupBy("split_name").count(), [("train", 8), ("test", 5)])
+
+
+def test_fitting_commands_report_the_errors_of_their_settings(run, sets):
+    train, test = sets
+    error = brute_force.scored_and_rmse(test, *brute_force.als(train, 1, 1.0, 1))
+    assert_rows(run(f"fit {WAREHOUSE} --save-to {{home}}/fitted --iterations 1"), [(len(train), len(test), *error)])
+    tuned = run(f"tune-rank {WAREHOUSE} --save-to {{home}}/best-rank --ranks 1 2")
+    errors = [(rank, *brute_force.scored_and_rmse(test, *brute_force.als(train, rank, 0.1, 10))) for rank in (1, 2)]
+    assert_rows(tuned.select("model_rank", "n_scored", "test_rmse"), errors, tolerance=1e-6)
+
+
+def test_the_remaining_commands_agree_with_their_queries(spark, run, odd, odd_dir):
+    vectors = run(f"refit {SAMPLE} --model {{odd}} --save-to {{home}}/refitted")
+    entries = vectors.select("side", "entity_id", F.posexplode("features"))
+    assert_rows(entries, rows_of(QUERIES["refit_from_saved_model"](spark, odd_dir)))
+    assert_rows(run(f"watch-users {LOG}"), rows_of(QUERIES["stream_approx_active_users"](spark, odd_dir)))
+    revised = run(f"refresh --delivery {{delivery}} {SAMPLE} --model {{odd}} --revision 2 --store-option path={{home}}/r")
+    assert_rows(revised, rows_of(QUERIES["refresh_store_after_delivery"](spark, odd_dir).where("revision = 2")))
+    added = run(f"add-movies {SAMPLE} --model {{odd}} --save-to {{home}}/extended")
+    assert_rows(added, rows_of(vectors_by_content(odd.movies, odd.tags, odd.model.movies)))
 
 
 def test_a_saved_model_is_kept_up_to_date_from_the_stream(run, odd_dir):

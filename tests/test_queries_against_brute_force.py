@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -18,6 +18,7 @@ from tests.helpers import assert_nearly_best, assert_rows, documented_queries, r
 UNSTATED = [name for name in QUERIES if not sql.has_statement(name)]
 RUNS_REPORTED = {
     "fit_evaluate_save_als": 1,
+    "fit_spark_ml_als": 1,
     "stream_retrain_while_serving": 2,
     "backtest_als_over_time": 4,
     "tune_als_rank": 4,
@@ -61,7 +62,7 @@ def assert_quantile(ordered, percent, value):
     assert bisect_left(ordered, value) - slack <= target <= bisect_right(ordered, value) + slack
 
 
-@pytest.mark.parametrize("name", [name for name in UNSTATED if name != "fit_spark_ml_als"])
+@pytest.mark.parametrize("name", UNSTATED)
 def test_empty_tables_give_no_rows_or_no_error_figure(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     rows = result.collect()
@@ -71,11 +72,6 @@ def test_empty_tables_give_no_rows_or_no_error_figure(spark, empty_dir, name):
     assert not any(row.asDict().get(column) for row in rows for column in ("n_scored", "is_best", "promoted"))
 
 
-def test_pyspark_ml_needs_ratings(spark, empty_dir):
-    with pytest.raises(ValueError, match="no ratings"):
-        training.fit_spark_ml_als(spark, empty_dir)
-
-
 def test_fit_evaluate_save_als(spark, odd_dir, train, held_out):
     error = brute_force.scored_and_rmse(held_out, *brute_force.als(train, 1, 1.0, 20))
     assert_rows(training.fit_evaluate_save_als(spark, odd_dir), [(len(train), len(held_out), *error)])
@@ -83,7 +79,7 @@ def test_fit_evaluate_save_als(spark, odd_dir, train, held_out):
 
 def test_fit_spark_ml_als(spark, odd_dir, train, held_out):
     error = brute_force.scored_and_rmse(held_out, *brute_force.als(train, 1, 1.0, 20))
-    assert_rows(training.fit_spark_ml_als(spark, odd_dir), [(len(train), len(held_out), *error)], tolerance=0.01)
+    assert_rows(training.fit_spark_ml_als(spark, odd_dir), [(len(train), len(held_out), *error)], tolerance=1e-5)
 
 
 def test_als_rank1_convergence(spark, odd_dir, train, held_out):
@@ -173,13 +169,26 @@ def test_stream_fold_in_new_users(spark, data_dir):
 def test_stream_retrain_while_serving(spark, sample_dir):
     first, second = sorted(streams.stream_retrain_while_serving(spark, sample_dir).collect())
     requests = sorted(sql_rows(sample_dir, "requests", "message_id, user_id IS NOT NULL"))
-    thirds = pairwise(len(requests) * third // 3 for third in (1, 2, 3))
+    cuts, n_stored = [len(requests) * sixth // 6 for sixth in range(7)], len(sql_rows(sample_dir, "ratings"))
     assert (first.live_model, first.promoted, second.live_model) == ("current", True, first.candidate_model)
-    assert len(sql_rows(sample_dir, "ratings")) < first.n_train < second.n_train
-    for refit, (start, stop) in zip((first, second), thirds):
+    assert n_stored < first.n_train < second.n_train
+    for refit, n_messages in ((first, cuts[2]), (second, cuts[4])):
         assert refit.promoted == (refit.candidate_rmse < refit.live_rmse)
-        n_readable = sum(is_readable for _, is_readable in requests[start:stop])
-        assert refit.n_answered >= n_readable if refit.promoted else refit.n_answered == 0
+        assert refit.n_train + refit.n_holdout + refit.n_unused + refit.n_quarantined == n_stored + n_messages
+    handover = cuts[5 if second.promoted else 6]
+    for refit, served in ((first, requests[cuts[3] : handover]), (second, requests[handover:])):
+        assert refit.n_answered == sum(is_readable for _, is_readable in served)
+
+
+def test_refresh_store_after_delivery(spark, odd_dir, all_rows):
+    users, movies = saved_vectors(odd_dir)
+    delivered = [row for row in sql_rows(odd_dir, "load_ratings") if row[1] in movies]
+    affected = {row[0] for row in delivered}
+    usable = [row for row in all_rows + delivered if row[0] in affected and row[1] in movies]
+    lists = brute_force.best_matches(users | brute_force.solve_users(usable, movies, 0.1), movies, decimals=9)
+    assert affected - set(users) and set(users) - affected
+    expected = [(*entry, 1 + (entry[0] in affected)) for entry in lists]
+    assert_rows(recommending.refresh_store_after_delivery(spark, odd_dir), expected)
 
 
 def test_approx_recommend_all_users(spark, data_dir):

@@ -2,7 +2,9 @@
 
 import os
 from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from matinee import schemas
 from matinee.operators import parsing
 from matinee.operators.requests import invalid_messages, unreadable_requests
 from matinee.plans import lists
+from matinee.sources import bucketed
 from matinee.sources.deliveries import TextDelivery
 from matinee.sources.keyed_store import KeyedStore
-from matinee.sources.models import ModelRegistry
+from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.topics import FolderTopic
-from matinee.streaming import feedback, landing, monitors, retraining, serving
+from matinee.streaming import feedback, landing, monitors, retraining, serving, uptake
 from matinee.streaming.consumer import Consumer
 from matinee.support.sizing import fits_broadcast
 from tests.helpers import assert_rows, frame, physical_plan, rows_of, sql_rows, write_files
@@ -34,9 +37,15 @@ def cache(topic, tables, consumer):
     return serving.cache_lists(topic, tables.model, store, consumer)
 
 
+def watch_uptake(topic, tables, consumer):
+    personal = serving.personal_lists(tables.model, tables.movies)
+    return uptake.watch_uptake(topic, personal, lambda: default_list(topic.spark), consumer)
+
+
 JOBS = {
     "serve": serve,
     "cache": cache,
+    "uptake": watch_uptake,
     "land": lambda topic, _, consumer: landing.land_messages(topic, consumer),
     "load": lambda topic, tables, consumer: monitors.count_requests(topic, tables.split.train, consumer),
     "trends": lambda topic, _, consumer: monitors.rank_trending(topic, consumer),
@@ -58,6 +67,18 @@ def consumer(spark, tmp_path):
     return Consumer(spark, str(tmp_path / "state"), "job", until_caught_up=True, compact_every=2)
 
 
+@pytest.fixture
+def standing(consumer):
+    return replace(consumer, name="standing", interval="0 seconds", until_caught_up=False)
+
+
+@pytest.fixture
+def registry(spark, tmp_path, odd):
+    models = ModelRegistry(spark, str(tmp_path / "registry"))
+    models.promote("current", odd.saved_models["current"])
+    return models
+
+
 def scattered(messages, n_parts):
     """Parts that follow neither the log's order nor the times of sending."""
     return [messages.where(F.pmod(F.hash("message_id"), F.lit(n_parts)) == part) for part in range(n_parts)]
@@ -102,6 +123,18 @@ def test_a_restart_without_new_messages_adds_nothing(odd, consumer):
         assert_rows(landing.land_messages(odd.request_log, consumer).finish(), rows_of(odd.messages))
 
 
+@pytest.mark.parametrize("options", [{}, {"latestFirst": "false"}, {"MAXFILESPERTRIGGER": "50"}])
+def test_a_shipment_dated_years_back_is_landed(odd, topic, consumer, options):
+    topic, (recent, old) = replace(topic, options=options), scattered(odd.messages, 2)
+    assert sum(name.lower().endswith("pertrigger") for name in topic.stream_options) == 1
+    topic.send(recent, "recent")
+    landing.land_messages(topic, consumer).finish()
+    topic.send(old, "old")
+    for file in Path(topic.path, "old").iterdir():
+        os.utime(file, (1, 1))
+    assert_rows(landing.land_messages(topic, consumer).finish(), rows_of(odd.messages))
+
+
 @pytest.mark.parametrize(("job", "unusable"), [("serve", unreadable_requests), ("ratings", invalid_messages)])
 def test_unusable_messages_are_kept_unchanged(odd, consumer, job, unusable):
     JOBS[job](odd.request_log, odd, consumer).finish()
@@ -122,9 +155,8 @@ def test_each_arriving_file_is_loaded_once_however_old_it_is(spark, tmp_path, co
     assert_rows(consumer.table("quarantine", schemas.QUARANTINE).read(), [("ratings", "b.csv", "broken", "malformed")])
 
 
-def test_a_running_server_follows_the_default_list(spark, odd, topic, consumer):
+def test_a_running_server_follows_the_default_list(spark, odd, topic, standing):
     versions = iter([default_list(spark, 1), default_list(spark).limit(0), default_list(spark, 3)])
-    standing = replace(consumer, interval="0 seconds", until_caught_up=False)
     with serving.serve_lists(topic, odd.model, odd.movies, lambda: next(versions), standing) as job:
         for number in range(3):
             topic.send(frame(spark, schemas.MESSAGES, [(number, None, "907|1|4", None)]), f"request-{number}")
@@ -133,8 +165,7 @@ def test_a_running_server_follows_the_default_list(spark, odd, topic, consumer):
     assert_rows(answers, [(0, "default", 2, 1, None), (2, "default", 2, 3, None)])
 
 
-def test_a_batch_replayed_under_a_new_model_keeps_its_answers(spark, odd, tmp_path, topic, consumer):
-    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+def test_a_batch_replayed_under_a_new_model_keeps_its_answers(odd, registry, topic, consumer):
     earlier, later = scattered(odd.messages, 2)
     registry.promote("old", odd.saved_models["old"])
     topic.send(earlier, "earlier")
@@ -147,14 +178,88 @@ def test_a_batch_replayed_under_a_new_model_keeps_its_answers(spark, odd, tmp_pa
     assert_rows(answers.join(later, "message_id", "left_semi").select("model_name").distinct(), [("current",)])
 
 
-@pytest.mark.parametrize(("train_share", "live_after"), [(0.8, "job-1"), (1.0, "current")])
-def test_a_refit_goes_live_once_and_only_on_evidence(spark, odd, odd_dir, tmp_path, consumer, train_share, live_after):
-    registry = ModelRegistry(spark, str(tmp_path / "registry"))
-    registry.promote("current", odd.saved_models["current"])
-    retraining.retrain(odd.request_log, odd.ratings, registry, consumer, train_share).finish()
+def test_a_small_batch_opens_only_the_buckets_of_its_users(spark, odd, monkeypatch):
+    monkeypatch.setattr(bucketed, "KEYS_PER_BUCKET", 4)
+    personal, user = serving.personal_lists(odd.model, odd.movies), odd.model.users.orderBy("user_id").limit(1)
+    near = personal.near(user)
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(near)
+    assert near.join(user, "user_id").count() == 5 <= near.count() < personal.near(odd.model.users).count() / 3
+
+
+def test_a_model_is_loaded_once_and_answers_are_compacted(odd, registry, topic, standing, monkeypatch):
+    load, loaded = SavedModel.load, []
+    monkeypatch.setattr(SavedModel, "load", lambda place, spark: loaded.append(place) or load(place, spark))
+    with serving.serve_live_model(topic, registry, standing) as job:
+        for number, messages in enumerate(scattered(odd.messages, 3)):
+            topic.send(messages, f"part-{number}")
+            job.catch_up()
+    assert loaded == [odd.saved_models["current"]]
+    assert {Path(file).parent.name for file in job.result().inputFiles()} == {"000000001-pack", "000000002-changes"}
+
+
+def test_the_cache_keeps_no_state_for_users_without_a_vector(odd, consumer):
+    job = cache(odd.request_log, odd, consumer)
+    n_cached = job.finish().select("user_id").distinct().count()
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == n_cached
+
+
+def test_upserts_are_merged_one_bucket_at_a_time(spark, tmp_path):
+    schema, expected = "id BIGINT, amount BIGINT", dict.fromkeys(range(30), 0)
+    table = bucketed.UpsertTable(spark, str(tmp_path), schema, ["id"], ["amount"], n_buckets=3)
+    table.begin(frame(spark, schema, expected.items()))
+    for version in range(4):
+        changes = dict.fromkeys(range(8 * version, 8 * version + 12), version + 1)
+        table.add(frame(spark, schema, [*changes.items(), (0, -1)]), version)
+        table.compact()
+        assert_rows(table.read(), (expected := expected | changes).items())
+    assert all(spark.read.parquet(str(base)).count() < 20 for base in tmp_path.glob("*-buckets/*-*"))
+    assert len({Path(file).parent for file in table.read().inputFiles() if "/log/" in file}) == 2
+
+
+def test_an_offer_is_taken_by_the_first_rating_strictly_after_it_within_an_hour(spark, odd, topic, consumer):
+    seconds_and_values = [
+        *((0, "907"), (0, "907|1|1"), (3600, "907|1|2"), (3600, "907|1|9")),
+        *((0, "908"), (3600.000001, "908|1|9")),
+        *((3599, "909"), (3599.5, "909|2|9"), (3601, "909|1|4")),
+    ]
+    for number, (seconds, value) in reversed(list(enumerate(seconds_and_values))):
+        message = number, None, value, datetime(2025, 3, 9) + timedelta(seconds=seconds)
+        topic.send(frame(spark, schemas.MESSAGES, [message]).coalesce(1), f"message-{number}")
+    job = watch_uptake(replace(topic, options={"maxFilesPerTrigger": "7"}), odd, consumer)
+    assert_rows(job.finish(), [("default", 2, 9, 4, 2, 3.0)])
+
+
+@pytest.mark.parametrize(("min_common", "live_after"), [(1, "job-1"), (1000, "current")])
+def test_a_refit_goes_live_once_and_only_on_evidence(spark, odd, odd_dir, registry, consumer, min_common, live_after):
+    def decisions():
+        return retraining.retrain(odd.request_log, odd.ratings, registry, consumer, min_common=min_common).finish()
+
+    decisions()
     forget_last_batch(consumer)
-    [decision] = retraining.retrain(odd.request_log, odd.ratings, registry, consumer, train_share).finish().collect()
-    assert (decision.live_model, registry.live()[0]) == ("current", live_after)
-    n_on_scale = sum(0.5 <= rating <= 5 for (rating,) in sql_rows(odd_dir, "valid_messages", "rating"))
-    n_unused = odd.ratings.count() + n_on_scale - decision.n_train - decision.n_holdout
-    assert n_unused == (train_share < 1 and n_on_scale % 5 > 0)
+    [decision], (name, place) = decisions().collect(), registry.live()
+    assert decision.candidate_rmse < decision.live_rmse and (decision.live_model, name) == ("current", live_after)
+    assert odd.model.users.join(place.load(spark).users, "user_id", "left_anti").isEmpty()
+
+    stars = [rating for table in ("ratings", "valid_messages") for (rating,) in sql_rows(odd_dir, table, "rating")]
+    n_on_scale = sum(0.5 <= rating <= 5 for rating in stars)
+    assert decision.n_train + decision.n_holdout + decision.n_unused == n_on_scale and decision.n_unused <= 1
+    assert n_on_scale + decision.n_quarantined == odd.ratings.count() + odd.messages.count()
+
+
+def test_requests_are_answered_while_a_refit_is_held_open(odd, registry, topic, consumer, standing):
+    (earlier, later), begun, released = scattered(odd.messages, 2), Event(), Event()
+    topic.send(earlier, "earlier")
+
+    def hold():
+        begun.set()
+        released.wait(300)
+
+    with serving.serve_live_model(topic, registry, standing) as server:
+        trainer = retraining.retrain(topic, odd.ratings, registry, consumer, on_refit=hold)
+        assert begun.wait(300)
+        topic.send(later, "later")
+        server.catch_up()
+        undecided = trainer.result().isEmpty()
+        released.set()
+        assert undecided and trainer.finish().count() == 1
+    assert not server.result().join(later, "message_id", "left_semi").isEmpty()
