@@ -15,16 +15,17 @@ def is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, by_count: bool = True) -> np.ndarray:
     """Push all but ``LANDING_UNITS`` inclusion probabilities to 0 or 1. ``sizes`` are in ascending order.
 
     Each step moves along a direction that changes neither expected total, as far as the cube allows, and forwards or
-    backwards with such odds that no unit's expectation changes either.
+    backwards with such odds that no unit's expectation changes either. Without ``by_count``, only the total size
+    is kept.
     """
     chances, waiting = chances.copy(), np.flatnonzero(is_open(chances))
     while len(waiting) > LANDING_UNITS:
         units = waiting if len(waiting) <= 2 * _REACH else np.concatenate([waiting[:_REACH], waiting[-_REACH:]])
-        now, direction = chances[units], _null_direction(sizes[units])
+        now, direction = chances[units], _null_direction(sizes[units], by_count)
         rising, falling = direction / (1 - now), direction / now
         forwards, backwards = 1 / max(rising.max(), -falling.min()), 1 / max(falling.max(), -rising.min())
         now += direction * (forwards if random.random() * (forwards + backwards) < backwards else -backwards)
@@ -33,33 +34,38 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, by_count: bool = True) -> np.ndarray:
     """Round what the flight left open: the nearest total size among the roundings that miss by under two units."""
     chances, units = chances.copy(), np.flatnonzero(is_open(chances))
     roundings = random.permutation(1 << len(units))[:, None] >> np.arange(len(units)) & 1
     errors = roundings - chances[units]
     count_error, size_error = np.abs(errors.sum(axis=1)).round(6), np.abs(errors @ sizes[units]).round(6)
-    chances[units] = roundings[np.lexsort([count_error, size_error, count_error >= 2])[0]]
+    chances[units] = roundings[np.lexsort([count_error, size_error, by_count & (count_error >= 2)])[0]]
     return chances
 
 
 def draw(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Fly and land. A flight that leaves a very large unit open lands far from the total, and is tried again."""
+    """Fly and land. A flight that leaves a very large unit open lands far from the total size, and is tried again.
+
+    Such a unit may outweigh many others, so the later tries give up balancing the number of units.
+    """
     samples, misses = [], []
     while not samples or len(samples) < _MAX_FLIGHTS and misses[-1] > sizes.mean() / 2 + _SETTLED:
-        samples.append(land(fly(chances, sizes, random), sizes, random))
+        by_count = len(samples) < _MAX_FLIGHTS // 2
+        samples.append(land(fly(chances, sizes, random, by_count), sizes, random, by_count))
         misses.append(abs((samples[-1] - chances) @ sizes))
     return samples[np.argmin(misses)]
 
 
-def _null_direction(sizes: np.ndarray) -> np.ndarray:
+def _null_direction(sizes: np.ndarray, by_count: bool) -> np.ndarray:
     """The largest unit's axis, projected onto the null space, so that large units are not left for the landing.
 
-    Where all others have one size, the largest cannot move, and the next one takes its place.
+    Where the others cannot make up for any move of the largest, the next one takes its place.
     """
-    centred = sizes - sizes.mean()
+    even_share = by_count / len(sizes)
+    centred = sizes - by_count * sizes.mean()
     spread = centred @ centred or 1.0
-    pivot = -1 if 1 / len(sizes) + centred[-1] ** 2 / spread < 1 - _SETTLED else -2
-    direction = -1 / len(sizes) - centred * (centred[pivot] / spread)
+    pivot = -1 if even_share + centred[-1] ** 2 / spread < 1 - _SETTLED else -2
+    direction = -even_share - centred * (centred[pivot] / spread)
     direction[pivot] += 1
     return direction

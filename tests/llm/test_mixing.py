@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from matinee.llm.kernels.cube import LANDING_UNITS, fly, is_open, land
+from matinee.llm.kernels.cube import LANDING_UNITS, draw, fly, is_open, land
 from matinee.llm.mixing import Mixer, cyclic_weights
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpora import documents, words_of
@@ -38,6 +38,14 @@ def test_the_flight_keeps_both_totals_and_every_probability(sizes):
     assert not is_open(land(flights[0], sizes, random)).any()
 
 
+def test_a_draw_balances_a_unit_with_a_quarter_of_the_total_size():
+    chances, random = np.full(50, 0.55), np.random.default_rng(1)
+    for _ in range(20):
+        sizes = np.sort(random.lognormal(5, 0.7, 50))
+        sizes[-1] = sizes[:-1].sum() / 3
+        assert draw(chances, sizes, random) @ sizes == pytest.approx(chances @ sizes, rel=0.02)
+
+
 def test_every_source_meets_its_target_however_the_rows_are_dealt(spark):
     random, sources = Random(3), ["hot"] * 5 + ["", "B", "a", "é", "😀", "￮", None]
     rows = [(n, "word " * int(random.lognormvariate(3, 1)), random.choice(sources)) for n in range(3000)]
@@ -55,8 +63,10 @@ def test_every_source_meets_its_target_however_the_rows_are_dealt(spark):
         assert row.taken == row.copies * row.size <= 2 * row.size
         by_source[source].append(row)
     for source, own in by_source.items():
-        assert sum(row.taken for row in own) == pytest.approx(float(targets[source]), rel=0.002)
-        assert abs(sum(row.copies for row in own) - len(own) * targets[source] / max(sizes[source], 1)) < 2
+        # The longest document outweighs the rest of its block, so half of it may stay unbalanced.
+        n_words_off, n_docs_off = (2000 / 2, 64) if source == "hot" else (0.002 * targets[source], 2)
+        assert abs(sum(row.taken for row in own) - targets[source]) <= n_words_off
+        assert abs(sum(row.copies for row in own) - len(own) * targets[source] / max(sizes[source], 1)) < n_docs_off
     assert_rows(mixer.plan(documents(spark, rows[::-1], SCHEMA).repartition(5)), rows_of(plan), tolerance=1e-12)
 
 
