@@ -20,9 +20,11 @@ from matinee.llm.kernels.columns import cuts_by_size, lists, pack, regroup, unpa
 from matinee.llm.kernels.pair_index import PairIndex
 from matinee.llm.vocabulary import Vocabulary, safe_cuts
 
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 8 << 20
 
-_OUTPUT_ITEMS = 1 << 19
+_OUTPUT_ITEMS = 1 << 18
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text binary"
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
@@ -31,12 +33,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYT
     No special token is added, but one that is spelled out in a text gets its id. Null and empty texts have no
     tokens, and no rows give no rows. One index covers about ``index_bytes`` of text, or a longer text whole.
     """
-
-    def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regroup(batches, "text", index_bytes):
-            yield from _encode_batch(batch, vocabulary)
-
-    return docs.select(doc_id(), valid_text()).mapInArrow(encode_partition, "doc_id long, ids array<int>")
+    texts = docs.select(doc_id(), valid_text())
+    return texts.mapInArrow(lambda batches: _encoded(batches, vocabulary, index_bytes), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -45,21 +43,36 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A vocabulary without a decoder joins its tokens with spaces. Null and unknown ids spell nothing, and bytes
     that are not UTF-8 become U+FFFD.
     """
-    spellings, separator = vocabulary.spellings, vocabulary.separator
-
-    def decode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for start, end in cuts_by_size(sizes, _OUTPUT_ITEMS):
-                ids = batch["ids"][start:end].flatten().fill_null(-1).to_numpy()
-                tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-                bounds = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds_of(sizes[start:end])]
-                texts = pc.binary_join(lists(tokens.drop_null(), bounds), separator)
-                yield batch[start:end].append_column("text", texts)
-
     rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
-    spelled = rows.mapInArrow(decode_partition, "doc_id long, ids array<int>, text binary")
-    return spelled.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    return _as_text(rows.mapInArrow(lambda batches: _decoded(batches, vocabulary), _DECODED))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """``decode`` of ``encode``, in one Python worker per task instead of two."""
+    texts = docs.select(doc_id(), valid_text())
+    both = texts.mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary, index_bytes), vocabulary), _DECODED)
+    return _as_text(both)
+
+
+def _as_text(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, index_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in regroup(batches, "text", index_bytes):
+        yield from _encode_batch(batch, vocabulary)
+        pa.default_memory_pool().release_unused()
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+        for start, end in cuts_by_size(sizes, _OUTPUT_ITEMS):
+            ids = batch["ids"][start:end].flatten().fill_null(-1).to_numpy()
+            tokens = vocabulary.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.spellings))))
+            bounds = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds_of(sizes[start:end])]
+            texts = pc.binary_join(lists(tokens.drop_null(), bounds), vocabulary.separator)
+            yield batch[start:end].append_column("text", texts)
 
 
 def _encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

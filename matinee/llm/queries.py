@@ -119,8 +119,7 @@ def mixer(docs: DataFrame) -> Mixer:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Each row's token ``ids`` and their number, with digests of the ids and of the decoded text."""
-    vocabulary = Vocabulary(tokenizer_path(ENCODING_VOCABULARY))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, Vocabulary(tokenizer_path(ENCODING_VOCABULARY))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
