@@ -197,10 +197,10 @@ def test_a_model_is_loaded_once_and_answers_are_compacted(odd, registry, topic,
     assert {Path(file).parent.name for file in job.result().inputFiles()} == {"000000001-pack", "000000002-changes"}
 
 
-def test_the_cache_keeps_no_state_for_users_without_a_vector(odd, consumer):
-    job = cache(odd.request_log, odd, consumer)
-    n_cached = job.finish().select("user_id").distinct().count()
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == n_cached
+def test_the_cache_keeps_no_state_for_users_without_a_vector(spark, odd, consumer):
+    cached_users = cache(odd.request_log, odd, consumer).finish().select("user_id").distinct()
+    state = spark.read.format("statestore").load(consumer.path("position"))
+    assert_rows(state.select("key.user_id"), rows_of(cached_users))
 
 
 def test_upserts_are_merged_one_bucket_at_a_time(spark, tmp_path):
