@@ -47,9 +47,10 @@ class SharedPath:
         return (match.getPath().toString() for match in reversed(matches))
 
     def move_files(self, folder: str) -> None:
-        """Move this folder's files into another, those that start with an underscore last."""
-        for path in self.glob("[^.]*"):
-            SharedPath(self._spark, path).rename(f"{folder}/{path.rsplit('/', 1)[1]}")
+        """Move this folder's files into another, Spark's marker of completion last."""
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        for name in sorted(names, key=lambda name: name.startswith("_")):
+            SharedPath(self._spark, f"{self}/{name}").rename(f"{folder}/{name}")
 
     def rename(self, target: str) -> None:
         if not self._fs.rename(self._path, SharedPath(self._spark, target)._path):
