@@ -25,8 +25,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The least id of each group of near copies, with the greatest text if it repeats. Rows without an id stay."""
-    return drop_near_duplicates(docs, **queries.NEAR_COPIES)
+    """The least id of each group of near copies, with the greatest text if it repeats. Rows without an id stay.
+
+    Documents link where four in five of their five-word shingles agree.
+    """
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
