@@ -25,7 +25,6 @@ from matinee.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from matinee.llm.vocabulary import Vocabulary
 from matinee.sources.warehouse import Warehouse
 
-NEAR_COPIES = {"shingle_words": 3, "threshold": 0.9}
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 4096
 ENCODING_VOCABULARY = "word_bpe_49k.json"
@@ -94,7 +93,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where nine in ten of their three-word shingles agree."""
-    return JaccardJoin(documents(spark, data_dir), **NEAR_COPIES).components()
+    return JaccardJoin(documents(spark, data_dir), shingle_words=3, threshold=0.9).components()
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
