@@ -184,8 +184,7 @@ def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataF
     )
     candidates = pairs.where(may_link).select(own["id"], other["id"], "label", "other.label", total).distinct()
     candidates = materialize(candidates.toDF("id", "other_id", "label", "other_label", "total"), "candidates")
-    for key, name in (("id", "tokens"), ("other_id", "other_tokens")):
-        candidates = candidates.join(tokens.toDF(key, name), key)
+    candidates = lookup(candidates, tokens.toDF("other_id", "other_tokens"), "other_id", "inner").join(tokens, "id")
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
     similarity = (overlap / (F.col("total") - overlap)).alias("similarity")
     return candidates.where(_reaches(overlap, F.col("total"), threshold)).select("label", "other_label", similarity)

@@ -77,7 +77,7 @@ class Detector:
 def fit_detector(annotated: DataFrame, precision: float = PRECISION, max_candidates: int = MAX_CANDIDATES) -> Detector:
     """Learn from rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``) in which all personal data is marked.
 
-    The trees are fitted on the driver, to the candidates of a sample of the rows: ``max_candidates`` at most.
+    The trees are fitted in one process, to the candidates of a sample of the rows: ``max_candidates`` at most.
     A kind for which no threshold reaches ``precision`` is never reported, so without rows only the rules apply.
     """
     rows = annotated.select(valid_text(), "spans").withColumn("draw", F.xxhash64("text"))

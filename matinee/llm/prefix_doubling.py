@@ -1,8 +1,8 @@
 """Sorting suffixes across the cluster by prefix doubling (Manber and Myers, 1993; Dementiev et al., 2008).
 
-Every position has the rank of the suffix that starts there, judged by its first few bytes. A round pairs that rank
+Every position has the rank of the suffix that starts there, judged by its first few bytes. A pass pairs that rank
 with the one some offset further on, sorts all pairs over ranges of the key space, and ranks them anew, which doubles
-the bytes that a rank stands for. A suffix whose rank is unique leaves the sort, and the rounds end at the wanted
+the bytes that a rank stands for. A suffix whose rank is unique leaves the sort, and the passes end at the wanted
 length. Suffixes that then share a rank begin with the same bytes; no hash takes part in that.
 
 Positions stay in their shard throughout. Like stretches share a shard, and a shard sends each distinct pair once.
@@ -66,7 +66,8 @@ class _Suffixes:
         return cls(places, unpack_ascending(row["ranks"])[0], np.frombuffer(codes, np.int32))
 
     def save(self, next_offset: int, stride: int) -> pa.RecordBatch:
-        """One row of ``_STATE``, with a sample of the next round's pairs from which its ranges are chosen."""
+        """One row of ``_STATE``, with a sample of the next pass's pairs from which its ranges are chosen."""
+        # Every stride-th rank, from a start that differs between shards and never picks the retired.
         sampled = np.flatnonzero(self.codes[: len(self.codes) - next_offset] % stride == len(self.ranks) % (stride - 1))
         sampled = sampled[self.codes[sampled + next_offset] != _RETIRED]
         sample = np.unique(_sort_keys(*self.rank_pairs(sampled, next_offset)))

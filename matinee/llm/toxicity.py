@@ -156,7 +156,7 @@ def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
 
 
 def _fit_curve(unseen: DataFrame, law: ExtremeValueLaw) -> Curve:
-    """Only a histogram of the logarithm of the evidence reaches the driver: a few thousand rows at most."""
+    """Only a histogram of the logarithm of the evidence is collected: a few thousand rows at most."""
 
     def log_evidence(scores: pa.Array, n_tokens: pa.Array) -> pa.Array:
         texts = pc.list_parent_indices(scores).to_numpy()

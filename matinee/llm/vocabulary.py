@@ -40,7 +40,7 @@ _BYTES = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
 
 
 class Vocabulary:
-    """Read on the driver; tasks get the tables. The ``tokenizers`` library only lends its Unicode rules."""
+    """The file is read once, and tasks get its tables. The ``tokenizers`` library only lends its Unicode rules."""
 
     def __init__(self, path: str):
         source = Path(path).read_text(encoding="utf-8")
