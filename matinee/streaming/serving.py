@@ -32,7 +32,8 @@ CACHED_LISTS = f"{schemas.LISTS}, n_requests BIGINT, last_message_id BIGINT"
 def personal_lists(model: FactorModel, movies: DataFrame, k: int = LIST_LENGTH) -> LookupTable:
     """The titled lists of all the model's users, stored so that a batch reads only the buckets of its own users."""
     with cached(model.users) as users:
-        return LookupTable(with_titles(recommend(FactorModel(users, model.movies), k), movies), "user_id", users.count())
+        lists = with_titles(recommend(FactorModel(users, model.movies), k), movies)
+        return LookupTable(lists, "user_id", users.count())
 
 
 def serve_lists(

@@ -3,7 +3,9 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.recommendation import ALS
 
+from matinee.operators.als import broadcast_solver
 from matinee.operators.als.broadcast_solver import BroadcastSolver
 from matinee.operators.als.fitting import Settings
 from matinee.operators.content import vectors_by_content
@@ -29,9 +31,9 @@ def output(spark, tmp_path):
 
 
 def test_loading_after_a_stop_leaves_no_partial_or_doubled_table(odd_files, odd_dir, output, monkeypatch):
-    earlier, quarantine = rows_of(output.publish("ratings", ingest.load(odd_files, FEEDS[0]).limit(3))), ingest.quarantine
+    earlier = rows_of(output.publish("ratings", ingest.load(odd_files, FEEDS[0]).limit(3)))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        stop = "IF(feed = 'links', raise_error('stopped by the test'), true)"
+        quarantine, stop = ingest.quarantine, "IF(feed = 'links', raise_error('stopped by the test'), true)"
         patch.setattr(ingest, "quarantine", lambda delivery: quarantine(delivery).where(stop))
         ingest.publish_delivery(odd_files, output)
     assert_rows(output.read("ratings"), earlier)
@@ -105,6 +107,21 @@ def test_a_pyspark_ml_model_loads_again_in_both_forms(spark, odd, output):
         assert error_of(model.predict(odd.split.test)) == pytest.approx((report.n_scored, report.rmse), rel=1e-5)
 
 
+def test_no_task_of_a_pyspark_ml_fit_gets_all_rows_of_a_user_who_has_a_third(spark, output, monkeypatch):
+    ratings = spark.range(6000).selectExpr("IF(id % 3 = 0, 77, id) AS user_id", "id % 20 AS movie_id", "4D AS rating")
+    pack = broadcast_solver.pack
+
+    def within_bounds(batches, *settings):
+        batches = list(batches)
+        assert sum(map(len, batches)) < 6000 / 5
+        return pack(batches, *settings)
+
+    monkeypatch.setattr(broadcast_solver, "pack", within_bounds)
+    monkeypatch.setattr(broadcast_solver, "_RATINGS_PER_TASK", (1000, 1000))
+    monkeypatch.setattr(ALS, "fit", fail)
+    assert training.fit_and_save_builtin(ratings, ratings, output.root, SHORT_FIT).first().n_scored == 6000
+
+
 def test_the_best_rank_is_saved_with_its_settings(spark, odd, output):
     place = SavedModel(output.root)
     best = training.tune_rank(odd.split.train, odd.split.test, place, [3, 2], iterations=2).where("is_best").first()

@@ -131,7 +131,8 @@ def test_the_remaining_commands_agree_with_their_queries(spark, run, odd, odd_di
     entries = vectors.select("side", "entity_id", F.posexplode("features"))
     assert_rows(entries, rows_of(QUERIES["refit_from_saved_model"](spark, odd_dir)))
     assert_rows(run(f"watch-users {LOG}"), rows_of(QUERIES["stream_approx_active_users"](spark, odd_dir)))
-    revised = run(f"refresh --delivery {{delivery}} {SAMPLE} --model {{odd}} --revision 2 --store-option path={{home}}/r")
+    store = "--store-option path={home}/revised"
+    revised = run(f"refresh --delivery {{delivery}} {SAMPLE} --model {{odd}} --revision 2 {store}")
     assert_rows(revised, rows_of(QUERIES["refresh_store_after_delivery"](spark, odd_dir).where("revision = 2")))
     added = run(f"add-movies {SAMPLE} --model {{odd}} --save-to {{home}}/extended")
     assert_rows(added, rows_of(vectors_by_content(odd.movies, odd.tags, odd.model.movies)))

@@ -169,7 +169,8 @@ class TestKeyedStore:
 
     @pytest.mark.parametrize("connector", ["parquet", "csv", "jdbc"])
     def test_a_newer_model_overwrites_the_lists_of_an_older_one(self, spark, tmp_path, odd, odd_dir, connector):
-        place = {"url": configured_database(spark).url, "dbtable": "store"} if connector == "jdbc" else {"path": tmp_path}
+        table = {"url": configured_database(spark).url, "dbtable": "store"}
+        place = table if connector == "jdbc" else {"path": tmp_path}
         given = {STORE_PREFIX + name: str(value) for name, value in {"format": connector, **place}.items()}
         with settings(spark, given):
             store = configured_store(spark, lists.STORED_LISTS, lists.LIST_KEY)

@@ -155,6 +155,14 @@ def test_each_arriving_file_is_loaded_once_however_old_it_is(spark, tmp_path, co
     assert_rows(consumer.table("quarantine", schemas.QUARANTINE).read(), [("ratings", "b.csv", "broken", "malformed")])
 
 
+def test_bad_lines_of_received_files_name_their_delivered_file(spark, odd, odd_dir, tmp_path, consumer):
+    inbox = TextDelivery(spark, str(tmp_path / "inbox"))
+    inbox.receive(parsing.RATINGS, odd.delivery.numbered_lines(parsing.RATINGS), whole_files=True)
+    landing.load_files(inbox, parsing.RATINGS, consumer).finish()
+    kept = sql_rows(odd_dir, "quarantine_bad_lines", "feed, file_name, raw_line, reason")
+    assert_rows(consumer.table("quarantine", schemas.QUARANTINE).read(), [row for row in kept if row[0] == "ratings"])
+
+
 def test_a_running_server_follows_the_default_list(spark, odd, topic, standing):
     versions = iter([default_list(spark, 1), default_list(spark).limit(0), default_list(spark, 3)])
     with serving.serve_lists(topic, odd.model, odd.movies, lambda: next(versions), standing) as job:
