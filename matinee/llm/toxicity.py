@@ -33,6 +33,7 @@ MAX_LEXICON_TOKENS = 100_000
 SIGNIFICANCE = 0.05
 
 _FAMILY_WORDS = 5
+_MAX_BROADCAST_LABELS = 1_000_000
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
@@ -96,7 +97,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_tokens: int = MAX_LEXIC
     """
     marks = labels.select(doc_id(), F.col("toxic").cast("long")).where(F.col("toxic").isin(0, 1))
     marks = materialize(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    marked = lookup(docs.select(doc_id(), "text"), marks, "doc_id", "inner").select(valid_text(), "toxic")
+    marked = _with_marks(docs.select(doc_id(), "text"), marks).select(valid_text(), "toxic")
     labelled = ScratchTable(marked.mapInArrow(_with_families, "text string, toxic long, family long"), "labelled")
     examples = _weighted(labelled.rows)
     lexicon, without_fold = fit_lexicons(examples, max_tokens)
@@ -116,6 +117,13 @@ def _segments(scores: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[in
     return {text: maximal_segments(scores[bounds[text] : bounds[text + 1]]) for text in texts.tolist()}
 
 
+def _with_marks(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Labels are so much smaller than texts that it pays to broadcast more of them than Spark would by itself."""
+    if marks.count() <= _MAX_BROADCAST_LABELS:
+        return texts.join(F.broadcast(marks), "doc_id")
+    return lookup(texts, marks, "doc_id", "inner")
+
+
 def _with_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each text's least shingle hash, which its copies and most of its near copies share."""
     for batch in regroup(batches, "text", BATCH_BYTES):
