@@ -30,8 +30,9 @@ _DECODED = f"{_ENCODED}, text binary"
 def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """One row per input row, whatever its id: ``doc_id`` and the token ``ids`` of its whole text.
 
-    No special token is added, but one that is spelled out in a text gets its id. Null and empty texts have no
-    tokens, and no rows give no rows. One index covers about ``index_bytes`` of text, or a longer text whole.
+    No special token is added, but one that is spelled out in a text gets its id. Null and empty texts have no tokens,
+    and no rows give no rows. One index covers about ``index_bytes`` of text, or a longer text whole. Of equal pairs
+    the leftmost merges first. Other columns are ignored, whatever their names.
     """
     texts = docs.select(doc_id(), valid_text())
     return texts.mapInArrow(lambda batches: _encoded(batches, vocabulary, index_bytes), _ENCODED)

@@ -37,10 +37,10 @@ _VERDICTS = "leader long, keep_ref long, keep_id long, group_size long, text_sha
 def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal if they are identical without their ASCII white space; the digest is of that content. Null,
-    empty and blank texts form one group. In each group exactly one row is kept, also where whole rows are repeated:
-    that with the most code points, then the smallest id, a null id last. No rows give no rows. A text may be
-    larger than ``bucket_bytes``, the most content that a task otherwise holds.
+    Texts are equal if they are identical without their ASCII white space; the digest is of that content. Null, empty
+    and blank texts form one group. In each group exactly one row is kept, also where whole rows are repeated: that
+    with the most code points, then the smallest id, a null id last. No rows give no rows. A text may be larger than
+    ``bucket_bytes``, the most content that a task otherwise holds. Other columns are ignored, whatever their names.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("ref"), "doc_id", "text")
     kept = (F.col("ref") == F.col("keep_ref")).alias("kept")

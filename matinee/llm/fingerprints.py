@@ -29,7 +29,8 @@ class Sketcher:
     def fingerprints(self, docs: DataFrame) -> DataFrame:
         """One row per input row, whatever its id: ``doc_id``, ``sketch``, ``fingerprint`` and ``n_shingles``.
 
-        Texts with the same words have the same fingerprint. No rows give no rows, and nothing is shuffled.
+        Texts with the same words have the same fingerprint. No rows give no rows, and nothing is shuffled. Texts of
+        any length are read whole. Other columns are ignored, whatever their names.
         """
         sketches, sketch = docs.select(doc_id(), self.sketch(F.col("text")).alias("sketch")), F.col("sketch")
         return sketches.withColumns({"fingerprint": as_text(sketch), "n_shingles": self.distinct_count(sketch)})

@@ -36,9 +36,9 @@ class JaccardJoin:
     """Two documents link if the Jaccard similarity of their whole shingle sets is at least ``threshold``.
 
     Words lie between ASCII white space, with A-Z taken for a-z, and shingles are compared by 64-bit hashes. A text
-    with too few words is one shingle; null, empty and blank texts have none and link to nothing. Rows that share an
-    id are one document, with the greatest of their texts, and a row without an id links to nothing. No rows give no
-    rows.
+    with too few words is one shingle; null, empty and blank texts have none and link to nothing. Rows that share an id
+    are one document, with the greatest of their texts, and a row without an id links to nothing. No rows give no rows.
+    Other columns are ignored, whatever their names.
 
     ``members`` has each document's ``doc_id``, its ``n_shingles`` and its ``set_id``, the least id with the same set.
     """

@@ -45,9 +45,10 @@ class Mixer:
     def plan(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
-        Sizes are in words, and documents are taken whole, however long. Null and empty texts have size 0. Rows with
-        a null or a repeated id are drawn like any other. No rows give no rows. A source misses its target by a few
-        words as a rule, and by up to half of a document that outweighs the rest of its block.
+        Sizes are in words, and documents are taken whole, however long. Null and empty texts have size 0. Rows with a
+        null or a repeated id are drawn like any other. No rows give no rows. A source misses its target by a few words
+        as a rule, and by up to half of a document that outweighs the rest of its block. Other columns are ignored,
+        whatever their names.
         """
         rows = docs.select(F.monotonically_increasing_id().alias("ref"), "doc_id", "source", "text")
         taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -48,7 +48,8 @@ class Detector:
 
         A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``confidence``. Spans are ordered by
         start, then as in ``KINDS``. Those of the rules always stay; the trees add spans of the other kinds. Texts of
-        any length are searched whole; null and empty ones have no spans and an empty text. No rows give no rows.
+        any length are searched whole; null and empty ones have no spans and an empty text. No rows give no rows. Other
+        columns are ignored, whatever their names.
         """
 
         def redact_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,8 +41,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_byt
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts earlier: in a document with a smaller
     id, or before it in the same one. Spans are maximal, in order, and may split a UTF-8 character. No match crosses
-    documents, and a text may be of any length. A null text is empty. Rows that share an id are one document, with
-    the greatest of their texts. A row without an id is matched with nothing and stays whole. No rows give no rows.
+    documents, and a text may be of any length. A null text is empty. Rows that share an id are one document, with the
+    greatest of their texts. A row without an id is matched with nothing and stays whole. No rows give no rows. Other
+    columns are ignored, whatever their names.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

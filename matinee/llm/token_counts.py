@@ -52,7 +52,8 @@ def count_tokens(
     """One row per input row, whatever its id: ``doc_id``, ``n_bytes`` and ``n_tokens``, without begin or end marks.
 
     Null and empty texts have no bytes and no tokens, and no rows give no rows. The chunks of texts longer than
-    ``chunk_chars`` are spread over the cluster, and copies of such a text are encoded once.
+    ``chunk_chars`` are spread over the cluster, and copies of such a text are encoded once. Other columns are ignored,
+    whatever their names.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must lie between 1 and chunk_chars")

@@ -61,7 +61,8 @@ class ToxicityModel:
         """One row per input row, whatever its id: ``doc_id``, ``score`` from 0 to 1, and significant ``passages``.
 
         A passage has its ``start`` and ``end`` in code points, its ``log_odds`` and its ``p_value``. Only the text
-        counts, and all of it. Null and empty texts get the lowest score. No rows give no rows.
+        counts, and all of it. Null and empty texts get the lowest score. No rows give no rows. Other columns are
+        ignored, whatever their names.
         """
         return docs.select(doc_id(), self._verdict().alias("verdict")).select("doc_id", "verdict.*")
 
