@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -33,6 +34,7 @@ from matinee.sources.deliveries import AcceptedDelivery, Delivery
 from matinee.sources.versioned import VersionedTable
 from matinee.sources.warehouse import Warehouse
 from matinee.support.frames import union_all
+from matinee.support.threads import run_together
 
 _log = logging.getLogger(__name__)
 
@@ -56,8 +58,10 @@ def quarantine(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def publish_delivery(delivery: Delivery, output: Warehouse) -> DataFrame:
     """Replace ``ratings``, ``movies``, ``tags``, ``links``, ``catalog`` and ``quarantine``; account for every line."""
-    typed = {feed.name: load(delivery, feed) for feed in FEEDS}
-    tables = output.publish_all({**typed, "catalog": catalog(delivery), "quarantine": quarantine(delivery)})
+    typed = {feed.name: partial(load, delivery, feed) for feed in FEEDS}
+    plans = {**typed, "catalog": partial(catalog, delivery), "quarantine": partial(quarantine, delivery)}
+    # Planning a scan lists its files, so the tables are planned side by side too.
+    tables = output.publish_all(dict(zip(plans, run_together(output.spark, plans.values()))))
     rejections = (F.count_if(F.col("reason") == reason).alias(name) for name, reason in _REJECTION_COUNTS.items())
     rejected = tables["quarantine"].groupBy("feed").agg(*rejections)
     sizes = F.count("*").alias("n_rows"), F.count_distinct("movie_id").alias("n_movies")

@@ -13,18 +13,21 @@ from matinee.sources.versioned import COMPLETE, VersionedTable, write_once
 from matinee.support.files import SharedPath
 from matinee.support.frames import small_frame
 from matinee.support.scratch import new_folder
-from matinee.support.sizing import pieces
+from matinee.support.sizing import estimated_bytes, pieces
 
-KEYS_PER_BUCKET = 10_000
+BUCKET_BYTES = 512 << 10
 
 _MAX_LOOKUP_BUCKETS = 1 << 14
 
 
 class LookupTable:
-    """A scratch copy of ``rows``, which have about ``n_keys`` values of ``key`` and few rows for each."""
+    """A scratch copy of ``rows``, which have few rows for each ``key`` of the stored table ``origin``.
 
-    def __init__(self, rows: DataFrame, key: str, n_keys: int):
-        spark, n_buckets = rows.sparkSession, min(pieces(n_keys, KEYS_PER_BUCKET), _MAX_LOOKUP_BUCKETS)
+    There is one bucket for every ``BUCKET_BYTES`` of that table, whose size is known without reading it.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, origin: DataFrame):
+        spark, n_buckets = rows.sparkSession, min(pieces(estimated_bytes(origin), BUCKET_BYTES), _MAX_LOOKUP_BUCKETS)
         self._bucket, path = _bucket([key], n_buckets), new_folder(spark, "lookup")
         bucketed = rows.withColumn("bucket", self._bucket)
         bucketed.repartition("bucket").write.partitionBy("bucket").parquet(path)

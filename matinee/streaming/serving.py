@@ -31,9 +31,7 @@ CACHED_LISTS = f"{schemas.LISTS}, n_requests BIGINT, last_message_id BIGINT"
 
 def personal_lists(model: FactorModel, movies: DataFrame, k: int = LIST_LENGTH) -> LookupTable:
     """The titled lists of all the model's users, stored so that a batch reads only the buckets of its own users."""
-    with cached(model.users) as users:
-        lists = with_titles(recommend(FactorModel(users, model.movies), k), movies)
-        return LookupTable(lists, "user_id", users.count())
+    return LookupTable(with_titles(recommend(model, k), movies), "user_id", origin=model.users)
 
 
 def serve_lists(
@@ -113,7 +111,7 @@ def cache_lists(
 
 def _scorer(model: FactorModel, k: int) -> Callable[[DataFrame], DataFrame]:
     """A function from a batch to the lists of its users. It reads only their buckets, and the movies not at all."""
-    vectors, lists_of = LookupTable(model.users, "user_id", model.users.count()), recommender(model.movies, k)
+    vectors, lists_of = LookupTable(model.users, "user_id", origin=model.users), recommender(model.movies, k)
     return lambda users: lists_of(FactorModel(vectors.near(users), model.movies).for_users(users).users)
 
 

@@ -20,7 +20,7 @@ from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.topics import FolderTopic
 from matinee.streaming import feedback, landing, monitors, retraining, serving, uptake
 from matinee.streaming.consumer import Consumer
-from matinee.support.sizing import fits_broadcast
+from matinee.support.sizing import estimated_bytes, fits_broadcast
 from tests.helpers import assert_rows, frame, physical_plan, rows_of, sql_rows, write_files
 
 
@@ -187,7 +187,7 @@ def test_a_batch_replayed_under_a_new_model_keeps_its_answers(odd, registry, top
 
 
 def test_a_small_batch_opens_only_the_buckets_of_its_users(spark, odd, monkeypatch):
-    monkeypatch.setattr(bucketed, "KEYS_PER_BUCKET", 4)
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", estimated_bytes(odd.model.users) // 10)
     personal, user = serving.personal_lists(odd.model, odd.movies), odd.model.users.orderBy("user_id").limit(1)
     near = personal.near(user)
     assert "PartitionFilters: [isnotnull(bucket" in physical_plan(near)
