@@ -19,6 +19,8 @@ class Generator(NamedTuple):
 
 _TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof)\.? "
 _STREETS = "(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Way|Place)"
+# How the access keys of some widely used services begin.
+_KEY_PREFIXES = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|sk_live_)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
 # The shapes of each kind. They overlap on purpose, and most of their matches in real text are harmless.
@@ -33,6 +35,7 @@ GENERATORS = [
         ("ssn", r"\b[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}\b"),
         ("birthdate", r"\b(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})\b"),
         ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{8,}+={0,2}"),
+        ("secret", rf"\b{_KEY_PREFIXES}[\w-]{{16,}}+"),
         ("device", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b"),
         ("mailbox", rf"\b[\w.+-]{{1,64}}(?: ?[\[(]at[\])] ?| @ | at (?=[\w-]+ dot ))[\w-]+(?:{_DOT}[a-z]+){{1,3}}"),
         ("address", rf"\b[0-9]{{1,5}}(?: [A-Z][a-z]+){{1,3}}? {_STREETS}\b"),
@@ -41,7 +44,7 @@ GENERATORS = [
 ]
 
 # Only lines with one of these are searched, by the rules and by the generators.
-TRIGGER = rf"[0-9@]|:[A-Fa-f]+:|[\[(]at[\])]| dot |{_TITLES}|[Nn]ame(?: is|:) "
+TRIGGER = rf"[0-9@]|:[A-Fa-f]+:|[\[(]at[\])]| dot |{_KEY_PREFIXES}|{_TITLES}|[Nn]ame(?: is|:) "
 
 # Words that announce a value of each kind, and words that announce a harmless one.
 CUES = {

@@ -31,7 +31,7 @@ _EVIDENT = {
     "iban": ["DE00" + "#" * 18, "GB00^^^^" + "#" * 14, "ES00" + "#" * 20, "FR00" + "#" * 23],
     "telephone": ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0### #######", "0## #### ####"],
     "ssn": ["###-##-####"],
-    "secret": ["*" * 32, "~_" + "*" * 36, "~-" + "*" * 24],
+    "secret": ["*" * 32, "~_" + "*" * 36, "~-" + "*" * 24, "AKIA" + "^" * 16, "ASIA" + "^^^#" * 4, "ghp_" + "*" * 36],
     "device": ["%%:%%:%%:%%:%%:%%", "2%%%" + ":%%%%" * 7, "2%%%:%%%::%%%%:%%"],
     "mailbox": ["~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~## @ ~.com"],
     "address": ["## & Street", "#### & & Avenue", "# & Road", "### & Lane"],
