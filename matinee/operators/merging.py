@@ -11,9 +11,9 @@ from matinee.operators.ranking import latest_per_key
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
-def last_row_per_movie(numbered_lines: DataFrame, feed: Feed) -> DataFrame:
+def last_row_per_movie(ordered_lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's typed rows, where a later line of a movie corrects the earlier ones."""
-    return latest_per_key(loaded_rows(numbered_lines, feed, "line_id"), ["movie_id"], ["line_id"]).drop("line_id")
+    return latest_per_key(loaded_rows(ordered_lines, feed, "position"), ["movie_id"], ["position"]).drop("position")
 
 
 def merge_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:

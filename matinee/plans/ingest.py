@@ -48,7 +48,7 @@ def load(delivery: Delivery, feed: Feed) -> DataFrame:
 
 def catalog(delivery: Delivery) -> DataFrame:
     """One row per delivered movie, where a later line corrects the earlier ones."""
-    return last_row_per_movie(delivery.numbered_lines(MOVIES), MOVIES)
+    return last_row_per_movie(delivery.ordered_lines(MOVIES), MOVIES)
 
 
 def quarantine(delivery: Delivery, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -110,7 +110,7 @@ def replace_ratings(delivery: Delivery, output: Warehouse, table: str = "ratings
 
 def publish_movie_cards(delivery: Delivery, output: Warehouse) -> DataFrame:
     """Replace ``movie_cards`` with one record per delivered movie, made of all four feeds."""
-    movies, links = catalog(delivery), last_row_per_movie(delivery.numbered_lines(LINKS), LINKS)
+    movies, links = catalog(delivery), last_row_per_movie(delivery.ordered_lines(LINKS), LINKS)
     return output.publish("movie_cards", movie_cards(movies, links, load(delivery, RATINGS), load(delivery, TAGS)))
 
 

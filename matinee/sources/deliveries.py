@@ -24,8 +24,11 @@ class Delivery(Protocol):
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's ``file_name`` and ``raw_line``."""
 
+    def ordered_lines(self, feed: Feed) -> DataFrame:
+        """The same with a ``position`` that sorts them as delivered. It need not be a number, and so costs nothing."""
+
     def numbered_lines(self, feed: Feed) -> DataFrame:
-        """The same with a ``line_id`` that is larger for lines delivered later."""
+        """The lines with a ``line_id`` that is larger for lines delivered later."""
 
 
 @dataclass(frozen=True)
@@ -45,14 +48,14 @@ class TextDelivery:
     def lines(self, feed: Feed) -> DataFrame:
         return self._text(feed).select(*_line_columns())
 
+    def ordered_lines(self, feed: Feed) -> DataFrame:
+        scan_id = F.monotonically_increasing_id().alias("scan_id")
+        position = F.struct("_metadata.file_path", "_metadata.file_block_start", scan_id)
+        return self._text(feed).select(position.alias("position"), *_line_columns())
+
     def numbered_lines(self, feed: Feed) -> DataFrame:
         """Number the lines from 1 without sorting them: only one count per file split is put in order."""
-        lines = self._text(feed).select(
-            *_line_columns(),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("scan_id"),
-        )
+        lines = self.ordered_lines(feed).select("position.*", "file_name", "raw_line")
         split = ["file_path", "file_block_start"]
         lines_through = F.sum("n_lines").over(Window.orderBy(*split))
         shifts = (
@@ -92,6 +95,9 @@ class ArchivedDelivery:
     def lines(self, feed: Feed) -> DataFrame:
         return self.numbered_lines(feed).drop("line_id")
 
+    def ordered_lines(self, feed: Feed) -> DataFrame:
+        return self.numbered_lines(feed).withColumnRenamed("line_id", "position")
+
     def numbered_lines(self, feed: Feed) -> DataFrame:
         return self.archive.read(feed.archive_table)
 
@@ -112,6 +118,9 @@ class AcceptedDelivery:
     def lines(self, feed: Feed) -> DataFrame:
         return self._accepted(self.whole.lines(feed), feed)
 
+    def ordered_lines(self, feed: Feed) -> DataFrame:
+        return self._accepted(self.whole.ordered_lines(feed), feed)
+
     def numbered_lines(self, feed: Feed) -> DataFrame:
         return self._accepted(self.whole.numbered_lines(feed), feed)
 

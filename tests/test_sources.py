@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matinee import schemas
 from matinee.operators import parsing
 from matinee.operators.model import FactorModel
-from matinee.plans import lists
+from matinee.plans import ingest, lists
 from matinee.session import settings
 from matinee.sources.database import SETTINGS_PREFIX, Database, configured_database
 from matinee.sources.deliveries import TextDelivery
@@ -24,7 +24,7 @@ from matinee.sources.warehouse import Warehouse
 from matinee.streaming.consumer import Consumer
 from matinee.streaming.landing import land_messages
 from matinee.support.files import SharedPath
-from tests.helpers import assert_matches_sql, assert_rows, fail, frame, rows_of, write_files
+from tests.helpers import assert_matches_sql, assert_rows, fail, frame, physical_plan, rows_of, write_files
 
 PAIRS = "id BIGINT, amount BIGINT"
 
@@ -86,6 +86,13 @@ class TestTextDelivery:
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
             assert_rows(delivery.numbered_lines(parsing.LINKS), [(i, *line) for i, line in enumerate(in_order, 1)])
 
+    def test_the_last_correction_of_a_movie_is_found_in_one_scan(self, spark, tmp_path):
+        files = {"movies/a.csv": [f"{i % 3},draft {i},Drama" for i in range(300)], "movies/b.csv": ["0,final,Drama"]}
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+            catalog = ingest.catalog(TextDelivery(spark, write_files(tmp_path, files)))
+            assert physical_plan(catalog).count("FileScan") == 1
+            assert_rows(catalog.drop("genres"), [(0, "final"), (1, "draft 298"), (2, "draft 299")])
+
     def test_windows_line_ends_and_odd_file_names_are_read(self, spark, tmp_path):
         delivery = TextDelivery(spark, write_files(tmp_path, {"links/day 1+2 100%.csv": ["1,2,3\r", "4,5,\r"]}))
         assert_rows(delivery.lines(parsing.LINKS), [("day 1+2 100%.csv", "1,2,3"), ("day 1+2 100%.csv", "4,5,")])
