@@ -17,6 +17,7 @@ from matinee.support.sizing import estimated_bytes, pieces
 
 BUCKET_BYTES = 512 << 10
 
+_FEW_BUCKETS = 4
 _MAX_LOOKUP_BUCKETS = 1 << 14
 
 
@@ -31,10 +32,12 @@ class LookupTable:
         self._bucket, path = _bucket([key], n_buckets), new_folder(spark, "lookup")
         bucketed = rows.withColumn("bucket", self._bucket)
         bucketed.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        self._rows = spark.read.schema(bucketed.schema).parquet(path)
+        self._rows, self._n_buckets = spark.read.schema(bucketed.schema).parquet(path), n_buckets
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """The rows of the buckets that hold these keys. The other buckets are not opened."""
+        """The rows of the buckets that hold these keys, or of all where these are too few to be worth choosing from."""
+        if self._n_buckets <= _FEW_BUCKETS:
+            return self._rows.drop("bucket")
         wanted = keys.agg(F.collect_set(self._bucket)).first()[0]
         return self._rows.where(F.col("bucket").isin(wanted)).drop("bucket")
 
