@@ -62,17 +62,19 @@ class Mixer:
 
     def _draw(self, rows: DataFrame) -> DataFrame:
         units = rows.select("ref", doc_id(), _source_key(), word_count(F.col("text")).alias("size"))
-        units = materialize(units, "sizes")
+        units = materialize(units.withColumn("lot", F.xxhash64(F.lit(self._seed), "doc_id", "size")), "sizes")
         sources = materialize(self._targets(units), "targets")
         epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        lot, n_blocks = F.xxhash64(F.lit(self._seed), "doc_id", "size"), F.ceil(F.col("n_docs") / self._block_docs)
+        n_blocks = F.ceil(F.col("n_docs") / self._block_docs)
+        # A source's rows are dealt to its blocks in turn. By their lot, all that agree in id and size would share one.
+        units = number_rows(units, ["source_key", "lot"], "turn")
         units = lookup(units, sources, "source_key").select(
             "ref",
             "doc_id",
             "size",
-            lot.alias("lot"),
+            "lot",
             "source_key",
-            F.pmod(lot, n_blocks).alias("block"),
+            F.pmod("turn", n_blocks).alias("block"),
             n_blocks.alias("n_blocks"),
             (epochs - F.floor(epochs)).alias("chance"),
         )

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from matinee.llm import mixing
 from matinee.llm.kernels.cube import LANDING_UNITS, draw, fly, is_open, land
 from matinee.llm.mixing import Mixer, cyclic_weights
 from tests.helpers import assert_rows, frame, rows_of
@@ -70,6 +71,23 @@ def test_every_source_meets_its_target_however_the_rows_are_dealt(spark):
     assert_rows(mixer.plan(documents(spark, rows[::-1], SCHEMA).repartition(5)), rows_of(plan), tolerance=1e-12)
 
 
+def test_rows_that_agree_in_id_and_size_do_not_crowd_one_block(spark, monkeypatch):
+    materialize, block_sizes = mixing.materialize, []
+
+    def measuring(rows, label):
+        stored = materialize(rows, label)
+        if label == "flight":
+            block_sizes.extend(size for _, size in stored.groupBy("block").count().collect())
+        return stored
+
+    monkeypatch.setattr(mixing, "materialize", measuring)
+    rows = [(7, "a b", "x")] * 300 + [(None, "c d", "x")] * 300 + [(n, "e f", "x") for n in range(100, 400)]
+    docs, weights = documents(spark, rows, SCHEMA), frame(spark, "source STRING, weight INT", [("x", 1)])
+    plan = Mixer(weights, block_docs=100).plan(docs)
+    assert max(block_sizes) <= 100
+    assert Counter(row.copies for row in plan.collect()) == {1: 450, 2: 450}
+
+
 def test_a_mix_repeats_whole_rows_whatever_their_ids(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c " * 200_000, None), (2, "unweighted", "y")]
     docs, weights = documents(spark, rows, SCHEMA), frame(spark, "source STRING, weight INT", [("x", 1), (None, 3)])
