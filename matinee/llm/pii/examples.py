@@ -16,10 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.llm.corpus import valid_text
 from matinee.llm.pii.candidates import CUES, HARMLESS_CUES, TRIGGER, iban_remainder
+from matinee.operators.sampling import probe_rows
 
 N_EXAMPLES = 8000
 
 _MAX_EXCERPTS = 1000
+_DRAWN_TEXTS = 4 * _MAX_EXCERPTS
 _EXCERPT_CHARS = 120
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _ANNOTATED = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -63,11 +65,7 @@ _FILLERS: dict[str, Callable[[Random], str]] = {
 
 def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES) -> DataFrame:
     """``n_examples`` rows of ``text`` and its personal ``spans``, in prose from up to a thousand documents."""
-    texts = docs.select(valid_text()).withColumn("draw", F.xxhash64("text"))
-    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = texts.select("draw", F.substring("text", start, _EXCERPT_CHARS).alias("text"))
-    sampled = excerpts.where(~F.col("text").rlike(TRIGGER)).orderBy("draw").limit(_MAX_EXCERPTS)
-    prose = [row.text.split() for row in sampled.collect()] or [[]]
+    prose = [excerpt.split() for excerpt in _excerpts(docs)] or [[]]
 
     def plant(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,6 +75,19 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES) -> DataFrame
     return docs.sparkSession.range(n_examples).mapInArrow(plant, from_arrow_schema(_ANNOTATED))
 
 
+def _excerpts(docs: DataFrame) -> list[str]:
+    """Excerpts of different texts in which nothing looks like personal data.
+
+    A limit alone would have every partition send a full sample, so the texts are first thinned to a few thousand.
+    """
+    texts = probe_rows(docs.select(valid_text()), "text", _DRAWN_TEXTS / max(1, docs.count()))
+    draw = F.xxhash64("text")
+    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    excerpts = texts.select(draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")).distinct()
+    sampled = excerpts.where(~F.col("excerpt").rlike(TRIGGER)).orderBy("draw").limit(_MAX_EXCERPTS)
+    return [row.excerpt for row in sampled.collect()]
+
+
 def _example(random: Random, words: list[str]) -> dict:
     is_personal, has_cue = random.random() < 0.5, random.random() < 0.6
     if has_cue:
