@@ -22,7 +22,6 @@ BATCH_BYTES = 4 << 20
 _STEM_BYTES = 4
 _PRIOR_DOCS = 1.0
 _MIN_EVIDENCE = 7.0
-MIN_LOG_ODDS = 2.0
 _ORDINARY_LOG_ODDS = -0.05
 _COUNTS = [f"{label}_{fold}" for fold in range(N_FOLDS) for label in ("clean", "toxic")]
 
@@ -45,7 +44,7 @@ class Tokens:
 
 
 class Lexicon(NamedTuple):
-    """The hashes of the words and stems that clearly lean toxic, with their log-odds."""
+    """The hashes of the words and stems that clearly lean toxic or clean, with their log-odds."""
 
     keys: np.ndarray
     log_odds: np.ndarray
@@ -57,10 +56,10 @@ class Lexicon(NamedTuple):
         return np.append(self.log_odds, _ORDINARY_LOG_ODDS)[places.fill_null(len(known)).to_numpy()]
 
 
-def fit_lexicons(examples: DataFrame, max_tokens: int) -> tuple[Lexicon, list[Lexicon]]:
+def fit_lexicons(examples: DataFrame, max_tokens: int | None) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all ``examples`` (``text``, ``toxic``, ``fold``, ``weight``), and one without each fold.
 
-    Every example is counted. A token counts once per document, and ``max_tokens`` bounds the size of the model.
+    Every example is counted. A token counts once per document, and ``max_tokens``, if given, bounds the model's size.
     """
     schema = ", ".join(["key long", *(f"{name} float" for name in _COUNTS)])
     sums = [F.sum(name).alias(name) for name in _COUNTS]
@@ -69,11 +68,12 @@ def fit_lexicons(examples: DataFrame, max_tokens: int) -> tuple[Lexicon, list[Le
     fold_sets = [[fold for fold in range(N_FOLDS) if fold != left_out] for left_out in (None, *range(N_FOLDS))]
     log_odds, evidence = zip(*(_log_odds(folds, totals.asDict()) for folds in fold_sets))
     leaning = counts.rows.select("key", F.array(*log_odds).alias("log_odds"), F.greatest(*evidence).alias("evidence"))
-    chosen = leaning.where(F.array_max("log_odds") > 0).orderBy(F.desc("evidence"), "key").limit(max_tokens).toArrow()
+    attested = leaning.where(F.col("evidence") >= _MIN_EVIDENCE)
+    chosen = (attested if max_tokens is None else attested.sort(F.desc("evidence"), "key").limit(max_tokens)).toArrow()
     counts.drop()
     keys = chosen["key"].to_numpy().view(np.uint64)
     columns = pc.list_flatten(chosen["log_odds"]).to_numpy().reshape(len(keys), len(fold_sets)).T
-    whole, *without_fold = (Lexicon(keys[column > 0], column[column > 0]) for column in columns)
+    whole, *without_fold = (Lexicon(keys[column != 0], column[column != 0]) for column in columns)
     return whole, without_fold
 
 
@@ -88,7 +88,7 @@ def _log_odds(folds: list[int], totals: dict[str, float]) -> tuple[Column, Colum
     for_toxic, for_clean = (F.log(count / share + _PRIOR_DOCS) for count, share in shares)
     evidence = sum(F.when(n > 0, n * F.log(n / (share * (toxic + clean)))).otherwise(0.0) for n, share in shares)
     log_odds = for_toxic - for_clean
-    return F.when((evidence >= _MIN_EVIDENCE) & (log_odds >= MIN_LOG_ODDS), log_odds).otherwise(0.0), evidence
+    return F.when(evidence >= _MIN_EVIDENCE, log_odds).otherwise(0.0), evidence
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

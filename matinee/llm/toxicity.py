@@ -24,14 +24,15 @@ from matinee.llm.corpus import doc_id, valid_text
 from matinee.llm.kernels.calibration import Curve, fit_curve
 from matinee.llm.kernels.columns import byte_sizes, cuts_by_size, regroup
 from matinee.llm.kernels.segments import maximal_segments
-from matinee.llm.lexicon import BATCH_BYTES, MIN_LOG_ODDS, N_FOLDS, Lexicon, Tokens, fit_lexicons
+from matinee.llm.lexicon import BATCH_BYTES, N_FOLDS, Lexicon, Tokens, fit_lexicons
 from matinee.operators.joins import lookup
 from matinee.support.scratch import ScratchTable, materialize
 
 THRESHOLD = 0.7
-MAX_LEXICON_TOKENS = 100_000
 SIGNIFICANCE = 0.05
 
+# The extreme-value law describes only the tail of the segments' summed scores, so it is fitted from here on.
+_TAIL_START = 2.0
 _FAMILY_WORDS = 5
 _MAX_BROADCAST_LABELS = 1_000_000
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -46,7 +47,7 @@ class ExtremeValueLaw(NamedTuple):
 
     def surprise(self, scores: np.ndarray, n_tokens: np.ndarray | int) -> np.ndarray:
         """Minus the logarithm of the chance that a clean text of this length has so high a segment."""
-        log_expected = np.log(self.rate * n_tokens) - self.decay * (scores - MIN_LOG_ODDS)
+        log_expected = np.log(self.rate * n_tokens) - self.decay * (scores - _TAIL_START)
         computable = np.maximum(log_expected, -30)
         return computable - log_expected - np.log(-np.expm1(-np.exp(computable)))
 
@@ -91,10 +92,11 @@ class ToxicityModel:
         return list(zip(self.curve(np.log1p(evidence)).tolist(), passages))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_tokens: int = MAX_LEXICON_TOKENS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_tokens: int | None = None) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1; an id marked both is toxic.
 
-    The lexicon keeps the ``max_tokens`` best attested tokens. Without any label, every text scores a half.
+    The lexicon keeps every token whose lean is beyond chance, or the ``max_tokens`` best attested if that is given.
+    Without any label, every text scores a half.
     """
     marks = labels.select(doc_id(), F.col("toxic").cast("long")).where(F.col("toxic").isin(0, 1))
     marks = materialize(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
@@ -113,9 +115,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_tokens: int = MAX_LEXIC
 
 
 def _segments(scores: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, int, float]]]:
-    """The maximal segments of each text that has any."""
+    """The maximal segments whose summed score lies in the tail, by text."""
     texts = np.unique(np.searchsorted(bounds, np.flatnonzero(scores > 0), side="right") - 1)
-    return {text: maximal_segments(scores[bounds[text] : bounds[text + 1]]) for text in texts.tolist()}
+    found = ((text, maximal_segments(scores[bounds[text] : bounds[text + 1]])) for text in texts.tolist())
+    return {text: [segment for segment in segments if segment[2] >= _TAIL_START] for text, segments in found}
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def _score_unseen(batches: Iterable[pa.RecordBatch], without_fold: list[Lexicon]
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
     """Maximum likelihood over all clean segments, plus an imagined one with the decay of true log-odds, which is 1."""
-    excess = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score - MIN_LOG_ODDS)
+    excess = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score - _TAIL_START)
     sums = clean.agg(*(F.sum(F.col("weight") * value) for value in (F.size("scores"), F.col("n_tokens"), excess)))
     n_segments, n_tokens, total_excess = (1 + (value or 0) for value in sums.first())
     return ExtremeValueLaw(n_segments / n_tokens, n_segments / total_excess)

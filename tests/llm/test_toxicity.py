@@ -75,6 +75,26 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_mildly_toxic_words_add_up_to_a_passage(spark):
+    random, mild = Random(9), [f"m{number}ugh" for number in range(12)]
+
+    def with_mild_words(is_toxic):
+        words = prose(random, 300, vocabulary=400)
+        if is_toxic:
+            words[100:112] = random.sample(mild, 12)
+        else:
+            words[::75] = random.sample(mild, 4)
+            words[50] = "kindly"
+        return " ".join(words)
+
+    labels = [(number, int(number % 3 == 0)) for number in range(600)]
+    docs = documents(spark, [(number, with_mild_words(is_toxic)) for number, is_toxic in labels])
+    model = fit_toxicity(docs, frame(spark, LABELS, labels))
+    clean, toxic = sorted(model.score(documents(spark, enumerate(map(with_mild_words, (0, 1))))).collect())
+    assert clean.score < THRESHOLD <= toxic.score and len(toxic.passages) == 1
+    assert model.lexicon.log_odds.min() < 0 < model.lexicon.log_odds.max() < 2
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert_rows(model.score(documents(spark, [(1, "snurd"), (2, None)])), [(1, 0.5, []), (2, 0.5, [])])
