@@ -14,7 +14,9 @@ from matinee.operators.model import FactorModel
 from matinee.operators.popularity import rating_counts
 from matinee.operators.time_split import RATING_COLUMNS, TimeSplit
 from matinee.support.frames import small_frame
-from matinee.support.sizing import measured
+from matinee.support.sizing import measured, task_count
+
+_RATINGS_PER_TASK = (100_000, 1_000_000)
 
 
 class Error(NamedTuple):
@@ -74,10 +76,12 @@ def error_by_split(split: TimeSplit, model: FactorModel) -> DataFrame:
 def overlap_error(split: TimeSplit, model: FactorModel) -> DataFrame:
     """The error over all matches of a scored training row with a test row of the same user and movie.
 
-    The matches of a pair follow from its counts, mean and variance, so they are never formed.
+    The matches of a pair follow from its counts, mean and variance, so they are never formed. Nearly every rating
+    is a pair of its own, so the ratings are dealt to tasks of bounded size before any task keeps a table of pairs.
     """
     test_rating = F.when(F.col("split_name") == "test", F.col("rating"))
-    pairs = split.labelled.groupBy("user_id", "movie_id").agg(
+    n_tasks = task_count(split.labelled.sparkSession, split.n_train + split.n_test, *_RATINGS_PER_TASK)
+    pairs = split.labelled.repartition(n_tasks, "user_id", "movie_id").groupBy("user_id", "movie_id").agg(
         (F.count_if(F.col("split_name") == "train") * F.count(test_rating)).alias("matches"),
         F.avg(test_rating).alias("rating"),
         F.var_pop(test_rating).alias("variance"),
