@@ -7,10 +7,14 @@ batches. Matrices have one row per id, and a row of NaN stands for an id without
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # Beside absurdly large vectors, the regularization alone would vanish in rounding and leave a system singular.
 _LEAST_RELATIVE_RIDGE = 1e-13
+# From this rank on, an id has so many sums that it pays to put its pairs side by side first.
+_LEAST_SORTED_RANK = 4
 
 
 def triangle(rank: int) -> list[tuple[int, int]]:
@@ -25,14 +29,25 @@ def gather_sums(
     own: np.ndarray, n_own: int, other: np.ndarray, other_vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray
 ) -> np.ndarray:
     """The sums of ``n_own`` ids, over pairs of ``own`` and ``other`` whose ``counts`` ratings add up to ``totals``."""
-    usable = ~np.isnan(other_vectors[:, 0])
-    entries = [np.where(usable, column, 0.0)[other] for column in other_vectors.T]
-    sums = [np.bincount(own, counts if usable.all() else counts * usable[other], n_own)]
-    sums += [np.bincount(own, totals * entry, n_own) for entry in entries]
+    if other_vectors.shape[1] < _LEAST_SORTED_RANK:
+        return np.column_stack([np.bincount(own, term, n_own) for term in _terms(other, other_vectors, counts, totals)])
+    order, sizes = np.argsort(own.astype(np.min_scalar_type(n_own)), kind="stable"), np.bincount(own, minlength=n_own)
+    present, sums = np.flatnonzero(sizes), np.zeros((sums_width(other_vectors.shape[1]), n_own))
+    firsts = (np.cumsum(sizes) - sizes)[present]
+    for row, term in zip(sums, _terms(other[order], other_vectors, counts[order], totals[order])):
+        row[present] = np.add.reduceat(term, firsts)
+    return sums.T
+
+
+def _terms(other: np.ndarray, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the sums in turn, what every pair adds to it."""
+    usable = ~np.isnan(vectors[:, 0])
+    entries = [np.where(usable, column, 0.0)[other] for column in vectors.T]
+    yield counts if usable.all() else counts * usable[other]
+    yield from (totals * entry for entry in entries)
     for i, entry in enumerate(entries):
         weighted = counts * entry
-        sums += [np.bincount(own, weighted * later, n_own) for later in entries[i:]]
-    return np.column_stack(sums)
+        yield from (weighted * later for later in entries[i:])
 
 
 def solve(sums: np.ndarray, rank: int, reg: float) -> np.ndarray:

@@ -13,7 +13,7 @@ from matinee.kernels.normal_equations import sums_width
 from matinee.operators.als.broadcast_solver import BroadcastSolver
 from matinee.operators.als.join_solver import JoinSolver
 from matinee.operators.als.least_squares import rating_count, rating_sums, solution
-from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, Solver, in_periods, rated_pairs
+from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, Solver, bounded_pairs, in_periods, rated_pairs
 from matinee.operators.joins import lookup
 from matinee.operators.model import FactorModel
 from matinee.operators.time_split import RATING_COLUMNS
@@ -46,7 +46,8 @@ def open_solver(ratings: DataFrame, fits: Sequence[Fit]) -> Solver:
     max_movies = max_sums // sum(sums_width(fit.rank) for fit in fits)
     movies = ratings.groupBy("movie_id").count().limit(max_movies + 1).toArrow()
     if len(movies) <= max_movies:
-        return BroadcastSolver(rated_pairs(ratings), np.sort(movies["movie_id"]), int(np.sum(movies["count"])))
+        n_ratings = int(np.sum(movies["count"]))
+        return BroadcastSolver(bounded_pairs(ratings, n_ratings), np.sort(movies["movie_id"]), n_ratings)
     return JoinSolver(rated_pairs(ratings))
 
 

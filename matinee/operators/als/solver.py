@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.evaluation import Error, root_mean
+from matinee.operators.joins import lookup
 from matinee.operators.model import FactorModel
 from matinee.operators.time_split import RATING_COLUMNS
 from matinee.support.frames import union_all
+from matinee.support.scratch import materialize
 
 TRAIN_PERIOD, TEST_PERIOD = 0, 1
 
+_BUSY_RATINGS = 100_000
+_BUSY_IN_SAMPLE = 50
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -103,3 +108,17 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "movie_id", "period").agg(
         F.count("*").cast("double").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
     )
+
+
+def bounded_pairs(ratings: DataFrame, n_ratings: int) -> DataFrame:
+    """Rows that add up to the ``rated_pairs``, of which only those of busy accounts are shuffled and summed.
+
+    Other accounts have few rows as it is. The sample steers which rows are summed, never which ratings count.
+    """
+    if n_ratings <= _BUSY_RATINGS:
+        return rated_pairs(ratings)
+    sampled = ratings.select("user_id").sample(_BUSY_IN_SAMPLE / _BUSY_RATINGS, seed=0).groupBy("user_id").count()
+    busy = materialize(sampled.where(F.col("count") >= _BUSY_IN_SAMPLE).select("user_id"), "busy-accounts")
+    summed, rating = rated_pairs(lookup(ratings, busy, "user_id", "left_semi")), F.col("rating")
+    single = lookup(ratings, busy, "user_id", "left_anti")
+    return summed.union(single.select("user_id", "movie_id", "period", F.lit(1.0), rating, rating * rating))

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from matinee import schemas
+from matinee.kernels.normal_equations import gather_sums, sums_width
 from matinee.operators.als import broadcast_solver, fitting
 from matinee.operators.als.broadcast_solver import BroadcastSolver
 from matinee.operators.als.fitting import Settings, open_solver
 from matinee.operators.als.join_solver import JoinSolver
-from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, in_periods
+from matinee.operators.als.solver import TEST_PERIOD, TRAIN_PERIOD, Fit, bounded_pairs, in_periods
 from matinee.operators.evaluation import error_of
 from matinee.session import settings
 from tests import brute_force
@@ -76,3 +77,27 @@ def test_hidden_tastes_are_recovered_on_held_out_ratings(spark):
 def test_senseless_settings_are_refused(make):
     with pytest.raises(ValueError):
         make()
+
+
+def test_only_busy_accounts_are_summed_ahead_and_the_fit_stays_the_same(spark, monkeypatch):
+    monkeypatch.setattr("matinee.operators.als.solver._BUSY_RATINGS", 100)
+    quiet = [(user, (user + at) % 7, 1.0 + user * at % 5) for user in range(1, 30) for at in (0, 1, 3, 7)]
+    rows = [*quiet, *((0, at % 5, 1.0 + at % 3) for at in range(1000))]
+    ratings = frame(spark, schemas.SPLIT_RATINGS, rows)
+    assert sorted(row.n for row in bounded_pairs(in_periods(ratings), len(rows)).collect()) == [1] * 116 + [200] * 5
+    model, (users, movies) = fitting.fit(ratings, Settings(4, 0.1, 2)), brute_force.als(rows, 4, 0.1, 2)
+    assert_vectors(model.users, users)
+    assert_vectors(model.movies, movies)
+
+
+@pytest.mark.parametrize("n_pairs", [0, 900])
+@pytest.mark.parametrize("rank", [1, 8])
+def test_gathered_sums_equal_those_added_pair_by_pair(rank, n_pairs):
+    random, expected = np.random.default_rng(0), np.zeros((300, sums_width(rank)))
+    own, other = random.integers(300, size=n_pairs), random.integers(9, size=n_pairs)
+    vectors, (counts, totals) = random.normal(size=(9, rank)), random.uniform(1, 5, (2, n_pairs))
+    vectors[0] = np.nan
+    for row, vector, count, total in zip(own, vectors[other], counts, totals):
+        if not np.isnan(vector[0]):
+            expected[row] += [count, *total * vector, *count * np.outer(vector, vector)[np.triu_indices(rank)]]
+    np.testing.assert_allclose(gather_sums(own, 300, other, vectors, counts, totals), expected, atol=1e-12)
