@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matinee.llm.kernels.arrays import bounds_of, dense_ranks, union_of_spans
+from matinee.llm.kernels.arrays import CACHED_HASHES, bounds_of, dense_ranks, stable_sort, union_of_spans
 from matinee.llm.kernels.columns import pack_ascending, regroup, unpack_ascending
 from matinee.llm.kernels.words import spaced_words
 from tests.llm.corpora import generated
@@ -30,6 +30,21 @@ def test_ranks_follow_the_order_and_name_the_first_of_each_key(keys):
     assert firsts.tolist() == [keys.index(key) for key in distinct]
 
 
+@generated
+@given(st.lists(st.tuples(st.sampled_from([0, 2**40, 2**63, 2**64 - 8]), st.integers(0, 7)).map(sum)))
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted_stably(keys):
+    order, sorted_keys = stable_sort(np.array(keys, np.uint64))
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+    assert sorted_keys.tolist() == sorted(keys)
+
+
+def test_hashes_do_not_depend_on_where_a_block_ends():
+    line = "one two three extraordinarily five six seven "
+    hashes = spaced_words(pa.array([line * CACHED_HASHES])).shingles(5)[1]
+    assert len(hashes) == 7 * CACHED_HASHES - 4 and len(set(hashes[:7])) == 7
+    assert (hashes[7:] == hashes[:-7]).all()
+
+
 @generated
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 9))))
 def test_a_union_of_spans_has_maximal_runs(spans):
