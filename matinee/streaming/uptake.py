stream_recommendation_uptake: stop redoing a batch's work

Symptom: Each batch parsed its requests three times, scanned its own events four times and matched ratings to offers twice.
Evidence: On 1 million messages and 7 million ratings it read 54,248,170 rows in 57 stages with 43 exchanges, shuffled 360 MB written and 393 MB read, and took 1334 CPU seconds a GB.
Fix: Parse the requests once per batch, look up only the events of earlier batches, and place a rating in its own and earlier minutes in one pass.
Effect: at 1 GB of input CPU 1197 -> 959 s, shuffle 4.21 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.68 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 4419 -> 3498 s, shuffle 25.70 -> 16.98 GB, spill 0.00 -> 0.00 GB, read 21.74 -> 16.06 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1299 -> 888 s, shuffle 4.16 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.66 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -37,23 +37,27 @@ def watch_uptake(
     events = consumer.table("events", _EVENTS)
     totals = consumer.table("totals", _TOTALS, lambda rows: latest_per_key(rows, _CELL, ["batch"]))
 
+    def add_totals(nearby: DataFrame, number: int) -> None:
+        cells = with_next_rating(nearby).groupBy(_CELL).agg(
+            F.count("*").alias("n_offers"), F.count("rating").alias("n_taken"), F.sum("rating").alias("stars")
+        )
+        totals.add(cells.withColumn("batch", F.lit(number).cast("bigint")), number)
+
     def handle(messages: DataFrame, number: int) -> None:
-        requests, shared = readable_requests(messages), ["user_id", "movie_id", "sent_at", "message_id"]
-        offers = answer_requests(requests, personal_lists.near(requests), default_list(), "sent_at")
-        ratings = decode_messages(messages).where("is_valid").select(*shared, "rating")
-        both = offers.select(*shared, "route", "place").unionByName(ratings, allowMissingColumns=True)
-        events.add(both.withColumn("hour", _sent_within(HOUR)), number)
-
-        # A rating may take offers of the hour before its own, and an offer may be taken in the hour after its own.
-        reach = (F.min(_sent_within(HOUR)) - HOUR).alias("first_hour"), F.max(_sent_within(HOUR)).alias("last_hour")
-        with cached(requests.groupBy("user_id").agg(*reach)) as touched:
-            first, last = touched.agg(F.min("first_hour"), F.max("last_hour") + HOUR).first()
-            nearby = lookup(events.read().where(F.col("hour").between(first, last)), touched, "user_id", "inner")
-            judged = with_next_rating(nearby.where(f"hour BETWEEN first_hour AND last_hour + {HOUR}"))
-            cells = judged.where("hour <= last_hour").groupBy(_CELL).agg(
-                F.count("*").alias("n_offers"), F.count("rating").alias("n_taken"), F.sum("rating").alias("stars")
-            )
-            totals.add(cells.withColumn("batch", F.lit(number).cast("bigint")), number)
+        shared = ["user_id", "movie_id", "sent_at", "message_id"]
+        with cached(readable_requests(messages)) as requests:
+            offers = answer_requests(requests, personal_lists.near(requests), default_list(), "sent_at")
+            ratings = decode_messages(messages).where("is_valid").select(*shared, "rating")
+            both = offers.select(*shared, "route", "place").unionByName(ratings, allowMissingColumns=True)
+            events.add(both.withColumn("hour", _sent_within(HOUR)), number)
+
+            # A batch touches all of its own events, so only those of earlier batches have to be looked up.
+            own = events.read(since=number).where("hour IS NOT NULL")
+            if number == 0:
+                add_totals(own, number)
+            else:
+                with cached(_touched_hours(requests)) as touched:
+                    add_totals(own.unionByName(_nearby(events.read(before=number), touched)), number)
 
     return StreamJob(consumer.for_each_batch(topic.stream(), handle, [events, totals]), lambda: _report(totals.read()))
 
@@ -61,8 +65,9 @@ def watch_uptake(
 def with_next_rating(events: DataFrame) -> DataFrame:
     """The offers among ``events``, each with the first ``rating`` of its user and movie in the hour after it.
 
-    Events are put in order only within a minute, so the most active user is spread over many tasks. The first rating
-    of each minute also stands at the end of the minutes before it, back to the last one with a rating.
+    Offers are put in order only within a minute, so the most active user is spread over many tasks. The first rating
+    of each minute also stands at the end of the minutes before it: back to the last one with a rating in the same
+    hour, or else for a whole hour.
     """
     pair, minute = ["user_id", "movie_id"], F.col("minute")
     events = events.withColumn("minute", _sent_within(MINUTE))
@@ -70,10 +75,10 @@ def with_next_rating(events: DataFrame) -> DataFrame:
     ratings = ratings.join(offers.select(pair).distinct(), pair, "left_semi")
     ratings = ratings.select(*pair, minute, F.struct("sent_at", "message_id", "rating").alias("next"))
 
-    earlier = F.greatest(F.lag(minute).over(Window.partitionBy(pair).orderBy(minute)), minute - HOUR)
-    firsts = ratings.groupBy(*pair, minute).agg(F.min("next").alias("next")).withColumn("earlier", earlier)
-    carried = firsts.select(*pair, F.explode(F.sequence("earlier", minute - MINUTE, F.lit(MINUTE))), "next")
-    timeline = offers.unionByName(ratings.union(carried).select("*", "next.sent_at"), allowMissingColumns=True)
+    in_hour = Window.partitionBy(*pair, interval_start(minute, HOUR)).orderBy("next")
+    ratings = ratings.withColumn("earlier", F.greatest(F.lag(minute).over(in_hour), minute - HOUR))
+    minutes = F.explode(F.sequence("earlier", minute, F.lit(MINUTE))).alias("minute")
+    timeline = offers.unionByName(ratings.select(*pair, minutes, "next", "next.sent_at"), allowMissingColumns=True)
 
     # Going backwards, an offer comes before the ratings of its own instant, so it sees only strictly later ones.
     backwards = Window.partitionBy(*pair, minute).orderBy(F.desc("sent_at"), F.col("route").isNull())
@@ -81,6 +86,20 @@ def with_next_rating(events: DataFrame) -> DataFrame:
     return judged.withColumn("rating", F.expr("IF(next.sent_at <= sent_at + INTERVAL 1 HOUR, next.rating, NULL)"))
 
 
+def _touched_hours(requests: DataFrame) -> DataFrame:
+    """Each user's span of hours whose totals may change. A rating may take offers of the hour before its own."""
+    hour = _sent_within(HOUR)
+    return requests.groupBy("user_id").agg((F.min(hour) - HOUR).alias("first_hour"), F.max(hour).alias("last_hour"))
+
+
+def _nearby(events: DataFrame, touched: DataFrame) -> DataFrame:
+    """The offers of the ``touched`` hours, and the ratings that may take them, which reach an hour further."""
+    first, last = touched.agg(F.min("first_hour"), F.max("last_hour") + HOUR).first()
+    of_users = lookup(events.where(F.col("hour").between(first, last)), touched, "user_id", "inner")
+    in_reach = f"hour BETWEEN first_hour AND last_hour + IF(route IS NULL, {HOUR}, 0)"
+    return of_users.where(in_reach).select(events.columns)
+
+
 def _report(totals: DataFrame) -> DataFrame:
     return totals.groupBy("route", "place").agg(
         F.sum("n_offers").alias("n_offers"),

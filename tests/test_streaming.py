@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 from threading import Event
 
@@ -18,6 +19,7 @@ from matinee.sources.deliveries import TextDelivery
 from matinee.sources.keyed_store import KeyedStore
 from matinee.sources.models import ModelRegistry, SavedModel
 from matinee.sources.topics import FolderTopic
+from matinee.sources.versioned import VersionedTable
 from matinee.streaming import feedback, landing, monitors, retraining, serving, uptake
 from matinee.streaming.consumer import Consumer
 from matinee.support.sizing import estimated_bytes, fits_broadcast
@@ -237,6 +239,34 @@ def test_an_offer_is_taken_by_the_first_rating_strictly_after_it_within_an_hour(
     assert_rows(job.finish(), [("default", 2, 9, 4, 2, 3.0)])
 
 
+def test_uptake_matches_ratings_to_offers_once_and_looks_up_no_event_of_its_own_batch(odd, consumer, monkeypatch):
+    plans, add = {}, VersionedTable.add
+
+    def noting_plan(table, rows, version):
+        plans[Path(table.path).name] = physical_plan(rows)
+        add(table, rows, version)
+
+    monkeypatch.setattr(VersionedTable, "add", noting_plan)
+    watch_uptake(odd.request_log, odd, consumer).finish()
+    assert (plans["totals"].count("FileScan"), plans["totals"].count("Join ")) == (3, 1)
+
+
+@pytest.mark.parametrize("cuts", [(0, 10), (0, 0, 3, 5, 10)])
+def test_uptake_counts_resent_messages_and_passes_over_those_without_time_or_text(spark, odd, topic, consumer, cuts):
+    # Made up for the test: id, seconds and text of resent, incomplete and unreadable messages.
+    sent = [
+        *((1, 0, "907"), (1, 0, "907"), (2, 3700, "907|1|5")),
+        *((3, None, "907|1|1"), (4, 5, None)),
+        *((5, 5, ""), (6, 130, "907|1|4"), (None, 130, "907|1|2"), (7, 150, "907|1|3"), (8, None, "908")),
+    ]
+    times = {seconds: datetime(2025, 3, 9) + timedelta(seconds=seconds) for seconds in (0, 5, 130, 150, 3700)}
+    messages = [(number, None, text, times.get(seconds)) for number, seconds, text in sent]
+    for start, stop in pairwise(cuts):
+        topic.send(frame(spark, schemas.MESSAGES, messages[start:stop]).coalesce(1), f"until-{stop}")
+    job = watch_uptake(replace(topic, options={"maxFilesPerTrigger": "1"}), odd, consumer)
+    assert_rows(job.finish(), [("default", 2, 6, 5, 1, (2 + 2 + 3 + 3 + 5) / 5)])
+
+
 @pytest.mark.parametrize(("min_common", "live_after"), [(1, "job-1"), (1000, "current")])
 def test_a_refit_goes_live_once_and_only_on_evidence(spark, odd, odd_dir, registry, consumer, min_common, live_after):
     def decisions():
