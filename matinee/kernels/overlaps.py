@@ -30,27 +30,26 @@ class Overlaps(NamedTuple):
         return Overlaps(*(column[best] for column in self))
 
 
-def count_overlaps(baskets: pa.Table) -> Iterator[tuple[int, int, Overlaps]]:
-    """For each movie in ``own_ids``: its id, its audience size and its overlaps with the movies in ``ids``.
+def count_overlaps(baskets: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each movie in ``own_ids``: its id, the movies in ``ids`` that share users with it, and how many each.
 
-    ``baskets`` has one row per user.
+    ``baskets`` has one row per user. Its ids are short: they count from 0 within a shelf.
     """
-    ids, sizes, slots, lengths = _distinct(baskets["ids"], baskets["sizes"])
-    own_ids, own_sizes, own_slots, own_lengths = _distinct(baskets["own_ids"], baskets["own_sizes"])
-    ends = np.cumsum(lengths)
-    users = np.repeat(np.arange(len(baskets)), own_lengths)[np.argsort(own_slots, kind="stable")]
-    audiences = np.split(users, np.cumsum(np.bincount(own_slots))[:-1])
-    for movie_id, size, audience in zip(own_ids, own_sizes, audiences):
-        taken = np.cumsum(lengths[audience])
-        entries = np.repeat(ends[audience] - taken, lengths[audience]) + np.arange(taken[-1])
-        present, shared = _tally(slots[entries], len(ids))
-        yield movie_id, size, Overlaps(ids[present], sizes[present], shared)
+    (ids, lengths), (own_ids, own_lengths) = flatten(baskets["ids"]), flatten(baskets["own_ids"])
+    ends, n_ids = np.cumsum(lengths), ids.max() + 1
+    users = np.repeat(np.arange(len(baskets)), own_lengths)[np.argsort(own_ids, kind="stable")]
+    for own_id, audience in enumerate(np.split(users, np.cumsum(np.bincount(own_ids))[:-1])):
+        if len(audience):
+            taken = np.cumsum(lengths[audience])
+            entries = np.repeat(ends[audience] - taken, lengths[audience]) + np.arange(taken[-1])
+            yield own_id, *_tally(ids[entries], n_ids)
 
 
 def add_overlaps(partial: pa.Table, shelf: pa.Table) -> Iterator[tuple[int, int, Overlaps]]:
-    """The same from counts among different users. ``shelf`` has the ``ids`` and ``sizes`` of all neighbours."""
+    """The same from counts among different users. ``shelf`` has the ``movie_ids`` and ``sizes`` of all neighbours."""
     partial = partial.sort_by("movie_id")
-    ids, sizes, (shared, lengths) = flatten(shelf["ids"])[0], flatten(shelf["sizes"])[0], flatten(partial["shared"])
+    ids, sizes = flatten(shelf["movie_ids"])[0], flatten(shelf["sizes"])[0]
+    shared, lengths = flatten(partial["shared"])
     slots = np.asarray(pc.index_in(pc.list_flatten(partial["ids"]), pa.array(ids)))
     movie_ids, firsts = np.unique(partial["movie_id"], return_index=True)
     cuts = (np.cumsum(lengths) - lengths)[firsts[1:]]
@@ -68,13 +67,3 @@ def _tally(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(slots)
     present = np.flatnonzero(counts > 0)
     return present, counts[present]
-
-
-def _distinct(id_lists: pa.ChunkedArray, size_lists: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """The distinct ids, their sizes, each entry's slot among them, and the length of each list."""
-    entries, lengths = flatten(id_lists)
-    encoded = pa.array(entries).dictionary_encode()
-    slots = np.asarray(encoded.indices).astype(np.intp)
-    sizes = np.empty(len(encoded.dictionary), dtype=np.int64)
-    sizes[slots] = flatten(size_lists)[0]
-    return np.asarray(encoded.dictionary), sizes, slots, lengths

@@ -7,6 +7,9 @@ a basket of movies, and tasks add baskets into counters. The work is cut three w
 * movies into *shelves*, so that a basket and a counter are bounded, however active a user is. Shelves fill in
   order of popularity, which leaves most users with one or two baskets however long the catalog's tail is;
 * the movies asked about into *shards*, so that no task squares a whole basket, however large the table is.
+
+A basket is sent to every shard, so it holds nothing but *short ids*, which number the movies of a shelf from 0. A
+task gets the movies' real ids and audience sizes once, as lists in that order.
 """
 
 from __future__ import annotations
@@ -18,14 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.arrays import flatten
 from matinee.kernels.overlaps import Overlaps, add_overlaps, count_overlaps
 from matinee.operators.joins import lookup
 from matinee.operators.ordering import number_rows
+from matinee.operators.popularity import rating_counts
 from matinee.operators.ranking import LIST_LENGTH, top_k_per
 from matinee.support.scratch import materialize
 from matinee.support.sizing import measured, pieces
 
 _COUNTS = "movie_id BIGINT, size BIGINT, shelf BIGINT, cohort BIGINT, ids ARRAY<BIGINT>, shared ARRAY<BIGINT>"
+_OWN = {name: f"own_{name}" for name in ("shelf", "ids", "movie_ids", "sizes")}
+_LISTS = ("own_movie_ids", "own_sizes", "movie_ids", "sizes")
 _N_SHARDS = 8
 _COHORTS_PER_MERGE = 64
 _COUNTS_PER_BATCH = 500_000
@@ -36,54 +43,86 @@ def co_rated(
     ratings: DataFrame, k: int = LIST_LENGTH, links_per_cohort: int = 8_000_000, movies_per_shelf: int = 50_000
 ) -> DataFrame:
     """Each movie's ``k`` most similar movies, with ``n_shared`` users and the ``similarity``."""
-    links = materialize(ratings.select("user_id", "movie_id").distinct(), "links")
-    sizes = measured(links.groupBy("movie_id").agg(F.count("*").alias("size")), "audiences")
-    n_movies, n_links = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    shelved = _shelved(rating_counts(ratings.where("movie_id IS NOT NULL"), "movie_id"), movies_per_shelf)
+    rated = lookup(ratings.select("user_id", "movie_id"), shelved, "movie_id", "inner")
+    baskets = rated.groupBy("user_id", "shelf").agg(F.sort_array(F.collect_set("short_id")).alias("ids"))
+    baskets = materialize(baskets, "baskets")
+
+    links = baskets.select("shelf", F.explode("ids").alias("short_id"))
+    audiences = links.groupBy("shelf", "short_id").agg(F.count("*").alias("size"))
+    movies = measured(shelved.join(audiences, ["shelf", "short_id"]), "audiences")
+    n_movies, n_links = movies.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     n_cohorts = pieces(n_links, links_per_cohort)
 
-    movies = _shelved(sizes, n_movies, movies_per_shelf)
-    counts = _count(lookup(links, movies, "movie_id", "inner"), n_cohorts, k)
+    counts = _count(_paired(baskets, pieces(n_movies, movies_per_shelf)), movies, n_cohorts, k)
     while n_cohorts > 1:
         n_counts = n_movies * min(n_movies, movies_per_shelf) * min(n_cohorts, _COHORTS_PER_MERGE)
         n_cohorts = pieces(n_cohorts, _COHORTS_PER_MERGE)
         counts = _merge(counts, movies, pieces(n_counts, _COUNTS_PER_MERGE), n_cohorts, k)
 
     pairs = counts.select("movie_id", "size", F.inline(F.arrays_zip("ids", "shared")).alias("neighbour_id", "n_shared"))
-    pairs = lookup(measured(pairs, "closest"), sizes.toDF("neighbour_id", "neighbour_size"), "neighbour_id")
+    sizes = movies.select("movie_id", "size").toDF("neighbour_id", "neighbour_size")
+    pairs = lookup(measured(pairs, "closest"), sizes, "neighbour_id")
     similarity = F.col("n_shared") / (F.col("size") + F.col("neighbour_size") - F.col("n_shared"))
     order = [F.desc("similarity"), "neighbour_id"]
     ranked = top_k_per(pairs.withColumn("similarity", similarity), ["movie_id"], order, k)
     return ranked.select("movie_id", "place", "neighbour_id", "n_shared", "similarity")
 
 
-def _shelved(sizes: DataFrame, n_movies: int, movies_per_shelf: int) -> DataFrame:
-    if n_movies <= movies_per_shelf:
-        return sizes.withColumn("shelf", F.lit(0).cast("bigint"))
-    ranked = number_rows(sizes, [F.desc("size"), "movie_id"], "position")
-    return ranked.select("movie_id", "size", F.floor((F.col("position") - 1) / movies_per_shelf).alias("shelf"))
+def _shelved(counts: DataFrame, movies_per_shelf: int) -> DataFrame:
+    """Each movie's ``shelf``, and its ``short_id`` there."""
+    ranked, index = number_rows(counts, [F.desc("n_ratings"), "movie_id"], "position"), F.col("position") - 1
+    shelf, short_id = F.floor(index / movies_per_shelf), (index % movies_per_shelf).cast("int")
+    return ranked.select("movie_id", shelf.alias("shelf"), short_id.alias("short_id"))
+
+
+def _paired(baskets: DataFrame, n_shelves: int) -> DataFrame:
+    """Any two baskets of the same user, the first as ``own_shelf`` and ``own_ids``."""
+    baskets = baskets.where("user_id IS NOT NULL")
+    if n_shelves == 1:
+        return baskets.withColumns({"own_shelf": F.col("shelf"), "own_ids": F.col("ids")})
+    return baskets.withColumnsRenamed(_OWN).join(baskets.hint("merge"), "user_id")
 
 
-def _count(links: DataFrame, n_cohorts: int, k: int) -> DataFrame:
-    """Each movie's overlaps per shelf and cohort."""
+def _count(pairs: DataFrame, movies: DataFrame, n_cohorts: int, k: int) -> DataFrame:
+    """Each movie's overlaps per shelf and cohort, from ``pairs`` of baskets."""
 
-    def baskets(prefix: str, *parts: Column | str) -> DataFrame:
-        grouped = links.groupBy("user_id", *parts).agg(F.collect_list(F.struct("movie_id", "size")).alias("entries"))
-        columns = {f"{prefix}ids": F.col("entries.movie_id"), f"{prefix}sizes": F.col("entries.size")}
-        return grouped.withColumns(columns).drop("entries")
+    def overlaps(tile: pa.Table) -> Iterator[tuple[int, int, Overlaps]]:
+        own_ids, own_sizes, ids, sizes = (flatten(tile[name])[0] for name in _LISTS)
+        for short_id, neighbours, shared in count_overlaps(tile):
+            in_shard = short_id // _N_SHARDS
+            yield own_ids[in_shard], own_sizes[in_shard], Overlaps(ids[neighbours], sizes[neighbours], shared)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(list(batches))
-        yield from _as_batches(count_overlaps(tile), tile, k if n_cohorts == 1 else None)
+        if len(tile) > 1:
+            yield from _as_batches(overlaps(tile), tile, k if n_cohorts == 1 else None)
+
+    shards = F.array_distinct(F.transform("own_ids", _shard))
+    baskets = (
+        pairs.select("own_shelf", "own_ids", "shelf", "ids", _part("user_id", n_cohorts).alias("cohort"))
+        .withColumn("shard", F.explode(shards))
+        .withColumn("own_ids", F.filter("own_ids", lambda short_id: _shard(short_id) == F.col("shard")))
+    )
+    # Beside its baskets, a tile has one row that lists its movies. A cogroup could not hand on its counts in batches.
+    lists = (
+        _listed(movies, _shard(F.col("short_id")).alias("shard"))
+        .withColumnsRenamed(_OWN)
+        .crossJoin(_listed(movies))
+        .withColumn("cohort", _every(n_cohorts))
+    )
 
     # For any two shelves, each task has one cohort and shard.
     n_tasks = n_cohorts * _N_SHARDS
     task = F.pmod(F.col("cohort") * _N_SHARDS + F.col("shard") + F.hash("own_shelf", "shelf"), F.lit(n_tasks))
+    # Spark hands long runs of null lists to Arrow many times more slowly than empty ones.
+    never_null = {name: F.coalesce(name, F.array()) for name in ("own_ids", "ids", *_LISTS)}
     return (
-        baskets("own_", F.col("shelf").alias("own_shelf"), _part("movie_id", _N_SHARDS).alias("shard"))
-        .join(baskets("", "shelf").hint("merge"), "user_id")
-        .withColumn("cohort", _part("user_id", n_cohorts))
+        baskets.unionByName(lists, allowMissingColumns=True)
         .withColumn("task", task.cast("int"))
+        .drop("shard")
         .repartitionById(n_tasks, "task")
+        .withColumns(never_null)
         .groupBy("task", "own_shelf", "shelf")
         .applyInArrow(count, _COUNTS)
     )
@@ -99,15 +138,20 @@ def _merge(counts: DataFrame, movies: DataFrame, n_blocks: int, n_cohorts: int,
         totals = _as_batches(add_overlaps(partial, shelf), partial, k if n_cohorts == 1 else None)
         return pa.Table.from_batches(totals) if len(partial) else pa.table({})
 
-    shelves = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "size")).alias("entries"))
-    shelves = shelves.select("shelf", F.col("entries.movie_id").alias("ids"), F.col("entries.size").alias("sizes"))
-    for name, count in (("block", n_blocks), ("cohort", n_cohorts)):
-        shelves = shelves.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))))
+    shelves = _listed(movies).withColumn("block", _every(n_blocks)).withColumn("cohort", _every(n_cohorts))
     fewer = counts.withColumns({"cohort": F.col("cohort") % n_cohorts, "block": _part("movie_id", n_blocks)})
     group = ["shelf", "block", "cohort"]
     return fewer.groupBy(group).cogroup(shelves.groupBy(group)).applyInArrow(add, _COUNTS)
 
 
+def _listed(movies: DataFrame, *parts: Column) -> DataFrame:
+    """The ``movie_ids`` and audience ``sizes`` of each shelf, or of its ``parts``, in order of short id."""
+    entries = F.sort_array(F.collect_list(F.struct("short_id", "movie_id", "size")))
+    grouped = movies.groupBy("shelf", *parts).agg(entries.alias("entries"))
+    lists = {"movie_ids": F.col("entries.movie_id"), "sizes": F.col("entries.size")}
+    return grouped.withColumns(lists).drop("entries")
+
+
 def _as_batches(
     movies: Iterable[tuple[int, int, Overlaps]], group: pa.Table, k: int | None
 ) -> Iterator[pa.RecordBatch]:
@@ -135,3 +179,11 @@ def _as_batch(rows: list[tuple[int, int, np.ndarray, np.ndarray]], group: pa.Tab
 
 def _part(key: str, n_parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_parts))
+
+
+def _shard(short_id: Column) -> Column:
+    return short_id % _N_SHARDS
+
+
+def _every(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_parts - 1)))

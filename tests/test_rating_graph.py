@@ -39,3 +39,27 @@ def test_no_task_squares_the_basket_of_a_user_with_a_third_of_the_rows(spark, mo
 
     monkeypatch.setattr(co_rating, "count_overlaps", within_bounds)
     assert_rows(co_rating.co_rated(frame(spark, LINKS, links), 3), brute_force.co_rated(links, 3))
+
+
+def test_a_task_gets_each_audience_size_once_instead_of_with_every_basket(spark, monkeypatch):
+    links = [(user, 2**40 + movie) for user in range(30) for movie in range(9)]
+    count_overlaps = co_rating.count_overlaps
+
+    def with_few_sizes(baskets):
+        assert sum(len(sizes) for sizes in baskets["sizes"]) == 9
+        return count_overlaps(baskets)
+
+    monkeypatch.setattr(co_rating, "count_overlaps", with_few_sizes)
+    assert_rows(co_rating.co_rated(frame(spark, LINKS, links), 3), brute_force.co_rated(links, 3))
+
+
+@pytest.mark.parametrize(("links_per_cohort", "movies_per_shelf"), [(100, 100), (4, 2)])
+def test_a_null_user_enlarges_audiences_but_is_never_shared(spark, no_broadcasts, links_per_cohort, movies_per_shelf):
+    links = [(1, 7), (1, 7), (1, -8), (1, None), (2, None), (3, 9), (None, 7), (None, 7), (None, -8), (None, 10)]
+    neighbours = co_rating.co_rated(frame(spark, LINKS, links), 3, links_per_cohort, movies_per_shelf)
+    assert_rows(neighbours, [(7, 1, -8, 1, 1 / 3), (-8, 1, 7, 1, 1 / 3)])
+
+
+@pytest.mark.parametrize("links", [[], [(1, None)]])
+def test_without_movies_there_are_no_neighbours(spark, links):
+    assert_rows(co_rating.co_rated(frame(spark, LINKS, links)), [])
