user_rating_profiles: count distinct movies with a set

Symptom: Profiles shuffled over five times the size of their input.
Evidence: 7 million ratings shuffled 259 MB, written and read. The distinct count caused 148 MB of it, by sending 6,262,006 user-movie rows with all other totals and then shuffling again by user.
Fix: Each task gathers a user's movies into one set beside their totals. A catalog over 16 MB keeps the earlier plan, because a single set cannot spill.
Effect: at 1 GB of input CPU 524 -> 393 s, shuffle 2.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 604 MB; at 6 GB of input CPU 2594 -> 1892 s, shuffle 20.86 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 672 MB; with hot keys, at 1 GB of input CPU 455 -> 387 s, shuffle 2.20 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 437 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.catalog import folded_tag, genre_names
@@ -10,6 +10,10 @@ from matinee.operators.joins import lookup
 from matinee.operators.ordering import number_rows
 from matinee.operators.popularity import rating_counts
 from matinee.operators.ranking import LIST_LENGTH, top_k_per
+from matinee.support.sizing import estimated_bytes
+
+# A few hundred thousand movies, so that a task can hold the ids of a user who has rated them all.
+_SMALL_CATALOG_BYTES = 16 << 20
 
 
 def movie_statistics(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def user_profiles(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> Dat
     """Each rating or tagging user's totals, and the genre that most of their ratings carry."""
     rated = ratings.groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
-        F.count_distinct("movie_id").alias("n_movies"),
+        _distinct_movies(movies).alias("n_movies"),
         F.avg("rating").alias("mean_rating"),
         F.max("rated_at").alias("last_rated_at"),
     )
@@ -83,6 +87,17 @@ def user_profiles(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> Dat
     return joined.fillna(0, counts).select("user_id", *counts, "mean_rating", "last_rated_at", "top_genre")
 
 
+def _distinct_movies(catalog: DataFrame) -> Column:
+    """The number of distinct movies in a group.
+
+    With a set, a task shuffles one row per group. ``count_distinct`` shuffles one per group and movie, each with all
+    other aggregates, and then shuffles again. But it can spill, which one set cannot, so it serves large catalogs.
+    """
+    if estimated_bytes(catalog) <= _SMALL_CATALOG_BYTES:
+        return F.size(F.collect_set("movie_id")).cast("bigint")
+    return F.count_distinct("movie_id")
+
+
 def _top_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     genres = movies.select("movie_id", genre_names(F.col("genres")).alias("genres"))
     rated = lookup(ratings.select("user_id", "movie_id"), genres, "movie_id", "inner")
